@@ -1,0 +1,25 @@
+"""How finely the operators split a hot key."""
+
+from pyspark.sql import SparkSession
+
+ROWS_PER_SLICE = "spark.weirhouse.rowsPerSlice"
+
+_DEFAULT_ROWS_PER_SLICE = 250_000
+_SLICES_PER_PARTITION = 4
+_SLICE_RANGE = (64, 16_384)
+
+
+def rows_per_slice(spark: SparkSession) -> int:
+    """About how many rows of one key a task may take before the key is split."""
+    return int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
+
+
+def max_slices(spark: SparkSession) -> int:
+    """The most cuts or hot keys that an operator tracks, which bounds what it broadcasts.
+
+    A few per shuffle partition are enough: a key that is missed holds less than a partition's
+    share of the rows, and is processed whole.
+    """
+    least, most = _SLICE_RANGE
+    wanted = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(wanted, least), most)
