@@ -28,8 +28,9 @@ def _plain_type(column_type: pa.DataType) -> pa.DataType:
     return column_type
 
 
-def _plain(table: pa.Table) -> pa.Table:
+def _plain(rows: DataFrame | pa.Table) -> pa.Table:
     """Times as zoneless UTC, and everything nullable."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return table.cast(pa.schema((field.name, _plain_type(field.type)) for field in table.schema))
 
 
@@ -51,17 +52,15 @@ def _same(one: object, other: object) -> bool:
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, column types and rows, in any row order."""
-    actual, expected = (
-        _plain(side.toArrow() if isinstance(side, DataFrame) else side) for side in (actual, expected)
-    )
-    assert list(actual.schema) == list(expected.schema)
+    actual, expected = _plain(actual), _plain(expected)
+    assert list(actual.schema) == list(expected.schema), f"{actual.schema}\n\n{expected.schema}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """These columns, or all, as tuples in ascending order, with times as zoneless UTC."""
-    chosen = frame.select(*columns) if columns else frame
-    table = _plain(chosen.orderBy(*chosen.columns).toArrow())
-    return list(zip(*table.to_pydict().values(), strict=True))
+def rows_of(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """These columns, or all, as tuples in ascending order with nulls first; times are UTC."""
+    table = _plain(rows.select(list(columns)) if columns else rows)
+    tuples = zip(*table.to_pydict().values(), strict=True)
+    return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])

@@ -125,6 +125,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         monitoring.sync_health,
         audit.run_audit_trail,
         audit.run_state_durations,
+        audit.run_transition_check,
     ),
     "Landing zone": (
         browse.landed_file_listing,

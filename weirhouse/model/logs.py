@@ -67,6 +67,20 @@ CHAT_USERS = Table(
     "chat_users", {**_LISTING, "real_name": "string", "deleted": "boolean"}, key=("listing_id",)
 )
 
+# An alternative to the three flat chat logs: whole responses, whose content is 'history', 'users'
+# or 'channels'. Channel, cursor and parent are those of the request.
+CHAT_PAGES = Table(
+    "chat_pages",
+    {
+        "page_id": "bigint",
+        "run_id": "bigint",
+        **strings("org_id", "content", "channel_id", "page_cursor", "parent_ts"),
+        "fetched_at": "timestamp",
+        "body": "string",
+    },
+    key=("page_id",),
+)
+
 STREAM_STATES = Table(
     "stream_states",
     {"change_id": "bigint", "org_id": "string", "changed_at": "timestamp", "status": "string"},

@@ -10,3 +10,12 @@ COMPLETED = "COMPLETED"
 # A stream in one of these states cannot ingest now but may later, so its messages are kept.
 BUFFERING_STATUSES = (PENDING, PAUSED, FAILED)
 LIVE_STATUSES = (RUNNING, *BUFFERING_STATUSES)
+
+# For each status, the statuses from which a run may enter it.
+ENTERED_FROM = {
+    RUNNING: (PENDING, PAUSED, FAILED),
+    PAUSED: (RUNNING,),
+    FAILED: (PENDING, RUNNING),
+    CANCELLED: (PENDING, RUNNING, PAUSED, FAILED),
+    COMPLETED: (RUNNING,),
+}

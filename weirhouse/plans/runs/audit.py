@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.literals import constant
 from weirhouse.functions.text import non_empty
 from weirhouse.functions.times import MICROS_PER_SECOND, micros_between
 from weirhouse.model.logs import RUN_AUDIT, SYNC_RUNS
-from weirhouse.model.runs import PENDING
-from weirhouse.operators.ordered import OrderedGroups, episodes, row_position
+from weirhouse.model.runs import ENTERED_FROM, PENDING
+from weirhouse.operators.ordered import OrderedGroups, episodes, previous, row_position, scan
 from weirhouse.operators.shape import only
 from weirhouse.sources.raw import RawLogs
 
@@ -64,3 +65,30 @@ def state_durations(entries: DataFrame) -> DataFrame:
 def run_state_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each run spent pending, running, paused or failed."""
     return state_durations(RawLogs(spark, data_dir).read(RUN_AUDIT))
+
+
+def faulty_transitions(entries: DataFrame) -> DataFrame:
+    """The status changes that are not allowed or do not follow from the entry before."""
+    change = F.struct("from_status", "status")
+    compared = scan(_state_entries(entries), ["run_id"], _ENTRY_ORDER, before=previous(change))
+    origins = constant(ENTERED_FROM, "map<string,array<string>>")[F.col("to_status")]
+    allowed = F.array_contains(F.coalesce(origins, F.array()), F.col("from_status"))
+    finding = (
+        F.when(~allowed, "illegal")
+        .when(change == F.col("before"), "repeated")
+        .when(~F.col("from_status").eqNullSafe(F.col("before.status")), "gap")
+    )
+    return compared.select(
+        *("audit_id", "run_id", "created_at", "from_status", "to_status"),
+        F.col("before.status").alias("status_before"),
+        finding.alias("finding"),
+    ).where("to_status IS NOT NULL AND finding IS NOT NULL")
+
+
+def run_transition_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the audit trail against the life cycle of a run, and list the changes that break it.
+
+    A change is 'illegal' if no run may make it, 'repeated' if it was written twice, and follows a
+    'gap' if it starts from another status than the trail had reached, as when an entry is lost.
+    """
+    return faulty_transitions(RawLogs(spark, data_dir).read(RUN_AUDIT))

@@ -28,6 +28,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # With per-session class loaders, executors compile generated code anew for every stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A sync generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

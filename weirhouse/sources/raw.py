@@ -11,8 +11,9 @@ from weirhouse.model.chat import CHANNELS, FILES, MESSAGES, REACTIONS, USERS
 from weirhouse.model.datasets import Table, ddl
 from weirhouse.model.objects import BULK, BULK_OBJECTS, CRM, CRM_OBJECTS, SourceObject, service_of
 from weirhouse.operators.latest import latest
-from weirhouse.operators.shape import conform
+from weirhouse.operators.shape import conform, only
 from weirhouse.sources import directory, history, landed, records, webhooks
+from weirhouse.sources.chat_pages import FLATTENERS
 from weirhouse.storage.filesystem import FileSystem
 from weirhouse.storage.lake import Lake
 
@@ -29,12 +30,19 @@ class RawLogs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._files = FileSystem(spark, self.folder)
 
     def path(self, log: Table) -> str:
         return f"{self.folder}/{log.name}.parquet"
 
+    def has(self, log: Table) -> bool:
+        return self._files.exists(self.path(log))
+
     def read(self, log: Table) -> DataFrame:
         """The log as it is now; a later call sees files that have arrived since."""
+        if log in FLATTENERS and not self.has(log) and self.has(logs.CHAT_PAGES):
+            content, flatten = FLATTENERS[log]
+            return flatten(only(self.read(logs.CHAT_PAGES), "content", content))
         return self.spark.read.schema(ddl(log.columns)).parquet(self.path(log))
 
     def pages(self, service: str) -> DataFrame:
@@ -45,7 +53,7 @@ class RawLogs:
 
     def landed_files(self, prefix: str = "") -> DataFrame:
         """The files under a prefix: from the log of landed files, or else from the folder itself."""
-        if FileSystem(self.spark, self.folder).exists(self.path(logs.LANDED_FILES)):
+        if self.has(logs.LANDED_FILES):
             files = landed.with_size(self.read(logs.LANDED_FILES))
         else:
             files = landed.scan_folder(self.spark, self.folder)
