@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -64,3 +66,9 @@ def rows_of(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     table = _plain(rows.select(list(columns)) if columns else rows)
     tuples = zip(*table.to_pydict().values(), strict=True)
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.literals import constant
 from weirhouse.functions.text import ColumnOrName, non_empty, trimmed
-from weirhouse.functions.times import from_wall_clock, parse_time
+from weirhouse.functions.times import at_offset, parse_time
 
 # English month names, January first.
 MONTHS = (
@@ -52,7 +52,7 @@ def _read_normal_form(text: Column) -> Column:
     )
     month_numbers = constant({name[:3]: n for n, name in enumerate(MONTHS, 1)}, "map<string,int>")
     hour = F.coalesce(hour.cast("int"), F.lit(0))
-    clock = F.try_make_timestamp_ntz(
+    clock = F.try_make_timestamp(
         F.nullif(year.cast("int"), F.lit(0)),
         F.coalesce(month.try_cast("int"), month_numbers[F.substring(month, 1, 3)]),
         day.cast("int"),
@@ -61,10 +61,11 @@ def _read_normal_form(text: Column) -> Column:
         ),
         F.coalesce(minute.cast("int"), F.lit(0)),
         F.coalesce(seconds, F.lit("0")).cast("decimal(8,6)"),
+        F.lit("UTC"),
     )
     hhmm = F.rpad(F.translate(offset, ":", ""), 5, "0")
     named = constant(ZONE_OFFSETS, "map<string,string>")[zone]
-    return from_wall_clock(clock, F.coalesce(hhmm, named))
+    return at_offset(clock, F.coalesce(hhmm, named))
 
 
 def parse_time_leniently(text: ColumnOrName) -> Column:

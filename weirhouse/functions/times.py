@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weirhouse.functions.text import ColumnOrName, trimmed
+from weirhouse.functions.text import ColumnOrName, non_empty, trimmed
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
@@ -28,23 +28,22 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def from_wall_clock(clock: Column, offset: Column) -> Column:
-    """The instant, cut to milliseconds, of a zoneless time at a '±hh:mm' or '±hhmm' offset.
+def at_offset(clock: Column, offset: Column) -> Column:
+    """The instant, cut to milliseconds, at which a clock at '±hh:mm' or '±hhmm' shows this time.
 
-    An empty offset means UTC.
+    ``clock`` is that time read as UTC. An empty offset means UTC.
     """
-    hhmm = F.coalesce(F.translate(offset, ":", "").try_cast("bigint"), F.lit(0))
+    hhmm = F.coalesce(F.replace(non_empty(offset), F.lit(":")).cast("bigint"), F.lit(0))
     minutes = (hhmm / 100).cast("bigint") * 60 + hhmm % 100
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), clock)
-    exact = F.timestamp_micros(micros - minutes * 60 * MICROS_PER_SECOND)
-    return F.date_trunc("millisecond", exact)
+    return F.timestamp_millis(F.unix_millis(clock) - minutes * 60_000)
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """Epoch milliseconds or an ISO 8601 date or time, cut to milliseconds; null otherwise."""
     value = trimmed(text)
-    clock = F.regexp_extract(value, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    written = from_wall_clock(clock, F.regexp_extract(value, _ISO_TIME, 2))
+    as_utc = F.when(F.octet_length(value) == 10, "T00:00Z").otherwise("Z")
+    clock = F.concat(F.regexp_extract(value, _ISO_TIME, 1), as_utc).try_cast("timestamp")
+    written = at_offset(clock, F.regexp_extract(value, _ISO_TIME, 2))
     counted = F.timestamp_millis(value.try_cast("bigint"))
     return F.when(value.rlike(_EPOCH_MILLIS), counted).otherwise(written)
 

@@ -20,7 +20,7 @@ from weirhouse.sources.raw import open_tables
 
 # Where learning starts: how often the same client is expected to show each level of agreement.
 _FIRST_GUESS = {
-    "name_evidence": {"same": 0.8, "near": 0.1, "different": 0.1},
+    "name_evidence": {"same": 0.7, "near": 0.1, "common": 0.1, "different": 0.1},
     "domain_evidence": {"same": 0.9, "different": 0.1},
     "industry_evidence": {"same": 0.9, "different": 0.1},
 }
@@ -80,17 +80,28 @@ def _candidates(accounts: DataFrame, domains: DataFrame, companies: DataFrame) -
 def _with_evidence(
     pairs: DataFrame, accounts: DataFrame, domains: DataFrame, companies: DataFrame
 ) -> DataFrame:
-    """Add each field's level of agreement; it is null where either side lacks the value."""
+    """Add each field's level of agreement; it is null where either side lacks the value.
+
+    Agreeing with a name that several accounts or several companies have says less, so it is a
+    level of its own.
+    """
+    names = (
+        union_all([accounts, companies])
+        .groupBy(TENANT, "text")
+        .agg(F.expr("greatest(count(account_id), count(company_id)) > 1 AS is_common"))
+    )
     theirs = companies.withColumnsRenamed({"text": "their_text", "industry": "their_industry"})
     with_domain = domains.select(*_ACCOUNT).distinct().withColumn("has_domain", F.lit(True))
     pairs = lookup(pairs, accounts.join(with_domain, _ACCOUNT, "left"), _ACCOUNT)
+    pairs = lookup(pairs, names, [TENANT, "text"])
     pairs = lookup(pairs, theirs, [TENANT, "company_id"])
     pairs = lookup(pairs, domains.withColumn("shares_domain", F.lit(True)), [*_ACCOUNT, "domain"])
     return pairs.selectExpr(
         *(*_ACCOUNT, "company_id", "account_name", "company_name"),
-        f"""CASE WHEN text = their_text THEN 'same'
+        f"""CASE WHEN text = their_text THEN if(is_common, 'common', 'same')
                  WHEN least(length(text), length(their_text)) >= {MIN_FUZZY_LENGTH}
-                     AND levenshtein(text, their_text, {MAX_TYPOS}) >= 0 THEN 'near'
+                     AND levenshtein(text, their_text, {MAX_TYPOS}) >= 0
+                     THEN if(is_common, 'common', 'near')
                  WHEN text != their_text THEN 'different' END AS name_evidence""",
         """CASE WHEN shares_domain THEN 'same'
                 WHEN has_domain AND domain IS NOT NULL THEN 'different' END AS domain_evidence""",
