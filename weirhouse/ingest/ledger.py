@@ -121,21 +121,24 @@ class Ledger:
         """Counts and cursor of the runs that a load touched, from each page's final fetch."""
         pages = self.lake.versions(self.page_table).where(F.col("load_no") <= load_no)
         pages = pages.join(pages.where(F.col("load_no") == load_no), list(RUN_KEY), "semi")
-        dated = pages.groupBy(*RUN_KEY).agg(F.min("run_date").alias("run_date"))
-        counted = (
-            final_fetches(pages)
+        fetch = F.struct("page_id", "load_no", "mode", "next_cursor", *_COUNTS)
+        return (
+            pages.groupBy(*RUN_KEY, "page_key")
+            .agg(
+                F.min("run_date").alias("run_date"),
+                F.max(F.when(F.col("readable"), fetch)).alias("final"),
+            )
             .groupBy(*RUN_KEY)
             .agg(
-                F.count("*").alias("pages"),
-                F.sum("row_count").alias("row_count"),
-                F.sum("dead_letters").alias("dead_letters"),
-                F.max("max_updated_at").alias("max_updated_at"),
-                F.max_by("mode", "page_id").alias("mode"),
-                F.max_by("next_cursor", "page_id").alias("resume_cursor"),
+                F.expr("min(run_date) AS run_date"),
+                F.expr("count(final) AS pages"),
+                F.expr("coalesce(sum(final.row_count), 0) AS row_count"),
+                F.expr("coalesce(sum(final.dead_letters), 0) AS dead_letters"),
+                F.expr("max(final.max_updated_at) AS max_updated_at"),
+                F.expr("max(final).mode AS mode"),
+                F.expr("max(final).next_cursor AS resume_cursor"),
             )
         )
-        totals = dated.join(counted, list(RUN_KEY), "left")
-        return totals.fillna(0, ["pages", "row_count", "dead_letters"])
 
     def record_runs(self, totals: DataFrame, load_no: int, loaded: bool) -> None:
         """Save each run's stage, counts and cursor in one row, and note it in the audit log."""

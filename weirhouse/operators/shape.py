@@ -45,10 +45,10 @@ def only(rows: DataFrame, name: str, values: str | int | Iterable | None) -> Dat
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters use.
+    """Add a costly column that later filters or lambdas use.
 
-    Catalyst copies a projected expression into every filter that it pushes past the projection.
-    It cannot push a filter past the generator of the column, so the value is computed only once.
+    Catalyst copies a projected expression into every filter that it pushes past the projection,
+    and into the body of a lambda. It does neither with a generated column.
     """
     return rows.select("*", F.explode(F.array(value)).alias(name))
 

@@ -9,7 +9,7 @@ from weirhouse.functions.messages import ts_micros
 from weirhouse.functions.times import MICROS_PER_SECOND
 from weirhouse.model.chat import CHANNEL_KEY, MESSAGE_KEY
 from weirhouse.model.datasets import TENANT
-from weirhouse.model.logs import CHAT_WEBHOOKS, STREAM_STATES
+from weirhouse.model.logs import STREAM_STATES
 from weirhouse.model.runs import BUFFERING_STATUSES, LIVE_STATUSES, RUNNING
 from weirhouse.operators.latest import latest
 from weirhouse.operators.shape import only
@@ -26,7 +26,7 @@ def webhook_signature_check(
     spark: SparkSession, data_dir: str, *, signing_key: str | None = None
 ) -> DataFrame:
     """Verify the signature and the five-minute replay window of every logged request."""
-    requests = RawLogs(spark, data_dir).read(CHAT_WEBHOOKS)
+    requests = RawLogs(spark, data_dir).webhooks()
     verdict = webhooks.verdict(spark, signing_key)
     return requests.select("delivery_id", "org_id", verdict.alias("verdict"))
 
@@ -55,7 +55,7 @@ def routes(deliveries: DataFrame, states: DataFrame) -> DataFrame:
 def webhook_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every request whether it was accepted or buffered, or else why it was not taken."""
     raw = RawLogs(spark, data_dir)
-    return routes(raw.read(CHAT_WEBHOOKS), raw.read(STREAM_STATES))
+    return routes(raw.webhooks(), raw.read(STREAM_STATES))
 
 
 def backlog_sizes(messages: DataFrame, states: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from weirhouse.ingest.directory import sync_directory
 from weirhouse.ingest.objects import sync_pages
 from weirhouse.model.chat import MESSAGE_KEY, MESSAGES
 from weirhouse.model.datasets import TENANT
-from weirhouse.model.logs import CHAT_CHANNELS, CHAT_HISTORY, CHAT_USERS, CHAT_WEBHOOKS
+from weirhouse.model.logs import CHAT_CHANNELS, CHAT_HISTORY, CHAT_USERS
 from weirhouse.model.objects import DEALS, OBJECTS, OPPORTUNITIES
 from weirhouse.operators.shape import union_all
 from weirhouse.plans.views.curated import VIEWS
@@ -29,7 +29,7 @@ def sync_all(lake: Lake, raw: RawLogs) -> None:
 
     def sync_messages() -> None:
         backfill(lake, raw.read(CHAT_HISTORY))
-        live.load_or_divert(lake, raw.read(CHAT_WEBHOOKS))
+        live.load_or_divert(lake, raw.webhooks())
 
     run_together(
         lake.spark,

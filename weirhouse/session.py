@@ -19,15 +19,21 @@ T = TypeVar("T")
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+# Settings that make the jobs faster and never change a result.
+TUNING = {
     # Split a skewed join even when the next operator could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep small loads that touch many partition folders on all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # The JVM only interprets a longer method, such as one that types thirty fields.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+_NEW_SESSION = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # With per-session class loaders, executors compile generated code anew for every stream.
     "spark.sql.artifact.isolation.enabled": "false",
     # A sync generates more classes than the default cache of 100 holds.
@@ -40,11 +46,19 @@ SESSION_DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Any other session gives the same results."""
+    """A session for these jobs. Any other session gives the same results."""
     builder = SparkSession.builder.appName("weirhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**_NEW_SESSION, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the ``TUNING`` settings for which the session has no value of its own."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

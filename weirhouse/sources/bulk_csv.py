@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from weirhouse.functions.literals import constant
 from weirhouse.functions.text import ColumnOrName, all_present, camel_case, column, snake_case
 from weirhouse.model.objects import SourceObject
+from weirhouse.operators.shape import evaluate_once
 
 # Fields whose name does not follow from their header, by what the header would give.
 _FIELD_ALIASES = {"contract_term": "contract_term_months"}
 
-# Possessive quantifiers keep the match linear and off the stack, however long a value is.
-_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
+# Groups repeat possessively, which keeps a match off the stack however long a value is.
+_CELL = r'(?:"[^"]*")*+[^,\n]*'
 _LINE = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
 
 
@@ -61,19 +62,19 @@ def text_rows(pages: DataFrame, objects: Sequence[SourceObject], fields: Sequenc
         for obj in objects
     }
     wanted = constant(declared, "map<string,array<string>>")[F.col("object_name")]
-    header = F.transform(cells(header_line("body")), lambda name: field_name(name))
+    spelled = F.transform(cells(header_line("body")), snake_case)
+    header = F.transform(spelled, lambda name: _renamed(name, _FIELD_ALIASES))
     # Where each field stands in this page's lines, from 0; -1 or null if it does not.
     slots = F.transform(wanted, lambda name: F.array_position("_header", name).cast("int") - 1)
 
     lines = F.regexp_extract_all("body", F.lit(_LINE), 0)
-    records = F.transform(F.filter(lines, lambda _, index: index > 0), lambda line: cells(line))
-    ordered = F.transform(records, lambda values: F.transform("_slots", lambda i: F.get(values, i)))
+    records = F.transform(F.filter(lines, lambda _, index: index > 0), cells)
 
     page = [name for name in pages.columns if name != "body"]
     return (
-        pages.withColumn("_header", header)
+        evaluate_once(pages, "_header", header)
         .withColumns({"_slots": slots, "readable": all_present("body")})
-        .select(*page, "readable", F.posexplode_outer(ordered).alias("_index", "_values"))
+        .select(*page, "readable", "_slots", F.posexplode_outer(records).alias("_index", "_cells"))
         .selectExpr(
             *page,
             "CAST(page_no AS string) AS page_key",
@@ -81,6 +82,6 @@ def text_rows(pages: DataFrame, objects: Sequence[SourceObject], fields: Sequenc
             "'full' AS mode",
             "readable",
             "_index + 1 AS position",
-            *(f"_values[{index}] AS `{name}`" for index, name in enumerate(names)),
+            *(f"get(_cells, _slots[{index}]) AS `{name}`" for index, name in enumerate(names)),
         )
     )

@@ -42,10 +42,6 @@ def scan_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def with_size(files: DataFrame) -> DataFrame:
-    return files.withColumn("size_bytes", F.length("content").cast("bigint"))
-
-
 def is_parquet() -> Column:
     """A file's format follows from its suffix alone."""
     return F.col("path").endswith(".parquet")

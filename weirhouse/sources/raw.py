@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirhouse.model import logs
 from weirhouse.model.chat import CHANNELS, FILES, MESSAGES, REACTIONS, USERS
@@ -12,11 +14,15 @@ from weirhouse.model.datasets import Table, ddl
 from weirhouse.model.objects import BULK, BULK_OBJECTS, CRM, CRM_OBJECTS, SourceObject, service_of
 from weirhouse.operators.latest import latest
 from weirhouse.operators.shape import conform, only
+from weirhouse.session import tune
 from weirhouse.sources import directory, history, landed, records, webhooks
 from weirhouse.sources.chat_pages import FLATTENERS
 from weirhouse.storage.filesystem import FileSystem
 from weirhouse.storage.lake import Lake
 
+_ROW_GROUP_BYTES = 128 * 1024**2
+_MIN_TASK_BYTES = 256 * 1024
+
 _PAGE_LOGS = {BULK: logs.BULK_PAGES, CRM: logs.CRM_PAGES}
 _OBJECT_OF_TABLE = {obj.table: obj for obj in (*BULK_OBJECTS, *CRM_OBJECTS)}
 
@@ -28,7 +34,7 @@ class RawLogs:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = tune(spark)
         self.folder = str(folder).rstrip("/")
         self._files = FileSystem(spark, self.folder)
 
@@ -46,18 +52,35 @@ class RawLogs:
         return self.spark.read.schema(ddl(log.columns)).parquet(self.path(log))
 
     def pages(self, service: str) -> DataFrame:
-        return self.read(_PAGE_LOGS[service])
+        return self._for_parsing(_PAGE_LOGS[service])
+
+    def webhooks(self) -> DataFrame:
+        return self._for_parsing(logs.CHAT_WEBHOOKS)
 
     def live_deliveries(self) -> DataFrame:
-        return webhooks.live_deliveries(self.read(logs.CHAT_WEBHOOKS))
+        return webhooks.live_deliveries(self.webhooks())
 
     def landed_files(self, prefix: str = "") -> DataFrame:
-        """The files under a prefix: from the log of landed files, or else from the folder itself."""
+        """The files under a prefix: those in the log of landed files, else the folder's own."""
         if self.has(logs.LANDED_FILES):
-            files = landed.with_size(self.read(logs.LANDED_FILES))
+            size = F.length("content").cast("bigint").alias("size_bytes")
+            files = self._for_parsing(logs.LANDED_FILES, size)
         else:
             files = landed.scan_folder(self.spark, self.folder)
-        return files.where(files["path"].startswith(prefix))
+        return files.where(F.col("path").startswith(prefix))
+
+    def _for_parsing(self, log: Table, *extra: Column) -> DataFrame:
+        """A log whose rows cost far more to parse than to shuffle.
+
+        Spark cannot split a Parquet row group, so a log of a few modest files would be parsed by a
+        few cores. Such a log is spread over all of them; a large one is read as it lies.
+        """
+        rows = self.read(log).select("*", *extra)
+        cores = self.spark.sparkContext.defaultParallelism
+        sizes = self._files.first_sizes(self.path(log), cores)
+        row_groups = sum(math.ceil(size / _ROW_GROUP_BYTES) for size in sizes)
+        tasks = min(cores, sum(sizes) // _MIN_TASK_BYTES)
+        return rows.repartition(tasks, *log.key) if tasks > row_groups else rows
 
     def versions(self, table: Table) -> DataFrame:
         if table is MESSAGES:

@@ -21,6 +21,13 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
+    def first_sizes(self, path: str, limit: int) -> list[int]:
+        """The size of a file, or the sizes of at most ``limit`` entries of a folder."""
+        entries, sizes = self._fs.listStatusIterator(self._path(path)), []
+        while len(sizes) < limit and entries.hasNext():
+            sizes.append(entries.next().getLen())
+        return sizes
+
     def qualified(self, path: str) -> str:
         """The path as Spark reports it: absolute and with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()

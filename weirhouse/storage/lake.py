@@ -19,7 +19,7 @@ from weirhouse.model.datasets import Columns, LandingArea, Table, ddl
 from weirhouse.model.objects import RECORD_KEY, RECORD_LINEAGE, SourceObject, combined_fields
 from weirhouse.operators.latest import latest
 from weirhouse.operators.shape import conform, no_rows, union_all
-from weirhouse.session import new_folder
+from weirhouse.session import new_folder, tune
 from weirhouse.storage.filesystem import FileSystem
 
 _PUBLISHED = re.compile(r"generation-(\d+)\.published")
@@ -32,7 +32,7 @@ class Lake:
     """The lake at ``root``, or a new one in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+        self.spark = tune(spark)
         self.root = (root or new_folder(spark, "lake")).rstrip("/")
         self._files = FileSystem(spark, self.root)
 
