@@ -17,7 +17,7 @@ from weirhouse.model import objects
 from weirhouse.model.objects import FieldType
 
 # Tenants that look like a number, need escaping in a path, or are missing.
-TENANTS = ["org1", "org1", "org1", "007", "a/b=c %20", ""]
+TENANTS = ["org1", "org1", "org1", "007", "a/b=c %20ü ", ""]
 IDS = ["1", "2", "3", "4", "5", "10", " ", "é", ""]
 STATUSES = ["PENDING", "RUNNING", "RUNNING", "PAUSED", "FAILED", "CANCELLED"]
 CURSORS = [None, "", "a", "b", "c"]

@@ -1,4 +1,4 @@
-"""The learned scores, on made-up clients and deals whose truth is known."""
+"""The learned scores and the estimates, on made-up rows whose truth is known."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import pytest
 from tests.builders import crm_page, crm_result, frame
 from tests.compare import rows_of
 from weirhouse.plans.clients.match_model import scored_matches
+from weirhouse.plans.quality.profiles import key_estimates
 from weirhouse.plans.sales.win_scores import QUALITY, deal_win_scores
 
 WIN_RATES = {"Banking": 0.8, "Retail": 0.3, "Energy": 0.5, None: 0.6}
@@ -92,3 +93,10 @@ def test_a_crowd_of_namesakes_is_not_paired_but_the_best_one_is_found(spark):
     )
     assert scored.count() < 2 * len(crowd)
     assert rows_of(scored.where("is_best"), "account_id", "company_id") == [(n, n) for n in crowd]
+
+
+def test_a_key_estimate_is_close_and_unmoved_by_repeats_and_partitioning(spark):
+    once = spark.range(300_000, numPartitions=1).selectExpr("'once' AS table_name", "id AS key")
+    thrice = spark.range(900_000, numPartitions=7).selectExpr("'thrice'", "id * 7 % 300000")
+    (estimate,) = {keys for (keys,) in rows_of(key_estimates(once.union(thrice)), "approx_keys")}
+    assert estimate == pytest.approx(300_000, rel=0.03)

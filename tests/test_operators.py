@@ -58,7 +58,7 @@ def test_sliced_scans_equal_plain_windows(skewed):
     }
     measures = {name: measure for name, (measure, _) in pairs.items()}
     sliced = ordered.scan(skewed, ["key"], ["time", "id"], **measures)
-    assert "hashpartitioning(_slice" in plan_text(sliced)
+    assert "BroadcastExchange" in plan_text(sliced)
     assert rows_of(sliced) == rows_of(skewed.withColumns({n: w for n, (_, w) in pairs.items()}))
 
 

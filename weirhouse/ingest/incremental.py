@@ -79,5 +79,10 @@ def _save_plan(
         .withColumn("mode", marks.mode_of("since"))
     )
     lake.insert_new(PLANS, proposed)
+    return saved_plan(lake, load_no, full_refresh)
+
+
+def saved_plan(lake: Lake, load_no: int, full_refresh: bool = False) -> DataFrame:
+    """The mode and cut-off that one load had for each tenant and object."""
     this_load = (F.col("load_no") == load_no) & (F.col("full_refresh") == full_refresh)
     return lake.versions(PLANS).where(this_load)

@@ -6,8 +6,9 @@ task sends at most ``count`` rows per key, however many copies of one key it hol
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,8 @@ def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each key in ``order``, numbered from 1 in column ``rank``."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Keys are listed broadest first, but a sort is fastest when its first column differs most.
+    place = F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order))
     return rows.withColumn(rank, place).where(f"`{rank}` <= {count}")
 
 
@@ -30,3 +32,20 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in ascending ``order``, taken whole."""
     return top_rows(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch, without a shuffle.
+
+    Streaming de-duplication has no partial step of its own, so without this every copy of a hot
+    key would travel to the one task that remembers it.
+    """
+    names = list(keys)
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("_row", [range(len(batch))])
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -19,7 +20,6 @@ from weirhouse.functions.text import ColumnOrName
 from weirhouse.operators.skew import max_slices, rows_per_slice
 
 _SLICE = "_slice"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -125,17 +125,17 @@ class OrderedGroups:
         self._keys = list(keys)
         self._order = list(order)
         self._sort_key = F.struct(*keys, *order)
-        self._slice = self._slice_number(rows)
+        self._cuts = self._find_cuts(rows)
+        self._cut_count = len(self._cuts["cuts"][0])
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to the sampled rows or to rows derived from them."""
-        if self._slice is None:
+        if not self._cut_count:
             group = Window.partitionBy(*self._keys).orderBy(*self._order)
             return rows.withColumns({name: m.local(group) for name, m in measures.items()})
 
-        # One struct names a slice, so that groups with a null key find their carried values too.
-        sliced = rows.withColumn(_SLICE, F.struct(*self._keys, self._slice.alias("_number")))
-        one_slice = Window.partitionBy(_SLICE).orderBy(*self._order)
+        sliced = self._sliced(rows)
+        one_slice = Window.partitionBy(F.hash(_SLICE), _SLICE).orderBy(*self._order)
         # Every cut adds at most two rows to the carried values, and the cuts are bounded.
         carried = F.broadcast(self._carried(sliced, measures))
         return (
@@ -162,36 +162,38 @@ class OrderedGroups:
             .select(_SLICE, F.struct(*measures).alias("_carried"))
         )
 
-    def _slice_number(self, rows: DataFrame) -> Column | None:
-        """The number of cuts at or before a row; None if no group is large enough to be cut."""
+    def _find_cuts(self, rows: DataFrame) -> pa.Table:
+        """One row with a sorted, bounded array of the sort keys at which large groups are cut."""
         spark = rows.sparkSession
         draw = F.xxhash64("cut")
-        sort_keys = rows.select(self._sort_key.alias("cut"))
         sample = (
-            sort_keys.where(F.pmod(draw, F.lit(rows_per_slice(spark))) == 0)
+            rows.select(self._sort_key.alias("cut"))
+            .where(F.pmod(draw, F.lit(rows_per_slice(spark))) == 0)
             .orderBy(draw)
             .limit(max_slices(spark))
         )
         # A group that was drawn only once is no larger than a slice is meant to be.
-        count, encoded = (
+        return (
             sample.groupBy(*(F.col("cut")[key] for key in self._keys))
             .agg(F.collect_list("cut").alias("cuts"))
             .where("size(cuts) > 1")
-            .agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
-            .select(F.size("cuts"), F.to_json("cuts", _EXACT_TIMES))
-            .first()
+            .selectExpr("sort_array(flatten(collect_list(cuts))) AS cuts")
+            .toArrow()
         )
-        if count == 0:
-            return None
-        cuts_type = sort_keys.select(F.array("cut")).schema[0].dataType
-        cuts = F.sort_array(F.from_json(F.lit(encoded), cuts_type, _EXACT_TIMES))
-
-        def bisect(found: Column, step: Column) -> Column:
-            passed = F.try_element_at(cuts, found + step) <= self._sort_key
-            return F.when(passed, found + step).otherwise(found)
 
-        steps = [1 << bit for bit in reversed(range(count.bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), bisect)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Name each row's slice by its group and the number of cuts at or before it.
+
+        The binary search is unrolled into one projection per step, which keeps it in generated
+        code. The name is one struct, so that a group with a null key can be joined on it too.
+        """
+        cuts = rows.sparkSession.createDataFrame(self._cuts).scalar()
+        found = F.col("_number")
+        rows = rows.withColumn("_number", F.lit(0))
+        for bit in reversed(range(self._cut_count.bit_length())):
+            passed = F.get(cuts, found + (1 << bit) - 1) <= self._sort_key
+            rows = rows.withColumn("_number", found + F.when(passed, 1 << bit).otherwise(0))
+        return rows.withColumn(_SLICE, F.struct(*self._keys, "_number")).drop("_number")
 
 
 def scan(

@@ -31,7 +31,10 @@ def similar_texts(
     )
     # Size estimates ignore how many signatures a text has, so they must not choose a broadcast.
     index = index.withColumnRenamed("text", "right_text").hint("merge")
-    distance = F.levenshtein("left_text", "right_text", max_distance)
+    # Equal texts meet once for every signature, which makes the shortcut worth having.
+    distance = F.when(F.expr("left_text = right_text"), 0).otherwise(
+        F.levenshtein("left_text", "right_text", max_distance)
+    )
     return (
         probes.withColumnRenamed("text", "left_text")
         .join(index, ["signature", *keys])

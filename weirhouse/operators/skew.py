@@ -4,9 +4,9 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_SLICE = "spark.weirhouse.rowsPerSlice"
 
-_DEFAULT_ROWS_PER_SLICE = 250_000
-_SLICES_PER_PARTITION = 4
-_SLICE_RANGE = (64, 16_384)
+_DEFAULT_ROWS_PER_SLICE = 50_000
+_SLICES_PER_PARTITION = 8
+_SLICE_RANGE = (255, 16_383)
 
 
 def rows_per_slice(spark: SparkSession) -> int:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from weirhouse.functions.messages import TS_TYPE, message_kind, ts_date, ts_value
 from weirhouse.model.chat import CHANNEL_KEY, FILES, MESSAGES, REACTIONS, USER_KEY, USERS
 from weirhouse.model.datasets import TENANT
-from weirhouse.operators.latest import top_rows
+from weirhouse.operators.latest import latest, top_rows
 from weirhouse.plans.views.curated import with_user_name
+from weirhouse.session import materialize
 from weirhouse.sources.raw import open_tables
 
 
@@ -86,16 +87,19 @@ def chat_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     return threads(open_tables(spark, data_dir).latest(MESSAGES))
 
 
-def timeline_newest_messages(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
-    """Show the first entries of every channel in the timeline's order: descending ts as text."""
-    tables = open_tables(spark, data_dir)
-    newest = top_rows(tables.latest(MESSAGES), CHANNEL_KEY, [F.desc("message_ts")], limit, "position")
-    sizes = (
-        tables.versions(MESSAGES)
-        .groupBy(*CHANNEL_KEY)
-        .agg(F.count_distinct("message_ts").alias("channel_messages"))
-    )
-    return newest.join(sizes, list(CHANNEL_KEY)).select(
+def newest_messages(versions: DataFrame, limit: int) -> DataFrame:
+    """The keys alone decide which messages are shown, so only those messages' texts are shuffled."""
+    message = [*CHANNEL_KEY, "message_ts"]
+    keys = versions.select(*message).distinct()
+    sizes = keys.groupBy(*CHANNEL_KEY).agg(F.count("*").alias("channel_messages"))
+    first = top_rows(keys, CHANNEL_KEY, [F.desc("message_ts")], limit, "position")
+    shown = versions.join(materialize(first.join(sizes, list(CHANNEL_KEY))), message)
+    return latest(shown, message, MESSAGES.version).select(
         *CHANNEL_KEY,
         *("position", "message_id", "message_ts", "user_id", "text", "source", "channel_messages"),
     )
+
+
+def timeline_newest_messages(spark: SparkSession, data_dir: str, *, limit: int = 10) -> DataFrame:
+    """Show the first entries of every channel in the timeline's order: descending ts as text."""
+    return newest_messages(open_tables(spark, data_dir).versions(MESSAGES), limit)

@@ -65,6 +65,15 @@ def compliance_search(
 
 def message_edits(versions: DataFrame) -> DataFrame:
     """One row per message that was seen with more than one text."""
+    # Few messages are ever edited. Hashes find them, so the texts of all others are not shuffled.
+    suspects = (
+        versions.withColumn("digest", F.xxhash64("text"))
+        .groupBy(*MESSAGE_KEY)
+        .agg(F.expr("min(digest) != max(digest) AS differs"))
+        .where("differs")
+    )
+    versions = versions.join(materialize(suspects), list(MESSAGE_KEY), "semi")
+
     # Every delivery is a sighting, while a fetch is one however often it repeats the message.
     delivery = F.when(F.col("source") != HISTORICAL, F.col("sequence"))
     sightings = latest(

@@ -140,6 +140,14 @@ def bronze_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def key_estimates(keys: DataFrame) -> DataFrame:
+    """Per ``table_name``, its rows and an estimate that depends only on the set of its keys."""
+    sketch = F.theta_sketch_agg("key", _SKETCH_LOG_SIZE)
+    return keys.groupBy("table_name").agg(
+        F.count("*").alias("raw_rows"), F.theta_sketch_estimate(sketch).alias("approx_keys")
+    )
+
+
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the de-duplicated size of the object tables and of the backfilled message table.
 
@@ -152,9 +160,4 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(history.is_usable())
         .select(F.lit(MESSAGES.name), F.xxhash64("org_id", "channel_id", "ts"))
     )
-    sketch = F.theta_sketch_agg("key", _SKETCH_LOG_SIZE)
-    return (
-        records.union(messages)
-        .groupBy("table_name")
-        .agg(F.count("*").alias("raw_rows"), F.theta_sketch_estimate(sketch).alias("approx_keys"))
-    )
+    return key_estimates(records.union(messages))

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from itertools import islice
+import math
+from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirhouse.functions.literals import constant
 from weirhouse.model.datasets import TENANT, Table
 from weirhouse.model.objects import COMPANIES, DEALS, LOST, WON
 from weirhouse.operators.joins import lookup
@@ -27,11 +26,11 @@ QUALITY = Table(
     key=("scored_at",),
 )
 
-# Every weight has a normal prior with this variance, so rare industries and sales processes stay
-# close to the overall rate.
-_PRIOR_VARIANCE = 1.0
 _NUMBERS = ("log_amount", "no_amount", "log_employees", "no_employees")
-_CATEGORY_SLOTS = {"industry": 4096, "process": 4096}
+_CATEGORIES = (("industry",), (TENANT, "pipeline"))
+# An effect is one Newton step, which would overshoot where an outcome is very rare.
+_MAX_EFFECT = 4.0
+_TRAIN = "split = 'train'"
 _SCORE_STEPS = 10_000
 
 
@@ -46,7 +45,7 @@ def labelled_deals(deals: DataFrame, companies: DataFrame) -> DataFrame:
                 WHEN right(id, 1) IN ('0', '5') THEN 'test'
                 ELSE 'train' END AS split""",
         "coalesce(industry, '') AS industry",
-        f"to_json(array({TENANT}, pipeline)) AS process",
+        "coalesce(pipeline, '') AS pipeline",
         "coalesce(log1p(abs(amount)), 0) AS log_amount",
         "double(amount IS NULL) AS no_amount",
         "coalesce(log1p(abs(double(employee_count))), 0) AS log_employees",
@@ -54,43 +53,57 @@ def labelled_deals(deals: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def _fit(train: DataFrame, rows: int) -> Column:
-    """Fit a logistic regression and return its log odds as a plain expression.
+def _add_category_effect(deals: DataFrame, category: Sequence[str]) -> DataFrame:
+    """Move ``log_odds`` by how much more often than expected the category's training deals won.
 
-    Categories are hashed to slots, so the model's size is fixed however many tenants there are.
+    Each effect is shrunk by how far the categories differ beyond chance (empirical Bayes), so a
+    rare category, or a feature that tells nothing, moves no score. The effects stay in a table,
+    which may have any number of tenants and categories.
     """
-    slots = {name: F.pmod(F.hash(name), F.lit(size)) for name, size in _CATEGORY_SLOTS.items()}
-    examples = train.select(
-        F.col("won").cast("double").alias("label"),
-        *_NUMBERS,
-        *(
-            slots[name].alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-            for name, size in _CATEGORY_SLOTS.items()
-        ),
+    surprises = (
+        deals.where(_TRAIN)
+        .withColumn("expected", _probability(F.col("log_odds")))
+        .groupBy(*category)
+        .agg(
+            F.expr("sum(double(won) - expected) AS surplus"),
+            F.expr("sum(expected * (1 - expected)) AS weight"),
+        )
     )
-    indicators = [f"{name}_indicators" for name in slots]
-    penalty = 1 / (_PRIOR_VARIANCE * rows)
-    stages = [
-        OneHotEncoder(inputCols=list(slots), outputCols=indicators, dropLast=False),
-        VectorAssembler(inputCols=[*_NUMBERS, *indicators], outputCol="features"),
-        LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(examples).stages[-1]
-
-    weights = iter(model.coefficients.toArray().tolist())
-    terms = [F.col(name) * next(weights) for name in _NUMBERS]
-    for name, size in _CATEGORY_SLOTS.items():
-        terms.append(constant(list(islice(weights, size)), "array<double>")[slots[name]])
+    spread = surprises.selectExpr(
+        "greatest(sum(surplus * surplus / weight - 1) / sum(weight), 0)"
+    ).scalar()
+    step = F.col("surplus") * spread / (F.col("weight") * spread + 1)
+    effect = F.tanh(step / _MAX_EFFECT) * _MAX_EFFECT
+    moved = lookup(deals, surprises.select(*category, effect.alias("effect")), category)
+    return moved.withColumn("log_odds", F.expr("log_odds + coalesce(effect, 0)")).drop("effect")
+
+
+def _fit_numbers(train: DataFrame, rows: int) -> Column:
+    """What a logistic regression on the numeric features adds to ``log_odds``."""
+    examples = VectorAssembler(inputCols=list(_NUMBERS), outputCol="features").transform(train)
+    model = GeneralizedLinearRegression(
+        family="binomial", offsetCol="log_odds", regParam=1 / rows, maxIter=10, tol=1e-3
+    ).fit(examples.withColumn("label", F.col("won").cast("double")))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(_NUMBERS, weights, strict=True))
     return sum(terms, F.lit(model.intercept))
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def win_scores(labelled: DataFrame) -> DataFrame:
     """Learn from the 'train' rows and score all rows; 0.5 unless both outcomes were seen."""
-    train = labelled.where("split = 'train'")
-    closed, won = train.agg(F.count("*"), F.count_if("won")).first()
-    log_odds = _fit(train, closed) if 0 < won < closed else F.lit(0.0)
-    probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
-    return labelled.select(TENANT, "deal_id", "split", "won", probability.alias("win_probability"))
+    deals, log_odds = materialize(labelled), F.lit(0.0)
+    closed, won = deals.where(_TRAIN).agg(F.count("*"), F.count_if("won")).first()
+    if 0 < won < closed:
+        deals = deals.withColumn("log_odds", F.lit(math.log(won / (closed - won))))
+        for category in _CATEGORIES:
+            deals = materialize(_add_category_effect(deals, category))
+        log_odds = F.col("log_odds") + _fit_numbers(deals.where(_TRAIN), closed)
+    probability = F.round(_probability(log_odds), 6).alias("win_probability")
+    return deals.select(TENANT, "deal_id", "split", "won", probability)
 
 
 def held_out_quality(scores: DataFrame) -> DataFrame:
@@ -119,7 +132,7 @@ def deal_win_scores(spark: SparkSession, data_dir: str, *, lake_dir: str | None
     """
     tables = open_tables(spark, data_dir)
     labelled = labelled_deals(tables.latest(DEALS.table), tables.latest(COMPANIES.table))
-    scores = win_scores(materialize(labelled))
+    scores = win_scores(labelled)
 
     lake = Lake(spark, lake_dir)
     lake.append(QUALITY, held_out_quality(scores).withColumn("scored_at", F.current_timestamp()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import instant
 from weirhouse.ingest import objects as ingest
-from weirhouse.ingest.incremental import sync_crm
+from weirhouse.ingest.incremental import saved_plan, sync_crm
 from weirhouse.ingest.ledger import Ledger
 from weirhouse.ingest.marks import MARK_KEY, OVERLAP_SECONDS
 from weirhouse.model.datasets import TENANT
@@ -119,6 +119,10 @@ def crm_incremental_sync(
     early = F.col("fetched_at") < instant(first_load_end)
     sync_crm(lake, pages.where(early), runs, overlap_seconds=overlap_seconds)
     plan = sync_crm(lake, pages.where(~early), runs, overlap_seconds=overlap_seconds)
+    # If an earlier call loaded the later pages, nothing was left to do and its plan is reported.
+    loaded = Ledger(lake, CRM).pages().join(pages.where(~early), "page_id", "semi")
+    if load_no := loaded.agg(F.max("load_no")).first()[0]:
+        plan = saved_plan(lake, load_no)
 
     current = lake.records(CRM_OBJECTS).withColumn("org_id", F.col(TENANT))
     planned = lookup(current, plan.withColumnRenamed("load_no", "last_load_no"), MARK_KEY)

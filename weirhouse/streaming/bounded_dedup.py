@@ -11,6 +11,7 @@ from weirhouse.model.chat import MESSAGE_KEY, MESSAGES
 from weirhouse.model.datasets import Table
 from weirhouse.model.logs import CHAT_WEBHOOKS
 from weirhouse.operators.joins import lookup
+from weirhouse.operators.latest import thin_copies
 from weirhouse.operators.shape import conform
 from weirhouse.session import materialize
 from weirhouse.sources.raw import RawLogs
@@ -32,7 +33,7 @@ def dedup_stream(lake: Lake, memory_seconds: int = MEMORY_SECONDS) -> Stream:
 
     def sink(deliveries: DataFrame) -> DataStreamWriter:
         passed = (
-            conform(live_deliveries(deliveries), PASSED_ON.columns)
+            thin_copies(conform(live_deliveries(deliveries), PASSED_ON.columns), MESSAGE_KEY)
             .withWatermark("inserted_at", f"{memory_seconds} seconds")
             .dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
         )
