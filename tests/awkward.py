@@ -87,7 +87,10 @@ def _bulk_page(random: Random, page_id: int) -> dict:
 
 def _crm_result(random: Random) -> dict | None:
     """Results carry the properties of all objects, of which only their own may be read."""
-    fields = {**objects.combined_fields(objects.CRM_OBJECTS), "hs_lastmodifieddate": objects.DATETIME}
+    fields = {
+        **objects.combined_fields(objects.CRM_OBJECTS),
+        "hs_lastmodifieddate": objects.DATETIME,
+    }
     values = Random(random.randrange(12))
     properties = {name: _value(values, name, kind) for name, kind in fields.items()}
     result = {
@@ -165,14 +168,18 @@ def _request(random: Random, delivery_id: int) -> dict:
     body = mostly(body, None, "", "null", body[:-1], body + "}", f"[{body}]")
     received_at = random.choice(TIMES)
     now = int(received_at.replace(tzinfo=UTC).timestamp())
-    timestamp = mostly(f"{now}", f"{now - 300}", f"{now + 300}", f"00{now}", f"{now}\n", "9" * 30, "")
+    timestamp = mostly(
+        f"{now}", f"{now - 300}", f"{now + 300}", f"00{now}", f"{now}\n", "9" * 30, ""
+    )
     request = signed_request(delivery_id, body, received_at, random.choice(TENANTS), timestamp)
     signature = request["signature"]
     return {**request, "signature": mostly(signature, signature.upper(), None, "v0=0")}
 
 
 def _listing(random: Random, listing_id: int, ids: list) -> dict:
-    names = {key: random.choice([f"n{listing_id}"] * 3 + ["", None]) for key in ("name", "real_name")}
+    names = {
+        key: random.choice([f"n{listing_id}"] * 3 + ["", None]) for key in ("name", "real_name")
+    }
     return {**_fetch(random), "listing_id": listing_id, "id": random.choice(ids), **names}
 
 
@@ -210,7 +217,9 @@ def _audit_entry(random: Random, audit_id: int) -> dict:
         "audit_id": audit_id,
         "run_id": random.choice([1, 1, 2, 4, 5, 6]),
         "event": random.choice(["STATUS_CHANGE"] * 5 + ["CREATED", "ERROR"]),
-        "detail": random.choice([change] * 4 + [f"{change} a\nb", f"x\n{change}", change[:-1], None]),
+        "detail": random.choice(
+            [change] * 4 + [f"{change} a\nb", f"x\n{change}", change[:-1], None]
+        ),
         "created_at": random.choice(TIMES),
     }
 
@@ -229,7 +238,12 @@ def _landed_file(random: Random, number: int) -> dict:
     def deal():
         fields = {"id": random.choice(IDS), "organisation_id": random.choice(TENANTS), "extra": 1}
         time = _value(random, "updated_at", objects.DATETIME)
-        return {**fields, "stage": random.choice(_POOLS["stage"]), "amount": amount, "updated_at": time}
+        return {
+            **fields,
+            "stage": random.choice(_POOLS["stage"]),
+            "amount": amount,
+            "updated_at": time,
+        }
 
     def message():
         inserted_at = random.choice(TIMES[:4]).replace(tzinfo=UTC)
@@ -244,7 +258,11 @@ def _landed_file(random: Random, number: int) -> dict:
             ("hubspot/org1/deals/x", "jsonl", "\n\n".join(map(json.dumps, deals)).encode()),
             ("hubspot/org1/deals", "dat", json.dumps(deals[0], indent=1).encode()),
             ("salesforce/Accounts/org1", "json", random.choice([b" \n", b"[1]", b"[]", b"\xff"])),
-            ("slack/notes", "txt", random.choice(["x" + "é" * 1200, "short"]).encode() + b"\xf0\x9f"),
+            (
+                "slack/notes",
+                "txt",
+                random.choice(["x" + "é" * 1200, "short"]).encode() + b"\xf0\x9f",
+            ),
             *(
                 (f"slack/realtime/{place}", "parquet", parquet_bytes([message(), message()]))
                 for place in ("org1/channel_id=C1/processing_date=2026-02-01", "_odd place/..")

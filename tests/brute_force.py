@@ -19,7 +19,9 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         above, costs = costs, [row]
         for place, theirs in enumerate(other):
-            costs.append(min(above[place] + (letter != theirs), above[place + 1] + 1, costs[-1] + 1))
+            costs.append(
+                min(above[place] + (letter != theirs), above[place + 1] + 1, costs[-1] + 1)
+            )
     return costs[-1]
 
 
@@ -59,7 +61,9 @@ def file_records(file: dict) -> list[dict] | None:
 
 def reloaded_deals(data_dir: str) -> list[tuple]:
     deals = {}
-    for file in sorted(landed_files(data_dir), key=lambda file: (file["modified_at"], file["path"])):
+    for file in sorted(
+        landed_files(data_dir), key=lambda file: (file["modified_at"], file["path"])
+    ):
         if file["path"].startswith("hubspot/") and "/deals/" in file["path"]:
             for row in file_records(file) or []:
                 key = row.get("organisation_id"), row.get("id")

@@ -107,7 +107,9 @@ def signed_request(
 def delivery(minute: int, ts: str | None, channel: str = "C1", **event) -> dict:
     """A genuine delivery of a message, whose id is the minute of its arrival."""
     message = {"type": "message", "channel": channel, "ts": ts, "user": "U1", "text": "hi", **event}
-    return signed_request(minute, json.dumps({"type": "event_callback", "event": message}), at(minute))
+    return signed_request(
+        minute, json.dumps({"type": "event_callback", "event": message}), at(minute)
+    )
 
 
 def state_change(minute: int, status: str) -> dict:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_logs
 from tests.builders import write_logs
-from weirhouse.operators.skew import ROWS_PER_SLICE
+from weirhouse.operators.sizing import ROWS_PER_SLICE
 from weirhouse.session import build_session
 from weirhouse.sources.raw import RawLogs
 from weirhouse.sources.webhooks import SAMPLE_SIGNING_KEY, SIGNING_KEY_SETTING
@@ -58,7 +58,9 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture
-def make_logs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., RawLogs]:
+def make_logs(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., RawLogs]:
     """Write the given rows, by log name, to a new folder; the other logs are empty."""
     return lambda **rows: RawLogs(spark, write_logs(tmp_path_factory.mktemp("logs"), **rows))
 

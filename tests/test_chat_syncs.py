@@ -14,8 +14,10 @@ from weirhouse.ingest.ledger import Ledger, batch_name
 from weirhouse.model import logs
 from weirhouse.model.chat import FILES, MESSAGES, REACTIONS, USERS
 from weirhouse.model.objects import CHAT
+from weirhouse.operators.sizing import ROWS_PER_INSTALMENT
 from weirhouse.plans.syncs.chat import recovery_summary
 from weirhouse.sources.webhooks import live_deliveries
+from weirhouse.storage.lake import Lake
 
 FIRST_PAGES = [
     history_row(1, "3.0", next_cursor="more", files=[{"id": "F1", "name": "a.txt"}]),
@@ -85,7 +87,9 @@ def test_a_catch_up_moves_marks_only_after_loading_and_a_second_adds_nothing(spa
 
 def test_a_failed_recovery_keeps_the_backlog_and_the_next_one_drains_it(spark, lake):
     live.store(lake, live.arriving(messages(spark, delivery(1, "1.0")), live.DIRECTLY))
-    backlog.buffer(lake, messages(spark, delivery(2, "1.0"), delivery(3, "2.0"), delivery(4, "2.0")))
+    backlog.buffer(
+        lake, messages(spark, delivery(2, "1.0"), delivery(3, "2.0"), delivery(4, "2.0"))
+    )
     backlog.buffer(lake, messages(spark, delivery(5, "2.0")))
     assert lake.versions(backlog.BACKLOG).count() == 2
 
@@ -102,3 +106,19 @@ def test_a_failed_recovery_keeps_the_backlog_and_the_next_one_drains_it(spark, l
         f"RUNNING -> FAILED. recovery failed: {MESSAGES.name}",
         "drained 2, caught up 1 from history",
     ]
+
+
+def test_a_large_backlog_drains_oldest_first_and_keeps_what_was_not_loaded(spark, lake):
+    class TiringLake(Lake):
+        def append(self, table, rows):
+            if table is MESSAGES and self.exists(table):
+                raise Crash
+            super().append(table, rows)
+
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_INSTALMENT, "2")
+    backlog.buffer(lake, messages(spark, *(delivery(n, f"{9 - n}.0") for n in range(1, 5))))
+    with pytest.raises(Crash):
+        recovery.recover(TiringLake(session, lake.root), history(session))
+    assert rows_of(lake.latest(MESSAGES), "inserted_at") == [(at(1),), (at(2),)]
+    assert rows_of(backlog.waiting(lake), "inserted_at") == [(at(3),), (at(4),)]

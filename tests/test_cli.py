@@ -25,14 +25,22 @@ def test_options_follow_the_jobs_parameters():
     chosen = options("crm_full_sync logs --objects Deals Owners --no-full-refresh")
     assert (chosen["objects"], chosen["full_refresh"]) == (["Deals", "Owners"], False)
     assert "tenants" not in chosen
-    assert options("crash_recovery_plan logs --now 2026-03-01T10:00")["now"] == datetime(2026, 3, 1, 10)
+    assert options(
+        "crash_recovery_plan logs --now 2026-03-01T10:00"
+    )["now"] == datetime(2026, 3, 1, 10)
     with pytest.raises(SystemExit):
         options("webhook_signature_check logs --signing-key made-up")
 
 
 @pytest.mark.parametrize(
     "name",
-    ["compliance_timeline", "client_360_deals", "table_profile", "dangling_references", "chat_message_edits"],
+    [
+        "compliance_timeline",
+        "client_360_deals",
+        "table_profile",
+        "dangling_references",
+        "chat_message_edits",
+    ],
 )
 def test_a_report_on_the_lake_equals_the_report_on_its_logs(spark, lake_dir, awkward_dir, name):
     assert_same_table(JOBS[name](spark, lake_dir), run_statement(name, awkward_dir))
@@ -57,7 +65,9 @@ def test_tables_are_inspected_by_name_and_unknown_ones_are_absent(spark, lake_di
     names = ["Bronze-Salesforce-Contacts", "no_such_table", "v_bronze_hubspot_deals_latest"]
     found = JOBS["inspect_table"](spark, lake_dir, names=names, tenant="007")
     counts = run_statement("bronze_version_counts", awkward_dir)
-    sizes = {row[:2]: row[2] for row in rows_of(counts, "table_name", "organisation_id", "current_rows")}
+    sizes = {
+        row[:2]: row[2] for row in rows_of(counts, "table_name", "organisation_id", "current_rows")
+    }
     assert rows_of(found, "table_name", "exists", "row_count") == [
         (names[0], True, sizes["bronze_salesforce_contacts", "007"]),
         (names[1], False, 0),
@@ -66,9 +76,13 @@ def test_tables_are_inspected_by_name_and_unknown_ones_are_absent(spark, lake_di
 
 
 def test_an_extract_says_how_much_its_cap_cut_off(spark, lake_dir, awkward_dir):
-    whole = rows_of(run_statement("bulk_capped_extract", awkward_dir), "organisation_id", "id", "email")
+    whole = rows_of(
+        run_statement("bulk_capped_extract", awkward_dir), "organisation_id", "id", "email"
+    )
     expected = []
     for tenant in sorted({row[0] for row in whole}):
         own = [row for row in whole if row[0] == tenant]
         expected += [(*row, position, len(own) - 2) for position, row in enumerate(own[:2], 1)]
-    assert rows_of(JOBS["bulk_capped_extract"](spark, lake_dir, fields=["email"], cap=2)) == expected
+    assert rows_of(
+        JOBS["bulk_capped_extract"](spark, lake_dir, fields=["email"], cap=2)
+    ) == expected

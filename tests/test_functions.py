@@ -113,18 +113,31 @@ def test_message_times_are_exact_and_dated_in_utc(assert_maps):
 
 
 def test_header_and_field_names(assert_maps):
-    assert_maps(text.snake_case, {"AnnualRevenue": "annual_revenue", "ID": "i_d", "Tier__c": "tier__c"})
+    assert_maps(
+        text.snake_case, {"AnnualRevenue": "annual_revenue", "ID": "i_d", "Tier__c": "tier__c"}
+    )
     assert_maps(text.camel_case, {"annual_revenue": "AnnualRevenue", "id": "Id"})
 
 
 def test_domains(assert_maps):
     assert_maps(text.email_domain, {" A@b@C.Example\n": "c.example", "a@": None, "c.example": None})
-    assert_maps(text.web_domain, {"WWW.www.C.example ": "www.c.example", "www.": None, "wwwx": "wwwx"})
+    assert_maps(
+        text.web_domain, {"WWW.www.C.example ": "www.c.example", "www.": None, "wwwx": "wwwx"}
+    )
 
 
 def test_only_one_whole_json_object_is_readable(assert_maps):
     # Deliberately corrupted documents.
-    broken = [None, "", "null", '[{"a":"x"}]', '{"a":"x"', '{"a":"x"} <p>', "{'a':'x'}", '{"b":NaN}']
+    broken = [
+        None,
+        "",
+        "null",
+        '[{"a":"x"}]',
+        '{"a":"x"',
+        '{"a":"x"} <p>',
+        "{'a':'x'}",
+        '{"b":NaN}',
+    ]
     assert_maps(
         lambda value: F.to_json(parse_json_object(value, "a string")),
         {' {"a":"x","b":[1]}\n': '{"a":"x"}', "{}": "{}", **dict.fromkeys(broken)},
@@ -141,7 +154,9 @@ def test_hmac_equals_the_standard_library(spark, assert_maps, key):
 
 def test_no_plan_shows_the_signing_key(spark):
     key = "made-up-key"
-    signed = spark.range(3).select(hmac_sha256(spark, key, F.col("id").cast("string")).alias("hmac"))
+    signed = spark.range(3).select(
+        hmac_sha256(spark, key, F.col("id").cast("string")).alias("hmac")
+    )
     plans = plan_text(signed, "extended").lower()
     assert key not in plans
     assert all(bytes(byte ^ pad for byte in key.encode()).hex() not in plans for pad in (0, 54, 92))

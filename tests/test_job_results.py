@@ -19,7 +19,7 @@ from pyspark.sql import SparkSession
 from tests import brute_force
 from tests.compare import assert_same_table, rows_of, run_statement
 from weirhouse.jobs import JOBS
-from weirhouse.operators.skew import ROWS_PER_SLICE
+from weirhouse.operators.sizing import ROWS_PER_SLICE
 from weirhouse.statements import has_statement
 
 SETTINGS = {
@@ -42,7 +42,7 @@ def check(function):
 
 @pytest.fixture(scope="module")
 def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
-    """The selected tests' jobs. Each uses about one core on such small data, so several run at once."""
+    """The selected tests' jobs. Each needs about one core here, so several run at once."""
 
     def run(name: str, data_dir: str, settings: dict[str, str]) -> pa.Table:
         session = spark.newSession()
@@ -50,7 +50,9 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
             session.conf.set(key, value)
         return JOBS[name](session, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {
             (name, data): pool.submit(run, name, request.getfixturevalue(data), SETTINGS[data])
@@ -76,7 +78,9 @@ def record_dead_letters(result, data_dir):
     records = run_statement("typed_records", data_dir).to_pylist()
     by_place = {(row["service"], row["page_id"], row["position"]): row for row in records}
     for letter in result.to_pylist():
-        _assert_spells(letter["record"], by_place[letter["service"], letter["page_id"], letter["position"]])
+        _assert_spells(
+            letter["record"], by_place[letter["service"], letter["page_id"], letter["position"]]
+        )
 
 
 @check
@@ -159,14 +163,18 @@ def fuzzy_client_match(result, data_dir):
 def client_match_model(result, data_dir):
     pairs = result.to_pylist()
     best = [(pair["organisation_id"], pair["account_id"]) for pair in pairs if pair["is_best"]]
-    linked = rows_of(run_statement("client_match_by_domain", data_dir), "organisation_id", "account_id")
+    linked = rows_of(
+        run_statement("client_match_by_domain", data_dir), "organisation_id", "account_id"
+    )
     assert len(best) == len(set(best)) and set(linked) <= set(best)
     assert all(0 <= pair["match_probability"] <= 1 for pair in pairs)
 
 
 @check
 def deal_win_scores(result, data_dir):
-    deals = rows_of(run_statement("deal_overview", data_dir), "organisation_id", "deal_id", "deal_stage")
+    deals = rows_of(
+        run_statement("deal_overview", data_dir), "organisation_id", "deal_id", "deal_stage"
+    )
     for (*key, split, won, probability), (*deal, stage) in zip(rows_of(result), deals, strict=True):
         assert key == deal and 0 <= probability <= 1
         assert won == {"closedwon": True, "closedlost": False}.get(stage)
@@ -192,7 +200,11 @@ def landed_file_preview(result, data_dir):
         records = brute_force.file_records(file)
         assert preview["size_bytes"] == len(file["content"])
         if not file["path"].endswith((".parquet", ".json", ".jsonl")):
-            assert (preview["format"], preview["status"], preview["num_rows"]) == ("text", "ok", None)
+            assert (
+                preview["format"],
+                preview["status"],
+                preview["num_rows"],
+            ) == ("text", "ok", None)
             assert preview["text_head"] == file["content"][:2000].decode(errors="replace")
         elif records is None:
             assert (preview["status"], preview["num_rows"]) == ("unreadable", None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,7 +12,7 @@ from tests.builders import frame
 from tests.compare import plan_text, rows_of
 from tests.crashes import Crash
 from weirhouse.model.datasets import LandingArea, Table, ddl
-from weirhouse.session import materialize, scratch_scope
+from weirhouse.session import materialize, run_together, scratch_scope
 from weirhouse.storage.filesystem import FileSystem
 from weirhouse.storage.lake import Lake
 
@@ -36,6 +37,11 @@ def test_the_greatest_version_wins_across_partitions(lake, things):
     assert rows_of(lake.latest(TABLE)) == [("007", 1, 2), ("a/b=c", 2, 0)]
 
 
+def test_appends_at_the_same_time_all_arrive(spark, lake, things):
+    run_together(spark, [partial(lake.append, TABLE, things(("a", n, 1))) for n in range(12)])
+    assert lake.latest(TABLE).count() == 12
+
+
 def test_insert_new_stores_a_key_once_and_reads_only_its_partitions(lake, things):
     lake.insert_new(TABLE, things(("a", 1, 1), (None, 2, 1), ("b", 3, 1)))
     again = things(("a", 1, 2), (None, 2, 2), ("a", 4, 2))

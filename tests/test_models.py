@@ -33,7 +33,9 @@ def deal_logs(make_logs, flip_held_out=False):
         noise = {"amount": random.choice(["", "-5", "90", "1e300"]), "pipeline": str(number % 7)}
         stage = "closedwon" if won else "closedlost"
         deals.append(crm_result(str(number), stage=stage, company_id=industry, **noise))
-    companies = [crm_result(name, industry=name, employee_count="-2147483648") for name in WIN_RATES]
+    companies = [
+        crm_result(name, industry=name, employee_count="-2147483648") for name in WIN_RATES
+    ]
     pages = [crm_page(1, deals), crm_page(2, companies, object_name="Companies")]
     return make_logs(crm_pages=pages).folder, industries
 
@@ -48,13 +50,23 @@ def test_win_scores_rank_held_out_deals_well_without_seeing_their_outcomes(spark
     assert rows_of(lake.latest(QUALITY), "auc") == [(pytest.approx(achieved, abs=0.002),)]
 
     flipped = deal_win_scores(spark, deal_logs(make_logs, flip_held_out=True)[0])
-    assert rows_of(flipped, "deal_id", "win_probability") == rows_of(scores, "deal_id", "win_probability")
+    assert rows_of(flipped, "deal_id", "win_probability") == rows_of(
+        scores, "deal_id", "win_probability"
+    )
 
 
 def test_without_both_outcomes_to_learn_from_every_deal_is_even(spark, make_logs):
-    deals = [crm_result("1", stage="closedwon"), crm_result("5", stage="closedlost"), crm_result("6")]
+    deals = [
+        crm_result("1", stage="closedwon"),
+        crm_result("5", stage="closedlost"),
+        crm_result("6"),
+    ]
     scores = deal_win_scores(spark, make_logs(crm_pages=[crm_page(1, deals)]).folder)
-    assert rows_of(scores, "split", "win_probability") == [("open", 0.5), ("test", 0.5), ("train", 0.5)]
+    assert rows_of(scores, "split", "win_probability") == [
+        ("open", 0.5),
+        ("test", 0.5),
+        ("train", 0.5),
+    ]
 
 
 def test_the_match_model_beats_the_name_match_on_links_it_was_never_told(spark):
@@ -77,8 +89,12 @@ def test_the_match_model_beats_the_name_match_on_links_it_was_never_told(spark):
 
     sides = (ACCOUNTS, accounts), (CONTACTS, contacts), (COMPANIES, companies[:350])
     scored = scored_matches(*(frame(spark, *side) for side in sides))
-    proposed = rows_of(scored.where("is_best AND match_probability > 0.5"), "account_id", "company_id")
-    by_name = [(a[1], c[1]) for a in accounts for c in companies[:350] if a[2].lower() == c[2].lower()]
+    proposed = rows_of(
+        scored.where("is_best AND match_probability > 0.5"), "account_id", "company_id"
+    )
+    by_name = [
+        (a[1], c[1]) for a in accounts for c in companies[:350] if a[2].lower() == c[2].lower()
+    ]
     right, right_by_name = (sum(a == c for a, c in pairs) for pairs in (proposed, by_name))
     assert right / len(proposed) > 0.95 > right_by_name / len(by_name)
     assert right / 350 > 0.88 > right_by_name / 350

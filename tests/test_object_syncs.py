@@ -46,7 +46,9 @@ def deal_pages(run_id, modified):
 
 
 def sync_deals(lake, pages, runs, **options):
-    pages, runs = log_frame(lake.spark, logs.CRM_PAGES, pages), log_frame(lake.spark, logs.SYNC_RUNS, runs)
+    pages, runs = log_frame(lake.spark, logs.CRM_PAGES, pages), log_frame(
+        lake.spark, logs.SYNC_RUNS, runs
+    )
     plan = sync_crm(lake, pages, runs, [DEALS], overlap_seconds=0, **options)
     return rows_of(plan, "mode", "since")
 
@@ -121,7 +123,12 @@ def test_landed_crm_files_hold_portable_values(spark, lake):
     sync_pages(lake, [PIPELINES], log_frame(spark, logs.CRM_PAGES, [page]))
     (file,) = landed_files(lake, "parquet")
     (record,) = pq.ParquetFile(file).read().to_pylist()
-    assert file.parts[-5:-1] == ("organisation_id=org1", "object_name=Pipelines", "year=2026", "month=2")
+    assert file.parts[-5:-1] == (
+        "organisation_id=org1",
+        "object_name=Pipelines",
+        "year=2026",
+        "month=2",
+    )
     assert (repr(record["active"]), record["updated_at"]) == ("1", "2026-02-01T00:00:30+00:00")
 
 
@@ -138,7 +145,12 @@ def test_incremental_syncs_read_from_the_mark_and_a_refresh_reads_all(lake):
     assert sync_deals(lake, deal_pages(4, changed), runs, full_refresh=True) == [("full", None)]
 
     # Two changed records, five new ones and the one on the boundary; then only the boundary.
-    assert dict(rows_of(Ledger(lake, CRM).runs(), "run_id", "row_count")) == {1: 47, 2: 8, 3: 1, 4: 52}
+    assert dict(rows_of(Ledger(lake, CRM).runs(), "run_id", "row_count")) == {
+        1: 47,
+        2: 8,
+        3: 1,
+        4: 52,
+    }
     assert dict(rows_of(lake.latest(DEALS.table), "id", "updated_at")) == {
         str(number): at(minute) for number, minute in changed.items()
     }

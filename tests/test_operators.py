@@ -29,7 +29,12 @@ KEYS = ["hot"] * 6 + [None] * 3 + list("abc")
 def skewed(splitting):
     random = Random(1)
     rows = [
-        (random.choice(KEYS), at(random.randrange(4) / 7), number, random.choice([None, 1, 2, number]))
+        (
+            random.choice(KEYS),
+            at(random.randrange(4) / 7),
+            number,
+            random.choice([None, 1, 2, number]),
+        )
         for number in random.sample(range(400), 400)
     ]
     return frame(splitting, "key string, time timestamp, id int, value int", rows)
@@ -105,8 +110,13 @@ def test_as_of_joins_include_the_same_instant_only_when_looking_back(splitting):
         frame(splitting, "key string, time timestamp, id int", rows),
         frame(splitting, "key string, time timestamp, value int", events),
     )
-    so_far = [max((v for k, t, v in events if k == key and t <= now), default=None) for key, now, _ in rows]
-    coming = [min((t for k, t, _ in events if k == key and t > now), default=None) for key, now, _ in rows]
+    so_far = [
+        max((v for k, t, v in events if k == key and t <= now), default=None)
+        for key, now, _ in rows
+    ]
+    coming = [
+        min((t for k, t, _ in events if k == key and t > now), default=None) for key, now, _ in rows
+    ]
     known = greatest_so_far(*sides, ["key"], "time", "id", "value")
     assert rows_of(known, "id", "value") == list(enumerate(so_far))
     awaited = next_event_time(*sides, ["key"], "time", "id", "next")
@@ -114,7 +124,9 @@ def test_as_of_joins_include_the_same_instant_only_when_looking_back(splitting):
 
 
 def test_fan_out_equals_a_left_join(splitting, skewed):
-    parents = frame(splitting, "key string, parent int", [(k, n) for n, k in enumerate([*KEYS, "z"])])
+    parents = frame(
+        splitting, "key string, parent int", [(k, n) for n, k in enumerate([*KEYS, "z"])]
+    )
     joined = fan_out(parents, skewed, ["key"], "id")
     assert rows_of(joined) == rows_of(parents.join(skewed, "key", "left"))
 
@@ -148,7 +160,9 @@ def test_paths_of_any_length_with_loops_and_side_entries(spark):
     paths = {"long": range(301), "loop": [0, 1, 2, 3, 4, 2], "self": [0, 0], "unstarted": [0, 1]}
     links = [(name, *link) for name, path in paths.items() for link in pairwise(path)]
     links += [("long", 900, 7), ("loop", 8, 9), ("loop", 9, 8)]
-    starts = frame(spark, "name string, node int", [("long", 0), ("loop", 0), ("self", 0), ("alone", 0)])
+    starts = frame(
+        spark, "name string, node int", [("long", 0), ("loop", 0), ("self", 0), ("alone", 0)]
+    )
     found = reachable(starts, frame(spark, "name string, node int, successor int", links), ["name"])
     lengths = Counter(name for name, _ in rows_of(found))
     assert lengths == {"long": 301, "loop": 5, "self": 1, "alone": 1}
@@ -161,14 +175,20 @@ def test_similar_texts_finds_every_pair_at_every_length(spark, limit):
     def mistyped(text: str) -> str:
         for _ in range(random.randrange(3)):
             place = random.randrange(len(text) + 1)
-            text = text[:place] + random.choice(["", *letters]) + text[place + random.randrange(2) :]
+            text = text[:place] + random.choice(["", *letters]) + text[
+                place + random.randrange(2) :
+            ]
         return text
 
-    originals = ["".join(random.choices(letters, k=size)) for size in (1, 3, 8, *range(45, 53), 120)]
+    originals = [
+        "".join(random.choices(letters, k=size)) for size in (1, 3, 8, *range(45, 53), 120)
+    ]
     left, right = ({mistyped(text) for text in originals * 6} for _ in range(2))
     close = ((one, other) for one in left for other in right if abs(len(one) - len(other)) <= limit)
     distances = [(*pair, edit_distance(*pair)) for pair in close]
-    sides = (frame(spark, "key int, text string", [(1, t) for t in side] * 2) for side in (left, right))
+    sides = (
+        frame(spark, "key int, text string", [(1, t) for t in side] * 2) for side in (left, right)
+    )
     found = similar_texts(*sides, ["key"], limit)
     assert rows_of(found.drop("key")) == sorted(pair for pair in distances if pair[2] <= limit)
 

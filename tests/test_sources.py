@@ -52,7 +52,9 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark):
 
 def test_ragged_lines_stray_quotes_and_the_aliased_header(spark):
     body = 'Id,Status,ContractTerm\n1,5" disk,12.9,surplus\n\n2\n3,"never closed,7\n,,'
-    rows = page_rows(log_frame(spark, logs.BULK_PAGES, [bulk_page(1, body, "Contracts")]), [CONTRACTS])
+    rows = page_rows(
+        log_frame(spark, logs.BULK_PAGES, [bulk_page(1, body, "Contracts")]), [CONTRACTS]
+    )
     assert rows_of(rows, "position", "id", "contract_term_months") == [
         (1, "1", 12),
         (2, "2", None),
@@ -65,7 +67,12 @@ def test_ragged_lines_stray_quotes_and_the_aliased_header(spark):
 def test_the_envelope_time_stands_in_only_for_an_empty_property(spark):
     results = [
         {"id": name, "properties": {"hs_lastmodifieddate": value}, "updatedAt": START.isoformat()}
-        for name, value in {"blank": "", "junk": "tbd", "null": None, "set": "1769904060000"}.items()
+        for name, value in {
+            "blank": "",
+            "junk": "tbd",
+            "null": None,
+            "set": "1769904060000",
+        }.items()
     ]
     records = valid_records(log_frame(spark, logs.CRM_PAGES, [crm_page(1, results)]), [DEALS])
     expected = {"blank": START, "junk": None, "null": START, "set": at(1)}
@@ -75,7 +82,9 @@ def test_the_envelope_time_stands_in_only_for_an_empty_property(spark):
 def test_the_replay_window_and_the_key_decide_the_verdict(spark, make_logs):
     key, sent = "another-made-up-key", "1769904000"
     arrivals = [at(5), at(-5), at(5 + 1e-6 / 60)]
-    requests = [signed_request(n, "x", time, timestamp=sent, key=key) for n, time in enumerate(arrivals)]
+    requests = [
+        signed_request(n, "x", time, timestamp=sent, key=key) for n, time in enumerate(arrivals)
+    ]
     raw = make_logs(chat_webhooks=[*requests, signed_request(3, "x", START)])
     verdicts = rows_of(webhook_signature_check(spark, raw.folder, signing_key=key))
     assert [row[-1] for row in verdicts] == ["genuine", "genuine", "stale", "bad_signature"]
@@ -95,13 +104,22 @@ def test_the_key_comes_from_the_session_then_the_environment(spark, monkeypatch)
 
 def test_whole_chat_responses_can_stand_in_for_the_flat_logs(spark, tmp_path):
     parent = {"ts": "1.0", "thread_ts": "1.0", "user": "U1", "files": [{"id": "F1"}]}
-    reply = {"ts": "2.0", "thread_ts": "1.0", "bot_id": "B1", "reactions": [{"name": "ok", "users": ["U1"]}]}
+    reply = {
+        "ts": "2.0",
+        "thread_ts": "1.0",
+        "bot_id": "B1",
+        "reactions": [{"name": "ok", "users": ["U1"]}],
+    }
     responses = [
         ("history", None, {"messages": [parent], "response_metadata": {"next_cursor": "more"}}),
         ("history", "1.0", {"messages": [parent, reply]}),
         ("history", None, {"ok": False}),
         ("users", None, {"members": [{"id": "U1", "name": "ada"}]}),
-        ("channels", None, {"channels": [{"id": "C1", "name": "old"}, {"id": "C1", "name": "new"}]}),
+        (
+            "channels",
+            None,
+            {"channels": [{"id": "C1", "name": "old"}, {"id": "C1", "name": "new"}]},
+        ),
     ]
     request = {"run_id": 1, "org_id": "org1", "channel_id": "C1", "fetched_at": START}
     pages = [
@@ -124,7 +142,9 @@ def test_whole_chat_responses_can_stand_in_for_the_flat_logs(spark, tmp_path):
 
 def test_a_real_folder_can_be_listed_and_previewed(spark, tmp_path):
     files = {
-        "hubspot/org 1/deals/year=2026/part%1.parquet": parquet_bytes([{"amount": float("nan")}] * 7),
+        "hubspot/org 1/deals/year=2026/part%1.parquet": parquet_bytes(
+            [{"amount": float("nan")}] * 7
+        ),
         "salesforce/Accounts/org1/2026-02-01/part.json": b'[{"id": "1"}]',
     }
     for name, content in files.items():
@@ -132,8 +152,12 @@ def test_a_real_folder_can_be_listed_and_previewed(spark, tmp_path):
         Path(tmp_path, name).write_bytes(content)
 
     listed = landed_file_listing(spark, str(tmp_path))
-    assert rows_of(listed, "path", "size_bytes") == [(name, len(data)) for name, data in files.items()]
-    assert rows_of(landed_file_listing(spark, str(tmp_path), dataset="deals"), "org_id") == [("org 1",)]
+    assert rows_of(listed, "path", "size_bytes") == [
+        (name, len(data)) for name, data in files.items()
+    ]
+    assert rows_of(
+        landed_file_listing(spark, str(tmp_path), dataset="deals"), "org_id"
+    ) == [("org 1",)]
     preview = landed_file_preview(spark, str(tmp_path), prefix="hubspot/", limit=1)
     assert rows_of(preview, "num_rows", "first_rows") == [(7, '[{"amount": "NaN"}]')]
     with pytest.raises(ValueError, match="1 to 50"):
@@ -142,7 +166,9 @@ def test_a_real_folder_can_be_listed_and_previewed(spark, tmp_path):
 
 def test_a_file_over_the_limit_is_not_previewed(spark, tmp_path):
     (tmp_path / "large.json").write_bytes(b" " * (25 * 1024 * 1024 + 1))
-    assert rows_of(landed_file_preview(spark, str(tmp_path)), "status", "num_rows") == [("too_large", None)]
+    assert rows_of(
+        landed_file_preview(spark, str(tmp_path)), "status", "num_rows"
+    ) == [("too_large", None)]
 
 
 def test_object_filters_reach_the_scan_and_each_page_is_parsed_once(spark, sample_dir):
@@ -153,7 +179,11 @@ def test_object_filters_reach_the_scan_and_each_page_is_parsed_once(spark, sampl
 
 
 def test_reports_read_only_their_columns_and_tenant(spark, sample_dir):
-    scans = [line for line in plan_text(message_kind_counts(spark, sample_dir)).splitlines() if "ReadSchema" in line]
+    scans = [
+        line
+        for line in plan_text(message_kind_counts(spark, sample_dir)).splitlines()
+        if "ReadSchema" in line
+    ]
     assert len(scans) == 2 and not any("text:" in scan or "files:" in scan for scan in scans)
     plan = plan_text(compliance_search(spark, sample_dir, tenant="org2"))
     assert plan.count("EqualTo(org_id,org2)") == plan.count("ReadSchema") == 4

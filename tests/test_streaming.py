@@ -28,7 +28,9 @@ def batch(spark):
 
 def test_a_batch_that_is_replayed_after_every_write_is_stored_and_counted_once(lake, batch):
     forged = {**delivery(4, None), "signature": "v0=0"}
-    deliveries = batch(delivery(1, "300"), delivery(2, "300", text="new"), delivery(3, None), forged)
+    deliveries = batch(
+        delivery(1, "300"), delivery(2, "300", text="new"), delivery(3, None), forged
+    )
     assert run_through_crashes(lake, lambda lake: realtime.ingest_batch(lake, deliveries, 0)) >= 2
     realtime.ingest_batch(lake, batch(delivery(5, "99"), delivery(0, "300", text="old")), 1)
 
@@ -100,7 +102,8 @@ def test_a_paused_stream_buffers_across_batches_and_drains_on_resume(spark, lake
     changes.append(state_change(40, "RUNNING"))
     pause_resume.drain_resumed(lake, states())
     assert sizes() == (5, 0) and lake.versions(live.COUNTED).count() == 5
-    assert rows_of(pause_resume.outcomes(lake), "message_id", "deliveries", "outcome", "ingested_at") == [
+    outcomes = pause_resume.outcomes(lake)
+    assert rows_of(outcomes, "message_id", "deliveries", "outcome", "ingested_at") == [
         ("C1:1", 1, "live", at(1)),
         ("C1:2", 3, "drained", at(20)),
         ("C1:3", 1, "drained", at(20)),

@@ -11,7 +11,7 @@ from weirhouse.ingest import live
 from weirhouse.model.chat import MESSAGE_KEY, MESSAGES
 from weirhouse.model.datasets import TENANT, Table
 from weirhouse.operators.latest import earliest
-from weirhouse.operators.shape import conform, union_all
+from weirhouse.operators.shape import conform, instalments, union_all
 from weirhouse.sources.messages import ARRIVAL_ORDER
 from weirhouse.storage.lake import Lake
 
@@ -53,14 +53,15 @@ def buffer(lake: Lake, messages: DataFrame) -> None:
 
 
 def drain(lake: Lake, entries: DataFrame, alongside: DataFrame | None = None) -> None:
-    """Load ``entries``, which have their ``drained_at``, and only then release them.
+    """Load ``entries``, which have their ``drained_at``, oldest first, and release the loaded ones.
 
-    Each entry keeps the time it arrived as its version, so loading them in one write gives the
-    table that loading them one by one, oldest first, would. Messages ``alongside`` them share
-    that write.
+    A large backlog goes in instalments, so a failure keeps only what is not loaded yet. Within an
+    instalment each entry's time of arrival is its version, which gives the table that loading them
+    one by one would. Live messages ``alongside`` them share the writes.
     """
     messages = [live.arriving(entries, live.FROM_BACKLOG)]
     if alongside is not None:
         messages.append(live.arriving(alongside, live.DIRECTLY))
-    live.store(lake, union_all(messages))
-    lake.append(BACKLOG, entries.drop("text"))
+    for oldest in instalments(union_all(messages), "unix_micros(inserted_at)", at_least=1):
+        live.store(lake, oldest)
+        lake.append(BACKLOG, oldest.where("drained_at IS NOT NULL").drop("text"))

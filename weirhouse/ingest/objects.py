@@ -65,7 +65,7 @@ def dated_rows(
 
 
 def page_summaries(rows: DataFrame) -> DataFrame:
-    """One row per fetch. Invalid records count for the newest time, or they would be read forever."""
+    """One row per fetch. Invalid records move the mark too, or they would be read forever."""
     page = ["page_id", *RUN_KEY, "page_key", "next_cursor", "mode", "readable", "run_date"]
     updated_at = F.col("updated_at") if "updated_at" in rows.columns else F.lit(None)
     return rows.groupBy(*page).agg(

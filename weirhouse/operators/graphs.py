@@ -28,9 +28,12 @@ def reachable(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataF
     node = [*keys, "node"]
     reached, count = _materialize_and_count(starts.select(*node))
     while True:
-        ahead = reached.join(links, node).select(*keys, F.col("successor").alias("node"))
-        first_hop = links.select(*keys, F.col("node").alias("_from"), F.col("successor").alias("node"))
-        doubled = first_hop.join(links, node).select(*keys, F.col("_from").alias("node"), "successor")
+        ahead = reached.join(links, node).selectExpr(*keys, "successor AS node")
+        doubled = (
+            links.selectExpr(*keys, "node AS _from", "successor AS node")
+            .join(links, node)
+            .selectExpr(*keys, "_from AS node", "successor")
+        )
         grown = reached.union(ahead).distinct()
         before = count
         (reached, count), links = run_together(
@@ -64,7 +67,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     labels = edges.select(*node, F.col("other").alias("component"))
     for leaders in reversed(merges):
-        later = labels.select(*keys, F.col("node").alias("component"), F.col("component").alias("_to"))
+        later = labels.selectExpr(*keys, "node AS component", "component AS _to")
         labels = lookup(leaders, later, [*keys, "component"]).select(
             *node, F.coalesce("_to", "component").alias("component")
         )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.operators.skew import max_slices, rows_per_slice
+from weirhouse.operators.sizing import max_slices, rows_per_slice
 
 
 def lookup(

@@ -72,11 +72,15 @@ def _shares(patterns: Sequence[Row], counts: Sequence[float], prior: Shares) ->
     return shares
 
 
-def _model(among_matches: Shares, among_others: Shares, matches: float, others: float) -> LinkageModel:
+def _model(
+    among_matches: Shares, among_others: Shares, matches: float, others: float
+) -> LinkageModel:
     """No level weighs less than the field's weakest, so agreeing can never lower a score."""
     weights = {}
     for field, levels in among_matches.items():
-        ratios = {level: math.log(share / among_others[field][level]) for level, share in levels.items()}
+        ratios = {
+            level: math.log(share / among_others[field][level]) for level, share in levels.items()
+        }
         weakest = ratios[list(levels)[-1]]
         weights[field] = {level: max(ratio, weakest) for level, ratio in ratios.items()}
     return LinkageModel(math.log((matches + 1) / (others + 1)), weights)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weirhouse.functions.text import ColumnOrName
-from weirhouse.operators.skew import max_slices, rows_per_slice
+from weirhouse.operators.sizing import max_slices, rows_per_slice
 
 _SLICE = "_slice"
 

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.model.datasets import Columns
-
-_ROWS_PER_INSTALMENT = 200_000_000
+from weirhouse.operators.sizing import rows_per_instalment
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
@@ -53,12 +52,12 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def instalments(rows: DataFrame, order: str) -> Iterator[DataFrame]:
-    """Cut ``rows`` into two or more consecutive, similarly large ranges of a numeric expression."""
-    count = max(2, math.ceil(rows.count() / _ROWS_PER_INSTALMENT))
+def instalments(rows: DataFrame, order: str, at_least: int = 2) -> Iterator[DataFrame]:
+    """Cut ``rows`` into consecutive, similarly large ranges of a numeric expression, ascending."""
+    count = max(at_least, math.ceil(rows.count() / rows_per_instalment(rows.sparkSession)))
     shares = [index / count for index in range(1, count)]
     place = F.expr(order)
-    cuts = rows.agg(F.percentile_approx(place, shares)).first()[0] or []
+    cuts = (shares and rows.agg(F.percentile_approx(place, shares)).first()[0]) or []
     for after, until in pairwise([None, *sorted(set(cuts)), None]):
         part = rows if after is None else rows.where(place > after)
         yield part if until is None else part.where(place <= until)

@@ -1,10 +1,12 @@
-"""How finely the operators split a hot key."""
+"""How finely work is split. No setting here changes a result."""
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_SLICE = "spark.weirhouse.rowsPerSlice"
+ROWS_PER_INSTALMENT = "spark.weirhouse.rowsPerInstalment"
 
 _DEFAULT_ROWS_PER_SLICE = 50_000
+_DEFAULT_ROWS_PER_INSTALMENT = 200_000_000
 _SLICES_PER_PARTITION = 8
 _SLICE_RANGE = (255, 16_383)
 
@@ -14,6 +16,11 @@ def rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
 
 
+def rows_per_instalment(spark: SparkSession) -> int:
+    """About how many rows a replay, backfill or drain handles before it saves its progress."""
+    return int(spark.conf.get(ROWS_PER_INSTALMENT, str(_DEFAULT_ROWS_PER_INSTALMENT)))
+
+
 def max_slices(spark: SparkSession) -> int:
     """The most cuts or hot keys that an operator tracks, which bounds what it broadcasts.
 
@@ -21,5 +28,6 @@ def max_slices(spark: SparkSession) -> int:
     share of the rows, and is processed whole.
     """
     least, most = _SLICE_RANGE
-    wanted = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(wanted, least), most)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(_SLICES_PER_PARTITION * partitions, least), most)

@@ -15,7 +15,7 @@ from weirhouse.sources.raw import open_tables
 
 
 def chat_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files shared in each channel; one shared twice belongs to the message loaded last."""
+    """List the files shared in each channel; one shared twice goes with the last message."""
     return open_tables(spark, data_dir).latest(FILES).select(*FILES.columns)
 
 
@@ -88,7 +88,7 @@ def chat_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def newest_messages(versions: DataFrame, limit: int) -> DataFrame:
-    """The keys alone decide which messages are shown, so only those messages' texts are shuffled."""
+    """The keys alone decide which messages are shown, so only their texts are shuffled."""
     message = [*CHANNEL_KEY, "message_ts"]
     keys = versions.select(*message).distinct()
     sizes = keys.groupBy(*CHANNEL_KEY).agg(F.count("*").alias("channel_messages"))

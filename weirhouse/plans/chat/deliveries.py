@@ -60,7 +60,9 @@ def webhook_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backlog_sizes(messages: DataFrame, states: DataFrame) -> DataFrame:
     """One row per tenant with a stream. Messages that wait for the same resume form one backlog."""
-    arrivals = with_stream_status(materialize(messages.select(*MESSAGE_KEY, *ARRIVAL_ORDER)), states)
+    arrivals = with_stream_status(
+        materialize(messages.select(*MESSAGE_KEY, *ARRIVAL_ORDER)), states
+    )
     buffered = materialize(only(arrivals, "stream_status", BUFFERING_STATUSES))
     sizes = (
         with_resume_time(buffered, states)

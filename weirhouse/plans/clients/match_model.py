@@ -55,7 +55,9 @@ def _candidates(accounts: DataFrame, domains: DataFrame, companies: DataFrame) -
     stands for it, and every account meets its best match without meeting all its namesakes.
     """
     long_enough = F.length("text") >= MIN_FUZZY_LENGTH
-    near = similar_texts(accounts.where(long_enough), companies.where(long_enough), [TENANT], MAX_TYPOS)
+    near = similar_texts(
+        accounts.where(long_enough), companies.where(long_enough), [TENANT], MAX_TYPOS
+    )
     typos = accounts.withColumnRenamed("text", "left_text").join(
         near.where("distance > 0").withColumnRenamed("right_text", "text"), [TENANT, "left_text"]
     )

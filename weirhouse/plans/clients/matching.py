@@ -59,7 +59,9 @@ def account_name_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_domains(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each account with every ``domain`` that its contacts write from, and how many do."""
     domains = (
-        contacts.groupBy(TENANT, F.col("account_id").alias("id"), email_domain("email").alias("domain"))
+        contacts.groupBy(
+            TENANT, F.col("account_id").alias("id"), email_domain("email").alias("domain")
+        )
         .agg(F.count("*").alias("contacts"))
         .where("domain IS NOT NULL")
     )
@@ -90,13 +92,17 @@ def client_match_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return domain_matches(*(tables.latest(o.table) for o in (ACCOUNTS, BULK_CONTACTS, COMPANIES)))
 
 
-def fuzzy_matches(accounts: DataFrame, companies: DataFrame, max_typos: int = MAX_TYPOS) -> DataFrame:
+def fuzzy_matches(
+    accounts: DataFrame, companies: DataFrame, max_typos: int = MAX_TYPOS
+) -> DataFrame:
     """Every pair of an account without a namesake and a company within ``max_typos`` edits."""
     clients = _named_clients(accounts, companies).withColumn("text", folded("name"))
     clients = clients.where(F.length("text") >= MIN_FUZZY_LENGTH)
     offered = clients.where("company_id IS NOT NULL")
     wanted = clients.where("account_id IS NOT NULL")
-    wanted = lookup(wanted, offered.select(TENANT, "name_key").distinct(), [TENANT, "name_key"], "anti")
+    wanted = lookup(
+        wanted, offered.select(TENANT, "name_key").distinct(), [TENANT, "name_key"], "anti"
+    )
 
     left = wanted.selectExpr(TENANT, "text AS left_text", "account_id", "name AS account_name")
     right = offered.selectExpr(TENANT, "text AS right_text", "company_id", "name AS company_name")
@@ -108,7 +114,9 @@ def fuzzy_matches(accounts: DataFrame, companies: DataFrame, max_typos: int = MA
     )
 
 
-def fuzzy_client_match(spark: SparkSession, data_dir: str, *, max_typos: int = MAX_TYPOS) -> DataFrame:
+def fuzzy_client_match(
+    spark: SparkSession, data_dir: str, *, max_typos: int = MAX_TYPOS
+) -> DataFrame:
     """Propose companies for the accounts that the name match misses because of spaces or typos.
 
     Names are trimmed and compared in lower case. The search is exact: no such pair is missed.

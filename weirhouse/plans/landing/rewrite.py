@@ -11,7 +11,15 @@ from weirhouse.functions.coercion import typed
 from weirhouse.functions.text import all_present
 from weirhouse.model.chat import MESSAGES, REALTIME
 from weirhouse.model.datasets import TENANT, LandingArea, Table, strings
-from weirhouse.model.objects import CHAT, CRM, DEALS, RECORD_KEY, STRING, SourceObject, objects_named
+from weirhouse.model.objects import (
+    CHAT,
+    CRM,
+    DEALS,
+    RECORD_KEY,
+    STRING,
+    SourceObject,
+    objects_named,
+)
 from weirhouse.operators.latest import latest
 from weirhouse.session import cached, materialize, run_together
 from weirhouse.sources import landed
@@ -20,11 +28,12 @@ from weirhouse.storage.lake import Lake
 
 UNREADABLE_FILES = Table(
     name="unreadable_files",
-    columns={"path": "string", "modified_at": "timestamp", "size_bytes": "bigint", "error": "string"},
+    columns={**strings("path", "error"), "modified_at": "timestamp", "size_bytes": "bigint"},
     key=("path", "modified_at"),
 )
 
 _LIVE_PREFIX = f"{CHAT}/{REALTIME}/"
+_FOLDER_LEVELS = r"(?s)^[^/]*/[^/]*/?([^/]*)/?(?:channel_id=)?([^/]*)/?(?:processing_date=)?(.*)"
 _LIVE_COLUMNS = {name: sql_type for name, sql_type in MESSAGES.columns.items() if name != TENANT}
 
 # One folder per source folder, on the same three levels. Their names differ from the columns in the
@@ -73,23 +82,28 @@ def landed_files_reload(
     return lake.latest(obj.table).select(*RECORD_KEY, *obj.fields, "path")
 
 
+def _winning_messages(rows: DataFrame) -> DataFrame:
+    """The latest version of each message in each folder, typed and with its folder's levels."""
+    # A time that was stored without a zone is UTC.
+    zoned = F.regexp_replace("inserted_at", r"([T ][\d:.]+)\z", "$1Z")
+    times = {
+        "processing_date": F.col("processing_date").try_cast("date"),
+        "inserted_at": zoned.try_cast("timestamp"),
+    }
+    levels = {
+        name: F.regexp_extract("folder", _FOLDER_LEVELS, group)
+        for group, name in enumerate(COMPACTED.partition_by, 1)
+    }
+    messages = rows.where(all_present("message_id")).withColumns(times)
+    kept = latest(messages, ["folder", "message_id"], ["inserted_at", "path", "position"])
+    return kept.withColumns(levels)
+
+
 def compact_live_files(lake: Lake, files: DataFrame) -> DataFrame:
     """Write each folder's messages once, and return its files and rows before and after."""
     folder = F.regexp_extract("path", r"(?s)^(.*)/", 1)
     rows = materialize(landed.file_rows(files, list(_LIVE_COLUMNS)).withColumn("folder", folder))
-
-    levels = r"(?s)^[^/]*/[^/]*/?([^/]*)/?(?:channel_id=)?([^/]*)/?(?:processing_date=)?(.*)"
-    # A time that was stored without a zone is UTC.
-    zoned = F.regexp_replace("inserted_at", r"([T ][\d:.]+)\z", "$1Z")
-    messages = rows.where(all_present("message_id")).withColumns(
-        {
-            "processing_date": F.col("processing_date").try_cast("date"),
-            "inserted_at": zoned.try_cast("timestamp"),
-        }
-    )
-    kept = latest(messages, ["message_id", "folder"], ["inserted_at", "path", "position"]).withColumns(
-        {name: F.regexp_extract("folder", levels, n) for n, name in enumerate(COMPACTED.partition_by, 1)}
-    )
+    kept = _winning_messages(rows)
     run_together(
         lake.spark,
         [partial(lake.land, COMPACTED, REALTIME, kept), partial(_report_unreadable, lake, rows)],

@@ -8,7 +8,8 @@ mentions AS (
     WHERE position = 0
     UNION ALL
     SELECT object_name, NULL, array_to_string(list_transform(
-        string_split(replace(field_name, '_months', ''), '_'), lambda word: upper(word[1]) || word[2:]
+        string_split(replace(field_name, '_months', ''), '_'),
+        lambda word: upper(word[1]) || word[2:]
     ), '')
     FROM fields
 ),

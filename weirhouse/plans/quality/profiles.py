@@ -41,12 +41,17 @@ def inspect_table(
     return union_all(_described(spark, name, catalog.find(tables, name), tenant) for name in names)
 
 
-def _described(spark: SparkSession, name: str, rows: DataFrame | None, tenant: str | None) -> DataFrame:
+def _described(
+    spark: SparkSession, name: str, rows: DataFrame | None, tenant: str | None
+) -> DataFrame:
     exists = rows is not None
     columns = rows.dtypes if exists else []
     rows = only(rows, TENANT, tenant) if exists else no_rows(spark, strings(TENANT))
-    sample = rows.limit(SAMPLE_ROWS).agg(F.collect_list(F.to_json(F.struct("*"), {"timeZone": "UTC"})))
-    return rows.groupBy().count().select(
+    sample = rows.limit(SAMPLE_ROWS).agg(
+        F.collect_list(F.to_json(F.struct("*"), {"timeZone": "UTC"}))
+    )
+    size = rows.groupBy().count()
+    return size.select(
         F.lit(name).alias("table_name"),
         F.lit(exists).alias("exists"),
         F.col("count").alias("row_count"),
@@ -61,7 +66,11 @@ def column_profile(current: DataFrame, objects: Sequence[SourceObject], tenant:
     key = {"id": STRING, TENANT: STRING}
     declared = constant_rows(
         current.sparkSession,
-        {**strings("object_name", "table_name", "column_name"), "position": "int", "column_type": "string"},
+        {
+            **strings("object_name", "table_name", "column_name"),
+            "position": "int",
+            "column_type": "string",
+        },
         [
             (obj.name, obj.table.name, name, position, field_type.label)
             for obj in objects
@@ -105,7 +114,8 @@ def table_sample(
     samples = []
     for service, objects in OBJECTS.items():
         current = only(tables.records(objects), TENANT, tenant)
-        sizes = only(tables.records(objects, fields=[]), TENANT, tenant).groupBy("object_name").count()
+        keys = only(tables.records(objects, fields=[]), TENANT, tenant)
+        sizes = keys.groupBy("object_name").count()
         first = top_rows(current, ["object_name"], ["id"], limit, "sample_no")
         samples.append(
             first.join(sizes, "object_name").select(
@@ -130,7 +140,7 @@ def _loaded_keys(raw: RawLogs) -> DataFrame:
 
 
 def bronze_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare raw and de-duplicated rows per object table and tenant, to see what compaction saves."""
+    """Compare raw and de-duplicated rows per object table and tenant, to size a compaction."""
     versions = _loaded_keys(RawLogs(spark, data_dir)).groupBy("table_name", *RECORD_KEY).count()
     return versions.groupBy("table_name", TENANT).agg(
         F.sum("count").alias("raw_rows"),

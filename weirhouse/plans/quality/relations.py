@@ -62,13 +62,17 @@ def reference_counts(current: DataFrame, relations: Sequence[Relation]) -> DataF
     Mentions of an id are counted per relation first, so the window over one id holds a handful of
     rows even if most records point to it.
     """
-    cases = (f"WHEN '{obj.name}' THEN {_mentions(obj, relations)}" for obj in _objects_in(relations))
+    cases = (
+        f"WHEN '{obj.name}' THEN {_mentions(obj, relations)}" for obj in _objects_in(relations)
+    )
     mentions = (
         current.selectExpr(TENANT, "object_name", f"inline(CASE object_name {' '.join(cases)} END)")
         .groupBy(TENANT, "object_name", "field_name", "target", "target_id")
         .agg(F.count("*").alias("times"))
     )
-    exists = F.bool_or(F.isnull("field_name")).over(Window.partitionBy("target_id", "target", TENANT))
+    exists = F.bool_or(F.isnull("field_name")).over(
+        Window.partitionBy("target_id", "target", TENANT)
+    )
     return (
         mentions.withColumn("dangling", F.isnotnull("target_id") & ~exists)
         .where("field_name IS NOT NULL")

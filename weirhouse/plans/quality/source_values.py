@@ -13,7 +13,16 @@ from weirhouse.functions.literals import constant, constant_rows
 from weirhouse.functions.text import all_present, is_empty
 from weirhouse.functions.times import parse_time
 from weirhouse.model.datasets import strings
-from weirhouse.model.objects import BOOL, BULK, BULK_OBJECTS, DATETIME, FLOAT, INT, OBJECTS, FieldType
+from weirhouse.model.objects import (
+    BOOL,
+    BULK,
+    BULK_OBJECTS,
+    DATETIME,
+    FLOAT,
+    INT,
+    OBJECTS,
+    FieldType,
+)
 from weirhouse.operators.shape import union_all
 from weirhouse.sources import bulk_csv
 from weirhouse.sources.raw import RawLogs

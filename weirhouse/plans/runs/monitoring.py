@@ -44,7 +44,9 @@ def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_first(runs: DataFrame) -> DataFrame:
     """Every run with its duration, to a hundredth of a second, and its position in its service."""
-    backwards = runs.withColumns({"age": -F.unix_micros("created_at"), "tie": F.bitwise_not("run_id")})
+    backwards = runs.withColumns(
+        {"age": -F.unix_micros("created_at"), "tie": F.bitwise_not("run_id")}
+    )
     seconds = F.round(_duration_micros(), -4) / MICROS_PER_SECOND
     return scan(backwards, ["service"], ["age", "tie"], position=row_position()).select(
         *("run_id", "service", "object_name", "org_id", "status"),

@@ -35,7 +35,7 @@ _SCORE_STEPS = 10_000
 
 
 def labelled_deals(deals: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each deal's outcome, split and features. Closed deals whose id ends in 0 or 5 are held out."""
+    """Each deal's outcome, split and features. Ids that end in 0 or 5 are held out."""
     owners = companies.selectExpr(TENANT, "id AS company_id", "industry", "employee_count")
     return lookup(deals, owners, [TENANT, "company_id"]).selectExpr(
         TENANT,
@@ -124,7 +124,9 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def deal_win_scores(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+def deal_win_scores(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Learn from closed deals how likely each deal is to be won.
 
     The model sees the amount, the sales process and the company's industry and size. Its quality

@@ -53,7 +53,9 @@ def absent_from_refresh(pages: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.min("page_id").alias("first_page"), F.max("page_id").alias("last_page"))
         .join(completed_runs(runs), "run_id", "semi")
     )
-    refreshes = latest(full_reads, table, ["last_page"]).withColumnRenamed("run_id", "refresh_run_id")
+    refreshes = latest(full_reads, table, ["last_page"]).withColumnRenamed(
+        "run_id", "refresh_run_id"
+    )
     current = records.current_records(pages, CRM_OBJECTS, ["updated_at"])
     return (
         lookup(current, refreshes, table, "inner")

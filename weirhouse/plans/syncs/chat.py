@@ -206,7 +206,8 @@ def chat_stream_recover(
     """
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
     running = F.col("received_at") < instant(paused_at)
-    with cached(raw.live_deliveries().where(F.col("received_at") < instant(crashed_at))) as received:
+    received = raw.live_deliveries().where(F.col("received_at") < instant(crashed_at))
+    with cached(received):
         live.store(lake, live.arriving(received.where(running), live.DIRECTLY))
         backlog.buffer(lake, received.where(~running))
     recovery.recover(lake, raw.read(CHAT_HISTORY))

@@ -29,8 +29,10 @@ ROWS_PER_TENANT = 10_000
 
 
 def capped_per_tenant(rows: DataFrame, cap: int) -> DataFrame:
-    """Each tenant's first ``cap`` rows by id, with their ``position`` and how many are ``left_out``."""
-    numbered = scan(materialize(rows), [TENANT], ["id"], position=row_position(), left_out=group_size())
+    """Each tenant's first ``cap`` rows by id, numbered, with how many are ``left_out``."""
+    numbered = scan(
+        materialize(rows), [TENANT], ["id"], position=row_position(), left_out=group_size()
+    )
     return numbered.where(F.col("position") <= cap).withColumns(
         {
             "position": F.col("position").cast("int"),

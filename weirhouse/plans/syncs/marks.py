@@ -101,7 +101,7 @@ def crm_modified_since(
     mark: datetime = EXTRACT_MARK,
     overlap_seconds: int = OVERLAP_SECONDS,
 ) -> DataFrame:
-    """Extract the current CRM records modified at or after a mark less the overlap, oldest first."""
+    """Extract the current CRM records modified since a mark less the overlap, oldest first."""
     current = open_tables(spark, data_dir).records(INCREMENTAL_OBJECTS, ["updated_at"])
     modified = current.where(F.col("updated_at") >= seconds_before(instant(mark), overlap_seconds))
     modified = materialize(modified.select(*OBJECT_RECORD_KEY, "updated_at"))

@@ -96,7 +96,11 @@ def _listed_per_message(rows: DataFrame, value: str, name: str) -> DataFrame:
 
 
 def timeline_view(
-    messages: DataFrame, channels: DataFrame, users: DataFrame, files: DataFrame, reactions: DataFrame
+    messages: DataFrame,
+    channels: DataFrame,
+    users: DataFrame,
+    files: DataFrame,
+    reactions: DataFrame,
 ) -> DataFrame:
     """Exactly one row per message, with names, files and reactions, by descending ts as text."""
     # These joins reuse the partitioning that picked each message's current version.
@@ -133,7 +137,7 @@ class CuratedView:
     build: Callable[..., DataFrame]
 
     def publish(self, tables: Tables) -> DataFrame:
-        """Name the view in the session. It shows the files that exist now; publish again for more."""
+        """Name the view in the session. Publish it again to see rows that are loaded later."""
         rows = self.build(*(tables.latest(table) for table in self.sources))
         rows.createOrReplaceTempView(self.name)
         return tables.spark.table(self.name)

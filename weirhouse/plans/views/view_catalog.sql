@@ -25,7 +25,10 @@ curated (view_name, sources, description) AS (
     ),
     (
         'v_slack_compliance_timeline',
-        ['bronze_slack_messages', 'slack_channels', 'slack_users', 'slack_files', 'slack_reactions'],
+        [
+            'bronze_slack_messages', 'slack_channels', 'slack_users',
+            'slack_files', 'slack_reactions'
+        ],
         'Every chat message with its channel, sender, attached files and reactions, newest first.'
     )
 )

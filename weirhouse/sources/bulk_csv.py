@@ -48,13 +48,16 @@ def cells(line: ColumnOrName) -> Column:
 
     def unquoted(cell: Column) -> Column:
         inner = F.substring(cell, 2, F.length(cell) - 2)
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), unescaped).otherwise(cell)
 
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
     return F.transform(written, unquoted)
 
 
-def text_rows(pages: DataFrame, objects: Sequence[SourceObject], fields: Sequence[str]) -> DataFrame:
+def text_rows(
+    pages: DataFrame, objects: Sequence[SourceObject], fields: Sequence[str]
+) -> DataFrame:
     """One row per record, with ``id`` and ``fields`` as text; see ``sources.records.text_rows``."""
     names = ["id", *fields]
     declared = {

@@ -16,7 +16,16 @@ from weirhouse.operators.shape import conform, evaluate_once
 # An entry's id is its page's id followed by this many bits of its place in the page.
 _PLACE_BITS = 20
 
-_MESSAGE_MEMBERS = ("ts", "thread_ts", "bot_id", "subtype", "text", "reply_count", "files", "reactions")
+_MESSAGE_MEMBERS = (
+    "ts",
+    "thread_ts",
+    "bot_id",
+    "subtype",
+    "text",
+    "reply_count",
+    "files",
+    "reactions",
+)
 
 
 def _members(log: Table, *names: str) -> Columns:
@@ -53,7 +62,9 @@ def history_from_pages(pages: DataFrame) -> DataFrame:
     fetch = F.struct("run_id", "org_id", "channel_id", "page_cursor", "fetched_at")
     rows = _entries(pages.withColumn("_fetch", fetch), "messages", members, "row_id")
     cursors = (
-        rows.where("parent_ts IS NULL").groupBy("_fetch").agg(F.max("next_cursor").alias("next_cursor"))
+        rows.where("parent_ts IS NULL")
+        .groupBy("_fetch")
+        .agg(F.max("next_cursor").alias("next_cursor"))
     )
     linked = rows.drop("next_cursor").join(cursors, "_fetch", "left")
     return conform(linked.withColumnRenamed("user", "user_id"), CHAT_HISTORY.columns)

@@ -34,7 +34,9 @@ def _field_text(name: str, objects: Sequence[SourceObject]) -> str:
     return f"if(object_name IN ({', '.join(owners)}), {value}, NULL)"
 
 
-def text_rows(pages: DataFrame, objects: Sequence[SourceObject], fields: Sequence[str]) -> DataFrame:
+def text_rows(
+    pages: DataFrame, objects: Sequence[SourceObject], fields: Sequence[str]
+) -> DataFrame:
     """One row per record, with ``id`` and ``fields`` as text; see ``sources.records.text_rows``."""
     page = [name for name in pages.columns if name != "body"]
     parsed = evaluate_once(pages, "_page", parse_json_object("body", _page_members(fields)))

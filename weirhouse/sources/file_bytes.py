@@ -69,7 +69,9 @@ def _file_rows(file: pa.RecordBatch, names: Sequence[str]) -> pa.Table:
     return pa.table([*rows.columns, *described.values()], names=[*names, *described])
 
 
-def decode_rows(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def decode_rows(
+    batches: Iterator[pa.RecordBatch], names: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """The named columns of every file, as text."""
     pending: list[pa.Table] = []
     pending_rows = 0

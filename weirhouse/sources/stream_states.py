@@ -19,7 +19,9 @@ def _as_events(states: DataFrame) -> DataFrame:
 
 def with_stream_status(deliveries: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``stream_status``: that of the tenant's last change up to the arrival, else null."""
-    changes = _as_events(states).withColumn("_change", F.struct("changed_at", "change_id", "status"))
+    changes = _as_events(states).withColumn(
+        "_change", F.struct("changed_at", "change_id", "status")
+    )
     known = greatest_so_far(deliveries, changes, [TENANT], "inserted_at", "sequence", "_change")
     return known.withColumn("stream_status", F.col("_change.status")).drop("_change")
 

@@ -1,15 +1,16 @@
 """A folder of landed files, keyed Parquet tables and stream checkpoints.
 
-    landing/<area>/<batch>/...            what each batch fetched; a replay overwrites its batch
-    tables/<name>/generation-<n>/...      appended rows; compaction starts the next generation
-    checkpoints/<stream>/                 Structured Streaming's own progress
+    landing/<area>/<batch>/                   what a batch fetched; a replay overwrites it
+    tables/<name>/generation-<n>/write=<id>/  one append; compaction starts the next generation
+    checkpoints/<stream>/                     Structured Streaming's own progress
 
-One job at a time may write to a table.
+Every append has a folder of its own, so a backfill and a stream can write to one table at once.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -86,9 +87,8 @@ class Lake:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Merge rows into a table by key, creating the table if it is absent."""
-        _writer(rows, table.stored_columns, table.partition_by).mode("append").parquet(
-            self.folder(table)
-        )
+        target = f"{self.folder(table)}/write=w{uuid.uuid4().hex}"
+        _writer(rows, table.stored_columns, table.partition_by).parquet(target)
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a replay writes nothing twice.
@@ -102,12 +102,14 @@ class Lake:
 
         Readers switch to the new generation when its marker appears, so a compaction that stops
         earlier leaves the table as it was. The old generation stays for queries that still read
-        it; expiring it is left to the storage's retention rules.
+        it; expiring it is left to the storage's retention rules. Stop the table's writers first: a
+        compaction that notices a new append fails, but it cannot see one that is still under way.
         """
         stored = self.versions(table)
         target = f"{self._home(table)}/generation-{self._generation(table) + 1}"
         current = latest(stored, table.key, table.version)
-        _writer(current, table.stored_columns, table.partition_by).mode("overwrite").parquet(target)
+        writer = _writer(current, table.stored_columns, table.partition_by)
+        writer.mode("overwrite").parquet(f"{target}/write=compacted")
         if set(self.versions(table).inputFiles()) != set(stored.inputFiles()):
             raise RuntimeError(f"{table.name} was written to during compaction; compact it again")
         self._files.touch(f"{target}.published")
@@ -149,4 +151,4 @@ class Lake:
 def _writer(rows: DataFrame, columns: Columns, partition_by: Sequence[str]) -> DataFrameWriter:
     """Rebalancing merges small partitions into few files and splits a hot one over many tasks."""
     balanced = conform(rows, columns).hint("rebalance", *partition_by)
-    return balanced.write.partitionBy(*partition_by)
+    return balanced.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)

@@ -39,6 +39,7 @@ class Stream:
     def start(self, folder: str, every: str | None = None) -> StreamingQuery:
         """Read a folder's new files at an interval, or else once, from the checkpoint on."""
         reader = self.lake.spark.readStream.schema(ddl(self.log.columns))
+        reader = reader.option("recursiveFileLookup", True)
         if every:
             reader = reader.option("maxBytesPerTrigger", _MAX_BYTES_PER_TRIGGER)
         trigger = {"processingTime": every} if every else {"availableNow": True}
