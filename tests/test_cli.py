@@ -14,7 +14,7 @@ from weirhouse.jobs import JOBS
 @pytest.fixture(scope="module")
 def lake_dir(spark, awkward_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("lake"))
-    main(["sync_all_and_verify", awkward_dir, "--lake-dir", folder])
+    main(["sync_all_and_verify", awkward_dir, "--lake-dir", folder], spark)
     return folder
 
 
@@ -52,7 +52,7 @@ def test_sql_sees_the_published_views(spark, lake_dir, awkward_dir, tmp_path):
         FROM v_slack_compliance_timeline GROUP BY ALL
     """
     output = str(tmp_path / "result")
-    main(["sql", lake_dir, "--query", query, "--output", output])
+    main(["sql", lake_dir, "--query", query, "--output", output], spark)
     assert_same_table(spark.read.parquet(output), run_statement("message_kind_counts", awkward_dir))
 
     order = spark.table("v_slack_compliance_timeline").toArrow()["message_ts"].to_pylist()

@@ -59,6 +59,7 @@ def test_times_are_epoch_milliseconds_or_iso(assert_maps):
     unreadable = [
         *(None, "", "2026-02-30", "2026-03-04T24:00:00", "2026-03-04T15:30:60", "2026-03-04T15:30"),
         *("2026-03-04Z", "0000-01-01", "17726382000000", "-5", "2026-03-04T15:30:00.", "now"),
+        "ten chars.",
     ]
     assert_maps(
         times.parse_time,

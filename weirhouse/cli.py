@@ -80,13 +80,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     job, output, shown = (options.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("weirhouse").setLevel(logging.INFO)
 
-    result = job(SparkSession.getActiveSession() or build_session(), **options)
+    result = job(spark or build_session(), **options)
     if output:
         result.write.parquet(output)
     else:

@@ -14,6 +14,7 @@ SECONDS_PER_DAY = 86_400
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _EPOCH_MILLIS = r"^\d{1,13}\z"
+_ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 # Group 1 is the wall-clock time and group 2 the offset from UTC, if there is one.
 _ISO_TIME = (
     r"^(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?))"
@@ -41,7 +42,8 @@ def at_offset(clock: Column, offset: Column) -> Column:
 def parse_time(text: ColumnOrName) -> Column:
     """Epoch milliseconds or an ISO 8601 date or time, cut to milliseconds; null otherwise."""
     value = trimmed(text)
-    as_utc = F.when(F.octet_length(value) == 10, "T00:00Z").otherwise("Z")
+    # Spark would read a bare time as one of today, so a date must have matched before it is added.
+    as_utc = F.when(value.rlike(_ISO_DATE), "T00:00:00Z").otherwise("Z")
     clock = F.concat(F.regexp_extract(value, _ISO_TIME, 1), as_utc).try_cast("timestamp")
     written = at_offset(clock, F.regexp_extract(value, _ISO_TIME, 2))
     counted = F.timestamp_millis(value.try_cast("bigint"))

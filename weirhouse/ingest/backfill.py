@@ -13,7 +13,7 @@ from weirhouse.ingest.ledger import Ledger, batch_name, next_load_no
 from weirhouse.model.chat import FILES, HISTORICAL, MESSAGES, REACTIONS
 from weirhouse.model.datasets import TENANT, LandingArea, Table, strings
 from weirhouse.model.objects import CHAT
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import among, lookup
 from weirhouse.operators.latest import latest
 from weirhouse.operators.shape import union_all
 from weirhouse.session import materialize, run_together
@@ -116,7 +116,7 @@ def _page_counts(pending: DataFrame) -> DataFrame:
 
 def _checkpoints(lake: Lake, new_pages: DataFrame) -> DataFrame:
     """Cursor, count and completion of the channels that have new pages."""
-    fetches = lake.versions(HISTORY_PAGES).join(new_pages, list(_CHANNEL_RUN), "semi")
+    fetches = among(lake.versions(HISTORY_PAGES), new_pages, _CHANNEL_RUN)
     cursor = F.max_by("next_cursor", F.struct("fetched_at", "last_row_id"))
     return (
         latest(fetches, HISTORY_PAGES.key, HISTORY_PAGES.version)
@@ -134,7 +134,7 @@ def _checkpoints(lake: Lake, new_pages: DataFrame) -> DataFrame:
 
 def _run_totals(saved: DataFrame, moved: DataFrame) -> DataFrame:
     """Counts of the runs that moved. A run keeps a cursor while any of its channels has one."""
-    channels = union_all([saved.join(moved, list(_RUN), "semi"), moved])
+    channels = union_all([among(saved, moved, _RUN), moved])
     return (
         latest(channels, CHECKPOINTS.key, CHECKPOINTS.version)
         .groupBy(*_RUN, F.lit(HISTORICAL).alias("object_name"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from weirhouse.model.chat import CHANNELS, USERS
 from weirhouse.model.datasets import TENANT, LandingArea, Table
 from weirhouse.model.objects import CHAT
+from weirhouse.operators.joins import among
 from weirhouse.operators.latest import latest
 from weirhouse.session import run_together
 from weirhouse.sources.directory import channel_listings, user_listings
@@ -37,5 +38,4 @@ def sync_directory(lake: Lake, users: DataFrame, channels: DataFrame) -> None:
 
 def _sync(lake: Lake, table: Table, listings: DataFrame) -> None:
     lake.land_partitions(LANDING[table], SNAPSHOT, latest(listings, table.key, table.version))
-    tenants = listings.select(TENANT).distinct()
-    lake.append(table, lake.landed(LANDING[table], SNAPSHOT).join(tenants, TENANT, "semi"))
+    lake.append(table, among(lake.landed(LANDING[table], SNAPSHOT), listings, [TENANT]))

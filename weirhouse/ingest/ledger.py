@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.model.datasets import Table, strings
+from weirhouse.operators.joins import among
 from weirhouse.session import run_together
 from weirhouse.sources.records import RUN_KEY, final_fetches
 from weirhouse.storage.lake import Lake
@@ -111,7 +112,8 @@ class Ledger:
     def open_loads(self) -> dict[int, list[str]]:
         """The loads that are landed but not yet in the tables, oldest first, with their objects."""
         done = self.lake.versions(self.run_table).where("loaded")
-        waiting = self.lake.versions(self.page_table).join(done, [*RUN_KEY, "load_no"], "anti")
+        landed = self.lake.versions(self.page_table).select(*RUN_KEY, "load_no").distinct()
+        waiting = landed.join(done, landed.columns, "anti")
         loads = defaultdict(list)
         for load_no, name in sorted(waiting.select("load_no", "object_name").distinct().collect()):
             loads[load_no].append(name)
@@ -120,7 +122,7 @@ class Ledger:
     def run_totals(self, load_no: int) -> DataFrame:
         """Counts and cursor of the runs that a load touched, from each page's final fetch."""
         pages = self.lake.versions(self.page_table).where(F.col("load_no") <= load_no)
-        pages = pages.join(pages.where(F.col("load_no") == load_no), list(RUN_KEY), "semi")
+        pages = among(pages, pages.where(F.col("load_no") == load_no), RUN_KEY)
         fetch = F.struct("page_id", "load_no", "mode", "next_cursor", *_COUNTS)
         return (
             pages.groupBy(*RUN_KEY, "page_key")

@@ -50,7 +50,7 @@ class Table:
 
 @dataclass(frozen=True, eq=False)
 class LandingArea:
-    """Files as they came from a source, one folder per batch, kept so tables can be rebuilt."""
+    """Rows as they came from a source, before any merging, in one folder per batch."""
 
     folder: str
     columns: Columns

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import lookup
@@ -13,9 +13,8 @@ from weirhouse.session import materialize, run_together
 
 
 def _materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def reachable(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Left joins that stay parallel when one key is hot on either side."""
+"""Joins that stay parallel when one key is hot on either side."""
 
 from __future__ import annotations
 
@@ -26,6 +26,11 @@ def lookup(
     return routed.join(dimension.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 
 
+def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``, however often."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "semi")
+
+
 def fan_out(
     parents: DataFrame, children: DataFrame, keys: Sequence[str], child_id: str
 ) -> DataFrame:

@@ -73,7 +73,7 @@ def _candidates(accounts: DataFrame, domains: DataFrame, companies: DataFrame) -
         .agg(F.min("company_id").alias("company_id"), F.count("*").alias("size"))
     )
     return (
-        sought.join(groups, [TENANT, *_SHARED])
+        lookup(sought, groups, [TENANT, *_SHARED], "inner")
         .groupBy(*_ACCOUNT, "company_id")
         .agg(F.min("size").alias("alike_companies"))
     )

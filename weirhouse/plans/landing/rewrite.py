@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.coercion import typed
 from weirhouse.functions.text import all_present
 from weirhouse.model.chat import MESSAGES, REALTIME
-from weirhouse.model.datasets import TENANT, LandingArea, Table, strings
+from weirhouse.model.datasets import TENANT, Table, strings
 from weirhouse.model.objects import (
     CHAT,
     CRM,
@@ -38,10 +38,13 @@ _LIVE_COLUMNS = {name: sql_type for name, sql_type in MESSAGES.columns.items() i
 
 # One folder per source folder, on the same three levels. Their names differ from the columns in the
 # files, which Spark would otherwise replace with the values in the path.
-COMPACTED = LandingArea(
-    folder=f"compacted/{CHAT}",
+COMPACTED = Table(
+    name="slack_realtime_files",
     columns={**_LIVE_COLUMNS, **strings("folder", "tenant", "channel", "date")},
+    key=("folder", "message_id"),
+    version=("inserted_at", "path", "position"),
     partition_by=("tenant", "channel", "date"),
+    lineage={"path": "string", "position": "int"},
 )
 
 
@@ -95,19 +98,18 @@ def _winning_messages(rows: DataFrame) -> DataFrame:
         for group, name in enumerate(COMPACTED.partition_by, 1)
     }
     messages = rows.where(all_present("message_id")).withColumns(times)
-    kept = latest(messages, ["folder", "message_id"], ["inserted_at", "path", "position"])
-    return kept.withColumns(levels)
+    return latest(messages, COMPACTED.key, COMPACTED.version).withColumns(levels)
 
 
 def compact_live_files(lake: Lake, files: DataFrame) -> DataFrame:
     """Write each folder's messages once, and return its files and rows before and after."""
     folder = F.regexp_extract("path", r"(?s)^(.*)/", 1)
     rows = materialize(landed.file_rows(files, list(_LIVE_COLUMNS)).withColumn("folder", folder))
-    kept = _winning_messages(rows)
-    run_together(
-        lake.spark,
-        [partial(lake.land, COMPACTED, REALTIME, kept), partial(_report_unreadable, lake, rows)],
-    )
+    has_earlier_output = lake.exists(COMPACTED)
+    write = partial(lake.append, COMPACTED, _winning_messages(rows))
+    run_together(lake.spark, [write, partial(_report_unreadable, lake, rows)])
+    if has_earlier_output:
+        lake.compact(COMPACTED)
 
     before = rows.groupBy("folder").agg(
         F.expr("count_if(position = 0) AS files"),
@@ -116,7 +118,7 @@ def compact_live_files(lake: Lake, files: DataFrame) -> DataFrame:
         F.expr("count_if(position > 0) AS rows_before"),
     )
     after = (
-        lake.landed(COMPACTED, REALTIME)
+        lake.versions(COMPACTED)
         .groupBy("folder")
         .agg(F.count("*").alias("rows_after"), F.max("inserted_at").alias("newest_inserted_at"))
     )
@@ -128,8 +130,8 @@ def realtime_file_compaction(
 ) -> DataFrame:
     """Merge the one-message files of the live landing zone into few files per folder.
 
-    The latest version of each message is kept. The source files are left as they are, and the
-    unreadable ones are listed in the lake.
+    The latest version of each message is kept, together with what earlier compactions wrote. The
+    source files are left as they are, and the unreadable ones are listed in the lake.
     """
     files = RawLogs(spark, data_dir).landed_files(_LIVE_PREFIX).where(landed.is_parquet())
     return compact_live_files(Lake(spark, lake_dir), files)

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from weirhouse.model.datasets import ddl, strings
 from weirhouse.sources import file_bytes
@@ -17,6 +16,9 @@ from weirhouse.storage.filesystem import FileSystem
 
 cloudpickle.register_pickle_by_value(file_bytes)
 
+_DESCRIPTION_SQL = (
+    "num_rows bigint, column_names array<string>, column_types array<string>, first_rows string"
+)
 _DESCRIPTION = pa.struct(
     {
         "num_rows": pa.int64(),
@@ -76,4 +78,4 @@ def description(content: Column, limit: int) -> Column:
         ]
         return pa.array(described, result_type)
 
-    return F.arrow_udf(describe_batch, from_arrow_type(result_type))(content, is_parquet())
+    return F.arrow_udf(describe_batch, _DESCRIPTION_SQL)(content, is_parquet())

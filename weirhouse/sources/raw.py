@@ -114,5 +114,5 @@ Tables = Lake | RawLogs
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables of a loaded lake, or else those that a folder of raw logs amounts to."""
-    lake = Lake(spark, str(folder))
+    lake = Lake(spark, folder)
     return lake if lake.exists() else RawLogs(spark, folder)

@@ -34,7 +34,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = tune(spark)
-        self.root = (root or new_folder(spark, "lake")).rstrip("/")
+        self.root = str(root or new_folder(spark, "lake")).rstrip("/")
         self._files = FileSystem(spark, self.root)
 
     def exists(self, table: Table | None = None) -> bool:

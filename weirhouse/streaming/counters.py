@@ -14,6 +14,7 @@ from weirhouse.ingest import live
 from weirhouse.model.chat import CHANNEL_KEY, MESSAGE_KEY
 from weirhouse.model.datasets import TENANT, Table, strings
 from weirhouse.model.logs import CHAT_WEBHOOKS
+from weirhouse.operators.joins import among
 from weirhouse.operators.shape import union_all
 from weirhouse.session import cached, run_together
 from weirhouse.sources.raw import RawLogs
@@ -80,15 +81,10 @@ def count_batch(lake: Lake, deliveries: DataFrame, batch_id: int) -> None:
     Nothing is added to a stored total, so a batch that is replayed writes the same totals again.
     """
     with cached(_arrivals(deliveries, batch_id)) as arrived:
-        cell = F.struct(*_CELL).alias("_cell")
-        earlier = (
-            lake.versions_near(ARRIVALS, arrived)
-            .where(F.col("batch_id") < batch_id)
-            .select("*", cell)
-            .join(arrived.select(cell).distinct(), "_cell", "semi")
-            .drop("_cell")
-            .distinct()
-        )
+        # As a struct, a cell without an hour equals itself.
+        cell = F.struct(*_CELL).alias("cell")
+        before = lake.versions_near(ARRIVALS, arrived).where(F.col("batch_id") < batch_id)
+        earlier = among(before.select("*", cell), arrived.select(cell), ["cell"]).distinct()
         totals = (
             union_all([arrived, earlier])
             .groupBy(*_MESSAGE)

@@ -12,6 +12,7 @@ from weirhouse.ingest.objects import sync_pages
 from weirhouse.model.datasets import TENANT, Table, strings
 from weirhouse.model.logs import CRM_PAGES
 from weirhouse.model.objects import COMPANIES, CRM, CRM_OBJECTS, DEALS, LOST, RECORD_KEY, WON
+from weirhouse.operators.joins import among
 from weirhouse.operators.latest import latest
 from weirhouse.operators.shape import only
 from weirhouse.session import cached, materialize, run_together, scratch_scope
@@ -84,11 +85,11 @@ def refresh_revenue(lake: Lake, pages: DataFrame, batch_id: int) -> None:
         deals, companies = run_together(
             lake.spark, [partial(upsert, obj.table, rows) for obj, rows in new.items()]
         )
-        owners = deals.join(new[DEALS], list(RECORD_KEY), "semi").select(*_COMPANY)
+        owners = among(deals, new[DEALS], RECORD_KEY).select(*_COMPANY)
         affected = materialize(owners.union(new[COMPANIES].select(*RECORD_KEY)).dropna().distinct())
 
-        ever_theirs = deals.join(affected, _COMPANY, "semi").select(*RECORD_KEY)
-        current = latest(deals.join(ever_theirs, list(RECORD_KEY), "semi"), RECORD_KEY, LOAD_ORDER)
+        ever_theirs = deals.join(affected, _COMPANY, "semi")
+        current = latest(among(deals, ever_theirs, RECORD_KEY), RECORD_KEY, LOAD_ORDER)
         listed = companies.withColumnRenamed("id", "company_id").join(affected, _COMPANY, "semi")
         names = latest(listed, _COMPANY, LOAD_ORDER).selectExpr(*_COMPANY, "name AS company_name")
         totals = affected.join(revenue_by_company(current), _COMPANY, "left").fillna(0)
