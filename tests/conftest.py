@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -17,13 +19,43 @@ from weirhouse.sources.raw import RawLogs
 from weirhouse.sources.webhooks import SAMPLE_SIGNING_KEY, SIGNING_KEY_SETTING
 from weirhouse.storage.lake import Lake
 
+JVM_OPTIONS = (
+    # Tests run much code once and little code often, so the optimizing compiler never pays.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    # Without its native library, Hadoop starts a process for every file that it creates.
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
+# For tests that write a handful of rows many times, where planning is all the work there is.
+FEW_ROWS = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.leafNodeDefaultParallelism": "1",
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "6g",
-        # Tests run much code once and little code often, so the optimizing compiler never pays.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         SIGNING_KEY_SETTING: SAMPLE_SIGNING_KEY,
@@ -37,9 +69,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def splitting(spark: SparkSession) -> Iterator[SparkSession]:
     """The session, set to treat a key with more than a few rows as hot."""
-    spark.conf.set(ROWS_PER_SLICE, "5")
-    yield spark
-    spark.conf.unset(ROWS_PER_SLICE)
+    with configured(spark, {ROWS_PER_SLICE: "5"}):
+        yield spark
 
 
 @pytest.fixture(scope="session")
@@ -66,5 +97,6 @@ def make_logs(
 
 
 @pytest.fixture
-def lake(spark: SparkSession, tmp_path: Path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
+def lake(spark: SparkSession, tmp_path: Path) -> Iterator[Lake]:
+    with configured(spark, FEW_ROWS):
+        yield Lake(spark, str(tmp_path / "lake"))

@@ -14,6 +14,7 @@ from tests.crashes import RefusingLake, run_through_crashes
 from weirhouse.ingest import backlog, live
 from weirhouse.model import logs
 from weirhouse.model.chat import MESSAGES
+from weirhouse.sources.webhooks import classified, live_deliveries
 from weirhouse.streaming import bounded_dedup, counters, crm_pages, pause_resume, realtime
 from weirhouse.streaming.timeline_feed import FEED, feed_batch
 
@@ -22,17 +23,23 @@ SENT = "1769904000.000000"
 
 
 @pytest.fixture
-def batch(spark):
+def logged(spark):
     return lambda *deliveries: log_frame(spark, logs.CHAT_WEBHOOKS, deliveries)
 
 
-def test_a_batch_that_is_replayed_after_every_write_is_stored_and_counted_once(lake, batch):
+@pytest.fixture
+def batch(logged):
+    return lambda *deliveries: live_deliveries(logged(*deliveries))
+
+
+def test_a_batch_that_is_replayed_after_every_write_is_stored_and_counted_once(lake, logged):
     forged = {**delivery(4, None), "signature": "v0=0"}
-    deliveries = batch(
-        delivery(1, "300"), delivery(2, "300", text="new"), delivery(3, None), forged
+    requests = classified(
+        logged(delivery(1, "300"), delivery(2, "300", text="new"), delivery(3, None), forged)
     )
-    assert run_through_crashes(lake, lambda lake: realtime.ingest_batch(lake, deliveries, 0)) >= 2
-    realtime.ingest_batch(lake, batch(delivery(5, "99"), delivery(0, "300", text="old")), 1)
+    assert run_through_crashes(lake, lambda lake: realtime.ingest_batch(lake, requests, 0)) >= 2
+    disordered = logged(delivery(5, "99"), delivery(0, "300", text="old"))
+    realtime.ingest_batch(lake, classified(disordered), 1)
 
     assert rows_of(lake.latest(MESSAGES), "message_ts", "text") == [("300", "new"), ("99", "hi")]
     assert lake.versions(live.COUNTED).count() == 2
@@ -112,10 +119,10 @@ def test_a_paused_stream_buffers_across_batches_and_drains_on_resume(spark, lake
     ]
 
 
-def test_bounded_dedup_forgets_a_message_but_not_within_the_hour(lake, batch):
+def test_bounded_dedup_forgets_a_message_but_not_within_the_hour(lake, logged):
     stream = bounded_dedup.dedup_stream(lake)
-    stream.replay(batch(delivery(0, "1"), delivery(59, "1")))
-    stream.replay(batch(delivery(500, "2"), delivery(501, "1")))
+    stream.replay(logged(delivery(0, "1"), delivery(59, "1")))
+    stream.replay(logged(delivery(500, "2"), delivery(501, "1")))
     assert rows_of(lake.versions(bounded_dedup.PASSED_ON), "sequence") == [(0,), (500,), (501,)]
 
 

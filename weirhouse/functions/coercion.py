@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weirhouse.functions.reuse import reusable
 from weirhouse.functions.text import ColumnOrName, non_empty, trimmed
 from weirhouse.functions.times import iso_text, parse_time
 from weirhouse.model.objects import BOOL, DATETIME, FLOAT, INT, STRING, FieldType
@@ -44,7 +43,7 @@ PARSERS = {
 }
 
 
-@cache
+@reusable
 def typed(name: str, field_type: FieldType) -> Column:
     """The text column ``name`` read as ``field_type``, under the same name."""
     return PARSERS[field_type](name).alias(name)
@@ -60,14 +59,14 @@ def portable_type(field_type: FieldType) -> str:
     return {BOOL: "int", DATETIME: "string"}.get(field_type, field_type.value)
 
 
-@cache
+@reusable
 def to_portable(name: str, field_type: FieldType) -> Column:
     """A typed field as it is landed: booleans as 0 or 1, times as ISO text."""
     value = iso_text(name) if field_type is DATETIME else F.col(name)
     return value.cast(portable_type(field_type)).alias(name)
 
 
-@cache
+@reusable
 def from_portable(name: str, field_type: FieldType) -> Column:
     """The inverse of :func:`to_portable`."""
     return F.col(name).try_cast(field_type.value).alias(name)

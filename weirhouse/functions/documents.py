@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weirhouse.functions.text import ColumnOrName
+from weirhouse.functions.reuse import reusable
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_json_object(text: ColumnOrName, members: str) -> Column:
-    """A struct of the declared ``members``; null unless the whole text is one JSON object.
+@reusable
+def parse_json_object(name: str, members: str) -> Column:
+    """A struct of the declared ``members``; null unless column ``name`` is one JSON object.
 
     ``from_json`` stops at the end of the first value and would accept anything after it, such as
     an error page appended by a proxy. Parsing the text inside an envelope that ends with a known
     member proves, in the same pass, that nothing follows.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}'))
+    envelope = F.concat(F.lit('{"document":'), name, F.lit(',"whole":true}'))
     parsed = F.from_json(envelope, f"document struct<{members}>, whole boolean", _STRICT)
     return F.transform(F.array(parsed), lambda it: F.when(it["whole"], it["document"]))[0]

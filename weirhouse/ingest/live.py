@@ -106,9 +106,9 @@ def store(lake: Lake, messages: DataFrame) -> None:
     )
 
 
-def load_or_divert(lake: Lake, deliveries: DataFrame) -> None:
-    """Load the good messages and quarantine the broken requests, without landing or counting."""
-    with cached(webhooks.classified(deliveries)) as requests:
+def load_or_divert(lake: Lake, requests: DataFrame) -> None:
+    """Of classified requests, load the messages and quarantine the broken ones; count nothing."""
+    with cached(requests):
         run_together(
             lake.spark,
             [

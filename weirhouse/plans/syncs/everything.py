@@ -21,22 +21,19 @@ from weirhouse.plans.views.curated import VIEWS
 from weirhouse.session import run_together
 from weirhouse.sources.raw import RawLogs
 from weirhouse.sources.records import OBJECT_RECORD_KEY, valid_records
+from weirhouse.sources.webhooks import classified
 from weirhouse.storage.lake import Lake
 
 
 def sync_all(lake: Lake, raw: RawLogs) -> None:
-    """Load all object and chat tables. The services share no table, so they load side by side."""
-
-    def sync_messages() -> None:
-        backfill(lake, raw.read(CHAT_HISTORY))
-        live.load_or_divert(lake, raw.webhooks())
-
+    """Load all object and chat tables, side by side."""
     run_together(
         lake.spark,
         [
             *(partial(sync_pages, lake, OBJECTS[name], raw.pages(name)) for name in OBJECTS),
             partial(sync_directory, lake, raw.read(CHAT_USERS), raw.read(CHAT_CHANNELS)),
-            sync_messages,
+            partial(backfill, lake, raw.read(CHAT_HISTORY)),
+            partial(live.load_or_divert, lake, classified(raw.webhooks())),
         ],
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.literals import constant
+from weirhouse.functions.reuse import reusable
 from weirhouse.functions.text import ColumnOrName, all_present, camel_case, column, snake_case
 from weirhouse.model.objects import SourceObject
 from weirhouse.operators.shape import evaluate_once
@@ -55,24 +56,34 @@ def cells(line: ColumnOrName) -> Column:
     return F.transform(written, unquoted)
 
 
-def text_rows(
-    pages: DataFrame, objects: Sequence[SourceObject], fields: Sequence[str]
-) -> DataFrame:
-    """One row per record, with ``id`` and ``fields`` as text; see ``sources.records.text_rows``."""
-    names = ["id", *fields]
+@reusable
+def _page_parts(
+    objects: tuple[SourceObject, ...], names: tuple[str, ...]
+) -> tuple[Column, Column, Column]:
+    """A page's header as field names, where each of ``names`` stands in it, and its records.
+
+    A place counts from 0, and is -1 or null for a field that the page or its object lacks.
+    """
+    spelled = F.transform(cells(header_line("body")), snake_case)
+    header = F.transform(spelled, lambda name: _renamed(name, _FIELD_ALIASES))
+
     declared = {
         obj.name: [name if name == "id" or name in obj.fields else None for name in names]
         for obj in objects
     }
     wanted = constant(declared, "map<string,array<string>>")[F.col("object_name")]
-    spelled = F.transform(cells(header_line("body")), snake_case)
-    header = F.transform(spelled, lambda name: _renamed(name, _FIELD_ALIASES))
-    # Where each field stands in this page's lines, from 0; -1 or null if it does not.
     slots = F.transform(wanted, lambda name: F.array_position("_header", name).cast("int") - 1)
 
     lines = F.regexp_extract_all("body", F.lit(_LINE), 0)
-    records = F.transform(F.filter(lines, lambda _, index: index > 0), cells)
+    return header, slots, F.transform(F.filter(lines, lambda _, index: index > 0), cells)
 
+
+def text_rows(
+    pages: DataFrame, objects: Sequence[SourceObject], fields: Sequence[str]
+) -> DataFrame:
+    """One row per record, with ``id`` and ``fields`` as text; see ``sources.records.text_rows``."""
+    names = ("id", *fields)
+    header, slots, records = _page_parts(tuple(objects), names)
     page = [name for name in pages.columns if name != "body"]
     return (
         evaluate_once(pages, "_header", header)

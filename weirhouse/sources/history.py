@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.functions.reuse import reusable
 from weirhouse.functions.text import all_present, or_blank
 from weirhouse.model.chat import HISTORICAL, MESSAGE_KEY
 from weirhouse.operators.latest import latest
 from weirhouse.sources.messages import with_message_fields
 
 
+@reusable
 def is_usable() -> Column:
     """False for a row without its key, and for a parent that is echoed among its own replies."""
     return all_present("org_id", "channel_id", "ts") & F.expr("NOT ts <=> parent_ts")
@@ -19,7 +21,7 @@ def is_usable() -> Column:
 def message_rows(history: DataFrame) -> DataFrame:
     """Every usable row with its message fields. Within one fetch the first occurrence wins."""
     usable = history.where(is_usable())
-    return with_message_fields(usable, HISTORICAL, "fetched_at", F.bitwise_not("row_id"))
+    return with_message_fields(usable, HISTORICAL, "fetched_at", "~row_id")
 
 
 def message_versions(history: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.messages import message_id, ts_date
+from weirhouse.functions.reuse import reusable
+from weirhouse.functions.text import non_empty, or_blank
 from weirhouse.functions.times import utc_date
 from weirhouse.model.datasets import TENANT
 
@@ -13,27 +15,31 @@ from weirhouse.model.datasets import TENANT
 ARRIVAL_ORDER = ("inserted_at", "sequence")
 
 
-def with_message_fields(rows: DataFrame, source: str, time: str, sequence: Column) -> DataFrame:
+def with_message_fields(rows: DataFrame, source: str, time: str, sequence: str) -> DataFrame:
     """Add the message table's columns, and ``message_date``: the day the message was sent.
 
     ``rows`` has org_id, channel_id, ts, thread_ts, user_id, bot_id and text as the chat service
-    sends them. Of two versions with equal ``time``, the one with the greater ``sequence`` wins.
+    sends them. Of two versions with equal ``time``, the one for which the SQL expression
+    ``sequence`` is greater wins.
     """
-    return rows.withColumns(
-        {
-            TENANT: F.col("org_id"),
-            "message_id": message_id("channel_id", "ts"),
-            "message_ts": F.col("ts"),
-            "user_id": F.expr("coalesce(nullif(user_id, ''), nullif(bot_id, ''), 'unknown')"),
-            "text": F.expr("coalesce(text, '')"),
-            "thread_ts": F.expr("if(thread_ts IN ('', ts), NULL, thread_ts)"),
-            "source": F.lit(source),
-            "inserted_at": F.col(time),
-            "processing_date": utc_date(time),
-            "message_date": ts_date("ts"),
-            "sequence": sequence,
-        }
-    )
+    return rows.withColumns(_message_fields(source, time, sequence))
+
+
+@reusable
+def _message_fields(source: str, time: str, sequence: str) -> dict[str, Column]:
+    return {
+        TENANT: F.col("org_id"),
+        "message_id": message_id("channel_id", "ts"),
+        "message_ts": F.col("ts"),
+        "user_id": F.coalesce(non_empty("user_id"), non_empty("bot_id"), F.lit("unknown")),
+        "text": or_blank("text"),
+        "thread_ts": F.expr("if(thread_ts IN ('', ts), NULL, thread_ts)"),
+        "source": F.lit(source),
+        "inserted_at": F.col(time),
+        "processing_date": utc_date(time),
+        "message_date": ts_date("ts"),
+        "sequence": F.expr(sequence),
+    }
 
 
 def landing_date() -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.coercion import typed
+from weirhouse.functions.reuse import reusable
 from weirhouse.functions.text import all_present
 from weirhouse.model.datasets import TENANT
 from weirhouse.model.objects import (
@@ -69,6 +70,7 @@ def declares(objects: Objects, field: str) -> Column:
     return F.col("object_name").isin([obj.name for obj in objects if field in obj.fields])
 
 
+@reusable
 def is_valid() -> Column:
     """Whether a row of :func:`page_rows` is a record with its whole key."""
     return F.col("position").isNotNull() & all_present("id", TENANT)

@@ -96,7 +96,7 @@ def classified(deliveries: DataFrame, signing_key: str | None = None) -> DataFra
         "_envelope.event.user AS user_id",
         *(f"_envelope.event.{name}" for name in ("ts", "thread_ts", "bot_id", "text")),
     )
-    return with_message_fields(events, REALTIME, "received_at", F.col("delivery_id"))
+    return with_message_fields(events, REALTIME, "received_at", "delivery_id")
 
 
 def only_messages(requests: DataFrame) -> DataFrame:

@@ -60,12 +60,11 @@ VOLUME = Table(
 DELIVERED_MARKS = replace(live.CHANNEL_MARKS, name="slack_delivered_marks")
 
 
-def _arrivals(deliveries: DataFrame, batch_id: int) -> DataFrame:
+def _arrivals(messages: DataFrame, batch_id: int) -> DataFrame:
     sent = ts_micros("message_ts")
     late = F.unix_micros("received_at") - sent > LATE_AFTER_SECONDS * MICROS_PER_SECOND
     return (
-        live_deliveries(deliveries)
-        .withColumn("hour_start", F.timestamp_micros(sent - sent % _MICROS_PER_HOUR))
+        messages.withColumn("hour_start", F.timestamp_micros(sent - sent % _MICROS_PER_HOUR))
         .groupBy(*_MESSAGE)
         .agg(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -75,12 +74,12 @@ def _arrivals(deliveries: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def count_batch(lake: Lake, deliveries: DataFrame, batch_id: int) -> None:
+def count_batch(lake: Lake, messages: DataFrame, batch_id: int) -> None:
     """Recount the channels and hours that a batch touches, from it and the batches before it.
 
     Nothing is added to a stored total, so a batch that is replayed writes the same totals again.
     """
-    with cached(_arrivals(deliveries, batch_id)) as arrived:
+    with cached(_arrivals(messages, batch_id)) as arrived:
         # As a struct, a cell without an hour equals itself.
         cell = F.struct(*_CELL).alias("cell")
         before = lake.versions_near(ARRIVALS, arrived).where(F.col("batch_id") < batch_id)
@@ -104,7 +103,8 @@ def count_batch(lake: Lake, deliveries: DataFrame, batch_id: int) -> None:
 
 
 def volume_stream(lake: Lake) -> Stream:
-    return Stream(lake, "volume", CHAT_WEBHOOKS, each_batch(partial(count_batch, lake)))
+    sink = each_batch(partial(count_batch, lake), live_deliveries)
+    return Stream(lake, "volume", CHAT_WEBHOOKS, sink)
 
 
 def volume_by(lake: Lake, dimension: str) -> DataFrame:
@@ -148,10 +148,10 @@ def stream_channel_marks(
     """
     lake = Lake(spark, lake_dir)
 
-    def handle(deliveries: DataFrame, _: int) -> None:
-        lake.append(DELIVERED_MARKS, live.newest_per_channel(live_deliveries(deliveries)))
+    def handle(messages: DataFrame, _: int) -> None:
+        lake.append(DELIVERED_MARKS, live.newest_per_channel(messages))
 
-    stream = Stream(lake, "channel_marks", CHAT_WEBHOOKS, each_batch(handle))
+    stream = Stream(lake, "channel_marks", CHAT_WEBHOOKS, each_batch(handle, live_deliveries))
     stream.run(RawLogs(spark, data_dir), follow)
     marks = lake.latest(DELIVERED_MARKS)
     return marks.select(F.col(TENANT).alias("org_id"), "channel_id", "mark", "reached_at")

@@ -32,11 +32,11 @@ RECEIPTS = Table(
 )
 
 
-def route_batch(lake: Lake, states: DataFrame, deliveries: DataFrame, batch_id: int) -> None:
+def route_batch(lake: Lake, states: DataFrame, messages: DataFrame, batch_id: int) -> None:
     """Ingest or buffer each message by its stream's state, and drain the streams that resumed."""
     with scratch_scope():
         routed = materialize(
-            with_stream_status(materialize(live_deliveries(deliveries)), states)
+            with_stream_status(materialize(messages), states)
             .where(F.col("stream_status").isin(*LIVE_STATUSES))
             .withColumn("buffered", F.col("stream_status") != RUNNING)
         )
@@ -96,10 +96,11 @@ def chat_realtime_pause_resume(
     """
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
 
-    def handle(deliveries: DataFrame, batch_id: int) -> None:
-        route_batch(lake, raw.read(STREAM_STATES), deliveries, batch_id)
+    def handle(messages: DataFrame, batch_id: int) -> None:
+        route_batch(lake, raw.read(STREAM_STATES), messages, batch_id)
 
     if lake.exists(backlog.BACKLOG):
         drain_resumed(lake, raw.read(STREAM_STATES))
-    Stream(lake, "pause_resume", CHAT_WEBHOOKS, each_batch(handle)).run(raw, follow)
+    sink = each_batch(handle, live_deliveries)
+    Stream(lake, "pause_resume", CHAT_WEBHOOKS, sink).run(raw, follow)
     return outcomes(lake)

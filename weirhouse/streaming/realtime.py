@@ -17,9 +17,9 @@ from weirhouse.storage.lake import Lake
 from weirhouse.streaming.runner import Stream, each_batch
 
 
-def ingest_batch(lake: Lake, deliveries: DataFrame, batch_id: int) -> None:
-    """Reject forged requests, quarantine broken ones, and land, load and count the messages."""
-    with cached(webhooks.classified(deliveries)) as requests:
+def ingest_batch(lake: Lake, requests: DataFrame, batch_id: int) -> None:
+    """Of classified requests, quarantine the broken ones and land, load and count the messages."""
+    with cached(requests):
         messages = webhooks.only_messages(requests)
         run_together(
             lake.spark,
@@ -32,7 +32,8 @@ def ingest_batch(lake: Lake, deliveries: DataFrame, batch_id: int) -> None:
 
 
 def ingest_stream(lake: Lake) -> Stream:
-    return Stream(lake, "realtime", CHAT_WEBHOOKS, each_batch(partial(ingest_batch, lake)))
+    sink = each_batch(partial(ingest_batch, lake), webhooks.classified)
+    return Stream(lake, "realtime", CHAT_WEBHOOKS, sink)
 
 
 def chat_realtime_ingest(
@@ -56,6 +57,6 @@ def stream_dead_letters(
     Returns one row per diverted delivery, with the reason and the body as it came.
     """
     lake = Lake(spark, lake_dir)
-    sink = each_batch(lambda deliveries, _: live.load_or_divert(lake, deliveries))
+    sink = each_batch(lambda requests, _: live.load_or_divert(lake, requests), webhooks.classified)
     Stream(lake, "dead_letters", CHAT_WEBHOOKS, sink).run(RawLogs(spark, data_dir), follow)
     return lake.versions(live.DEAD_LETTERS).select(*live.DEAD_LETTERS.columns)

@@ -22,9 +22,15 @@ _ARRIVAL = {logs.CHAT_WEBHOOKS: "unix_micros(received_at)", logs.CRM_PAGES: "pag
 _MAX_BYTES_PER_TRIGGER = 64 * 1024**3
 
 
-def each_batch(handle: Callable[[DataFrame, int], None]) -> Sink:
-    """A sink that calls ``handle``. Spark repeats a batch that failed, under the same id."""
-    return lambda rows: rows.writeStream.foreachBatch(handle)
+def each_batch(
+    handle: Callable[[DataFrame, int], None],
+    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Sink:
+    """A sink that hands each batch of the parsed stream to ``handle``, with the batch's id.
+
+    Spark repeats a batch that failed under the same id, so ``handle`` must tolerate that.
+    """
+    return lambda rows: parse(rows).writeStream.foreachBatch(handle)
 
 
 @dataclass(frozen=True)

@@ -46,10 +46,10 @@ def _name_on_arrival(
     return known.select("delivery_id", F.col(name)[listed].alias(name))
 
 
-def feed_batch(lake: Lake, users: DataFrame, channels: DataFrame, deliveries: DataFrame) -> None:
+def feed_batch(lake: Lake, users: DataFrame, channels: DataFrame, messages: DataFrame) -> None:
     """Append the first delivery of each message that the feed does not hold yet."""
     with scratch_scope():
-        firsts = materialize(earliest(live_deliveries(deliveries), MESSAGE_KEY, ARRIVAL_ORDER))
+        firsts = materialize(earliest(messages, MESSAGE_KEY, ARRIVAL_ORDER))
         channel_names = _name_on_arrival(
             firsts, channel_listings(channels), CHANNEL_KEY, "name", "channel_name"
         )
@@ -72,8 +72,9 @@ def stream_timeline_feed(
     """
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
 
-    def handle(deliveries: DataFrame, _: int) -> None:
-        feed_batch(lake, raw.read(CHAT_USERS), raw.read(CHAT_CHANNELS), deliveries)
+    def handle(messages: DataFrame, _: int) -> None:
+        feed_batch(lake, raw.read(CHAT_USERS), raw.read(CHAT_CHANNELS), messages)
 
-    Stream(lake, "timeline_feed", CHAT_WEBHOOKS, each_batch(handle)).run(raw, follow)
+    sink = each_batch(handle, live_deliveries)
+    Stream(lake, "timeline_feed", CHAT_WEBHOOKS, sink).run(raw, follow)
     return lake.versions(FEED).select(*FEED.columns)
