@@ -73,6 +73,8 @@ def _bulk_page(random: Random, page_id: int) -> dict:
     obj = random.choice(objects.BULK_OBJECTS + objects.BULK_OBJECTS[:3])
     fields = {"id": objects.STRING, **obj.fields, "extra__c": objects.STRING, "": objects.STRING}
     names = [name for name in random.sample(list(fields), len(fields)) if random.random() < 0.9]
+    if page_id % 5 == 0:
+        names.append(names[0])
     text = io.StringIO()
     quoting = random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
     writer = csv.writer(text, lineterminator="\n", quoting=quoting)

@@ -19,10 +19,10 @@ class RefusingLake(Lake):
         super().__init__(lake.spark, lake.root)
         self._refused = table.name
 
-    def append(self, table, rows):
+    def append(self, table, rows, **options):
         if table.name == self._refused:
             raise Crash(table.name)
-        super().append(table, rows)
+        super().append(table, rows, **options)
 
 
 class CrashingLake(Lake):
@@ -32,8 +32,8 @@ class CrashingLake(Lake):
         super().__init__(lake.spark, lake.root)
         self.crashed_after: set[str] = set()
 
-    def append(self, table, rows):
-        super().append(table, rows)
+    def append(self, table, rows, **options):
+        super().append(table, rows, **options)
         self._crash_once(table.name)
 
     def land(self, area, batch, rows):

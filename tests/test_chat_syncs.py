@@ -110,10 +110,10 @@ def test_a_failed_recovery_keeps_the_backlog_and_the_next_one_drains_it(spark, l
 
 def test_a_large_backlog_drains_oldest_first_and_keeps_what_was_not_loaded(spark, lake):
     class TiringLake(Lake):
-        def append(self, table, rows):
+        def append(self, table, rows, **options):
             if table is MESSAGES and self.exists(table):
                 raise Crash
-            super().append(table, rows)
+            super().append(table, rows, **options)
 
     session = spark.newSession()
     session.conf.set(ROWS_PER_INSTALMENT, "2")

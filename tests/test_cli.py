@@ -9,6 +9,9 @@ import pytest
 from tests.compare import assert_same_table, plan_text, rows_of, run_statement
 from weirhouse.cli import build_parser, main
 from weirhouse.jobs import JOBS
+from weirhouse.maintenance import compact
+from weirhouse.model.objects import DEALS
+from weirhouse.storage.lake import Lake
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +89,17 @@ def test_an_extract_says_how_much_its_cap_cut_off(spark, lake_dir, awkward_dir):
     assert rows_of(
         JOBS["bulk_capped_extract"](spark, lake_dir, fields=["email"], cap=2)
     ) == expected
+
+
+def test_a_compacted_lake_still_passes_its_checks_and_loads_nothing_again(
+    spark, lake_dir, awkward_dir
+):
+    with pytest.raises(ValueError, match="no_such_table"):
+        compact(spark, lake_dir, tables=["no_such_table"])
+    sizes = {name: sizes for name, *sizes in rows_of(compact(spark, lake_dir))}
+    before, after = sizes[DEALS.table.name]
+    assert before > after
+
+    checks = JOBS["sync_all_and_verify"](spark, awkward_dir, lake_dir=lake_dir)
+    assert_same_table(checks, run_statement("sync_all_and_verify", awkward_dir))
+    assert Lake(spark, lake_dir).versions(DEALS.table).count() == after

@@ -17,13 +17,20 @@ from weirhouse.ingest.ledger import Ledger
 from weirhouse.ingest.objects import land_new_pages, sync_pages
 from weirhouse.model import logs
 from weirhouse.model.objects import ACCOUNTS, BULK, CRM, DEALS, PIPELINES
-from weirhouse.plans.syncs.objects import bulk_export_sync, crm_full_sync, record_dead_letters
+from weirhouse.plans.syncs.marks import crm_sync_marks
+from weirhouse.plans.syncs.objects import (
+    bulk_export_sync,
+    crm_full_sync,
+    crm_incremental_sync,
+    record_dead_letters,
+)
 
 EXPORT = [
     bulk_page(1, "Id,Name\n1,Old\n,Lost\n2,Two\n"),
     bulk_page(2, "Name,Id\nNew,1\nNameless,\n"),
     bulk_page(3, "Id,Name\n1,Other tenant\n", org_id="org2", run_id=2),
 ]
+RESET = {"org_id": "org1", "object_name": "Deals", "action": "reset_mark", "requested_at": at(1500)}
 
 
 def landed_files(lake, suffix):
@@ -175,9 +182,31 @@ def test_a_resumed_sync_keeps_the_cut_off_it_started_with(spark, lake):
     with pytest.raises(Crash):
         sync_deals(RefusingLake(lake, Ledger(lake, CRM).page_table), later, runs)
 
-    reset = {"org_id": "org1", "object_name": "Deals", "requested_at": at(1500)}
-    marks.reset_marks(lake, log_frame(spark, logs.SYNC_REQUESTS, [reset]))
+    marks.reset_marks(lake, log_frame(spark, logs.SYNC_REQUESTS, [RESET]))
     assert stored_mark(lake) == []
     assert sync_deals(lake, later, runs) == [("incremental", at(10))]
     assert rows_of(lake.latest(DEALS.table), "id") == [("1",), ("3",)]
     assert stored_mark(lake) == [at(20)]
+
+
+def test_a_sync_trusts_only_marks_that_it_set_and_no_operator_has_reset(spark, lake, make_logs):
+    runs, options = [sync_run(1), sync_run(2)], {"lake_dir": lake.root, "full_refresh": False}
+    first = make_logs(crm_pages=deal_pages(1, {1: 10, 2: 90}), sync_runs=runs)
+    crm_sync_marks(spark, first.folder, lake_dir=lake.root)
+    assert crm_full_sync(spark, first.folder, **options).count() == 2
+
+    second = make_logs(crm_pages=deal_pages(2, {3: 5}), sync_runs=runs, sync_requests=[RESET])
+    assert crm_full_sync(spark, second.folder, **options).count() == 3
+
+
+def test_replaying_both_loads_changes_nothing(spark, lake, make_logs):
+    pages = deal_pages(1, {1: 10}) + deal_pages(2, {2: 9, 3: 8, 4: 50})
+    raw = make_logs(crm_pages=pages, sync_runs=[sync_run(1), sync_run(2)])
+    for _ in range(2):
+        loaded = crm_incremental_sync(spark, raw.folder, lake_dir=lake.root, first_load_end=at(150))
+        assert rows_of(loaded, "id", "loaded_by", "since") == [
+            ("1", "first", at(9)),
+            ("2", "incremental", at(9)),
+            ("4", "incremental", at(9)),
+        ]
+    assert lake.versions(DEALS.table).count() == 3

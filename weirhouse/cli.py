@@ -1,4 +1,4 @@
-"""The command line: run a job by name, or query the published views with SQL."""
+"""The command line: run a job by name, query the views with SQL, or compact a lake."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import chain
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.jobs import JOBS, SUBJECTS, Job
+from weirhouse.jobs import SUBJECTS, Job
+from weirhouse.maintenance import compact
 from weirhouse.plans.views.catalog import publish_all
 from weirhouse.session import build_session
 from weirhouse.sources.raw import open_tables
@@ -27,13 +29,16 @@ def sql(spark: SparkSession, data_dir: str, *, query: str) -> DataFrame:
     return spark.sql(query)
 
 
+COMMANDS = {**SUBJECTS, "Tools": (sql, compact)}
+
+
 def _summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
 def _overview() -> str:
     lines = []
-    for subject, jobs in {**SUBJECTS, "Ad hoc": (sql,)}.items():
+    for subject, jobs in COMMANDS.items():
         lines += ["", f"{subject}:", *(f"  {job.__name__:28}{_summary(job)}" for job in jobs)]
     return "\n".join(lines)
 
@@ -72,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     as_written = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("weirhouse", epilog=_overview(), formatter_class=as_written)
     commands = parser.add_subparsers(metavar="JOB", required=True, help="one of the jobs below")
-    for job in (*JOBS.values(), sql):
+    for job in chain.from_iterable(COMMANDS.values()):
         command = commands.add_parser(
             job.__name__, description=inspect.getdoc(job), formatter_class=as_written
         )

@@ -101,7 +101,7 @@ def _after_checkpoints(fetched: DataFrame, saved: DataFrame) -> DataFrame:
 def _land_and_load(lake: Lake, table: Table, pending: DataFrame, load_no: int) -> None:
     area, batch = LANDING[table], batch_name(load_no)
     lake.land(area, batch, _ROWS[table](pending))
-    lake.append(table, lake.landed(area, batch))
+    lake.append(table, lake.landed(area, batch), rebalance=False)
 
 
 def _page_counts(pending: DataFrame) -> DataFrame:

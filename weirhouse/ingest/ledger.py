@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.model.datasets import Table, strings
 from weirhouse.operators.joins import among
+from weirhouse.operators.latest import latest
 from weirhouse.session import run_together
 from weirhouse.sources.records import RUN_KEY, final_fetches
 from weirhouse.storage.lake import Lake
@@ -70,14 +71,15 @@ class Ledger:
         self.run_table = Table(
             f"{service}_runs",
             _RUN_COLUMNS,
-            key=RUN_KEY,
-            version=("load_no", "loaded"),
+            key=(*RUN_KEY, "loaded"),
+            version=("load_no",),
             lineage={"loaded": "boolean"},
         )
         self.audit_table = Table(f"{service}_audit", _AUDIT_COLUMNS, tuple(_AUDIT_COLUMNS))
         self.dead_letter_table = Table(
             f"{service}_dead_letters", _DEAD_LETTER_COLUMNS, ("page_id", "position")
         )
+        self.tables = (self.page_table, self.run_table, self.audit_table, self.dead_letter_table)
 
     def pages(self) -> DataFrame:
         """One row per fetch that has been landed, readable or not."""
@@ -85,7 +87,7 @@ class Ledger:
 
     def runs(self) -> DataFrame:
         """One row per run, tenant and object, with its stage, counts and cursor."""
-        return self.lake.latest(self.run_table)
+        return latest(self.lake.versions(self.run_table), RUN_KEY, ["load_no", "loaded"])
 
     def audit_entries(self) -> DataFrame:
         return self.lake.versions(self.audit_table)
@@ -111,9 +113,13 @@ class Ledger:
 
     def open_loads(self) -> dict[int, list[str]]:
         """The loads that are landed but not yet in the tables, oldest first, with their objects."""
-        done = self.lake.versions(self.run_table).where("loaded")
         landed = self.lake.versions(self.page_table).select(*RUN_KEY, "load_no").distinct()
-        waiting = landed.join(done, landed.columns, "anti")
+        # Loads finish in order, so a run's last finished load vouches for its earlier ones.
+        finished = self.lake.versions(self.run_table).where("loaded").groupBy(*RUN_KEY)
+        progress = finished.agg(F.max("load_no").alias("finished"))
+        waiting = landed.join(progress, list(RUN_KEY), "left").where(
+            "finished IS NULL OR load_no > finished"
+        )
         loads = defaultdict(list)
         for load_no, name in sorted(waiting.select("load_no", "object_name").distinct().collect()):
             loads[load_no].append(name)

@@ -10,6 +10,7 @@ from weirhouse.functions.times import seconds_before
 from weirhouse.model.datasets import Table, strings
 from weirhouse.model.objects import INCREMENTAL_OBJECTS, names_of
 from weirhouse.operators.joins import lookup
+from weirhouse.operators.shape import only
 from weirhouse.sources.records import RUN_KEY
 from weirhouse.sources.runs import completed_runs
 from weirhouse.storage.lake import Lake
@@ -18,6 +19,8 @@ from weirhouse.storage.lake import Lake
 OVERLAP_SECONDS = 60
 
 FULL, INCREMENTAL = "full", "incremental"
+# What an operator can request.
+SYNC, REFRESH, RESET = "sync", "full_refresh", "reset_mark"
 MARK_KEY = ("org_id", "object_name")
 
 # The mark is part of the version, so no write can move it backwards. A reset starts a later
@@ -46,17 +49,18 @@ def mode_of(since: str) -> Column:
     return F.when(F.col(since).isNull(), FULL).otherwise(INCREMENTAL)
 
 
-def current_marks(lake: Lake) -> DataFrame:
-    return lake.latest(MARKS).where("mark IS NOT NULL").select(*MARK_KEY, "mark")
+def current_marks(lake: Lake, table: Table = MARKS) -> DataFrame:
+    return lake.latest(table).where("mark IS NOT NULL").select(*MARK_KEY, "mark")
 
 
-def reset_marks(lake: Lake, requests: DataFrame) -> None:
-    """Forget the marks that ``requests`` name, as of their ``requested_at``."""
-    lake.append(MARKS, requests.groupBy(*MARK_KEY).agg(F.max("requested_at").alias("reset_at")))
+def reset_marks(lake: Lake, requests: DataFrame, table: Table = MARKS) -> None:
+    """Forget the marks that operators' reset ``requests`` name, as of when they asked."""
+    resets = only(requests, "action", RESET).groupBy(*MARK_KEY)
+    lake.append(table, resets.agg(F.max("requested_at").alias("reset_at")))
 
 
-def advance_marks(lake: Lake, completed: DataFrame) -> None:
+def advance_marks(lake: Lake, completed: DataFrame, table: Table = MARKS) -> None:
     """Raise the marks to those of the :func:`run_marks` that ended after the last reset."""
-    resets = lake.latest(MARKS).select(*MARK_KEY, "reset_at")
+    resets = lake.latest(table).select(*MARK_KEY, "reset_at")
     counting = lookup(completed, resets, MARK_KEY).where("reset_at IS NULL OR ended_at > reset_at")
-    lake.append(MARKS, counting.groupBy(*MARK_KEY, "reset_at").agg(F.max("mark").alias("mark")))
+    lake.append(table, counting.groupBy(*MARK_KEY, "reset_at").agg(F.max("mark").alias("mark")))

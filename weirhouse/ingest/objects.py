@@ -128,7 +128,8 @@ def load_landed(lake: Lake, service: str) -> None:
 
 def _merge(lake: Lake, obj: SourceObject, landed: DataFrame) -> None:
     fields = {name: from_portable(name, kind) for name, kind in obj.fields.items()}
-    lake.append(obj.table, only(landed, "object_name", obj.name).withColumns(fields))
+    own = only(landed, "object_name", obj.name)
+    lake.append(obj.table, own.withColumns(fields), rebalance=False)
 
 
 def land_new_pages(

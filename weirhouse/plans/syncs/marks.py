@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from weirhouse.functions.times import (
     seconds_before,
 )
 from weirhouse.ingest import marks
-from weirhouse.ingest.marks import MARK_KEY, OVERLAP_SECONDS
+from weirhouse.ingest.marks import MARK_KEY, OVERLAP_SECONDS, REFRESH, RESET, SYNC
 from weirhouse.model.datasets import TENANT
 from weirhouse.model.logs import SYNC_REQUESTS, SYNC_RUNS
 from weirhouse.model.objects import CRM, CRM_OBJECTS, INCREMENTAL_OBJECTS, names_of
@@ -30,7 +31,8 @@ from weirhouse.storage.lake import Lake
 
 EXTRACT_MARK = datetime(2026, 3, 1, tzinfo=UTC)
 
-_RESET, _SYNC, _REFRESH = "reset_mark", "sync", "full_refresh"
+# How far the logs reach. A sync starts from marks of its own, which say how far it has loaded.
+FETCHED_MARKS = replace(marks.MARKS, name="hubspot_fetched_marks")
 
 
 def _completed_run_marks(raw: RawLogs) -> DataFrame:
@@ -44,9 +46,9 @@ def crm_sync_marks(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
     A mark is the newest modification time read by a run that completed after the last reset.
     """
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
-    marks.reset_marks(lake, only(raw.read(SYNC_REQUESTS), "action", _RESET))
-    marks.advance_marks(lake, _completed_run_marks(raw))
-    return marks.current_marks(lake).select(
+    marks.reset_marks(lake, raw.read(SYNC_REQUESTS), FETCHED_MARKS)
+    marks.advance_marks(lake, _completed_run_marks(raw), FETCHED_MARKS)
+    return marks.current_marks(lake, FETCHED_MARKS).select(
         F.lit(CRM).alias("service"),
         *MARK_KEY,
         F.col("mark").alias("high_water_mark"),
@@ -59,10 +61,10 @@ def plan_requests(requests: DataFrame, completed: DataFrame, overlap_seconds: in
     # At one instant runs end first, then resets take effect, and then requests are answered.
     steps = [
         completed.selectExpr(*MARK_KEY, "ended_at AS at", "0 AS step", "run_id AS id", "mark"),
-        only(requests, "action", [_RESET, _SYNC, _REFRESH]).selectExpr(
+        only(requests, "action", [RESET, SYNC, REFRESH]).selectExpr(
             *MARK_KEY,
             "requested_at AS at",
-            f"if(action = '{_RESET}', 1, 2) AS step",
+            f"if(action = '{RESET}', 1, 2) AS step",
             "request_id AS id",
             "action",
         ),
@@ -73,7 +75,7 @@ def plan_requests(requests: DataFrame, completed: DataFrame, overlap_seconds: in
     # A later reset outranks every earlier mark.
     timeline = groups.scan(timeline, state=running_max(F.struct("reset_at", "mark")))
 
-    since = marks.cut_off("state.mark", F.col("action") == _REFRESH, overlap_seconds)
+    since = marks.cut_off("state.mark", F.col("action") == REFRESH, overlap_seconds)
     known = F.col("object_name").isin(names_of(CRM_OBJECTS))
     return (
         timeline.where("step = 2")

@@ -13,9 +13,9 @@ from weirhouse.functions.times import instant
 from weirhouse.ingest import objects as ingest
 from weirhouse.ingest.incremental import saved_plan, sync_crm
 from weirhouse.ingest.ledger import Ledger
-from weirhouse.ingest.marks import MARK_KEY, OVERLAP_SECONDS
+from weirhouse.ingest.marks import MARK_KEY, OVERLAP_SECONDS, reset_marks
 from weirhouse.model.datasets import TENANT
-from weirhouse.model.logs import SYNC_RUNS
+from weirhouse.model.logs import SYNC_REQUESTS, SYNC_RUNS
 from weirhouse.model.objects import (
     BULK,
     BULK_OBJECTS,
@@ -91,12 +91,14 @@ def crm_full_sync(
     """Sync CRM objects from JSON pages into one typed, de-duplicated table per object.
 
     By default every page is read and the stored marks are ignored; without ``full_refresh`` only
-    new pages are read, from the marks on. The record loaded last wins, whatever its own time.
-    Returns the tables together, with each record's page.
+    new pages are read, from the marks that no operator has reset. The record loaded last wins,
+    whatever its own time. Returns the tables together, with each record's page.
     """
     chosen = objects_named(CRM, objects)
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
     pages = only(raw.pages(CRM), "org_id", tenants)
+    if not full_refresh and raw.has(SYNC_REQUESTS):
+        reset_marks(lake, raw.read(SYNC_REQUESTS))
     sync_crm(lake, pages, raw.read(SYNC_RUNS), chosen, full_refresh)
     return _published_tables(lake, chosen)
 

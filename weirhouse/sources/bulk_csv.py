@@ -62,17 +62,19 @@ def _page_parts(
 ) -> tuple[Column, Column, Column]:
     """A page's header as field names, where each of ``names`` stands in it, and its records.
 
-    A place counts from 0, and is -1 or null for a field that the page or its object lacks.
+    A place counts from 0, and is null for a field that the page or its object lacks. The header
+    is reversed, so that of two columns with one name the last is found.
     """
     spelled = F.transform(cells(header_line("body")), snake_case)
-    header = F.transform(spelled, lambda name: _renamed(name, _FIELD_ALIASES))
+    header = F.reverse(F.transform(spelled, lambda name: _renamed(name, _FIELD_ALIASES)))
 
     declared = {
         obj.name: [name if name == "id" or name in obj.fields else None for name in names]
         for obj in objects
     }
     wanted = constant(declared, "map<string,array<string>>")[F.col("object_name")]
-    slots = F.transform(wanted, lambda name: F.array_position("_header", name).cast("int") - 1)
+    from_end = F.transform(wanted, lambda name: F.array_position("_header", name).cast("int"))
+    slots = F.transform(from_end, lambda place: F.when(place > 0, F.size("_header") - place))
 
     lines = F.regexp_extract_all("body", F.lit(_LINE), 0)
     return header, slots, F.transform(F.filter(lines, lambda _, index: index > 0), cells)

@@ -2,7 +2,7 @@
 WITH texts AS (
     SELECT
         f.service, f.object_name, line.page_id, line.position, f.field_name, f.field_type,
-        line.cells[list_position(header.fields, f.field_name)] AS text
+        line.cells[len(fields) + 1 - list_position(list_reverse(fields), f.field_name)] AS text
     FROM csv_lines AS line
     JOIN (
         SELECT

@@ -52,10 +52,10 @@ class RawLogs:
         return self.spark.read.schema(ddl(log.columns)).parquet(self.path(log))
 
     def pages(self, service: str) -> DataFrame:
-        return self._for_parsing(_PAGE_LOGS[service])
+        return self.for_parsing(_PAGE_LOGS[service])
 
     def webhooks(self) -> DataFrame:
-        return self._for_parsing(logs.CHAT_WEBHOOKS)
+        return self.for_parsing(logs.CHAT_WEBHOOKS)
 
     def live_deliveries(self) -> DataFrame:
         return webhooks.live_deliveries(self.webhooks())
@@ -64,12 +64,12 @@ class RawLogs:
         """The files under a prefix: those in the log of landed files, else the folder's own."""
         if self.has(logs.LANDED_FILES):
             size = F.length("content").cast("bigint").alias("size_bytes")
-            files = self._for_parsing(logs.LANDED_FILES, size)
+            files = self.for_parsing(logs.LANDED_FILES, size)
         else:
             files = landed.scan_folder(self.spark, self.folder)
         return files.where(F.col("path").startswith(prefix))
 
-    def _for_parsing(self, log: Table, *extra: Column) -> DataFrame:
+    def for_parsing(self, log: Table, *extra: Column) -> DataFrame:
         """A log whose rows cost far more to parse than to shuffle.
 
         Spark cannot split a Parquet row group, so a log of a few modest files would be parsed by a

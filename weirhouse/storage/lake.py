@@ -85,10 +85,14 @@ class Lake:
         key = ("object_name", *RECORD_KEY)
         return latest(stored.select(*key, *wanted, *RECORD_LINEAGE), key, list(RECORD_LINEAGE))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Merge rows into a table by key, creating the table if it is absent."""
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+        """Merge rows into a table by key, creating the table if it is absent.
+
+        Rows that come straight from well-sized files, each holding few of the table's partitions,
+        need no ``rebalance``, which saves shuffling them.
+        """
         target = f"{self.folder(table)}/write=w{uuid.uuid4().hex}"
-        _writer(rows, table.stored_columns, table.partition_by).parquet(target)
+        _writer(rows, table.stored_columns, table.partition_by, rebalance).parquet(target)
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a replay writes nothing twice.
@@ -148,7 +152,11 @@ class Lake:
         return rows.selectExpr(*(f"`{name}`" for name in columns))
 
 
-def _writer(rows: DataFrame, columns: Columns, partition_by: Sequence[str]) -> DataFrameWriter:
+def _writer(
+    rows: DataFrame, columns: Columns, partition_by: Sequence[str], rebalance: bool = True
+) -> DataFrameWriter:
     """Rebalancing merges small partitions into few files and splits a hot one over many tasks."""
-    balanced = conform(rows, columns).hint("rebalance", *partition_by)
-    return balanced.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    rows = conform(rows, columns)
+    if rebalance:
+        rows = rows.hint("rebalance", *partition_by)
+    return rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)

@@ -61,7 +61,7 @@ class Stream:
         inbox = replace(self.log, name=f"inbox_{self.name}")
         unfed = rows.join(self.lake.versions(inbox), list(inbox.key), "anti")
         for part in instalments(unfed, _ARRIVAL[self.log]):
-            self.lake.append(inbox, part)
+            self.lake.append(inbox, part, rebalance=False)
             self.start(self.lake.folder(inbox)).awaitTermination()
 
     def run(self, raw: RawLogs, follow: str | None = None) -> None:
@@ -69,4 +69,4 @@ class Stream:
         if follow:
             self.start(raw.path(self.log), every=follow).awaitTermination()
         else:
-            self.replay(raw.read(self.log))
+            self.replay(raw.for_parsing(self.log))
