@@ -77,7 +77,10 @@ class Ledger:
         )
         self.audit_table = Table(f"{service}_audit", _AUDIT_COLUMNS, tuple(_AUDIT_COLUMNS))
         self.dead_letter_table = Table(
-            f"{service}_dead_letters", _DEAD_LETTER_COLUMNS, ("page_id", "position")
+            f"{service}_dead_letters",
+            _DEAD_LETTER_COLUMNS,
+            key=("page_id", "position"),
+            lineage={"fetched_at": "timestamp"},
         )
         self.tables = (self.page_table, self.run_table, self.audit_table, self.dead_letter_table)
 
@@ -97,7 +100,7 @@ class Ledger:
         pages = self.pages()
         superseded = pages.join(final_fetches(pages), "page_id", "anti")
         letters = self.lake.versions(self.dead_letter_table)
-        return letters.join(superseded, "page_id", "anti").select(*letters.columns)
+        return letters.join(superseded, "page_id", "anti").select(*_DEAD_LETTER_COLUMNS)
 
     def next_load_no(self) -> int:
         return next_load_no(self.lake, self.page_table)

@@ -111,7 +111,7 @@ def land(lake: Lake, objects: Sequence[SourceObject], rows: DataFrame, load_no:
                 partial(quarantine, lake, objects, rows, fetches),
             ],
         )
-    lake.append(ledger.page_table, fetches)
+    lake.append(ledger.page_table, fetches, atomic=True)
     ledger.record_runs(ledger.run_totals(load_no), load_no, loaded=False)
 
 

@@ -141,9 +141,7 @@ class OrderedGroups:
         return (
             sliced.withColumns({name: m.local(one_slice) for name, m in measures.items()})
             .join(carried, _SLICE, "left")
-            .withColumns(
-                {n: m.merge(F.col(n), F.col("_carried")[n]) for n, m in measures.items()}
-            )
+            .withColumns({n: m.merge(F.col(n), F.col("_carried")[n]) for n, m in measures.items()})
             .drop(_SLICE, "_carried")
         )
 

@@ -10,8 +10,9 @@ from weirhouse.functions.times import utc_date
 from weirhouse.model.chat import MESSAGE_KEY
 from weirhouse.model.logs import CHAT_HISTORY, SYNC_RUNS
 from weirhouse.model.objects import BULK, CHAT, CRM
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import among, lookup
 from weirhouse.operators.shape import only
+from weirhouse.session import materialize
 from weirhouse.sources import landed
 from weirhouse.sources.history import message_rows
 from weirhouse.sources.messages import landing_date
@@ -80,7 +81,9 @@ def _path(day: Column, name: Column) -> Column:
 
 def landing_paths(history: DataFrame, messages: DataFrame, runs: DataFrame) -> DataFrame:
     """A page is named by its run's date and its cursor, a live message by its own date and id."""
-    fetched = lookup(message_rows(history), runs.select("run_id", "created_at"), ["run_id"])
+    # Few runs are backfills. With their size known, the history needs no shuffle to meet them.
+    backfills = materialize(among(runs.select("run_id", "created_at"), history, ["run_id"]))
+    fetched = lookup(message_rows(history), backfills, ["run_id"])
     page_path = _path(
         utc_date(F.coalesce("created_at", "fetched_at")),
         F.concat(F.lit("part-"), cursor_label("page_cursor")),

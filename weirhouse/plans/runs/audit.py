@@ -10,7 +10,7 @@ from weirhouse.functions.text import non_empty
 from weirhouse.functions.times import MICROS_PER_SECOND, micros_between
 from weirhouse.model.logs import RUN_AUDIT, SYNC_RUNS
 from weirhouse.model.runs import ENTERED_FROM, PENDING
-from weirhouse.operators.ordered import OrderedGroups, episodes, previous, row_position, scan
+from weirhouse.operators.ordered import episodes, previous, row_position, scan
 from weirhouse.operators.shape import only
 from weirhouse.sources.raw import RawLogs
 
@@ -31,9 +31,9 @@ def with_status_change(entries: DataFrame) -> DataFrame:
 
 def audit_trail(entries: DataFrame, runs: DataFrame) -> DataFrame:
     """The entries of known runs, numbered oldest first within each run."""
-    known = entries.join(runs.select("run_id", "service"), "run_id")
-    steps = OrderedGroups(entries, ["run_id"], _ENTRY_ORDER).scan(known, step=row_position())
-    return with_status_change(steps).selectExpr(
+    steps = scan(entries, ["run_id"], _ENTRY_ORDER, step=row_position())
+    known = steps.join(runs.select("run_id", "service"), "run_id")
+    return with_status_change(known).selectExpr(
         *("audit_id", "run_id", "service", "CAST(step AS int) AS step"),
         *("event", "detail", "created_at", "from_status", "to_status"),
     )

@@ -57,9 +57,12 @@ def newest_first(runs: DataFrame) -> DataFrame:
     )
 
 
-def run_list(spark: SparkSession, data_dir: str, *, service: str | None = None) -> DataFrame:
-    """List each service's runs, or one service's, newest first with their duration."""
-    return newest_first(only(RawLogs(spark, data_dir).read(SYNC_RUNS), "service", service))
+def run_list(
+    spark: SparkSession, data_dir: str, *, service: str | None = None, run_id: int | None = None
+) -> DataFrame:
+    """List each service's runs newest first, with their duration; or one service's, or one run."""
+    runs = only(RawLogs(spark, data_dir).read(SYNC_RUNS), "service", service)
+    return only(newest_first(runs), "run_id", run_id)
 
 
 def stream_owners(runs: DataFrame) -> DataFrame:

@@ -35,6 +35,10 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._fs.create(self._path(path)).close()
 
+    def rename(self, path: str, target: str) -> None:
+        if not self._fs.rename(self._path(path), self._path(target)):
+            raise OSError(f"could not rename {path} to {target}")
+
     def remove(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
 

@@ -85,14 +85,22 @@ class Lake:
         key = ("object_name", *RECORD_KEY)
         return latest(stored.select(*key, *wanted, *RECORD_LINEAGE), key, list(RECORD_LINEAGE))
 
-    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, *, rebalance: bool = True, atomic: bool = False
+    ) -> None:
         """Merge rows into a table by key, creating the table if it is absent.
 
         Rows that come straight from well-sized files, each holding few of the table's partitions,
-        need no ``rebalance``, which saves shuffling them.
+        need no ``rebalance``, which saves shuffling them. An ``atomic`` append is written under a
+        hidden name and then renamed, so that it counts wholly or not at all wherever renaming a
+        folder is atomic.
         """
-        target = f"{self.folder(table)}/write=w{uuid.uuid4().hex}"
-        _writer(rows, table.stored_columns, table.partition_by, rebalance).parquet(target)
+        folder, name = self.folder(table), f"w{uuid.uuid4().hex}"
+        target, hidden = f"{folder}/write={name}", f"{folder}/_{name}"
+        writer = _writer(rows, table.stored_columns, table.partition_by, rebalance)
+        writer.parquet(hidden if atomic else target)
+        if atomic:
+            self._files.rename(hidden, target)
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a replay writes nothing twice.
