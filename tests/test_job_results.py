@@ -78,9 +78,8 @@ def record_dead_letters(result, data_dir):
     records = run_statement("typed_records", data_dir).to_pylist()
     by_place = {(row["service"], row["page_id"], row["position"]): row for row in records}
     for letter in result.to_pylist():
-        _assert_spells(
-            letter["record"], by_place[letter["service"], letter["page_id"], letter["position"]]
-        )
+        record = by_place[letter["service"], letter["page_id"], letter["position"]]
+        _assert_spells(letter["record"], record, "organisation_id")
 
 
 @check
@@ -95,10 +94,10 @@ def table_sample(result, data_dir):
         _assert_spells(sample["record"], current[sample["table_name"], sample["id"]])
 
 
-def _assert_spells(text: str, record: dict) -> None:
-    """The JSON has the tenant and exactly the record's non-null fields."""
+def _assert_spells(text: str, record: dict, *others: str) -> None:
+    """The JSON has exactly the record's non-null fields and these other columns."""
     names = list(record)
-    fields = names[names.index("id") : names.index("is_valid")]
+    fields = [*names[names.index("id") : names.index("organisation_id")], *others]
     written = {
         name: brute_force.parse_time(value) if name.endswith(("_date", "_at")) else value
         for name, value in json.loads(text).items()

@@ -87,7 +87,7 @@ def quarantine(
             {
                 "service": F.lit(service),
                 "reason": F.lit(MISSING_KEY),
-                "record": records.record_json(objects),
+                "record": records.record_json(objects, TENANT),
             }
         )
     )

@@ -55,7 +55,9 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     merges: list[DataFrame] = []
     edges, remaining = _materialize_and_count(_simple_edges(edges, keys))
     while remaining:
-        leaders = materialize(_leaders(edges, keys, seed=len(merges)))
+        leaders = _leaders(edges, keys, seed=len(merges))
+        # Going on to the leader's own leader about halves the number of passes.
+        leaders = materialize(_followed(leaders, leaders, keys))
         merges.append(leaders)
         # Replace one end by its leader and swap the ends, twice.
         for _ in range(2):
@@ -66,13 +68,18 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     labels = edges.select(*node, F.col("other").alias("component"))
     for leaders in reversed(merges):
-        later = labels.selectExpr(*keys, "node AS component", "component AS _to")
-        labels = lookup(leaders, later, [*keys, "component"]).select(
-            *node, F.coalesce("_to", "component").alias("component")
-        )
+        labels = _followed(leaders, labels, keys)
     return labels
 
 
+def _followed(first: DataFrame, then: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two labellings applied in turn. A component that the second does not label stays as it is."""
+    onward = then.selectExpr(*keys, "node AS component", "component AS _onward")
+    return lookup(first, onward, [*keys, "component"]).selectExpr(
+        *keys, "node", "coalesce(_onward, component) AS component"
+    )
+
+
 def _simple_edges(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each edge once, without loops."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")

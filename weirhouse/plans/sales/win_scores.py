@@ -130,13 +130,14 @@ def deal_win_scores(
     """Learn from closed deals how likely each deal is to be won.
 
     The model sees the amount, the sales process and the company's industry and size. Its quality
-    on the held-out deals, which never influence a score, is appended to a table of the lake.
+    on the held-out deals, which never influence a score, is logged and stored in the lake.
     """
     tables = open_tables(spark, data_dir)
     labelled = labelled_deals(tables.latest(DEALS.table), tables.latest(COMPANIES.table))
     scores = win_scores(labelled)
 
-    lake = Lake(spark, lake_dir)
-    lake.append(QUALITY, held_out_quality(scores).withColumn("scored_at", F.current_timestamp()))
-    logger.info("held-out quality of the win model is in %s", lake.folder(QUALITY))
+    quality = materialize(held_out_quality(scores).withColumn("scored_at", F.current_timestamp()))
+    Lake(spark, lake_dir).append(QUALITY, quality)
+    auc, won, lost = quality.select("auc", "won", "lost").first()
+    logger.info("area under the ROC curve on %d won and %d lost test deals: %s", won, lost, auc)
     return scores

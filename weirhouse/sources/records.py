@@ -101,6 +101,6 @@ def table_name(service: str) -> Column:
     return F.concat(F.lit(f"bronze_{service}_"), F.lower("object_name"))
 
 
-def record_json(objects: Objects) -> Column:
-    """A typed record as a JSON object; null fields, and so other objects' fields, are left out."""
-    return F.to_json(F.struct("id", TENANT, *combined_fields(objects)), {"timeZone": "UTC"})
+def record_json(objects: Objects, *others: str) -> Column:
+    """A record's typed fields, and ``others``, as a JSON object without its null members."""
+    return F.to_json(F.struct("id", *others, *combined_fields(objects)), {"timeZone": "UTC"})
