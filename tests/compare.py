@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -69,6 +67,5 @@ def rows_of(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def plan_text(rows: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_logs
 from tests.builders import write_logs
+from tests.job_runs import run_job
 from weirhouse.operators.sizing import ROWS_PER_SLICE
 from weirhouse.session import build_session
 from weirhouse.sources.raw import RawLogs
@@ -88,6 +90,30 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_logs(tmp_path_factory.mktemp("empty"))
 
 
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=_awaits_a_job)
+
+
+def _awaits_a_job(item: pytest.Function) -> bool:
+    return item.originalname == "test_result"
+
+
+@pytest.fixture(scope="session", autouse=True)
+def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """The jobs of the selected result tests, by job and data set.
+
+    A job keeps only a core or two busy on such small data, so they run side by side from the start,
+    while the other tests go on, and their own tests come last.
+    """
+    cases = [item.callspec.params for item in request.session.items if _awaits_a_job(item)]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        yield {
+            (name, data): pool.submit(run_job, spark, name, data, request.getfixturevalue(data))
+            for name, data in ((case["name"], case["data"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def make_logs(
     spark: SparkSession, tmp_path_factory: pytest.TempPathFactory

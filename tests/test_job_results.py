@@ -1,36 +1,23 @@
 """Every job's result, on the sample data, on awkward rows and on empty logs.
 
-A result must equal the job's SQL statement or pass the job's check below. The awkward rows run in
-a session that is as unhelpful as possible: far from UTC, without broadcast joins, and splitting
-every key with more than a few rows, so the plans for large and skewed data are the ones tested.
+A result must equal the job's SQL statement or pass the job's check below.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import brute_force
 from tests.compare import assert_same_table, rows_of, run_statement
+from tests.job_runs import SETTINGS
 from weirhouse.jobs import JOBS
-from weirhouse.operators.sizing import ROWS_PER_SLICE
 from weirhouse.statements import has_statement
 
-SETTINGS = {
-    "sample_dir": {},
-    "awkward_dir": {
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        ROWS_PER_SLICE: "3",
-    },
-    "empty_dir": {},
-}
 CHECKS: dict[str, Callable[[pa.Table, str], None]] = {}
 
 
@@ -40,27 +27,6 @@ def check(function):
     return function
 
 
-@pytest.fixture(scope="module")
-def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
-    """The selected tests' jobs. Each needs about one core here, so several run at once."""
-
-    def run(name: str, data_dir: str, settings: dict[str, str]) -> pa.Table:
-        session = spark.newSession()
-        for key, value in settings.items():
-            session.conf.set(key, value)
-        return JOBS[name](session, data_dir).toArrow()
-
-    selected = [
-        item.callspec.params for item in request.session.items if "results" in item.fixturenames
-    ]
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        yield {
-            (name, data): pool.submit(run, name, request.getfixturevalue(data), SETTINGS[data])
-            for name, data in ((case["name"], case["data"]) for case in selected)
-        }
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("data", SETTINGS)
 @pytest.mark.parametrize("name", JOBS)
 def test_result(request, results, name, data):

@@ -13,7 +13,6 @@ from tests.compare import plan_text, rows_of
 from tests.crashes import Crash
 from weirhouse.model.datasets import LandingArea, Table, ddl
 from weirhouse.session import materialize, run_together, scratch_scope
-from weirhouse.storage.filesystem import FileSystem
 from weirhouse.storage.lake import Lake
 
 COLUMNS = {"tenant": "string", "id": "int", "version": "int"}
@@ -58,7 +57,7 @@ def test_a_stopped_compaction_changes_nothing_and_can_be_repeated(lake, things,
     lake.append(TABLE, things(("a", 1, 1), ("b", 1, 2), ("a", 2, 1), ("a", 2, 1)))
     before = lake.versions(TABLE)
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(FileSystem, "touch", die)
+        patch.setattr(lake._files, "touch", die)
         lake.compact(TABLE)
     assert lake.versions(TABLE).count() == 4
 

@@ -21,6 +21,7 @@ from weirhouse.operators.joins import fan_out, lookup
 from weirhouse.operators.latest import latest
 from weirhouse.operators.shape import conform, instalments
 from weirhouse.operators.similar import similar_texts
+from weirhouse.session import materialize
 
 KEYS = ["hot"] * 6 + [None] * 3 + list("abc")
 
@@ -199,6 +200,14 @@ def test_conform_drops_adds_and_casts(spark):
 
 
 def test_instalments_are_consecutive_and_whole(spark):
-    parts = [rows_of(part) for part in instalments(spark.range(101), "id DIV 10")]
+    numbers = spark.range(101).selectExpr("id", "id DIV 10 AS tens")
+    parts = [rows_of(part, "id") for part in instalments(numbers, "tens")]
     assert len(parts) == 2 and all(parts)
     assert [number for part in parts for (number,) in part] == list(range(101))
+
+
+def test_the_time_range_of_an_instalment_reaches_the_scan(spark):
+    times = materialize(spark.range(90).selectExpr("timestamp_seconds(id) AS time"))
+    _, middle, _ = instalments(times, "time", at_least=3)
+    assert middle.count() == 30
+    assert "GreaterThan(time," in plan_text(middle) and "LessThanOrEqual(time," in plan_text(middle)

@@ -62,6 +62,6 @@ def drain(lake: Lake, entries: DataFrame, alongside: DataFrame | None = None) ->
     messages = [live.arriving(entries, live.FROM_BACKLOG)]
     if alongside is not None:
         messages.append(live.arriving(alongside, live.DIRECTLY))
-    for oldest in instalments(union_all(messages), "unix_micros(inserted_at)", at_least=1):
+    for oldest in instalments(union_all(messages), "inserted_at", at_least=1):
         live.store(lake, oldest)
         lake.append(BACKLOG, oldest.where("drained_at IS NOT NULL").drop("text"))

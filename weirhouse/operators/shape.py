@@ -53,11 +53,23 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def instalments(rows: DataFrame, order: str, at_least: int = 2) -> Iterator[DataFrame]:
-    """Cut ``rows`` into consecutive, similarly large ranges of a numeric expression, ascending."""
+    """Cut ``rows`` into similarly large, ascending ranges of a number or time column.
+
+    The ranges are plain comparisons, so a scan skips the row groups of other instalments.
+    """
     count = max(at_least, math.ceil(rows.count() / rows_per_instalment(rows.sparkSession)))
-    shares = [index / count for index in range(1, count)]
-    place = F.expr(order)
-    cuts = (shares and rows.agg(F.percentile_approx(place, shares)).first()[0]) or []
-    for after, until in pairwise([None, *sorted(set(cuts)), None]):
-        part = rows if after is None else rows.where(place > after)
-        yield part if until is None else part.where(place <= until)
+    cuts = _quantiles(rows, order, [index / count for index in range(1, count)])
+    for after, until in pairwise([None, *cuts, None]):
+        part = rows if after is None else rows.where(F.col(order) > after)
+        yield part if until is None else part.where(F.col(order) <= until)
+
+
+def _quantiles(rows: DataFrame, name: str, shares: list[float]) -> list[Column]:
+    """A column's distinct approximate quantiles, ascending, as literals of its own type."""
+    if not shares:
+        return []
+    is_time = dict(rows.dtypes)[name] == "timestamp"
+    number = F.unix_micros(name) if is_time else F.col(name)
+    found = rows.agg(F.percentile_approx(number, shares)).first()[0] or []
+    literals = [F.lit(value) for value in sorted(set(found))]
+    return [F.timestamp_micros(value) for value in literals] if is_time else literals

@@ -63,7 +63,7 @@ def chat_backfill_resume(
     """
     root = Lake(spark, lake_dir).root
     history = RawLogs(spark, data_dir).read(CHAT_HISTORY)
-    for fetched in instalments(history, "unix_micros(fetched_at)"):
+    for fetched in instalments(history, "fetched_at"):
         backfill(Lake(spark, root), fetched)
     return Lake(spark, root).latest(CHECKPOINTS).select(*CHECKPOINTS.columns)
 

@@ -55,7 +55,7 @@ class Lake:
     def versions_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``rows`` belong.
 
-        This keeps the cost of a small batch independent of the table's history.
+        A small batch then reads a few days or tenants instead of the table's whole history.
         """
         stored = self.versions(table)
         if not table.partition_by or not self.exists(table):

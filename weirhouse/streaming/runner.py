@@ -16,8 +16,8 @@ from weirhouse.storage.lake import Lake
 
 Sink = Callable[[DataFrame], DataStreamWriter]
 
-# What orders each streamed log, as a number.
-_ARRIVAL = {logs.CHAT_WEBHOOKS: "unix_micros(received_at)", logs.CRM_PAGES: "page_id"}
+# The column that orders each streamed log.
+_ARRIVAL = {logs.CHAT_WEBHOOKS: "received_at", logs.CRM_PAGES: "page_id"}
 
 _MAX_BYTES_PER_TRIGGER = 64 * 1024**3
 
