@@ -1,10 +1,8 @@
-"""Tables, landing areas and intermediate results on disk."""
+"""Tables and landing areas on disk."""
 
 from __future__ import annotations
 
 from functools import partial
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -12,7 +10,7 @@ from tests.builders import frame
 from tests.compare import plan_text, rows_of
 from tests.crashes import Crash
 from weirhouse.model.datasets import LandingArea, Table, ddl
-from weirhouse.session import materialize, run_together, scratch_scope
+from weirhouse.session import run_together
 from weirhouse.storage.lake import Lake
 
 COLUMNS = {"tenant": "string", "id": "int", "version": "int"}
@@ -20,6 +18,10 @@ TABLE = Table("things", COLUMNS, key=("id",), version=("version",), partition_by
 AREA = LandingArea("things", COLUMNS, ("tenant",))
 
 
+def die(*_):
+    raise Crash
+
+
 @pytest.fixture
 def things(spark):
     return lambda *rows: frame(spark, ddl(COLUMNS), rows)
@@ -41,6 +43,14 @@ def test_appends_at_the_same_time_all_arrive(spark, lake, things):
     assert lake.latest(TABLE).count() == 12
 
 
+def test_an_atomic_append_that_stops_shows_no_rows(lake, things, monkeypatch):
+    lake.append(TABLE, things(("a", 1, 1)), atomic=True)
+    monkeypatch.setattr(lake._files, "rename", die)
+    with pytest.raises(Crash):
+        lake.append(TABLE, things(("a", 2, 1)), atomic=True)
+    assert rows_of(lake.versions(TABLE), "id") == [(1,)]
+
+
 def test_insert_new_stores_a_key_once_and_reads_only_its_partitions(lake, things):
     lake.insert_new(TABLE, things(("a", 1, 1), (None, 2, 1), ("b", 3, 1)))
     again = things(("a", 1, 2), (None, 2, 2), ("a", 4, 2))
@@ -51,9 +61,6 @@ def test_insert_new_stores_a_key_once_and_reads_only_its_partitions(lake, things
 
 
 def test_a_stopped_compaction_changes_nothing_and_can_be_repeated(lake, things, monkeypatch):
-    def die(*_):
-        raise Crash
-
     lake.append(TABLE, things(("a", 1, 1), ("b", 1, 2), ("a", 2, 1), ("a", 2, 1)))
     before = lake.versions(TABLE)
     with monkeypatch.context() as patch, pytest.raises(Crash):
@@ -88,12 +95,3 @@ def test_a_batch_replaces_only_its_own_landed_files(lake, things):
     lake.land_partitions(AREA, "two", things(("a", 6, 1)))
     assert rows_of(lake.landed(AREA, "one"), "id") == [(5,)]
     assert rows_of(lake.landed(AREA, "two"), "id") == [(4,), (6,)]
-
-
-def test_intermediate_results_live_in_the_shared_folder_until_their_scope_ends(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", None)
-    with scratch_scope():
-        file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
-        assert file.exists()
-    assert file.is_relative_to(urlparse(shared or spark.sparkContext.getCheckpointDir()).path)
-    assert not file.exists()

@@ -9,6 +9,7 @@ Every append has a folder of its own, so a backfill and a stream can write to on
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -23,6 +24,8 @@ from weirhouse.operators.shape import conform, no_rows, union_all
 from weirhouse.session import new_folder, tune
 from weirhouse.storage.filesystem import FileSystem
 
+logger = logging.getLogger(__name__)
+
 _PUBLISHED = re.compile(r"generation-(\d+)\.published")
 
 # A batch that touches more partitions than this reads the whole table instead of naming them.
@@ -36,6 +39,8 @@ class Lake:
         self.spark = tune(spark)
         self.root = str(root or new_folder(spark, "lake")).rstrip("/")
         self._files = FileSystem(spark, self.root)
+        if not root:
+            logger.info("no lake was named, so this job writes to %s", self.root)
 
     def exists(self, table: Table | None = None) -> bool:
         """Whether this table, or any table, has been written."""
