@@ -132,6 +132,14 @@ def test_fan_out_equals_a_left_join(splitting, skewed):
     assert rows_of(joined) == rows_of(parents.join(skewed, "key", "left"))
 
 
+def test_a_lookup_matches_keys_of_different_integer_widths(spark):
+    rows = frame(spark, "key int", [[1], [2], [None]])
+    found = lookup(
+        rows, frame(spark, "key bigint, name string", [(1, "one"), (None, "x")]), ["key"]
+    )
+    assert rows_of(found) == [(None, None), (1, "one"), (2, None)]
+
+
 def test_a_lookup_in_a_deduplicated_table_splits_its_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -194,6 +202,22 @@ def test_similar_texts_finds_every_pair_at_every_length(spark, limit):
     assert rows_of(found.drop("key")) == sorted(pair for pair in distances if pair[2] <= limit)
 
 
+def test_long_texts_that_share_a_phrase_are_still_matched_exactly(spark):
+    def names(numbers, phrase):
+        return numbers.selectExpr(
+            "1 AS key", f"substr(md5(string(id)), 1, 5) || '{phrase}' AS text"
+        )
+
+    phrase = " International Holdings and Trading Partnership"
+    left = names(spark.range(20), phrase).union(names(spark.range(20), phrase[:-1]))
+    right = names(spark.range(800), phrase)
+    pairs = left.selectExpr("key", "text AS left_text").join(right, "key")
+    expected = pairs.withColumn("distance", F.levenshtein("left_text", "text"))
+    assert rows_of(similar_texts(left, right, ["key"], 2)) == rows_of(
+        expected.where("distance <= 2")
+    )
+
+
 def test_conform_drops_adds_and_casts(spark):
     rows = conform(frame(spark, "a int, extra int", [(1, 2)]), {"b": "string", "a": "double"})
     assert rows.dtypes == [("b", "string"), ("a", "double")] and rows_of(rows) == [(None, 1.0)]

@@ -21,7 +21,9 @@ def lookup(
     the keys' hash as well gives it one. The hash also makes a far better sort prefix than the
     tenant does.
     """
-    route = F.xxhash64(*keys)
+    # As text, a key has one hash even if the two sides store it with different integer widths.
+    as_text = ", ".join(f"string(`{key}`)" for key in keys)
+    route = F.expr(f"xxhash64({as_text})")
     routed = rows.withColumn("_route", route)
     return routed.join(dimension.withColumn("_route", route), ["_route", *keys], how).drop("_route")
 

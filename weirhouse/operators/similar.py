@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.operators.joins import lookup
+from weirhouse.session import materialize
+
 # A text has quadratically many deletion variants, so longer ones are matched by segments.
 _LONG_TEXT = 48
 
@@ -23,12 +26,18 @@ def similar_texts(
     left = left.select(*keys, "text").distinct()
     right = right.select(*keys, "text").distinct()
     length = F.length("text")
-    probes = _deletions(left.where(length <= _LONG_TEXT + max_distance), keys, max_distance).union(
-        _segments(left.where(length > _LONG_TEXT - max_distance), keys, max_distance, max_distance)
-    )
-    index = _deletions(right.where(length <= _LONG_TEXT), keys, max_distance).union(
-        _segments(right.where(length > _LONG_TEXT), keys, max_distance, slack=0)
-    )
+    long_left = left.where(length > _LONG_TEXT - max_distance)
+    left_segments = _segments(long_left, keys, max_distance, slack=max_distance)
+    right_segments = _segments(right.where(length > _LONG_TEXT), keys, max_distance, slack=0)
+    crowded = _crowded(right_segments, keys)
+
+    def signatures(short: DataFrame, segments: DataFrame) -> DataFrame:
+        rare = lookup(segments, crowded, crowded.columns, "anti").select(*segments.columns)
+        common = lookup(segments, crowded, crowded.columns, "semi").select(*short.columns)
+        return _deletions(short.union(common.distinct()), keys, max_distance).union(rare)
+
+    probes = signatures(left.where(length <= _LONG_TEXT + max_distance), left_segments)
+    index = signatures(right.where(length <= _LONG_TEXT), right_segments)
     # Size estimates ignore how many signatures a text has, so they must not choose a broadcast.
     index = index.withColumnRenamed("text", "right_text").hint("merge")
     # Equal texts meet once for every signature, which makes the shortcut worth having.
@@ -44,6 +53,17 @@ def similar_texts(
     )
 
 
+def _crowded(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The segments that so many texts share that matching those by deletions is less work.
+
+    This bounds the work per text by its own length, however many texts share a long phrase.
+    """
+    sizes = segments.groupBy(*keys, "signature").agg(
+        F.expr("count(*) > pow(max(length(text)), 2) / 4 AS crowded")
+    )
+    return materialize(sizes.where("crowded").drop("crowded"))
+
+
 def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
