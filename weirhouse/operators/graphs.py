@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import lookup
 from weirhouse.session import materialize, run_together
 
+_ORDERED_PASSES = 2
+
 
 def _materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     stored = materialize(rows)
@@ -49,7 +51,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``edges`` has the keys, ``node`` and ``other``; components never span keys. This is randomised
     contraction (Bögeholz, Brand and Todor, 2020): every node joins the neighbour, or itself, with
     the least hash, and the merged nodes form the next, smaller graph. The graph shrinks
-    geometrically whatever its shape, and a hub's neighbours are only ever aggregated.
+    geometrically whatever its shape, and a hub's neighbours are only ever aggregated. The first
+    two passes go by the nodes' own order instead, which settles any star, the commonest shape.
     """
     node = [*keys, "node"]
     merges: list[DataFrame] = []
@@ -87,11 +90,13 @@ def _simple_edges(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    """For each node, the one with the least seeded hash among itself and its neighbours."""
-    draws = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("member"))
-        for end in ("node", "other")
-    ]
+    """For each node, the one with the least draw among itself and its neighbours."""
+
+    def draw(end: str) -> Column:
+        hashed = F.lit(0) if seed < _ORDERED_PASSES else F.xxhash64(F.lit(seed), end)
+        return F.struct(hashed.alias("draw"), F.col(end).alias("member"))
+
+    draws = draw("node"), draw("other")
     return (
         edges.select(*keys, F.least(*draws).alias("_best"), F.array("node", "other").alias("_ends"))
         .select(*keys, "_best", F.explode("_ends").alias("node"))
