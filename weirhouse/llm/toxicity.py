@@ -23,7 +23,7 @@ from weirhouse.llm.arrays import Words, count_up, shortened, sigmoid, slices, ta
 from weirhouse.llm.tables import id_column, label_sample, whole_text
 from weirhouse.session import materialize, scratch_scope
 
-_STEM_BYTES = (4, 5)
+_STEM_BYTES = (4, 5, 6, 7)
 # A term that is independent of the label reaches this G statistic once in 10,000 cases.
 _MIN_EVIDENCE = 15.1
 _FILTER_BITS = 22
@@ -31,6 +31,7 @@ _FILTER_BITS = 22
 _STEPS = 500
 _BATCH_ROWS = 2048
 _LEARNING_RATE = 0.2
+_DROPOUT = 0.3
 
 
 @dataclass(frozen=True)
@@ -80,8 +81,8 @@ def fit_toxicity(
     max_terms: int = 4096,
     context_terms: int = 64,
     rank: int = 4,
-    weight_penalty: float = 0.2,
-    factor_penalty: float = 4.0,
+    weight_penalty: float = 0.1,
+    factor_penalty: float = 8.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the ``text`` of the documents with the same ``doc_id``.
@@ -199,16 +200,23 @@ def _descend(
     factor_penalty: float,
     random: np.random.Generator,
 ) -> None:
-    """Minimize the log loss with Adam, under an L1 penalty on weights and an L2 one on factors."""
+    """Minimize the log loss with Adam, under an L1 penalty on weights and an L2 one on factors.
+
+    A term's penalty grows with the root of its frequency, as the noise in its gradient does. Each
+    step hides some terms, so that rare insults are learned even where common ones stand beside them.
+    """
     listed, labels = examples["terms"].combine_chunks(), examples["label"].to_numpy()
     all_terms, lengths = listed.flatten().to_numpy(), listed.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
+    weight_penalty = weight_penalty * np.sqrt(np.bincount(all_terms, minlength=len(machine.weights)))
     parameters = machine.bias, machine.weights, machine.factors
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, _STEPS + 1):
         rows = random.choice(len(labels), min(len(labels), _BATCH_ROWS), replace=False)
         owners = np.repeat(np.arange(len(rows)), lengths[rows])
         terms = all_terms[starts[rows][owners] + count_up(lengths[rows])]
+        shown = random.random(len(terms)) >= _DROPOUT
+        owners, terms = owners[shown], terms[shown]
         logits, sums = machine.forward(owners, terms, len(rows))
         errors = (sigmoid(logits) - labels[rows]) / len(rows)
         by_term = np.bincount(terms, errors[owners], len(machine.weights))
