@@ -78,10 +78,10 @@ _DENIALS = _rules(
     4,
     0.0,
     """
-    -   @not (licen[sc]ed|released|distributed|available|published) under( the| an?)?( [^ ]+){1,3}
-    -   no @longer (licen[sc]ed|released|distributed|available) under( the| an?)?( [^ ]+){1,3}
-    -   @formerly (licen[sc]ed|released|distributed) under( the| an?)?( [^ ]+){1,3}
-    -   @previously (licen[sc]ed|released|distributed) under( the| an?)?( [^ ]+){1,3}
+    -   @not (licen[sc]ed|released|distributed|available|published) under( the| an?)?( gnu)? [^ ]+
+    -   no @longer (licen[sc]ed|released|distributed|available) under( the| an?)?( gnu)? [^ ]+
+    -   @formerly (licen[sc]ed|released|distributed) under( the| an?)?( gnu)? [^ ]+
+    -   @previously (licen[sc]ed|released|distributed) under( the| an?)?( gnu)? [^ ]+
     -   @incompatible with( the)? (gnu|[al]?gpl(v[23])?|apache|mit|bsd|mpl)
     -   not @compatible with( the)? (gnu|[al]?gpl(v[23])?|apache|mit|bsd|mpl)
     -   not( yet)? in the public @domain

@@ -113,7 +113,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
         rows = documents.join(broadcast_if_few(repeated), "doc_id", "semi")
         least = rows.groupBy("doc_id").agg(F.min(F.struct("*")).alias("row"))
         kept = kept.unionByName(least.select("row.*"))
-    return kept.to(documents.schema)
+    return kept.select(*(f"`{name}`" for name in documents.columns))
 
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
