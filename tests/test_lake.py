@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,7 @@ from tests.compare import plan_text, rows_of
 from tests.crashes import Crash
 from weirhouse.model.datasets import LandingArea, Table, ddl
 from weirhouse.session import run_together
+from weirhouse.storage import segments
 from weirhouse.storage.lake import Lake
 
 COLUMNS = {"tenant": "string", "id": "int", "version": "int"}
@@ -43,11 +45,11 @@ def test_appends_at_the_same_time_all_arrive(spark, lake, things):
     assert lake.latest(TABLE).count() == 12
 
 
-def test_an_atomic_append_that_stops_shows_no_rows(lake, things, monkeypatch):
-    lake.append(TABLE, things(("a", 1, 1)), atomic=True)
+def test_an_append_that_stops_shows_no_rows(lake, things, monkeypatch):
+    lake.append(TABLE, things(("a", 1, 1)))
     monkeypatch.setattr(lake._files, "rename", die)
     with pytest.raises(Crash):
-        lake.append(TABLE, things(("a", 2, 1)), atomic=True)
+        lake.append(TABLE, things(("a", 2, 1)))
     assert rows_of(lake.versions(TABLE), "id") == [(1,)]
 
 
@@ -57,9 +59,29 @@ def test_insert_new_stores_a_key_once_and_reads_only_its_partitions(lake, things
     lake.insert_new(TABLE, again)
     assert rows_of(lake.versions(TABLE), "id", "version") == [(1, 1), (2, 1), (3, 1), (4, 2)]
     assert rows_of(lake.versions_near(TABLE, again), "id") == [(1,), (2,), (4,)]
+    assert not any("tenant=b" in file for file in lake.versions_near(TABLE, again).inputFiles())
     assert "PartitionFilters" in plan_text(lake.versions_near(TABLE, again))
 
 
+def test_tidying_keeps_few_folders_and_every_row_and_removes_only_its_own(lake, things, monkeypatch):
+    monkeypatch.setattr(segments, "MERGE_FOLDERS", 3)
+    Lake(lake.spark, lake.root).append(TABLE, things(("a/b}", 0, 0)))
+    (foreign,) = Path(lake.folder(TABLE)).iterdir()
+    for number in range(1, 10):
+        lake.append(TABLE, things(("a/b}", 0, number)))
+        listed_earlier = lake.versions(TABLE)
+        lake.tidy()
+        stored = lake.versions_near(TABLE, listed_earlier)
+        assert stored.count() == listed_earlier.count() == number + 1
+        assert len(stored.inputFiles()) < 3
+
+    monkeypatch.setattr(segments, "GRACE_SECONDS", 0)
+    lake.append(TABLE, things())
+    lake.tidy()
+    assert foreign.exists() and len(list(foreign.parent.iterdir())) <= 5
+    assert Lake(lake.spark, lake.root).versions(TABLE).count() == 10
+
+
 def test_a_stopped_compaction_changes_nothing_and_can_be_repeated(lake, things, monkeypatch):
     lake.append(TABLE, things(("a", 1, 1), ("b", 1, 2), ("a", 2, 1), ("a", 2, 1)))
     before = lake.versions(TABLE)

@@ -29,7 +29,8 @@ class Table:
     """An append-only table in which the row with the greatest ``version`` of each ``key`` counts.
 
     Writing a row again is therefore harmless, and an update is an append. ``lineage`` columns
-    are stored after ``columns`` but left out of the published view.
+    are stored after ``columns`` but left out of the published view. Nobody reads the replaced rows
+    of a table that ``is_state``, so they may be dropped at any time.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Table:
     version: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     lineage: Columns | None = None
+    is_state: bool = False
 
     @property
     def stored_columns(self) -> Columns:

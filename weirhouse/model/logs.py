@@ -1,5 +1,7 @@
 """The raw logs that the fetchers, the webhook endpoint and the scheduler write."""
 
+from dataclasses import replace
+
 from weirhouse.model.datasets import Table, strings
 
 BULK_PAGES = Table(
@@ -27,6 +29,10 @@ CRM_PAGES = Table(
     key=("page_id",),
 )
 
+# Pages that an earlier release fetched. Their times are free-form and their ids their own.
+LEGACY_BULK_PAGES = replace(BULK_PAGES, name="legacy_bulk_pages")
+LEGACY_CRM_PAGES = replace(CRM_PAGES, name="legacy_crm_pages")
+
 CHAT_HISTORY = Table(
     "chat_history",
     {
@@ -113,6 +119,8 @@ RUN_AUDIT = Table(
     key=("audit_id",),
 )
 
+LEGACY_RUN_AUDIT = replace(RUN_AUDIT, name="legacy_run_audit")
+
 SYNC_REQUESTS = Table(
     "sync_requests",
     {
@@ -128,3 +136,13 @@ LANDED_FILES = Table(
     {"path": "string", "modified_at": "timestamp", "content": "binary"},
     key=("path",),
 )
+
+CLIENT_REVIEWS = Table(
+    "client_reviews",
+    {
+        "review_id": "bigint",
+        **strings("org_id", "account_id", "company_id", "verdict"),
+        "reviewed_at": "timestamp",
+    },
+    key=("review_id",),
+)

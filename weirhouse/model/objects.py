@@ -34,10 +34,11 @@ Fields = Mapping[str, FieldType]
 
 RECORD_KEY = (TENANT, "id")
 
-# Where a stored record came from, most significant first. A later load beats an earlier one and
-# a later page an earlier page. Records restored from old files have neither, so they never
-# replace a fetched record.
+# Where a stored record came from, most significant first. A record ``ranks_as`` its own page, so
+# a later page wins whichever job loads it and when; only a sync that is told to replace what is
+# loaded raises that rank. Records restored from old files have none, and never replace others.
 RECORD_LINEAGE = {
+    "ranks_as": "bigint",
     "load_no": "bigint",
     "page_id": "bigint",
     "modified_at": "timestamp",

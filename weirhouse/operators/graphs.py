@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import lookup
-from weirhouse.session import materialize, run_together
+from weirhouse.session import materialize, release, run_together
 
 _ORDERED_PASSES = 2
 
@@ -28,6 +28,7 @@ def reachable(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataF
     """
     node = [*keys, "node"]
     reached, count = _materialize_and_count(starts.select(*node))
+    last_pass = [reached]
     while True:
         ahead = reached.join(links, node).selectExpr(*keys, "successor AS node")
         doubled = (
@@ -41,7 +42,10 @@ def reachable(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataF
             starts.sparkSession,
             [partial(_materialize_and_count, grown), partial(materialize, doubled)],
         )
+        release(*last_pass)
+        last_pass = [reached, links]
         if count == before:
+            release(links)
             return reached
 
 
@@ -63,11 +67,13 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         leaders = materialize(_followed(leaders, leaders, keys))
         merges.append(leaders)
         # Replace one end by its leader and swap the ends, twice.
+        last_pass = edges
         for _ in range(2):
             edges = lookup(edges, leaders, node, "inner").select(
                 *keys, F.col("other").alias("node"), F.col("component").alias("other")
             )
         edges, remaining = _materialize_and_count(_simple_edges(edges, keys))
+        release(last_pass)
 
     labels = edges.select(*node, F.col("other").alias("component"))
     for leaders in reversed(merges):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.model.datasets import Columns
-from weirhouse.operators.sizing import rows_per_instalment
+from weirhouse.operators.sizing import bytes_per_instalment, rows_per_instalment
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
@@ -55,9 +55,15 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def instalments(rows: DataFrame, order: str, at_least: int = 2) -> Iterator[DataFrame]:
     """Cut ``rows`` into similarly large, ascending ranges of a number or time column.
 
-    The ranges are plain comparisons, so a scan skips the row groups of other instalments.
+    Their number follows from the count of the rows and the bytes of any ``body``; without rows
+    there are none. The ranges are plain comparisons, so a scan skips the row groups of the others.
     """
-    count = max(at_least, math.ceil(rows.count() / rows_per_instalment(rows.sparkSession)))
+    spark, size = rows.sparkSession, F.octet_length("body") if "body" in rows.columns else F.lit(0)
+    total, size = rows.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
+    if not total:
+        return
+    needed = max(total / rows_per_instalment(spark), size / bytes_per_instalment(spark))
+    count = max(at_least, math.ceil(min(needed, total)))
     cuts = _quantiles(rows, order, [index / count for index in range(1, count)])
     for after, until in pairwise([None, *cuts, None]):
         part = rows if after is None else rows.where(F.col(order) > after)

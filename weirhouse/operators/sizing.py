@@ -4,9 +4,11 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_SLICE = "spark.weirhouse.rowsPerSlice"
 ROWS_PER_INSTALMENT = "spark.weirhouse.rowsPerInstalment"
+BYTES_PER_INSTALMENT = "spark.weirhouse.bytesPerInstalment"
 
 _DEFAULT_ROWS_PER_SLICE = 50_000
 _DEFAULT_ROWS_PER_INSTALMENT = 200_000_000
+_DEFAULT_BYTES_PER_CORE = 512 * 1024**2
 _SLICES_PER_PARTITION = 8
 _SLICE_RANGE = (255, 16_383)
 
@@ -21,6 +23,12 @@ def rows_per_instalment(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_INSTALMENT, str(_DEFAULT_ROWS_PER_INSTALMENT)))
 
 
+def bytes_per_instalment(spark: SparkSession) -> int:
+    """About how many bytes of bodies a sync or a replay handles before it saves its progress."""
+    default = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BYTES_PER_INSTALMENT, str(default)))
+
+
 def max_slices(spark: SparkSession) -> int:
     """The most cuts or hot keys that an operator tracks, which bounds what it broadcasts.
 

@@ -7,8 +7,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from weirhouse.storage.filesystem import FileSystem
 T = TypeVar("T")
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 # Settings that make the jobs faster and never change a result.
 TUNING = {
@@ -90,18 +92,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     files, scope = FileSystem(spark, folder), _SCOPE.get()
     if scope is None:
         files.remove_on_exit(folder)
     else:
         scope.callback(files.remove, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again."""
+    for rows in stored:
+        folder = _FOLDERS.pop(rows)
+        FileSystem(rows.sparkSession, folder).remove(folder)
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove what this thread materializes in the block, so a long-lived stream leaves nothing."""
+    """Remove what is materialized in the block, so a long-lived stream leaves nothing."""
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield
@@ -120,5 +131,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,7 +22,15 @@ class FileSystem:
         """The names directly inside a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
+        # Joined in the JVM, the paths cost one call however many they are.
+        entries = self._fs.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        wrapped = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [path.rpartition("/")[2] for path in wrapped.mkString("\t").split("\t") if path]
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def first_sizes(self, path: str, limit: int) -> list[int]:
         """The size of a file, or the sizes of at most ``limit`` entries of a folder."""
@@ -32,6 +43,19 @@ class FileSystem:
         """The path as Spark reports it: absolute and with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def partition_name(self, column: str, value: object) -> str:
+        """The name of the folder to which Spark writes this text, number or date."""
+        naming = getattr(self._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return naming.getPartitionPathString(column, None if value is None else str(value))
+
+    def read(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write(self, path: str, text: str) -> None:
+        with closing(self._fs.create(self._path(path))) as stream:
+            stream.write(text.encode())
+
     def touch(self, path: str) -> None:
         self._fs.create(self._path(path)).close()
 

@@ -1,7 +1,7 @@
 """A folder of landed files, keyed Parquet tables and stream checkpoints.
 
     landing/<area>/<batch>/                   what a batch fetched; a replay overwrites it
-    tables/<name>/generation-<n>/write=<id>/  one append; compaction starts the next generation
+    tables/<name>/generation-<n>/write=<id>/  one append; a rewrite starts the next generation
     checkpoints/<stream>/                     Structured Streaming's own progress
 
 Every append has a folder of its own, so a backfill and a stream can write to one table at once.
@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import logging
 import re
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +21,16 @@ from weirhouse.model.datasets import Columns, LandingArea, Table, ddl
 from weirhouse.model.objects import RECORD_KEY, RECORD_LINEAGE, SourceObject, combined_fields
 from weirhouse.operators.latest import latest
 from weirhouse.operators.shape import conform, no_rows, union_all
-from weirhouse.session import new_folder, tune
+from weirhouse.session import new_folder, run_together, tune
 from weirhouse.storage.filesystem import FileSystem
+from weirhouse.storage.segments import Segments
 
 logger = logging.getLogger(__name__)
 
 _PUBLISHED = re.compile(r"generation-(\d+)\.published")
 
-# A batch that touches more partitions than this reads the whole table instead of naming them.
-_MAX_NAMED_PARTITIONS = 1000
+# A batch that could lie in more folders than this reads a range of partitions instead.
+_MAX_NAMED_FOLDERS = 2000
 
 
 class Lake:
@@ -38,7 +39,10 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = tune(spark)
         self.root = str(root or new_folder(spark, "lake")).rstrip("/")
+        self.landing_zone = f"{self.root}/landing"
         self._files = FileSystem(spark, self.root)
+        self._opened: dict[str, Segments] = {}
+        self._untidy: dict[str, Table] = {}
         if not root:
             logger.info("no lake was named, so this job writes to %s", self.root)
 
@@ -55,22 +59,29 @@ class Lake:
 
     def versions(self, table: Table) -> DataFrame:
         """Every row stored so far, replaced ones included. An unwritten table is empty."""
-        return self._read(self.folder(table), table.stored_columns)
+        segments = self._segments(table)
+        return self._read(segments.folder, segments.live(), table.stored_columns)
 
     def versions_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``rows`` belong.
 
-        A small batch then reads a few days or tenants instead of the table's whole history.
+        A small batch then lists and reads a few days or tenants, not the table's whole history.
         """
-        stored = self.versions(table)
-        if not table.partition_by or not self.exists(table):
-            return stored
-        partition = F.col(table.partition_by[0])
-        touched = rows.select(partition).distinct().take(_MAX_NAMED_PARTITIONS + 1)
-        if len(touched) > _MAX_NAMED_PARTITIONS:
-            return stored
-        values = [row[0] for row in touched]
-        return stored.where(partition.isin(values) | (partition.isNull() & F.lit(None in values)))
+        segments = self._segments(table)
+        live = segments.live()
+        if not table.partition_by or not live:
+            return self._read(segments.folder, live, table.stored_columns)
+        name, most = table.partition_by[0], _MAX_NAMED_FOLDERS // len(live)
+        partition = F.col(name)
+        values = [row[0] for row in rows.select(partition).distinct().take(most + 1)]
+        if len(values) > most:
+            first, last = rows.select(F.min(partition), F.max(partition)).first()
+            return self.versions(table).where(partition.between(first, last) | partition.isNull())
+        leaves = [self._files.partition_name(name, value) for value in values]
+        folders = (f"{segment}/{leaf}" for segment in live for leaf in set(leaves))
+        present = [f for f in folders if self._files.exists(f"{segments.folder}/{f}")]
+        stored = self._read(segments.folder, present, table.stored_columns)
+        return stored.where(partition.isin(values) | partition.isNull())
 
     def latest(self, table: Table) -> DataFrame:
         """The current row of every key, across all partitions."""
@@ -90,22 +101,14 @@ class Lake:
         key = ("object_name", *RECORD_KEY)
         return latest(stored.select(*key, *wanted, *RECORD_LINEAGE), key, list(RECORD_LINEAGE))
 
-    def append(
-        self, table: Table, rows: DataFrame, *, rebalance: bool = True, atomic: bool = False
-    ) -> None:
-        """Merge rows into a table by key, creating the table if it is absent.
+    def append(self, table: Table, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Merge rows into a table by key, all of them or none, creating the table if it is absent.
 
         Rows that come straight from well-sized files, each holding few of the table's partitions,
-        need no ``rebalance``, which saves shuffling them. An ``atomic`` append is written under a
-        hidden name and then renamed, so that it counts wholly or not at all wherever renaming a
-        folder is atomic.
+        need no ``rebalance``, which saves shuffling them.
         """
-        folder, name = self.folder(table), f"w{uuid.uuid4().hex}"
-        target, hidden = f"{folder}/write={name}", f"{folder}/_{name}"
-        writer = _writer(rows, table.stored_columns, table.partition_by, rebalance)
-        writer.parquet(hidden if atomic else target)
-        if atomic:
-            self._files.rename(hidden, target)
+        self._segments(table).add(_writer(rows, table.stored_columns, table.partition_by, rebalance))
+        self._untidy[table.name] = table
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that a replay writes nothing twice.
@@ -114,20 +117,45 @@ class Lake:
         """
         self.append(table, rows.join(self.versions_near(table, rows), list(table.key), "anti"))
 
+    def insert_versions(self, table: Table, rows: DataFrame) -> None:
+        """Append the rows that are not stored yet with the same key and version."""
+        identity = F.struct(*table.key, *table.version).alias("_identity")
+        rows = conform(rows, table.stored_columns)
+        stored = self.versions_near(table, rows).select(identity)
+        self.append(table, rows.select("*", identity).join(stored, "_identity", "anti"))
+
+    def tidy(self) -> None:
+        """Merge the small appends of the tables written since the last call. Others may go on."""
+
+        def merged(table: Table, folder: str, names: list[str]) -> DataFrameWriter:
+            rows = self._read(folder, names, table.stored_columns)
+            rows = latest(rows, table.key, table.version) if table.is_state else rows
+            return _writer(rows, table.stored_columns, table.partition_by)
+
+        def merge(table: Table) -> None:
+            segments = self._segments(table)
+            segments.merge_small(partial(merged, table, segments.folder))
+
+        tables, self._untidy = self._untidy.values(), {}
+        run_together(self.spark, [partial(merge, table) for table in tables])
+
     def compact(self, table: Table) -> None:
-        """Rewrite a table with only its current rows, in few files.
+        """Rewrite a table with only its current rows, in few files."""
+        self.rewrite(table, lambda stored: latest(stored, table.key, table.version))
 
-        Readers switch to the new generation when its marker appears, so a compaction that stops
+    def rewrite(self, table: Table, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table by what ``keep`` makes of all its rows.
+
+        Readers switch to the new generation when its marker appears, so a rewrite that stops
         earlier leaves the table as it was. The old generation stays for queries that still read
         it; expiring it is left to the storage's retention rules. Stop the table's writers first: a
-        compaction that notices a new append fails, but it cannot see one that is still under way.
+        rewrite that notices a new append fails, but it cannot see one that is still under way.
         """
-        stored = self.versions(table)
+        before = self._segments(table).live()
         target = f"{self._home(table)}/generation-{self._generation(table) + 1}"
-        current = latest(stored, table.key, table.version)
-        writer = _writer(current, table.stored_columns, table.partition_by)
+        writer = _writer(keep(self.versions(table)), table.stored_columns, table.partition_by)
         writer.mode("overwrite").parquet(f"{target}/write=compacted")
-        if set(self.versions(table).inputFiles()) != set(stored.inputFiles()):
+        if self._segments(table).live() != before:
             raise RuntimeError(f"{table.name} was written to during compaction; compact it again")
         self._files.touch(f"{target}.published")
 
@@ -139,14 +167,20 @@ class Lake:
         """Replace only those partitions of a batch for which there are rows."""
         self._land(area, batch, rows, overwrite="dynamic")
 
+    def has_landed(self, area: LandingArea, batch: str) -> bool:
+        """Whether :meth:`land` has written this batch to its end."""
+        return self._files.exists(f"{self.landing_folder(area, batch)}/_SUCCESS")
+
     def landed(self, area: LandingArea, batch: str) -> DataFrame:
-        return self._read(self.landing_folder(area, batch), area.columns, area.format)
+        folder = self.landing_folder(area, batch)
+        return self._read(folder, [""] * self._files.exists(folder), area.columns, area.format)
 
     def landing_folder(self, area: LandingArea, batch: str) -> str:
-        return f"{self.root}/landing/{area.folder}/{batch}"
+        return f"{self.landing_zone}/{area.folder}/{batch}"
 
     def _land(self, area: LandingArea, batch: str, rows: DataFrame, overwrite: str) -> None:
         writer = _writer(rows, area.columns, area.partition_by).format(area.format)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("partitionOverwriteMode", overwrite).mode("overwrite").save(
             self.landing_folder(area, batch)
         )
@@ -158,10 +192,17 @@ class Lake:
         markers = map(_PUBLISHED.fullmatch, self._files.names(self._home(table)))
         return max((int(marker[1]) for marker in markers if marker), default=0)
 
-    def _read(self, folder: str, columns: Columns, file_format: str = "parquet") -> DataFrame:
-        if not self._files.exists(folder):
+    def _segments(self, table: Table) -> Segments:
+        folder = self.folder(table)
+        return self._opened.setdefault(folder, Segments(self._files, folder))
+
+    def _read(
+        self, folder: str, parts: Sequence[str], columns: Columns, file_format: str = "parquet"
+    ) -> DataFrame:
+        if not parts:
             return no_rows(self.spark, columns)
-        rows = self.spark.read.schema(ddl(columns)).format(file_format).load(folder)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", folder)
+        rows = reader.format(file_format).load([f"{folder}/{part}" for part in parts])
         return rows.selectExpr(*(f"`{name}`" for name in columns))
 
 
