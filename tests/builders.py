@@ -17,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from weirhouse.model import logs
 from weirhouse.model.datasets import Table, ddl
-from weirhouse.sources.webhooks import SAMPLE_SIGNING_KEY
 
+# The made-up key that signs the sample data.
+SAMPLE_SIGNING_KEY = "fixture-signing-key"
 START = datetime(2026, 2, 1)
 LOGS = [log for log in vars(logs).values() if isinstance(log, Table) and log is not logs.CHAT_PAGES]
 

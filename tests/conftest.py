@@ -13,12 +13,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_logs
-from tests.builders import write_logs
+from tests.builders import SAMPLE_SIGNING_KEY, write_logs
 from tests.job_runs import run_job
 from weirhouse.operators.sizing import ROWS_PER_SLICE
 from weirhouse.session import build_session
+from weirhouse.settings import setting_name
 from weirhouse.sources.raw import RawLogs
-from weirhouse.sources.webhooks import SAMPLE_SIGNING_KEY, SIGNING_KEY_SETTING
 from weirhouse.storage.lake import Lake
 
 JVM_OPTIONS = (
@@ -30,6 +30,17 @@ JVM_OPTIONS = (
     *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
 )
 
+# The key of the sample data, and the moments at which the SQL statements examine it.
+SAMPLE_ARGUMENTS = {
+    "signing_secret": SAMPLE_SIGNING_KEY,
+    "streams_began": "2026-02-01",
+    "first_snapshot": "2026-02-09",
+    **dict.fromkeys(["first_load_end", "mark", "purge_before"], "2026-03-01"),
+    **dict.fromkeys(["stopped_at", "paused_at"], "2026-03-01"),
+    "crashed_at": "2026-03-04",
+    "now": "2026-03-15",
+}
+
 # For tests that write a handful of rows many times, where planning is all the work there is.
 FEW_ROWS = {
     "spark.sql.codegen.wholeStage": "false",
@@ -60,7 +71,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        SIGNING_KEY_SETTING: SAMPLE_SIGNING_KEY,
+        **{setting_name(name): value for name, value in SAMPLE_ARGUMENTS.items()},
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -138,6 +138,7 @@ def test_only_one_whole_json_object_is_readable(assert_maps):
         '{"a":"x"} <p>',
         "{'a':'x'}",
         '{"b":NaN}',
+        *('{"a":"x"},"x":1', '{"a":"x"},{}', '{"a":"x"}],"x":[1', '{"a":"x"},{}]} <p>'),
     ]
     assert_maps(
         lambda value: F.to_json(parse_json_object(value, "a string")),

@@ -31,6 +31,7 @@ from weirhouse.plans.chat.supervision import compliance_search
 from weirhouse.plans.landing.browse import landed_file_listing, landed_file_preview
 from weirhouse.plans.views.curated import deal_overview
 from weirhouse.sources import history, webhooks
+from weirhouse.sources.chat_pages import users_from_pages
 from weirhouse.sources.raw import RawLogs
 from weirhouse.sources.records import page_rows, valid_records
 
@@ -92,14 +93,14 @@ def test_the_replay_window_and_the_key_decide_the_verdict(spark, make_logs):
 
 def test_the_key_comes_from_the_session_then_the_environment(spark, monkeypatch):
     session = spark.newSession()
-    monkeypatch.setenv(webhooks.SIGNING_KEY_VARIABLE, "made-up-environment-key")
-    session.conf.set(webhooks.SIGNING_KEY_SETTING, "made-up-session-key")
+    monkeypatch.setenv("WEIRHOUSE_SIGNING_SECRET", "made-up-environment-key")
+    session.conf.set("spark.weirhouse.signingSecret", "made-up-session-key")
     assert webhooks.configured_signing_key(session) == "made-up-session-key"
-    session.conf.set(webhooks.SIGNING_KEY_SETTING, "")
+    session.conf.set("spark.weirhouse.signingSecret", "")
     assert webhooks.configured_signing_key(session) == "made-up-environment-key"
-    monkeypatch.delenv(webhooks.SIGNING_KEY_VARIABLE)
-    with pytest.warns(UserWarning, match="sample key"):
-        assert webhooks.configured_signing_key(session) == webhooks.SAMPLE_SIGNING_KEY
+    monkeypatch.delenv("WEIRHOUSE_SIGNING_SECRET")
+    with pytest.raises(ValueError, match="signingSecret"):
+        webhooks.configured_signing_key(session)
 
 
 def test_whole_chat_responses_can_stand_in_for_the_flat_logs(spark, tmp_path):
@@ -140,12 +141,20 @@ def test_whole_chat_responses_can_stand_in_for_the_flat_logs(spark, tmp_path):
     assert rows_of(raw.latest(CHANNELS), "channel_id", "name") == [("C1", "new")]
 
 
+def test_a_chat_page_whose_entries_cannot_be_numbered_is_refused(spark):
+    page = {"page_id": 2**43, "body": json.dumps({"members": [{"id": "U1"}]})}
+    with pytest.raises(Exception, match="cannot be numbered"):
+        users_from_pages(log_frame(spark, logs.CHAT_PAGES, [page])).collect()
+
+
 def test_a_real_folder_can_be_listed_and_previewed(spark, tmp_path):
     files = {
         "hubspot/org 1/deals/year=2026/part%1.parquet": parquet_bytes(
             [{"amount": float("nan")}] * 7
         ),
         "salesforce/Accounts/org1/2026-02-01/part.json": b'[{"id": "1"}]',
+        "slack/_hidden/org1/.dot": b"x",
+        "slack/realtime/org1/a/b/c/d/empty.parquet": b"",
     }
     for name, content in files.items():
         Path(tmp_path, name).parent.mkdir(parents=True)

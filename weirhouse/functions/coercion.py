@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from weirhouse.functions.lenient_times import parse_time_leniently
 from weirhouse.functions.reuse import reusable
 from weirhouse.functions.text import ColumnOrName, non_empty, trimmed
 from weirhouse.functions.times import iso_text, parse_time
@@ -44,9 +45,10 @@ PARSERS = {
 
 
 @reusable
-def typed(name: str, field_type: FieldType) -> Column:
+def typed(name: str, field_type: FieldType, lenient_times: bool = False) -> Column:
     """The text column ``name`` read as ``field_type``, under the same name."""
-    return PARSERS[field_type](name).alias(name)
+    parse = parse_time_leniently if lenient_times and field_type is DATETIME else PARSERS[field_type]
+    return parse(name).alias(name)
 
 
 def or_default(name: str, field_type: FieldType) -> Column:

@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from weirhouse.functions.reuse import reusable
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A member name that no document can know.
+_MARKER = f"_{secrets.token_hex(12)}"
 
 
-@reusable
-def parse_json_object(name: str, members: str) -> Column:
-    """A struct of the declared ``members``; null unless column ``name`` is one JSON object.
+def parse_json_objects(text: Column, members: str) -> Column:
+    """Structs of the declared ``members``; null unless the text is JSON objects between commas.
 
     ``from_json`` stops at the end of the first value and would accept anything after it, such as
-    an error page appended by a proxy. Parsing the text inside an envelope that ends with a known
-    member proves, in the same pass, that nothing follows.
+    an error page appended by a proxy. So the text is parsed inside an array that ends with a
+    marker. Only a text that leaves the array intact lets the parser find the marker there.
     """
-    envelope = F.concat(F.lit('{"document":'), name, F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"document struct<{members}>, whole boolean", _STRICT)
-    return F.transform(F.array(parsed), lambda it: F.when(it["whole"], it["document"]))[0]
+    envelope = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"{_MARKER}":true}}]}}'))
+    layout = f"{_MARKER} array<struct<{members}, {_MARKER} boolean>>"
+
+    def without_marker(values: Column) -> Column:
+        is_intact = F.try_element_at(values, F.lit(-1))[_MARKER] & ~F.exists(values, F.isnull)
+        own = F.slice(values, 1, F.size(values) - 1)
+        return F.when(is_intact, F.transform(own, lambda value: value.dropFields(_MARKER)))
+
+    return F.transform(F.array(F.from_json(envelope, layout, _STRICT)[_MARKER]), without_marker)[0]
+
+
+def only_object(objects: Column) -> Column:
+    """The element of an array that has exactly one."""
+    return F.transform(F.array(objects), lambda all_: F.when(F.size(all_) == 1, all_[0]))[0]
+
+
+@reusable
+def parse_json_object(name: str, members: str) -> Column:
+    """A struct of the declared ``members``; null unless column ``name`` is one JSON object."""
+    return only_object(parse_json_objects(F.col(name), members))

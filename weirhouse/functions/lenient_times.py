@@ -17,6 +17,9 @@ MONTHS = (
 # Zone names that mean the same offset everywhere.
 ZONE_OFFSETS = {"z": "+0000", "utc": "+0000", "gmt": "+0000", "msk": "+0300", "msd": "+0400"}
 
+# Outside these years, a free-form date is taken for something else.
+_YEARS = (1900, 2299)
+
 _MONTH = "(" + "|".join(f"{name}|{name[:3]}" for name in MONTHS) + r"|sept)\.?"
 _DAY = r"(\d\d?)(?:st|nd|rd|th)?"
 _WEEKDAY = r"^(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*\.?,? "
@@ -53,7 +56,7 @@ def _read_normal_form(text: Column) -> Column:
     month_numbers = constant({name[:3]: n for n, name in enumerate(MONTHS, 1)}, "map<string,int>")
     hour = F.coalesce(hour.cast("int"), F.lit(0))
     clock = F.try_make_timestamp(
-        F.nullif(year.cast("int"), F.lit(0)),
+        F.when(year.cast("int").between(*_YEARS), year.cast("int")),
         F.coalesce(month.try_cast("int"), month_numbers[F.substring(month, 1, 3)]),
         day.cast("int"),
         F.when(half.isNull(), hour).when(

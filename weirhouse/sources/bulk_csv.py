@@ -22,8 +22,9 @@ from weirhouse.operators.shape import evaluate_once
 _FIELD_ALIASES = {"contract_term": "contract_term_months"}
 
 # Groups repeat possessively, which keeps a match off the stack however long a value is.
-_CELL = r'(?:"[^"]*")*+[^,\n]*'
-_LINE = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
+# A line ends with LF or CRLF.
+_CELL = r'(?:"[^"]*")*+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
+_LINE = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 
 def _renamed(name: Column, aliases: dict[str, str]) -> Column:

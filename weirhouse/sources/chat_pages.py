@@ -15,6 +15,11 @@ from weirhouse.operators.shape import conform, evaluate_once
 
 # An entry's id is its page's id followed by this many bits of its place in the page.
 _PLACE_BITS = 20
+_ENTRY_ID = f"""
+    if(_place < {1 << _PLACE_BITS} AND abs(page_id) < {1 << 63 - _PLACE_BITS},
+       shiftleft(page_id, {_PLACE_BITS}) + _place,
+       raise_error(printf('entry %d of chat page %d cannot be numbered', _place, page_id)))
+"""
 
 _MESSAGE_MEMBERS = (
     "ts",
@@ -46,7 +51,7 @@ def _entries(pages: DataFrame, array: str, members: Columns, id_name: str) -> Da
         .selectExpr(
             *page,
             "next_cursor",
-            f"shiftleft(page_id, {_PLACE_BITS}) + _place AS {id_name}",
+            f"{_ENTRY_ID} AS {id_name}",
             "_entry.*",
         )
     )

@@ -9,5 +9,10 @@ SELECT
     ) AS cells
 FROM (
     SELECT page_id, object_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-    FROM (SELECT *, regexp_extract_all(body, '(?:"[^"]*"|[^"\n])+') AS lines FROM bulk_pages)
+    FROM (
+        SELECT *, list_filter(
+            regexp_extract_all(body, '((?:"[^"]*"|[^"\n])*?)(?:\r?\n|$)', 1), lambda it: it <> ''
+        ) AS lines
+        FROM bulk_pages
+    )
 )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -35,62 +36,67 @@ def json_records(content: bytes) -> list[dict]:
     return records
 
 
-def parquet_table(content: bytes) -> pa.Table:
-    return pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
+def _batches(content: bytes) -> Iterator[pa.RecordBatch]:
+    file = pq.ParquetFile(pa.BufferReader(content))
+    return file.iter_batches(_BATCH_ROWS, use_threads=False)
 
 
-def _json_text(value: object) -> str | None:
-    return value if value is None or isinstance(value, str) else json.dumps(value)
+def _text_batches(content: bytes, names: Sequence[str]) -> Iterator[list[pa.Array]]:
+    for batch in _batches(content):
+        present = dict(zip(batch.column_names, batch.columns, strict=True))
+        yield [present.get(name, pa.nulls(len(batch))).cast(pa.string()) for name in names]
 
 
-def _text_columns(content: bytes, is_parquet: bool, names: Sequence[str]) -> list[pa.Array]:
-    if not is_parquet:
-        records = json_records(content)
-        return [pa.array([_json_text(r.get(name)) for r in records], pa.string()) for name in names]
-    table = parquet_table(content)
-    present = dict(zip(table.column_names, table.columns, strict=True))
-    return [present.get(name, pa.nulls(len(table))).cast(pa.string()) for name in names]
+def _file_rows(file: pa.RecordBatch, names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """A row that stands for the file itself, and then its rows.
 
-
-def _file_rows(file: pa.RecordBatch, names: Sequence[str]) -> pa.Table:
-    """A file's rows after a leading row that stands for the file itself."""
+    A file of several batches is decoded twice, to know that it is whole without holding it all.
+    """
+    content, error = file["content"][0].as_py(), None
     try:
-        values = _text_columns(file["content"][0].as_py(), file["is_parquet"][0].as_py(), names)
-        error = None
+        decoded = _text_batches(content, names)
+        batches = list(islice(decoded, 1))
+        if sum(1 for _ in decoded):
+            batches = _text_batches(content, names)
     except _DECODE_ERRORS as failure:
-        values, error = [pa.array([], pa.string())] * len(names), ascii(failure)
-    rows = pa.table(values, names=list(names))
-    rows = pa.concat_tables([pa.Table.from_pylist([{}], rows.schema), rows])
-    described = {
-        "position": pa.array(range(len(rows)), pa.int32()),
-        "error": pa.repeat(pa.scalar(error, pa.string()), len(rows)),
-        **{n: pa.repeat(file[n][0], len(rows)) for n in ("path", "modified_at", "size_bytes")},
-    }
-    return pa.table([*rows.columns, *described.values()], names=[*names, *described])
-
-
-def decode_rows(
+        batches, error = [], ascii(failure)
+    start = 0
+    for values in chain([[pa.nulls(1, pa.string())] * len(names)], batches):
+        count = len(values[0])
+        described = {
+            "position": pa.array(range(start, start + count), pa.int32()),
+            "error": pa.repeat(pa.scalar(error, pa.string()), count),
+            **{n: pa.repeat(file[n][0], count) for n in ("path", "modified_at", "size_bytes")},
+        }
+        yield pa.record_batch([*values, *described.values()], names=[*names, *described])
+        start += count
+
+
+def parquet_rows(
     batches: Iterator[pa.RecordBatch], names: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """The named columns of every file, as text."""
-    pending: list[pa.Table] = []
-    pending_rows = 0
-    for batch in batches:
-        for index in range(len(batch)):
-            pending.append(_file_rows(batch.slice(index, 1), names))
-            pending_rows += len(pending[-1])
-            if pending_rows >= _BATCH_ROWS or index == len(batch) - 1:
-                yield from pa.concat_tables(pending).combine_chunks().to_batches(_BATCH_ROWS)
+    """The named columns of every Parquet file, as text."""
+    pending, pending_rows = [], 0
+    for file in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+        for rows in _file_rows(file, names):
+            pending.append(rows)
+            pending_rows += len(rows)
+            if pending_rows >= _BATCH_ROWS:
+                yield pa.concat_batches(pending)
                 pending, pending_rows = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
 
 
 def describe(content: bytes, is_parquet: bool, limit: int) -> dict | None:
     """Row count, columns and first rows of a file; None if it is not wholly readable."""
     try:
         if is_parquet:
-            table = parquet_table(content)
-            count, first = len(table), table.slice(0, limit).to_pylist()
-            columns = [(field.name, str(field.type)) for field in table.schema]
+            count, first = 0, []
+            for batch in _batches(content):
+                count, first = count + len(batch), first + batch[: limit - len(first)].to_pylist()
+            schema = pq.read_schema(pa.BufferReader(content))
+            columns = [(field.name, str(field.type)) for field in schema]
         else:
             records = json_records(content)
             count, first = len(records), records[:limit]

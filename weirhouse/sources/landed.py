@@ -9,9 +9,16 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from weirhouse.functions.documents import only_object, parse_json_objects
+from weirhouse.functions.literals import constant_rows
+from weirhouse.functions.text import trimmed
 from weirhouse.model.datasets import ddl, strings
+from weirhouse.operators.shape import evaluate_once, union_all
+from weirhouse.session import materialize
 from weirhouse.sources import file_bytes
+from weirhouse.storage import task_files
 from weirhouse.storage.filesystem import FileSystem
 
 cloudpickle.register_pickle_by_value(file_bytes)
@@ -28,20 +35,38 @@ _DESCRIPTION = pa.struct(
     }
 )
 
+_FILE = {"path": "string", "modified_at": "timestamp", "size_bytes": "bigint"}
+# The folders of so many levels are dealt out to tasks; each then lists all that lies below.
+_SPREAD_LEVELS = 4
+# Hadoop's checksum files, and the markers and unfinished files in a lake's landed batches.
+_BOOKKEEPING = r"(^|/)\.[^/]*\.crc\z|/((load|batch|stream|resume)-[0-9a-f]+|snapshot)/[_.]"
 
-def scan_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files below a folder, with paths relative to it.
 
-    Spark leaves out empty files and those whose name starts with '_' or '.'.
+def scan_folder(
+    spark: SparkSession, root: str, prefix: str = "", max_bytes: int | None = None
+) -> DataFrame:
+    """The files below a folder whose path, relative to it, has the prefix.
+
+    Tasks do the listing, because Spark's own leaves out empty and hidden files and gathers all
+    names in one place. ``content`` is read only if it is used, and not beyond ``max_bytes``.
     """
-    prefix = FileSystem(spark, root).qualified(root).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
+    location, path = FileSystem(spark, root).qualified(root).rstrip("/"), F.col("path")
+    may_match = path.startswith(prefix) | F.lit(prefix).startswith(path) & F.col("is_folder")
+    folders, found = constant_rows(spark, strings("path"), [[""]]), []
+    for depth in range(_SPREAD_LEVELS + 1):
+        lister = partial(task_files.list_folders, location=location, deep=depth == _SPREAD_LEVELS)
+        listed = folders.mapInArrow(lister, from_arrow_schema(task_files.ENTRIES))
+        found.append(materialize(listed.where(may_match & ~path.rlike(_BOOKKEEPING))))
+        folders = found[-1].where("is_folder").repartition(spark.sparkContext.defaultParallelism)
+
+    read_files = task_files.read_files
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        return read_files(paths, location)
+
+    wanted = path if max_bytes is None else F.when(F.col("size_bytes") <= max_bytes, path)
+    return union_all(found).where("NOT is_folder").select(*_FILE, content(wanted).alias("content"))
 
 
 def is_parquet() -> Column:
@@ -56,15 +81,36 @@ def file_rows(files: DataFrame, names: Sequence[str]) -> DataFrame:
     and their ``position`` in it, from 1. Position 0 stands for the file itself; a file that is
     not wholly readable has only that row, with the ``error``.
     """
-    columns = {
-        **strings(*names),
-        "position": "int",
-        **strings("error", "path"),
-        "modified_at": "timestamp",
-        "size_bytes": "bigint",
-    }
-    inputs = files.withColumn("is_parquet", is_parquet())
-    return inputs.mapInArrow(partial(file_bytes.decode_rows, names=list(names)), ddl(columns))
+    columns = {**strings(*names), "position": "int", "error": "string", **_FILE}
+    decode = partial(file_bytes.parquet_rows, names=list(names))
+    decoded = files.where(is_parquet()).mapInArrow(decode, ddl(columns))
+    return decoded.unionByName(_json_rows(files.where(~is_parquet()), names))
+
+
+def _json_rows(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A JSON file is an array of objects, one object, or one object per non-blank line."""
+    members, text = ddl(strings(*names)), F.col("_text")
+    inside = trimmed(F.substring(text, 2, F.length(text) - 2))
+    listed = F.when(inside == "", F.array()).otherwise(parse_json_objects(inside, members))
+    single = F.array(only_object(parse_json_objects(text, members)))
+    lines = F.filter(F.split(text, "\n"), lambda line: trimmed(line) != "")
+    by_line = F.transform(lines, lambda line: only_object(parse_json_objects(line, members)))
+
+    def if_all_read(records: Column) -> Column:
+        return F.get(F.filter(F.array(records), lambda them: ~F.exists(them, F.isnull)), 0)
+
+    records = F.when(text.startswith("[") & text.endswith("]"), listed).otherwise(
+        F.coalesce(if_all_read(single), if_all_read(by_line))
+    )
+    texts = evaluate_once(files, "_text", trimmed(F.try_validate_utf8(F.col("content").cast("string"))))
+    with_own_row = F.array_prepend(F.coalesce("_records", F.array()), None)
+    error = F.when(F.col("_records").isNull(), "not JSON objects").alias("error")
+    return (
+        evaluate_once(texts, "_records", records)
+        .select(*_FILE, error, with_own_row.alias("_rows"))
+        .select(*_FILE, "error", F.posexplode("_rows").alias("position", "_record"))
+        .select(*_FILE, "error", "position", "_record.*")
+    )
 
 
 def description(content: Column, limit: int) -> Column:

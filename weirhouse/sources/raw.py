@@ -13,17 +13,21 @@ from weirhouse.model.chat import CHANNELS, FILES, MESSAGES, REACTIONS, USERS
 from weirhouse.model.datasets import Table, ddl
 from weirhouse.model.objects import BULK, BULK_OBJECTS, CRM, CRM_OBJECTS, SourceObject, service_of
 from weirhouse.operators.latest import latest
-from weirhouse.operators.shape import conform, only
+from weirhouse.operators.shape import conform, no_rows, only
 from weirhouse.session import tune
 from weirhouse.sources import directory, history, landed, records, webhooks
 from weirhouse.sources.chat_pages import FLATTENERS
 from weirhouse.storage.filesystem import FileSystem
 from weirhouse.storage.lake import Lake
 
+LEGACY_SHIFT = -(1 << 62)
+"""Added to the ids of an earlier release's pages, which puts them before all current ones."""
+
 _ROW_GROUP_BYTES = 128 * 1024**2
 _MIN_TASK_BYTES = 256 * 1024
 
 _PAGE_LOGS = {BULK: logs.BULK_PAGES, CRM: logs.CRM_PAGES}
+_LEGACY_LOGS = {BULK: logs.LEGACY_BULK_PAGES, CRM: logs.LEGACY_CRM_PAGES}
 _OBJECT_OF_TABLE = {obj.table: obj for obj in (*BULK_OBJECTS, *CRM_OBJECTS)}
 
 
@@ -54,20 +58,32 @@ class RawLogs:
     def pages(self, service: str) -> DataFrame:
         return self.for_parsing(_PAGE_LOGS[service])
 
+    def legacy_pages(self, service: str) -> DataFrame:
+        """The pages of an earlier release under their shifted ids; none if there is no such log."""
+        log = _LEGACY_LOGS[service]
+        pages = self.for_parsing(log) if self.has(log) else no_rows(self.spark, log.columns)
+        return pages.withColumn("page_id", F.col("page_id") + LEGACY_SHIFT)
+
     def webhooks(self) -> DataFrame:
         return self.for_parsing(logs.CHAT_WEBHOOKS)
 
     def live_deliveries(self) -> DataFrame:
         return webhooks.live_deliveries(self.webhooks())
 
-    def landed_files(self, prefix: str = "") -> DataFrame:
-        """The files under a prefix: those in the log of landed files, else the folder's own."""
-        if self.has(logs.LANDED_FILES):
-            size = F.length("content").cast("bigint").alias("size_bytes")
-            files = self.for_parsing(logs.LANDED_FILES, size)
-        else:
-            files = landed.scan_folder(self.spark, self.folder)
-        return files.where(F.col("path").startswith(prefix))
+    def landing_zone(self) -> str:
+        """The folder itself, or its landing zone if it is a lake."""
+        zone = Lake(self.spark, self.folder).landing_zone
+        return zone if self._files.exists(zone) else self.folder
+
+    def landed_files(self, prefix: str = "", max_bytes: int | None = None) -> DataFrame:
+        """The files under a prefix: those in the log of landed files, else the landing zone's.
+
+        The ``content`` of a file of over ``max_bytes`` need not be read.
+        """
+        if not self.has(logs.LANDED_FILES):
+            return landed.scan_folder(self.spark, self.landing_zone(), prefix, max_bytes)
+        size = F.length("content").cast("bigint").alias("size_bytes")
+        return self.for_parsing(logs.LANDED_FILES, size).where(F.col("path").startswith(prefix))
 
     def for_parsing(self, log: Table, *extra: Column) -> DataFrame:
         """A log whose rows cost far more to parse than to shuffle.

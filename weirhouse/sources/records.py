@@ -53,12 +53,15 @@ def text_rows(pages: DataFrame, objects: Objects, fields: FieldNames = None) ->
     return _READERS[service_of(objects)](pages_of(pages, objects), objects, wanted)
 
 
-def page_rows(pages: DataFrame, objects: Objects, fields: FieldNames = None) -> DataFrame:
-    """:func:`text_rows` with typed fields and the tenant column."""
+def page_rows(
+    pages: DataFrame, objects: Objects, fields: FieldNames = None, lenient_times: bool = False
+) -> DataFrame:
+    """:func:`text_rows` with typed fields, the tenant column and the record's rank."""
     types = {"id": STRING, **combined_fields(objects)}
     wanted = types if fields is None else ["id", *fields]
-    columns = {name: typed(name, types[name]) for name in wanted}
-    return text_rows(pages, objects, fields).withColumns({**columns, TENANT: F.col("org_id")})
+    columns = {name: typed(name, types[name], lenient_times) for name in wanted}
+    added = {TENANT: F.col("org_id"), "ranks_as": F.col("page_id")}
+    return text_rows(pages, objects, fields).withColumns(columns | added)
 
 
 def is_a(obj: SourceObject) -> Column:

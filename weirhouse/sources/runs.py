@@ -24,13 +24,17 @@ def completed_runs(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("status") == COMPLETED).selectExpr("run_id", "updated_at AS ended_at")
 
 
-def run_dates(fetches: DataFrame, keys: Sequence[str], runs: DataFrame | None) -> DataFrame:
+def run_dates(
+    fetches: DataFrame, keys: Sequence[str], runs: DataFrame | None, **figures: Column
+) -> DataFrame:
     """The ``run_date`` of each of ``keys``: the day its run was created, else of its first fetch.
 
     It never depends on the clock, so a restart on another day lands in the same folders.
+    ``figures`` are further aggregates of the fetches.
     """
-    started = fetches.groupBy(*keys).agg(F.min("fetched_at").alias("_started"))
+    named = (figure.alias(name) for name, figure in figures.items())
+    started = fetches.groupBy(*keys).agg(F.min("fetched_at").alias("_started"), *named)
     if runs is not None:
         created = lookup(started, runs.select("run_id", "created_at"), ["run_id"])
         started = created.withColumn("_started", F.coalesce("created_at", "_started"))
-    return started.select(*keys, utc_date("_started").alias("run_date"))
+    return started.select(*keys, utc_date("_started").alias("run_date"), *figures)

@@ -1,6 +1,6 @@
 """What a tenant's live stream was doing when a request arrived, and when it ran again.
 
-Both functions scan ``deliveries`` more than once; pass them materialized.
+The functions scan ``deliveries`` more than once; pass them materialized.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.model.datasets import TENANT
-from weirhouse.model.runs import RUNNING
+from weirhouse.model.runs import LIVE_STATUSES, RUNNING
 from weirhouse.operators.as_of import greatest_so_far, next_event_time
 
 
@@ -26,7 +26,19 @@ def with_stream_status(deliveries: DataFrame, states: DataFrame) -> DataFrame:
     return known.withColumn("stream_status", F.col("_change.status")).drop("_change")
 
 
+def routed(messages: DataFrame, states: DataFrame) -> DataFrame:
+    """The messages whose tenant had a live stream, and whether each must be ``buffered``."""
+    status = F.col("stream_status")
+    taken = with_stream_status(messages, states).where(status.isin(*LIVE_STATUSES))
+    return taken.withColumn("buffered", status != RUNNING)
+
+
+def resumes_among(states: DataFrame) -> DataFrame:
+    """The changes with which a stream starts running."""
+    return _as_events(states.where(F.col("status") == RUNNING))
+
+
 def with_resume_time(deliveries: DataFrame, states: DataFrame) -> DataFrame:
     """Add ``resumes_at``: when the tenant's stream next started running, null if it has not."""
-    resumes = _as_events(states.where(F.col("status") == RUNNING))
+    resumes = resumes_among(states)
     return next_event_time(deliveries, resumes, [TENANT], "inserted_at", "sequence", "resumes_at")

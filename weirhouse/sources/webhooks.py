@@ -5,9 +5,6 @@ Everything here works on batch and streaming DataFrames alike.
 
 from __future__ import annotations
 
-import os
-import warnings
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +12,11 @@ from weirhouse.functions.documents import parse_json_object
 from weirhouse.functions.signing import hmac_sha256
 from weirhouse.model.chat import REALTIME
 from weirhouse.operators.shape import evaluate_once
+from weirhouse.settings import configured
 from weirhouse.sources.messages import with_message_fields
 
 # Spark redacts settings whose name contains 'secret' from its logs.
-SIGNING_KEY_SETTING = "spark.weirhouse.signingSecret"
-SIGNING_KEY_VARIABLE = "WEIRHOUSE_SIGNING_SECRET"
-# A made-up key that signs sample data only.
-SAMPLE_SIGNING_KEY = "fixture-signing-key"
+SIGNING_SECRET = "signing_secret"
 
 REPLAY_WINDOW_SECONDS = 300
 
@@ -59,15 +54,8 @@ _KIND = """
 
 
 def configured_signing_key(spark: SparkSession) -> str:
-    """The key from the session or the environment, else the sample data's key with a warning."""
-    key = spark.conf.get(SIGNING_KEY_SETTING, None) or os.environ.get(SIGNING_KEY_VARIABLE)
-    if not key:
-        warnings.warn(
-            f"neither {SIGNING_KEY_SETTING} nor {SIGNING_KEY_VARIABLE} is set; "
-            "only requests signed with the sample key will be accepted",
-            stacklevel=1,
-        )
-    return key or SAMPLE_SIGNING_KEY
+    """The key from the session or the environment. Without one, nothing can be verified."""
+    return configured(spark, SIGNING_SECRET)
 
 
 def verdict(spark: SparkSession, signing_key: str | None = None) -> Column:
