@@ -25,25 +25,31 @@ class RefusingLake(Lake):
         super().append(table, rows, **options)
 
 
+class Death(BaseException):
+    """The end of the process, which no job can catch."""
+
+
 class CrashingLake(Lake):
-    """The same lake, except that the job dies right after its first write to each place."""
+    """The same lake, except that the job dies once before and once after writing to each place."""
 
     def __init__(self, lake: Lake):
         super().__init__(lake.spark, lake.root)
-        self.crashed_after: set[str] = set()
+        self._died_at: set[tuple[str, str]] = set()
 
     def append(self, table, rows, **options):
+        self._die_once("before", table.name)
         super().append(table, rows, **options)
-        self._crash_once(table.name)
+        self._die_once("after", table.name)
 
     def land(self, area, batch, rows):
+        self._die_once("before", area.folder)
         super().land(area, batch, rows)
-        self._crash_once(area.folder)
+        self._die_once("after", area.folder)
 
-    def _crash_once(self, place: str) -> None:
-        if place not in self.crashed_after:
-            self.crashed_after.add(place)
-            raise Crash(place)
+    def _die_once(self, *moment: str) -> None:
+        if moment not in self._died_at:
+            self._died_at.add(moment)
+            raise Death(moment)
 
 
 def run_through_crashes(lake: Lake, job: Callable[[Lake], object]) -> int:
@@ -52,7 +58,7 @@ def run_through_crashes(lake: Lake, job: Callable[[Lake], object]) -> int:
     while True:
         try:
             job(crashing)
-        except Crash:
+        except Death:
             crashes += 1
         else:
             return crashes

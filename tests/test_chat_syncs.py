@@ -57,6 +57,31 @@ def test_a_resumed_backfill_reads_only_the_unfinished_channel(spark, lake):
     assert [lake.latest(table).count() for table in (MESSAGES, FILES, REACTIONS)] == [4, 1, 2]
 
 
+def test_pages_that_come_late_or_tie_with_a_loaded_one_are_loaded_once(spark, lake):
+    pages = [
+        history_row(n, f"{n}.0", page_cursor=f"c{n}", fetched_at=at(minute))
+        for n, minute in enumerate([5, 4, 5])
+    ]
+    for known in (pages[:1], pages, pages):
+        backfill.backfill(lake, log_frame(spark, logs.CHAT_HISTORY, known))
+    assert checkpoints(lake) == [("C1", 3, 3, None, True)]
+    assert lake.versions(MESSAGES).count() == 3
+
+
+def test_a_refused_backfill_is_failed_until_it_is_repeated(spark, lake):
+    with pytest.raises(Crash):
+        backfill.backfill(RefusingLake(lake, FILES), history(spark, 1))
+    assert rows_of(Ledger(lake, CHAT).runs(), "status", "error") == [("FAILED", "Crash: slack_files")]
+    backfill.backfill(lake, history(spark, 1))
+    assert rows_of(Ledger(lake, CHAT).runs(), "status", "error") == [("COMPLETED", None)]
+
+
+def test_a_recovery_that_dies_around_every_write_counts_every_message(spark, lake):
+    live.store(lake, live.arriving(messages(spark, delivery(1, "1.0")), live.DIRECTLY))
+    run_through_crashes(lake, lambda lake: recovery.recover(lake, history(spark, 1, 2, 3, 4, 5)))
+    assert rows_of(recovery_summary(lake), "caught_up", "row_count", "mark") == [(4, 5, Decimal(5))]
+
+
 def test_a_new_snapshot_replaces_the_landed_one_but_users_stay(spark, lake):
     def sync(*listings):
         names = ("listing_id", "org_id", "id", "name")

@@ -10,13 +10,16 @@ import pytest
 
 from tests.builders import at, bulk_page, crm_page, crm_result, log_frame, sync_run
 from tests.compare import rows_of
+from tests.conftest import configured
 from tests.crashes import Crash, RefusingLake, run_through_crashes
 from weirhouse.ingest import marks
 from weirhouse.ingest.incremental import sync_crm
-from weirhouse.ingest.ledger import Ledger
+from weirhouse.ingest.ledger import Ledger, batch_name
 from weirhouse.ingest.objects import land_new_pages, sync_pages
+from weirhouse.maintenance import compactable_tables
 from weirhouse.model import logs
 from weirhouse.model.objects import ACCOUNTS, BULK, CRM, DEALS, PIPELINES
+from weirhouse.operators.sizing import BYTES_PER_INSTALMENT
 from weirhouse.plans.syncs.marks import crm_sync_marks
 from weirhouse.plans.syncs.objects import (
     bulk_export_sync,
@@ -24,6 +27,7 @@ from weirhouse.plans.syncs.objects import (
     crm_incremental_sync,
     record_dead_letters,
 )
+from weirhouse.storage.lake import Lake
 
 EXPORT = [
     bulk_page(1, "Id,Name\n1,Old\n,Lost\n2,Two\n"),
@@ -118,6 +122,56 @@ def test_a_page_fetched_again_in_a_later_load_replaces_its_counts_and_dead_lette
     assert json.loads(record) == {"organisation_id": "org1", "name": "Still lost"}
 
 
+def test_the_later_page_wins_even_if_it_is_loaded_first(spark, lake):
+    for page in (bulk_page(9, "Id,Name\n1,New\n"), bulk_page(2, "Id,Name\n1,Old\n")):
+        sync_pages(lake, [ACCOUNTS], log_frame(spark, logs.BULK_PAGES, [page]))
+    assert rows_of(lake.latest(ACCOUNTS.table), "name") == [("New",)]
+
+
+def test_a_large_sync_commits_in_parts_and_repeats_only_the_one_that_failed(spark, lake):
+    class Tiring(Lake):
+        def land(self, area, batch, rows):
+            if batch == batch_name(2):
+                raise Crash
+            super().land(area, batch, rows)
+
+    pages = log_frame(spark, logs.BULK_PAGES, [bulk_page(n, f"Id\n{n}\n") for n in range(4)])
+    with configured(spark, {BYTES_PER_INSTALMENT: "10"}):
+        with pytest.raises(Crash):
+            sync_pages(Tiring(spark, lake.root), [ACCOUNTS], pages)
+        assert rows_of(Ledger(lake, BULK).runs(), "status", "row_count") == [("FAILED", 2)]
+        sync_pages(lake, [ACCOUNTS], pages)
+    assert rows_of(Ledger(lake, BULK).runs(), "status", "row_count") == [("COMPLETED", 4)]
+    assert rows_of(lake.versions(ACCOUNTS.table), "load_no") == [(1,), (1,), (2,), (2,)]
+
+
+def test_a_cursor_is_saved_only_once_its_page_is_loaded(spark, lake):
+    pages = log_frame(spark, logs.CRM_PAGES, [crm_page(1, [crm_result("1")], after="next")])
+    checkpoint = "row_count", "resume_cursor"
+    with pytest.raises(Crash):
+        sync_pages(RefusingLake(lake, DEALS.table), [DEALS], pages)
+    assert rows_of(Ledger(lake, CRM).runs(), *checkpoint) == [(0, None)]
+    sync_pages(lake, [DEALS], pages)
+    assert rows_of(Ledger(lake, CRM).runs(), *checkpoint) == [(1, "next")]
+
+
+def test_a_full_refresh_loads_what_a_cut_off_left_out_and_then_nothing_more(lake):
+    pages, runs = deal_pages(1, {1: 10}) + deal_pages(2, {2: 5}), [sync_run(1), sync_run(2)]
+
+    def stored():
+        tables = compactable_tables(lake)
+        return [lake.versions(table).count() for table in tables], landed_files(lake, "parquet")
+
+    for known in (pages[:1], pages):
+        sync_deals(lake, known, runs)
+    assert rows_of(lake.versions(DEALS.table), "id") == [("1",)]
+    sync_deals(lake, pages, runs, full_refresh=True)
+    assert rows_of(lake.versions(DEALS.table), "id") == [("1",), ("2",)]
+    before = stored()
+    sync_deals(lake, pages, runs, full_refresh=True)
+    assert stored() == before
+
+
 def test_quarantining_again_adds_no_dead_letter(spark, lake, make_logs):
     raw = make_logs(bulk_pages=EXPORT)
     assert record_dead_letters(spark, raw.folder, lake_dir=lake.root, run_id=2).isEmpty()

@@ -16,13 +16,15 @@ from weirhouse.model.objects import CHAT
 from weirhouse.operators.joins import among, lookup
 from weirhouse.operators.latest import latest
 from weirhouse.operators.shape import union_all
-from weirhouse.session import materialize, run_together
+from weirhouse.session import materialize, run_together, scratch_scope
 from weirhouse.sources import history
 from weirhouse.sources.runs import run_dates
 from weirhouse.storage.lake import Lake
 
 _RUN = ("run_id", "org_id")
 _CHANNEL_RUN = (*_RUN, "channel_id")
+_PAGE = (*_CHANNEL_RUN, "page_key")
+_FETCH = (*_PAGE, "fetched_at")
 
 HISTORY_PAGES = Table(
     name="slack_history_pages",
@@ -33,9 +35,9 @@ HISTORY_PAGES = Table(
         "last_row_id": "bigint",
         "row_count": "bigint",
         "run_date": "date",
+        "load_no": "bigint",
     },
-    key=(*_CHANNEL_RUN, "page_key"),
-    version=("fetched_at",),
+    key=_FETCH,
 )
 
 CHECKPOINTS = Table(
@@ -49,8 +51,8 @@ CHECKPOINTS = Table(
         "completed": "boolean",
     },
     key=_CHANNEL_RUN,
-    version=("load_no",),
-    lineage={"read_until": "timestamp", "run_date": "date", "load_no": "bigint"},
+    version=("fetches",),
+    lineage={"fetches": "bigint", "run_date": "date"},
 )
 
 
@@ -72,30 +74,34 @@ _ROWS: dict[Table, Callable[[DataFrame], DataFrame]] = {
 
 
 def backfill(lake: Lake, fetched: DataFrame, runs: DataFrame | None = None) -> None:
-    """Land and load the history that was fetched after each channel's checkpoint.
+    """Land and load the fetches of history pages that no earlier backfill committed.
 
-    ``fetched`` must hold whole pages, and a channel's pages must not arrive out of order between
-    calls. Checkpoints are written last, so a backfill that stops repeats only this load.
+    ``fetched`` holds whole pages, in any order. They are committed last, after the checkpoints, so
+    a backfill that stops repeats only this load. A failure leaves its runs FAILED in the ledger.
     """
-    load_no = next_load_no(lake, CHECKPOINTS)
-    saved = lake.latest(CHECKPOINTS)
-    pending = _after_checkpoints(fetched, saved) if load_no > 1 else fetched
-    pending = lookup(pending, materialize(run_dates(pending, _RUN, runs)), _RUN)
-
-    loads = [partial(_land_and_load, lake, table, pending, load_no) for table in LANDING]
-    pages, *_ = run_together(lake.spark, [partial(materialize, _page_counts(pending)), *loads])
-    lake.append(HISTORY_PAGES, pages)
-
-    moved = materialize(_checkpoints(lake, pages).withColumn("load_no", F.lit(load_no)))
-    Ledger(lake, CHAT).record_runs(_run_totals(saved, moved), load_no, loaded=True)
-    lake.append(CHECKPOINTS, moved)
-
-
-def _after_checkpoints(fetched: DataFrame, saved: DataFrame) -> DataFrame:
-    """A completed channel has nothing after its checkpoint, unless a page was fetched again."""
-    progress = materialize(saved.select(*_CHANNEL_RUN, "read_until"))
-    unread = "read_until IS NULL OR fetched_at > read_until"
-    return lookup(fetched, progress, _CHANNEL_RUN).where(unread).drop("read_until")
+    ledger, load_no = Ledger(lake, CHAT), next_load_no(lake, HISTORY_PAGES)
+    rows = fetched.withColumn("page_key", or_blank("page_cursor"))
+    with scratch_scope():
+        counted = materialize(_page_counts(rows))
+        pages = lookup(counted, run_dates(counted, _RUN, runs), _RUN)
+        pages = materialize(pages.join(lake.versions(HISTORY_PAGES), list(_FETCH), "anti"))
+        oldest = pages.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+        if oldest is None:
+            return
+        # The time lets the scan skip old files. On a first load, the runs alone give the dates.
+        keys = _FETCH if load_no > 1 else _RUN
+        recent = rows.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest)))
+        dates = materialize(pages.select(*keys, "run_date").distinct())
+        pending = lookup(recent, dates, keys, "inner")
+
+        with ledger.failures_of(pages.withColumn("object_name", F.lit(HISTORICAL))):
+            loads = [partial(_land_and_load, lake, table, pending, load_no) for table in LANDING]
+            checkpoints = partial(materialize, _checkpoints(lake, pages))
+            moved, *_ = run_together(lake.spark, [checkpoints, *loads])
+            totals = _run_totals(lake.versions(CHECKPOINTS), moved)
+            lake.append(CHECKPOINTS, moved)
+            ledger.record_loaded(totals)
+            lake.append(HISTORY_PAGES, pages.withColumn("load_no", F.lit(load_no)))
 
 
 def _land_and_load(lake: Lake, table: Table, pending: DataFrame, load_no: int) -> None:
@@ -104,10 +110,9 @@ def _land_and_load(lake: Lake, table: Table, pending: DataFrame, load_no: int) -
     lake.append(table, lake.landed(area, batch), rebalance=False)
 
 
-def _page_counts(pending: DataFrame) -> DataFrame:
+def _page_counts(rows: DataFrame) -> DataFrame:
     """One row per fetch of a page, with its distinct messages and the cursor it ended on."""
-    page_key = or_blank("page_cursor").alias("page_key")
-    return pending.groupBy(*_CHANNEL_RUN, page_key, "fetched_at", "run_date").agg(
+    return rows.groupBy(*_FETCH).agg(
         F.count_distinct(F.when(history.is_usable(), F.col("ts"))).alias("row_count"),
         F.max("row_id").alias("last_row_id"),
         non_empty(F.max_by("next_cursor", "row_id")).alias("next_cursor"),
@@ -115,19 +120,21 @@ def _page_counts(pending: DataFrame) -> DataFrame:
 
 
 def _checkpoints(lake: Lake, new_pages: DataFrame) -> DataFrame:
-    """Cursor, count and completion of the channels that have new pages."""
-    fetches = among(lake.versions(HISTORY_PAGES), new_pages, _CHANNEL_RUN)
-    cursor = F.max_by("next_cursor", F.struct("fetched_at", "last_row_id"))
+    """Cursor, count and completion of the channels that have new pages, by their last fetches."""
+    fetches = union_all([among(lake.versions(HISTORY_PAGES), new_pages, _CHANNEL_RUN), new_pages])
+    fetch = F.struct("fetched_at", "last_row_id", "next_cursor", "row_count")
+    run_date, cursor = F.min("run_date").alias("run_date"), F.max("last")["next_cursor"]
     return (
-        latest(fetches, HISTORY_PAGES.key, HISTORY_PAGES.version)
+        fetches.groupBy(*_PAGE)
+        .agg(F.max(fetch).alias("last"), F.count("*").alias("fetches"), run_date)
         .groupBy(*_CHANNEL_RUN)
         .agg(
             F.count("*").alias("pages"),
-            F.sum("row_count").alias("row_count"),
+            F.sum("last.row_count").alias("row_count"),
             cursor.alias("resume_cursor"),
             cursor.isNull().alias("completed"),
-            F.max("fetched_at").alias("read_until"),
-            F.min("run_date").alias("run_date"),
+            F.sum("fetches").alias("fetches"),
+            run_date,
         )
     )
 
@@ -143,5 +150,6 @@ def _run_totals(saved: DataFrame, moved: DataFrame) -> DataFrame:
             F.sum("pages").alias("pages"),
             F.sum("row_count").alias("row_count"),
             F.max("resume_cursor").alias("resume_cursor"),
+            F.lit(True).alias("is_read"),
         )
     )

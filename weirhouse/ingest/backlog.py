@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from weirhouse.ingest import live
 from weirhouse.model.chat import MESSAGE_KEY, MESSAGES
 from weirhouse.model.datasets import TENANT, Table
-from weirhouse.operators.latest import earliest
+from weirhouse.operators.latest import earliest, latest
 from weirhouse.operators.shape import conform, instalments, union_all
+from weirhouse.session import materialize, run_together
 from weirhouse.sources.messages import ARRIVAL_ORDER
+from weirhouse.sources.stream_states import with_resume_time
 from weirhouse.storage.lake import Lake
 
 _ENTRY = {**MESSAGES.stored_columns, "message_date": "date"}
@@ -24,44 +27,70 @@ BACKLOG = Table(
     key=(*MESSAGE_KEY, "sequence"),
     version=("drained_at",),
     partition_by=(TENANT,),
+    is_state=True,
 )
 
 
-def waiting(lake: Lake) -> DataFrame:
-    """The entries that have not been drained: at most one per tenant and message."""
-    return lake.latest(BACKLOG).where("drained_at IS NULL").drop("drained_at")
+def waiting(lake: Lake, near: DataFrame | None = None) -> DataFrame:
+    """The entries that have not been drained; ``near`` has the only tenants that are needed."""
+    stored = lake.versions(BACKLOG) if near is None else lake.versions_near(BACKLOG, near)
+    return latest(stored, BACKLOG.key, BACKLOG.version).where("drained_at IS NULL").drop("drained_at")
 
 
-def with_waiting(lake: Lake, messages: DataFrame) -> DataFrame:
-    """The waiting entries followed by ``messages`` as would-be entries, which are ``new``."""
+def _with_waiting(lake: Lake, messages: DataFrame, tenants: DataFrame) -> DataFrame:
+    """The tenants' waiting entries, and ``messages`` as would-be entries, which are ``new``."""
     return union_all(
         [
-            waiting(lake).withColumn("new", F.lit(False)),
+            waiting(lake, tenants).withColumn("new", F.lit(False)),
             conform(messages, _ENTRY).withColumn("new", F.lit(True)),
         ]
     )
 
 
-def without_repeats(entries: DataFrame, pause: Sequence[str] = ()) -> DataFrame:
-    """Of :func:`with_waiting`, one entry per message and ``pause``: redeliveries do not pile up."""
+def _without_repeats(entries: DataFrame, pause: Sequence[str] = ()) -> DataFrame:
+    """One entry per message and ``pause``: redeliveries do not pile up."""
     return earliest(entries, [*MESSAGE_KEY, *pause], ["new", *ARRIVAL_ORDER])
 
 
 def buffer(lake: Lake, messages: DataFrame) -> None:
     """Park the messages that are not waiting already."""
-    lake.insert_new(BACKLOG, without_repeats(with_waiting(lake, messages)))
+    lake.insert_new(BACKLOG, _without_repeats(_with_waiting(lake, messages, messages)))
+
+
+def hold(lake: Lake, messages: DataFrame, states: DataFrame, resumes: DataFrame) -> DataFrame:
+    """Park messages until their stream next runs, and return the entries for which it has.
+
+    Only the backlogs of their tenants and of those in ``resumes`` are read.
+    """
+    tenants = messages.select(TENANT).union(resumes.select(TENANT))
+    held = with_resume_time(_with_waiting(lake, messages, tenants), states)
+    entries = materialize(_without_repeats(held, pause=["resumes_at"]))
+    lake.insert_new(BACKLOG, entries.where("new"))
+    return entries.where("resumes_at IS NOT NULL").withColumnRenamed("resumes_at", "drained_at")
+
+
+def leaving(entries: DataFrame) -> DataFrame:
+    """Entries that have their ``drained_at``, as arrivals at the message table."""
+    return live.arriving(entries, live.FROM_BACKLOG, "drained_at")
+
+
+def release(lake: Lake, loaded: DataFrame) -> None:
+    """Take those of the loaded arrivals that came from the backlog out of it."""
+    drained = loaded.where(F.col("arrived") == live.FROM_BACKLOG)
+    if not drained.isEmpty():
+        lake.append(BACKLOG, drained.withColumn("drained_at", F.col("ingested_at")).drop("text"))
 
 
 def drain(lake: Lake, entries: DataFrame, alongside: DataFrame | None = None) -> None:
-    """Load ``entries``, which have their ``drained_at``, oldest first, and release the loaded ones.
+    """Land and load ``entries`` oldest first, and release the loaded ones at their ``drained_at``.
 
     A large backlog goes in instalments, so a failure keeps only what is not loaded yet. Within an
     instalment each entry's time of arrival is its version, which gives the table that loading them
     one by one would. Live messages ``alongside`` them share the writes.
     """
-    messages = [live.arriving(entries, live.FROM_BACKLOG)]
+    messages = [leaving(entries)]
     if alongside is not None:
         messages.append(live.arriving(alongside, live.DIRECTLY))
     for oldest in instalments(union_all(messages), "inserted_at", at_least=1):
-        live.store(lake, oldest)
-        lake.append(BACKLOG, oldest.where("drained_at IS NOT NULL").drop("text"))
+        run_together(lake.spark, [partial(step, lake, oldest) for step in (live.land, live.store)])
+        release(lake, oldest)

@@ -38,4 +38,4 @@ def sync_directory(lake: Lake, users: DataFrame, channels: DataFrame) -> None:
 
 def _sync(lake: Lake, table: Table, listings: DataFrame) -> None:
     lake.land_partitions(LANDING[table], SNAPSHOT, latest(listings, table.key, table.version))
-    lake.append(table, among(lake.landed(LANDING[table], SNAPSHOT), listings, [TENANT]))
+    lake.insert_versions(table, among(lake.landed(LANDING[table], SNAPSHOT), listings, [TENANT]))

@@ -12,7 +12,6 @@ from weirhouse.ingest.ledger import Ledger
 from weirhouse.ingest.marks import MARK_KEY, OVERLAP_SECONDS
 from weirhouse.model.datasets import Table, strings
 from weirhouse.model.objects import CRM, CRM_OBJECTS, SourceObject
-from weirhouse.operators.joins import lookup
 from weirhouse.sources.records import pages_of
 from weirhouse.storage.lake import Lake
 
@@ -35,26 +34,26 @@ def sync_crm(
     crm_objects: Sequence[SourceObject] = CRM_OBJECTS,
     full_refresh: bool = False,
     overlap_seconds: int = OVERLAP_SECONDS,
+    replace_loaded: bool = False,
+    lenient_times: bool = False,
 ) -> DataFrame:
     """Sync the objects from ``pages`` and return the plan that was followed.
 
-    Pages that an earlier sync read are skipped; a ``full_refresh`` reads all of them again and
-    ignores the marks. Marks move last and only for the ``runs`` that completed, so a sync that
-    fails or a run that is unfinished never hides a record from the next sync.
+    Pages that an earlier sync read are skipped. A ``full_refresh`` ignores the marks, and reads a
+    page again if a cut-off left out some of it. The record of the later page wins; with
+    ``replace_loaded``, a record taken now beats all that are loaded, whatever its page's id.
+
+    Marks move last and only for the ``runs`` that completed, so a sync that fails or a run that is
+    unfinished never hides a record from the next sync.
     """
     ledger = Ledger(lake, CRM)
-    load_no = ledger.next_load_no()
-    pages = pages_of(pages, crm_objects)
-    pending = pages if full_refresh else ledger.unread(pages)
-
-    plan = _save_plan(lake, pending, crm_objects, load_no, full_refresh, overlap_seconds)
-    planned = lookup(pending, plan.select(*MARK_KEY, "since"), MARK_KEY)
-    # A row without a position still accounts for its page, but is no record.
-    taken = F.expr("CASE WHEN since IS NULL OR updated_at >= since THEN position END")
-    rows = objects.dated_rows(planned, crm_objects, runs).withColumn("position", taken)
-
-    objects.land(lake, crm_objects, rows, load_no)
-    objects.load_landed(lake, CRM)
+    pending = ledger.unread(pages_of(pages, crm_objects), wholly=full_refresh)
+    with ledger.failures_of(pending):
+        load_no = ledger.next_load_no()
+        plan = _save_plan(lake, pending, crm_objects, load_no, full_refresh, overlap_seconds)
+    newest = ledger.pages().agg(F.max("page_id")).first()[0] if replace_loaded else None
+    reading = objects.Reading(lenient_times, None if full_refresh else plan, newest)
+    objects.sync_unread(lake, crm_objects, pending, runs, reading)
     loaded_pages = lake.versions(ledger.page_table)
     marks.advance_marks(lake, marks.run_marks(loaded_pages, "max_updated_at", runs))
     return plan
@@ -78,11 +77,13 @@ def _save_plan(
         .withColumn("since", marks.cut_off("mark", F.col("full_refresh"), overlap_seconds))
         .withColumn("mode", marks.mode_of("since"))
     )
+    if load_no > 1 and pending.isEmpty():
+        return proposed
     lake.insert_new(PLANS, proposed)
     return saved_plan(lake, load_no, full_refresh)
 
 
 def saved_plan(lake: Lake, load_no: int, full_refresh: bool = False) -> DataFrame:
-    """The mode and cut-off that one load had for each tenant and object."""
+    """The mode and cut-off of each tenant and object in the sync that began with this load."""
     this_load = (F.col("load_no") == load_no) & (F.col("full_refresh") == full_refresh)
     return lake.versions(PLANS).where(this_load)

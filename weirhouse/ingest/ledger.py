@@ -3,42 +3,61 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.functions.literals import constant_rows
+from weirhouse.functions.times import instant
 from weirhouse.model.datasets import Table, strings
+from weirhouse.model.runs import COMPLETED, FAILED, PENDING, RUNNING
 from weirhouse.operators.joins import among
-from weirhouse.operators.latest import latest
-from weirhouse.session import run_together
+from weirhouse.operators.shape import only
+from weirhouse.session import cached, run_together
 from weirhouse.sources.records import RUN_KEY, final_fetches
 from weirhouse.storage.lake import Lake
 
-# The stages of a run: its files are written; they are in the tables; and no page is to come.
-LANDED, LOADED, COMPLETED = "LANDED", "LOADED", "COMPLETED"
+# The stages of a running run: its files are written; they are in the tables but more are to come.
+LANDED, LOADED = "LANDED", "LOADED"
+
+RECORDED = "The runs that this failure stopped are FAILED in the ledger."
+"""The note that an exception carries once :meth:`Ledger.record_failure` has saved it."""
 
 _RUN = {"run_id": "bigint", **strings("org_id", "object_name")}
 _COUNTS = {"row_count": "bigint", "dead_letters": "bigint", "max_updated_at": "timestamp"}
+_LOAD = {"load_no": "bigint", "object_name": "string"}
+# ``since`` is the cut-off that applied to a page, and ``last_page_id`` ends its run as then known.
 _PAGE_COLUMNS = {
     "page_id": "bigint",
     **_RUN,
     **strings("page_key", "next_cursor", "mode"),
     "readable": "boolean",
     "run_date": "date",
+    "since": "timestamp",
+    "last_page_id": "bigint",
     **_COUNTS,
     "load_no": "bigint",
 }
+_CHECKPOINT = {"run_date": "date", "pages": "bigint", **_COUNTS, **strings("mode", "resume_cursor")}
 _RUN_COLUMNS = {
     **_RUN,
-    "run_date": "date",
-    **strings("stage", "mode"),
-    "pages": "bigint",
-    **_COUNTS,
-    "resume_cursor": "string",
-    "load_no": "bigint",
+    **strings("stage", "status", "error"),
+    **_CHECKPOINT,
+    "retry_count": "int",
+    "created_at": "timestamp",
+    "updated_at": "timestamp",
+    "entry_no": "bigint",
+}
+_AUDIT_COLUMNS = {
+    "audit_id": "bigint",
+    **_RUN,
+    **strings("event", "detail"),
+    "created_at": "timestamp",
 }
-_AUDIT_COLUMNS = {**_RUN, **strings("event", "detail"), "created_at": "timestamp"}
 _DEAD_LETTER_COLUMNS = {
     "service": "string",
     "page_id": "bigint",
@@ -47,6 +66,17 @@ _DEAD_LETTER_COLUMNS = {
     **strings("reason", "record"),
 }
 
+# What a new entry of a run that ``was`` in another status adds to its audit trail.
+_AUDIT_STEPS = f"""posexplode(array(
+    if(was = '{PENDING}', ('CREATED' AS event, object_name AS detail), NULL),
+    if(was != '{RUNNING}' AND (was != status OR status = '{FAILED}'),
+       ('STATUS_CHANGE' AS event, was || ' -> {RUNNING}.' AS detail), NULL),
+    if(status = '{FAILED}', ('ERROR' AS event, error AS detail),
+       ('CHECKPOINT' AS event, printf('%s: %d pages, %d rows', stage, pages, row_count) AS detail)),
+    if(status != '{RUNNING}' AND (was != status OR status = '{FAILED}'),
+       ('STATUS_CHANGE' AS event, '{RUNNING} -> ' || status || '.' AS detail), NULL)
+)) AS (place, step)"""
+
 
 def next_load_no(lake: Lake, table: Table) -> int:
     """One more than the last load committed to ``table``.
@@ -62,19 +92,20 @@ def batch_name(load_no: int) -> str:
     return f"load-{load_no:06d}"
 
 
+def error_text(failure: Exception) -> str:
+    """An exception's type and first line; Spark's own go on with a stack trace."""
+    return f"{type(failure).__name__}: {failure}".splitlines()[0]
+
+
 class Ledger:
     """Each service has its own tables, so the services can be synced at the same time."""
 
     def __init__(self, lake: Lake, service: str):
         self.lake = lake
+        self.service = service
         self.page_table = Table(f"{service}_pages", _PAGE_COLUMNS, ("page_id",), ("load_no",))
-        self.run_table = Table(
-            f"{service}_runs",
-            _RUN_COLUMNS,
-            key=(*RUN_KEY, "loaded"),
-            version=("load_no",),
-            lineage={"loaded": "boolean"},
-        )
+        self.load_table = Table(f"{service}_loads", _LOAD, tuple(_LOAD))
+        self.run_table = Table(f"{service}_runs", _RUN_COLUMNS, RUN_KEY, ("entry_no",))
         self.audit_table = Table(f"{service}_audit", _AUDIT_COLUMNS, tuple(_AUDIT_COLUMNS))
         self.dead_letter_table = Table(
             f"{service}_dead_letters",
@@ -82,17 +113,21 @@ class Ledger:
             key=("page_id", "position"),
             lineage={"fetched_at": "timestamp"},
         )
-        self.tables = (self.page_table, self.run_table, self.audit_table, self.dead_letter_table)
+        self.tables = (
+            *(self.page_table, self.load_table),
+            *(self.run_table, self.audit_table, self.dead_letter_table),
+        )
 
     def pages(self) -> DataFrame:
         """One row per fetch that has been landed, readable or not."""
         return self.lake.latest(self.page_table)
 
     def runs(self) -> DataFrame:
-        """One row per run, tenant and object, with its stage, counts and cursor."""
-        return latest(self.lake.versions(self.run_table), RUN_KEY, ["load_no", "loaded"])
+        """One row per run, tenant and object. Its counts and cursor cover only loaded pages."""
+        return self.lake.latest(self.run_table)
 
     def audit_entries(self) -> DataFrame:
+        """``audit_id`` orders the entries that one run got at one instant."""
         return self.lake.versions(self.audit_table)
 
     def dead_letters(self) -> DataFrame:
@@ -105,69 +140,114 @@ class Ledger:
     def next_load_no(self) -> int:
         return next_load_no(self.lake, self.page_table)
 
-    def unread(self, pages: DataFrame) -> DataFrame:
-        """The pages that have not been landed yet."""
+    def unread(self, pages: DataFrame, wholly: bool = False) -> DataFrame:
+        """The pages that have not been landed yet, or not ``wholly``: without a cut-off."""
         if not self.lake.exists(self.page_table):
             return pages
-        known = self.lake.versions(self.page_table).select("page_id")
+        known = self.lake.versions(self.page_table)
+        known = (known.where("since IS NULL") if wholly else known).select("page_id")
         # The ids alone tell where the new pages begin, so the bodies of older ones are never read.
         first_new = pages.select("page_id").join(known, "page_id", "anti").agg(F.min("page_id"))
         return pages.where(F.col("page_id") >= first_new.first()[0]).join(known, "page_id", "anti")
 
     def open_loads(self) -> dict[int, list[str]]:
         """The loads that are landed but not yet in the tables, oldest first, with their objects."""
-        landed = self.lake.versions(self.page_table).select(*RUN_KEY, "load_no").distinct()
-        # Loads finish in order, so a run's last finished load vouches for its earlier ones.
-        finished = self.lake.versions(self.run_table).where("loaded").groupBy(*RUN_KEY)
-        progress = finished.agg(F.max("load_no").alias("finished"))
-        waiting = landed.join(progress, list(RUN_KEY), "left").where(
-            "finished IS NULL OR load_no > finished"
-        )
+        landed = self.lake.versions(self.page_table).select(*_LOAD).distinct()
+        waiting = landed.join(self.lake.versions(self.load_table), list(_LOAD), "anti")
         loads = defaultdict(list)
-        for load_no, name in sorted(waiting.select("load_no", "object_name").distinct().collect()):
+        for load_no, name in sorted(waiting.collect()):
             loads[load_no].append(name)
         return loads
 
-    def run_totals(self, load_no: int) -> DataFrame:
+    def load_pages(self, load_no: int, names: Sequence[str]) -> DataFrame:
+        """The pages of these objects that one load landed."""
+        pages = self.lake.versions(self.page_table)
+        return only(only(pages, "load_no", load_no), "object_name", names)
+
+    def finish_load(self, load_no: int, names: Sequence[str]) -> None:
+        """Save the checkpoints of the runs whose pages of a load are now in the objects' tables."""
+        self.record_loaded(self._run_totals(load_no, names))
+        finished = constant_rows(self.lake.spark, _LOAD, [(load_no, name) for name in names])
+        self.lake.append(self.load_table, finished, rebalance=False)
+
+    def record_loaded(self, totals: DataFrame) -> None:
+        """Save checkpoints. A run is complete if it ``is_read`` to its end and has no cursor."""
+        is_over = F.col("is_read") & F.col("resume_cursor").isNull()
+        self.record(totals.withColumn("stage", F.when(is_over, COMPLETED).otherwise(LOADED)))
+
+    def record(self, runs: DataFrame) -> None:
+        """Save each run's ``stage`` and any ``error`` and note them in the audit log.
+
+        The checkpoint is saved in the same row; what ``runs`` lacks of it stays as it was.
+        """
+        before = self.runs().select(*RUN_KEY, F.struct("*").alias("before"))
+        checkpoint = {n: n if n in runs.columns else f"before.{n}" for n in _CHECKPOINT}
+        for name in ("pages", "row_count", "dead_letters"):
+            checkpoint[name] = f"coalesce({checkpoint[name]}, 0)"
+        entries = (
+            runs.join(before, list(RUN_KEY), "left")
+            .withColumn("updated_at", instant(datetime.now(UTC)))
+            .selectExpr(
+                *(*RUN_KEY, "stage", "updated_at"),
+                *(f"{value} AS {name}" for name, value in checkpoint.items()),
+                "error" if "error" in runs.columns else "string(NULL) AS error",
+                f"if(stage IN ('{LANDED}', '{LOADED}'), '{RUNNING}', stage) AS status",
+                f"coalesce(before.status, '{PENDING}') AS was",
+                f"coalesce(before.retry_count + int(before.status = '{FAILED}'), 0) AS retry_count",
+                "coalesce(before.created_at, updated_at) AS created_at",
+                "coalesce(before.entry_no, 0) + 1 AS entry_no",
+            )
+        )
+        steps = entries.selectExpr("*", _AUDIT_STEPS).where("step IS NOT NULL")
+        steps = steps.selectExpr(
+            "4 * entry_no + place AS audit_id", *RUN_KEY, "step.*", "updated_at AS created_at"
+        )
+        writes = [(self.run_table, entries), (self.audit_table, steps)]
+        with cached(entries):
+            run_together(self.lake.spark, [partial(self.lake.append, *write) for write in writes])
+
+    def record_failure(self, rows: DataFrame, failure: Exception) -> None:
+        """Leave the runs that ``rows`` belong to FAILED with this error."""
+        outcome = {"stage": F.lit(FAILED), "error": F.lit(error_text(failure))}
+        self.record(rows.select(*RUN_KEY).distinct().withColumns(outcome))
+        failure.add_note(RECORDED)
+
+    @contextmanager
+    def failures_of(self, rows: DataFrame) -> Iterator[None]:
+        """Record a failure of the block before it is raised."""
+        try:
+            yield
+        except Exception as failure:
+            self.record_failure(rows, failure)
+            raise
+
+    def audit(self, subjects: DataFrame, event: str, detail: Column) -> None:
+        """Write one entry per row of ``subjects``, which name a run, a tenant or an object."""
+        entry = {"event": F.lit(event), "detail": detail, "created_at": F.current_timestamp()}
+        self.lake.append(self.audit_table, subjects.withColumns(entry))
+
+    def _run_totals(self, load_no: int, names: Sequence[str]) -> DataFrame:
         """Counts and cursor of the runs that a load touched, from each page's final fetch."""
         pages = self.lake.versions(self.page_table).where(F.col("load_no") <= load_no)
-        pages = among(pages, pages.where(F.col("load_no") == load_no), RUN_KEY)
+        pages = among(pages, self.load_pages(load_no, names), RUN_KEY)
         fetch = F.struct("page_id", "load_no", "mode", "next_cursor", *_COUNTS)
+        ends_run = (F.col("load_no") == load_no) & (F.col("page_id") == F.col("last_page_id"))
         return (
             pages.groupBy(*RUN_KEY, "page_key")
             .agg(
                 F.min("run_date").alias("run_date"),
+                F.bool_or(ends_run).alias("is_read"),
                 F.max(F.when(F.col("readable"), fetch)).alias("final"),
             )
             .groupBy(*RUN_KEY)
             .agg(
                 F.expr("min(run_date) AS run_date"),
+                F.expr("bool_or(is_read) AS is_read"),
                 F.expr("count(final) AS pages"),
-                F.expr("coalesce(sum(final.row_count), 0) AS row_count"),
-                F.expr("coalesce(sum(final.dead_letters), 0) AS dead_letters"),
+                F.expr("sum(final.row_count) AS row_count"),
+                F.expr("sum(final.dead_letters) AS dead_letters"),
                 F.expr("max(final.max_updated_at) AS max_updated_at"),
                 F.expr("max(final).mode AS mode"),
                 F.expr("max(final).next_cursor AS resume_cursor"),
             )
         )
-
-    def record_runs(self, totals: DataFrame, load_no: int, loaded: bool) -> None:
-        """Save each run's stage, counts and cursor in one row, and note it in the audit log."""
-        after_load = F.when(F.col("resume_cursor").isNull(), COMPLETED).otherwise(LOADED)
-        stage = after_load if loaded else F.lit(LANDED)
-        runs = totals.withColumns(
-            {"stage": stage, "load_no": F.lit(load_no), "loaded": F.lit(loaded)}
-        )
-        detail = F.format_string("%s: %d pages, %d rows", "stage", "pages", "row_count")
-        run_together(
-            self.lake.spark,
-            [
-                partial(self.lake.append, self.run_table, runs),
-                partial(self.audit, runs, "CHECKPOINT", detail),
-            ],
-        )
-
-    def audit(self, subjects: DataFrame, event: str, detail: Column) -> None:
-        """Write one entry per row of ``subjects``, which name a run, a tenant or an object."""
-        entry = {"event": F.lit(event), "detail": detail, "created_at": F.current_timestamp()}
-        self.lake.append(self.audit_table, subjects.withColumns(entry))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,18 +13,20 @@ from weirhouse.functions.text import all_present
 from weirhouse.model.chat import CHANNEL_KEY, MESSAGE_KEY, MESSAGES, REALTIME
 from weirhouse.model.datasets import TENANT, LandingArea, Table, strings
 from weirhouse.model.objects import CHAT
-from weirhouse.operators.latest import earliest, latest
+from weirhouse.operators.latest import latest
 from weirhouse.session import cached, run_together
 from weirhouse.sources import webhooks
-from weirhouse.sources.messages import ARRIVAL_ORDER, landing_date
+from weirhouse.sources.messages import landing_date
 from weirhouse.storage.lake import Lake
 
-# How a message first reached the table.
-DIRECTLY, FROM_BACKLOG, FROM_HISTORY = "live", "backlog", "history"
+# How a message reaches the table, in the order in which these happen at one instant.
+FROM_BACKLOG, FROM_HISTORY, DIRECTLY = ROUTES = "drained", "caught_up", "live"
+
+_ARRIVAL = {"arrived": "string", "ingested_at": "timestamp", "message_date": "date"}
 
 LANDING = LandingArea(
     folder=f"{CHAT}/{REALTIME}",
-    columns={**MESSAGES.stored_columns, "message_date": "date"},
+    columns={**MESSAGES.stored_columns, **_ARRIVAL},
     partition_by=(TENANT, "message_date"),
 )
 
@@ -32,7 +35,7 @@ LANDING = LandingArea(
 # days on which its messages were sent.
 COUNTED = Table(
     name="slack_counted_messages",
-    columns={**strings(*MESSAGE_KEY, "arrived"), "message_date": "date"},
+    columns={**strings(*MESSAGE_KEY), **_ARRIVAL},
     key=MESSAGE_KEY,
     partition_by=("message_date",),
 )
@@ -44,6 +47,7 @@ CHANNEL_MARKS = Table(
     key=CHANNEL_KEY,
     version=("mark", "earliness"),
     lineage={"earliness": "bigint"},
+    is_state=True,
 )
 
 DEAD_LETTERS = Table(
@@ -67,10 +71,14 @@ def quarantine(lake: Lake, requests: DataFrame) -> None:
         unplaced, "missing channel or ts"
     )
     letters = requests.withColumns({"reason": reason, "record": F.col("body")})
-    lake.insert_new(DEAD_LETTERS, letters.where("reason IS NOT NULL"))
+    letters = letters.where("reason IS NOT NULL")
+    if not letters.isEmpty():
+        lake.insert_new(DEAD_LETTERS, letters)
 
 
-def land(lake: Lake, messages: DataFrame, batch: str) -> None:
+def land(lake: Lake, messages: DataFrame, batch: str | None = None) -> None:
+    """Land a stream's ``batch`` in place of an earlier attempt, or else in a new folder."""
+    batch = batch or f"resume-{uuid.uuid4().hex}"
     lake.land(LANDING, batch, messages.withColumn("message_date", landing_date()))
 
 
@@ -86,24 +94,34 @@ def newest_per_channel(messages: DataFrame) -> DataFrame:
     return latest(candidates, CHANNEL_MARKS.key, CHANNEL_MARKS.version)
 
 
-def arriving(messages: DataFrame, way: str) -> DataFrame:
-    """Note how the messages reach the table, for :func:`store`."""
-    return messages.withColumn("arrived", F.lit(way))
+def arriving(messages: DataFrame, way: str, time: str = "inserted_at") -> DataFrame:
+    """Note how and when the messages reach the table, for :func:`store`."""
+    return messages.withColumns({"arrived": F.lit(way), "ingested_at": F.col(time)})
+
+
+def first_arrivals(messages: DataFrame) -> DataFrame:
+    """Each message's first route and time. Packed into one number, they need no sort."""
+    route = F.array_position(F.lit(list(ROUTES)), F.col("arrived")) - 1
+    first = F.min(F.unix_micros("ingested_at") * 4 + route)
+    return messages.groupBy(*MESSAGE_KEY, "message_date").agg(
+        F.get(F.lit(list(ROUTES)), F.pmod(first, F.lit(4)).cast("int")).alias("arrived"),
+        F.timestamp_micros(F.shiftright(first, 2)).alias("ingested_at"),
+    )
 
 
 def store(lake: Lake, messages: DataFrame) -> None:
-    """Merge messages into their table, and only then count the new ones and move the marks.
+    """Merge messages into their table, then count the new ones, then move the marks.
 
     ``messages`` is read several times; pass it cached or materialized.
     """
     lake.append(MESSAGES, messages)
-    run_together(
-        lake.spark,
-        [
-            partial(lake.insert_new, COUNTED, earliest(messages, MESSAGE_KEY, ARRIVAL_ORDER)),
-            partial(lake.append, CHANNEL_MARKS, newest_per_channel(messages)),
-        ],
-    )
+    account_for(lake, messages)
+
+
+def account_for(lake: Lake, loaded: DataFrame) -> None:
+    """The marks go last, since a catch-up never reads again what lies below them."""
+    lake.insert_new(COUNTED, first_arrivals(loaded))
+    lake.append(CHANNEL_MARKS, newest_per_channel(loaded), rebalance=False)
 
 
 def load_or_divert(lake: Lake, requests: DataFrame) -> None:
@@ -113,6 +131,6 @@ def load_or_divert(lake: Lake, requests: DataFrame) -> None:
             lake.spark,
             [
                 partial(quarantine, lake, requests),
-                partial(lake.append, MESSAGES, webhooks.only_messages(requests)),
+                partial(lake.insert_versions, MESSAGES, webhooks.only_messages(requests)),
             ],
         )

@@ -56,11 +56,13 @@ def current_marks(lake: Lake, table: Table = MARKS) -> DataFrame:
 def reset_marks(lake: Lake, requests: DataFrame, table: Table = MARKS) -> None:
     """Forget the marks that operators' reset ``requests`` name, as of when they asked."""
     resets = only(requests, "action", RESET).groupBy(*MARK_KEY)
-    lake.append(table, resets.agg(F.max("requested_at").alias("reset_at")))
+    lake.insert_versions(table, resets.agg(F.max("requested_at").alias("reset_at")))
 
 
 def advance_marks(lake: Lake, completed: DataFrame, table: Table = MARKS) -> None:
     """Raise the marks to those of the :func:`run_marks` that ended after the last reset."""
-    resets = lake.latest(table).select(*MARK_KEY, "reset_at")
-    counting = lookup(completed, resets, MARK_KEY).where("reset_at IS NULL OR ended_at > reset_at")
-    lake.append(table, counting.groupBy(*MARK_KEY, "reset_at").agg(F.max("mark").alias("mark")))
+    stored = lake.latest(table).selectExpr(*MARK_KEY, "reset_at", "mark AS stored_mark")
+    raising = lookup(completed, stored, MARK_KEY).where(
+        "(reset_at IS NULL OR ended_at > reset_at) AND (stored_mark IS NULL OR mark > stored_mark)"
+    )
+    lake.append(table, raising.groupBy(*MARK_KEY, "reset_at").agg(F.max("mark").alias("mark")))

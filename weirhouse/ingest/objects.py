@@ -1,20 +1,23 @@
 """The two stages of an object sync: land the pages' records, then load the landed files.
 
-Landing ends with the pages' entries in the ledger, and loading with the runs' entries. A job that
-stops earlier repeats only the stage it was in: it overwrites its own landed files, stores no dead
-letter again, and appends table rows that replace their earlier copies.
+A sync goes through its pages in loads of bounded size. Landing ends with the pages' entries in the
+ledger, and loading with the runs' checkpoints. A job that stops earlier repeats only the stage of
+the load that it was in: it overwrites its own landed files, stores no dead letter again, and
+appends table rows that replace their earlier copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.coercion import from_portable, portable_type, to_portable
-from weirhouse.ingest.ledger import Ledger, batch_name
+from weirhouse.ingest.ledger import LANDED, Ledger, batch_name
+from weirhouse.ingest.marks import MARK_KEY
 from weirhouse.model.datasets import TENANT, LandingArea, strings
 from weirhouse.model.objects import (
     BULK,
@@ -26,7 +29,7 @@ from weirhouse.model.objects import (
     service_of,
 )
 from weirhouse.operators.joins import lookup
-from weirhouse.operators.shape import only
+from weirhouse.operators.shape import instalments, only
 from weirhouse.session import cached, materialize, run_together, scratch_scope
 from weirhouse.sources import records
 from weirhouse.sources.records import RUN_KEY
@@ -42,6 +45,7 @@ def _landing_area(service: str, file_format: str, **folders: str) -> LandingArea
         **strings("id"),
         **{name: portable_type(field_type) for name, field_type in fields.items()},
         "run_id": "bigint",
+        "ranks_as": "bigint",
         "page_id": "bigint",
         "position": "int",
         **folders,
@@ -55,18 +59,45 @@ LANDING = {
 }
 
 
-def dated_rows(
-    pages: DataFrame, objects: Sequence[SourceObject], runs: DataFrame | None
-) -> DataFrame:
-    """The pages' rows with the date of their run, which names their landing folder."""
-    # With its size known, this side can be broadcast and the page bodies need no shuffle.
-    dates = materialize(run_dates(pages, RUN_KEY, runs))
-    return records.page_rows(lookup(pages, dates, RUN_KEY), objects)
+@dataclass(frozen=True)
+class Reading:
+    """How a sync reads its pages."""
+
+    lenient_times: bool = False
+    """Whether times may be written in free-form layouts."""
+    cut_offs: DataFrame | None = None
+    """Per tenant and object, the time ``since`` which records are taken."""
+    least_rank: int | None = None
+    """The page id as which all records rank at least."""
+    unfinished: DataFrame | None = None
+    """Runs that are known to lack pages, and so do not complete."""
+
+
+def _run_facts(pages: DataFrame, runs: DataFrame | None, reading: Reading) -> DataFrame:
+    """Per run: the date that names its landing folder, its last page and its cut-off."""
+    facts = run_dates(pages, RUN_KEY, runs, last_page_id=F.max("page_id"))
+    if reading.unfinished is not None:
+        lacking = reading.unfinished.select(*RUN_KEY, F.lit(True).alias("lacks_pages"))
+        last_page_id = F.when(F.col("lacks_pages").isNull(), F.col("last_page_id"))
+        facts = lookup(facts, lacking, RUN_KEY).withColumn("last_page_id", last_page_id)
+    if reading.cut_offs is None:
+        return facts.withColumn("since", F.lit(None).cast("timestamp"))
+    return lookup(facts, reading.cut_offs.select(*MARK_KEY, "since"), MARK_KEY)
+
+
+def _rows_to_land(pages: DataFrame, objects: Sequence[SourceObject], reading: Reading) -> DataFrame:
+    rows = records.page_rows(pages, objects, lenient_times=reading.lenient_times)
+    if reading.cut_offs is not None:
+        # A row without a position still accounts for its page, but is no record.
+        taken = F.expr("CASE WHEN since IS NULL OR updated_at >= since THEN position END")
+        rows = rows.withColumn("position", taken)
+    return rows.withColumn("ranks_as", F.greatest("ranks_as", F.lit(reading.least_rank)))
 
 
 def page_summaries(rows: DataFrame) -> DataFrame:
     """One row per fetch. Invalid records move the mark too, or they would be read forever."""
-    page = ["page_id", *RUN_KEY, "page_key", "next_cursor", "mode", "readable", "run_date"]
+    page = ["page_id", *RUN_KEY, "page_key", "next_cursor", "mode", "readable"]
+    page += ["run_date", "since", "last_page_id"]
     updated_at = F.col("updated_at") if "updated_at" in rows.columns else F.lit(None)
     return rows.groupBy(*page).agg(
         F.count_if(records.is_valid()).alias("row_count"),
@@ -94,8 +125,8 @@ def quarantine(
     lake.insert_new(Ledger(lake, service).dead_letter_table, letters)
 
 
-def land(lake: Lake, objects: Sequence[SourceObject], rows: DataFrame, load_no: int) -> None:
-    """Land the valid ones of :func:`dated_rows`, quarantine the others and commit the pages."""
+def _land(lake: Lake, objects: Sequence[SourceObject], rows: DataFrame, load_no: int) -> None:
+    """Land the valid ones of :func:`_rows_to_land`, quarantine the others and commit the pages."""
     service = service_of(objects)
     ledger = Ledger(lake, service)
     portable = {name: to_portable(name, kind) for name, kind in combined_fields(objects).items()}
@@ -111,40 +142,108 @@ def land(lake: Lake, objects: Sequence[SourceObject], rows: DataFrame, load_no:
                 partial(quarantine, lake, objects, rows, fetches),
             ],
         )
-    lake.append(ledger.page_table, fetches, atomic=True)
-    ledger.record_runs(ledger.run_totals(load_no), load_no, loaded=False)
+    lake.append(ledger.page_table, fetches)
+    runs = fetches.groupBy(*RUN_KEY).agg(F.min("run_date").alias("run_date"))
+    ledger.record(runs.withColumn("stage", F.lit(LANDED)))
+
+
+def _landings(
+    lake: Lake,
+    objects: Sequence[SourceObject],
+    pending: DataFrame,
+    runs: DataFrame | None,
+    reading: Reading,
+) -> Iterator[int]:
+    """Land the pages in ascending ranges of ids, and yield the number of each committed load."""
+    ledger = Ledger(lake, service_of(objects))
+    # With its size known, this side can be broadcast and the page bodies need no shuffle.
+    facts, parts = run_together(
+        lake.spark,
+        [
+            partial(materialize, _run_facts(pending, runs, reading)),
+            partial(list, instalments(pending, "page_id", at_least=1)),
+        ],
+    )
+    for load_no, pages in enumerate(parts, ledger.next_load_no()):
+        rows = _rows_to_land(lookup(pages, facts, RUN_KEY), objects, reading)
+        with scratch_scope(), ledger.failures_of(pages):
+            _land(lake, objects, rows, load_no)
+        yield load_no
 
 
-def load_landed(lake: Lake, service: str) -> None:
-    """Merge every load that is landed but not loaded into the object tables."""
-    ledger = Ledger(lake, service)
+def _load(ledger: Ledger, failures: dict[str, Exception]) -> None:
+    """Merge the landed loads into the object tables. An object that fails holds up no other."""
+
+    def merge(obj: SourceObject, landed: DataFrame, load_no: int) -> None:
+        own = as_stored(obj, only(landed, "object_name", obj.name))
+        try:
+            ledger.lake.append(obj.table, own.withColumn("load_no", F.lit(load_no)), rebalance=False)
+        except Exception as failure:
+            ledger.record_failure(ledger.load_pages(load_no, [obj.name]), failure)
+            failures[obj.name] = failure
+
     for load_no, names in ledger.open_loads().items():
-        landed = lake.landed(LANDING[service], batch_name(load_no))
-        landed = landed.withColumn("load_no", F.lit(load_no))
-        merges = [partial(_merge, lake, obj, landed) for obj in objects_named(service, names)]
-        run_together(lake.spark, merges)
-        ledger.record_runs(ledger.run_totals(load_no), load_no, loaded=True)
+        landed = ledger.lake.landed(LANDING[ledger.service], batch_name(load_no))
+        due = [obj for obj in objects_named(ledger.service, names) if obj.name not in failures]
+        run_together(ledger.lake.spark, [partial(merge, obj, landed, load_no) for obj in due])
+        if merged := [name for name in names if name not in failures]:
+            ledger.finish_load(load_no, merged)
+
+
+def _raise_first(failures: dict[str, Exception]) -> None:
+    if failures:
+        raise next(iter(failures.values()))
 
 
-def _merge(lake: Lake, obj: SourceObject, landed: DataFrame) -> None:
-    fields = {name: from_portable(name, kind) for name, kind in obj.fields.items()}
-    own = only(landed, "object_name", obj.name)
-    lake.append(obj.table, own.withColumns(fields), rebalance=False)
+def as_stored(obj: SourceObject, landed: DataFrame) -> DataFrame:
+    """Landed records of one object, with the types of its table."""
+    return landed.withColumns({name: from_portable(name, kind) for name, kind in obj.fields.items()})
 
 
 def land_new_pages(
     lake: Lake, objects: Sequence[SourceObject], pages: DataFrame, runs: DataFrame | None = None
+) -> list[int]:
+    """Land the objects' pages that the ledger does not know yet; return the loads' numbers."""
+    pending = Ledger(lake, service_of(objects)).unread(records.pages_of(pages, objects))
+    with scratch_scope():
+        return list(_landings(lake, objects, pending, runs, Reading()))
+
+
+def load_landed(lake: Lake, service: str) -> None:
+    """Merge every load that is landed but not loaded into the object tables."""
+    failures = {}
+    _load(Ledger(lake, service), failures)
+    _raise_first(failures)
+
+
+def sync_unread(
+    lake: Lake,
+    objects: Sequence[SourceObject],
+    pending: DataFrame,
+    runs: DataFrame | None,
+    reading: Reading,
 ) -> None:
-    """Land every record of the objects' pages that the ledger does not know yet."""
-    ledger = Ledger(lake, service_of(objects))
-    pending = ledger.unread(records.pages_of(pages, objects))
+    """Land and load pages load by load, after whatever an earlier sync left undone.
+
+    A failure leaves its runs FAILED in the ledger. If it was that of one object's table, it is
+    raised only after all other objects are loaded.
+    """
+    ledger, failures = Ledger(lake, service_of(objects)), {}
+    if lake.exists(ledger.page_table):
+        _load(ledger, failures)
     with scratch_scope():
-        land(lake, objects, dated_rows(pending, objects, runs), ledger.next_load_no())
+        for _ in _landings(lake, objects, pending, runs, reading):
+            _load(ledger, failures)
+    _raise_first(failures)
 
 
 def sync_pages(
-    lake: Lake, objects: Sequence[SourceObject], pages: DataFrame, runs: DataFrame | None = None
+    lake: Lake,
+    objects: Sequence[SourceObject],
+    pages: DataFrame,
+    runs: DataFrame | None = None,
+    reading: Reading = Reading(),
 ) -> None:
-    """Land and load new pages, and finish whatever an earlier sync left undone."""
-    land_new_pages(lake, objects, pages, runs)
-    load_landed(lake, service_of(objects))
+    """:func:`sync_unread` for those of the objects' pages that the ledger does not know yet."""
+    pending = Ledger(lake, service_of(objects)).unread(records.pages_of(pages, objects))
+    sync_unread(lake, objects, pending, runs, reading)

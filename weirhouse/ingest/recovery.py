@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from weirhouse.model.objects import CHAT
 from weirhouse.model.runs import FAILED, RUNNING
 from weirhouse.operators.joins import lookup
 from weirhouse.operators.latest import latest
-from weirhouse.operators.shape import union_all
+from weirhouse.operators.shape import only, union_all
 from weirhouse.session import materialize
 from weirhouse.sources.history import message_rows
 from weirhouse.storage.lake import Lake
@@ -23,16 +25,19 @@ from weirhouse.storage.lake import Lake
 SYNC_EVENT = "REALTIME_SYNC"
 
 
-def above_marks(history: DataFrame, marks: DataFrame) -> DataFrame:
-    """The messages that reading each marked channel's history after its ``mark`` returns.
+def thread_floor() -> Column:
+    """What must lie above a channel's mark for a history row to be read; null if it never is.
 
-    Replies come with their parent, so those to a parent at or below the mark are not among them.
+    Replies come with their parent, so those to a parent at or below the mark are not read.
     """
-    mark = F.col("mark")
-    parent_is_read = is_empty("parent_ts") | (ts_value("parent_ts") > mark)
-    newer = lookup(message_rows(history), marks, CHANNEL_KEY, "inner").where(
-        (ts_value("ts") > mark) & parent_is_read
-    )
+    sent, parent = ts_value("ts"), ts_value("parent_ts")
+    return F.when(is_empty("parent_ts") | (sent <= parent), sent).when(parent < sent, parent)
+
+
+def above_marks(history: DataFrame, marks: DataFrame) -> DataFrame:
+    """The messages that reading each marked channel's history after its ``mark`` returns."""
+    marked = lookup(message_rows(history), marks, CHANNEL_KEY, "inner")
+    newer = marked.where(thread_floor() > F.col("mark"))
     messages = latest(newer, MESSAGE_KEY, MESSAGES.version).withColumn("source", F.lit(REALTIME))
     return messages.select(*MESSAGES.stored_columns, "message_date", "mark")
 
@@ -41,24 +46,25 @@ def catch_up(lake: Lake, history: DataFrame) -> DataFrame:
     """Fill the gap after each channel's mark and return the messages read, with that mark."""
     caught = _load_gap(lake, history)
     counts = caught.groupBy(TENANT).count()
-    _audit(lake, counts, SYNC_EVENT, F.format_string("caught up %d from history", "count"))
+    audit(lake, counts, SYNC_EVENT, F.format_string("caught up %d from history", "count"))
     return caught
 
 
-def recover(lake: Lake, history: DataFrame) -> None:
-    """Drain the backlog, then catch up from history.
+def recover(lake: Lake, history: DataFrame, tenants: Sequence[str] | None = None) -> None:
+    """Drain the backlog of these tenants, or of all, then catch them up from history.
 
     If a load fails, the entries that it had not released stay in the backlog, the failure is
     audited and raised, and the next recovery tries again.
     """
-    entries = materialize(backlog.waiting(lake).withColumn("drained_at", F.current_timestamp()))
+    waiting = only(backlog.waiting(lake), TENANT, tenants)
+    entries = materialize(waiting.withColumn("drained_at", F.current_timestamp()))
     try:
         backlog.drain(lake, entries)
-        caught = _load_gap(lake, history)
+        caught = _load_gap(lake, only(history, "org_id", tenants))
     except Exception as failure:
         streams = union_all([entries, lake.versions(live.CHANNEL_MARKS)]).select(TENANT).distinct()
         detail = F.lit(f"{RUNNING} -> {FAILED}. recovery failed: {failure}")
-        _audit(lake, streams, "STATUS_CHANGE", detail)
+        audit(lake, only(streams, TENANT, tenants), "STATUS_CHANGE", detail)
         raise
     counts = (
         union_all([entries.select(TENANT, "drained_at"), caught.select(TENANT, "mark")])
@@ -66,17 +72,20 @@ def recover(lake: Lake, history: DataFrame) -> None:
         .agg(F.count("drained_at").alias("drained"), F.count("mark").alias("caught_up"))
     )
     detail = F.format_string("drained %d, caught up %d from history", "drained", "caught_up")
-    _audit(lake, counts, SYNC_EVENT, detail)
+    audit(lake, counts, SYNC_EVENT, detail)
 
 
 def _load_gap(lake: Lake, history: DataFrame) -> DataFrame:
     """History comes newest first, so the marks may move only once the whole gap is loaded."""
     marks = materialize(lake.latest(live.CHANNEL_MARKS).select(*CHANNEL_KEY, "mark"))
     caught = materialize(above_marks(history, marks))
-    live.store(lake, live.arriving(caught, live.FROM_HISTORY))
+    arrivals = live.arriving(caught, live.FROM_HISTORY)
+    live.land(lake, arrivals)
+    live.store(lake, arrivals)
     return caught
 
 
-def _audit(lake: Lake, tenants: DataFrame, event: str, detail: Column) -> None:
+def audit(lake: Lake, tenants: DataFrame, event: str, detail: Column) -> None:
+    """Write an audit entry about the live stream of each of the tenants."""
     streams = tenants.withColumns({"org_id": F.col(TENANT), "object_name": F.lit(REALTIME)})
     Ledger(lake, CHAT).audit(streams, event, detail)

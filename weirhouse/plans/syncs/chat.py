@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +25,14 @@ from weirhouse.model.chat import (
 from weirhouse.model.datasets import TENANT
 from weirhouse.model.logs import CHAT_CHANNELS, CHAT_HISTORY, CHAT_USERS, SYNC_RUNS
 from weirhouse.operators.ordered import overall, row_position, scan
-from weirhouse.operators.shape import conform, instalments, only, union_all
+from weirhouse.operators.shape import instalments, only, union_all
 from weirhouse.plans.views.curated import publish_latest
 from weirhouse.session import cached
+from weirhouse.settings import configured_time
 from weirhouse.sources.history import message_versions
 from weirhouse.sources.raw import RawLogs
 from weirhouse.storage.lake import Lake
 
-STREAM_STOP = datetime(2026, 3, 1, tzinfo=UTC)
-ENDPOINT_STOP = datetime(2026, 3, 4, tzinfo=UTC)
-
 
 def chat_history_backfill(
     spark: SparkSession,
@@ -82,9 +80,9 @@ def chat_directory_sync(
 
 
 def _load_all_versions(lake: Lake, raw: RawLogs) -> None:
-    """Append one version per fetch of a message and one per live delivery."""
+    """Store one version per fetch of a message and one per live delivery, each once."""
     sources = [message_versions(raw.read(CHAT_HISTORY)), raw.live_deliveries()]
-    lake.append(MESSAGES, union_all(conform(rows, MESSAGES.stored_columns) for rows in sources))
+    lake.insert_versions(MESSAGES, union_all(sources))
 
 
 def chat_message_merge(
@@ -96,15 +94,18 @@ def chat_message_merge(
     """
     lake = Lake(spark, lake_dir)
     _load_all_versions(lake, RawLogs(spark, data_dir))
-    seen_in = (
+    publish_latest(lake, MESSAGES)
+    values = [name for name in MESSAGES.columns if name not in MESSAGE_KEY]
+    return (
         lake.versions(MESSAGES)
-        .groupBy(*MESSAGE_KEY)
+        .groupBy(*reversed(MESSAGE_KEY))
         .agg(
+            F.max_by(F.struct(*values), F.struct(*MESSAGES.version)).alias("winner"),
             F.bool_or(F.col("source") == HISTORICAL).alias("in_history"),
             F.bool_or(F.col("source") == REALTIME).alias("in_stream"),
         )
+        .select(*MESSAGE_KEY, "winner.*", "in_history", "in_stream")
     )
-    return publish_latest(lake, MESSAGES).join(seen_in, list(MESSAGE_KEY))
 
 
 def bronze_compaction(
@@ -136,7 +137,7 @@ def chat_catch_up(
     data_dir: str,
     *,
     lake_dir: str | None = None,
-    stopped_at: datetime = STREAM_STOP,
+    stopped_at: datetime | None = None,
 ) -> DataFrame:
     """Fill the gap of a stream that stopped, from history newer than each channel's mark.
 
@@ -144,6 +145,7 @@ def chat_catch_up(
     were caught up, numbered oldest first in their channel, with its mark before and after.
     """
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
+    stopped_at = stopped_at or configured_time(spark, "stopped_at")
     with cached(raw.live_deliveries().where(F.col("received_at") < instant(stopped_at))) as seen:
         live.store(lake, live.arriving(seen, live.DIRECTLY))
     caught = recovery.catch_up(lake, raw.read(CHAT_HISTORY))
@@ -196,8 +198,8 @@ def chat_stream_recover(
     data_dir: str,
     *,
     lake_dir: str | None = None,
-    paused_at: datetime = STREAM_STOP,
-    crashed_at: datetime = ENDPOINT_STOP,
+    paused_at: datetime | None = None,
+    crashed_at: datetime | None = None,
 ) -> DataFrame:
     """Bring a stream that was paused and then crashed up to date, counting each message once.
 
@@ -205,6 +207,8 @@ def chat_stream_recover(
     Recovery drains the backlog and then catches up from history. Returns the counts per channel.
     """
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
+    paused_at = paused_at or configured_time(spark, "paused_at")
+    crashed_at = crashed_at or configured_time(spark, "crashed_at")
     running = F.col("received_at") < instant(paused_at)
     received = raw.live_deliveries().where(F.col("received_at") < instant(crashed_at))
     with cached(received):
@@ -212,3 +216,10 @@ def chat_stream_recover(
         backlog.buffer(lake, received.where(~running))
     recovery.recover(lake, raw.read(CHAT_HISTORY))
     return recovery_summary(lake)
+
+
+def resume_tenant(spark: SparkSession, data_dir: str, *, lake_dir: str, tenant: str) -> DataFrame:
+    """Drain one tenant's backlog in an existing lake and catch it up; no other tenant is touched."""
+    lake = Lake(spark, lake_dir)
+    recovery.recover(lake, RawLogs(spark, data_dir).read(CHAT_HISTORY), [tenant])
+    return only(recovery_summary(lake), "org_id", tenant)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +16,21 @@ from weirhouse.functions.times import (
     seconds_before,
 )
 from weirhouse.ingest import marks
+from weirhouse.ingest.live import CHANNEL_MARKS
 from weirhouse.ingest.marks import MARK_KEY, OVERLAP_SECONDS, REFRESH, RESET, SYNC
 from weirhouse.model.datasets import TENANT
 from weirhouse.model.logs import SYNC_REQUESTS, SYNC_RUNS
-from weirhouse.model.objects import CRM, CRM_OBJECTS, INCREMENTAL_OBJECTS, names_of
+from weirhouse.model.objects import CHAT, CRM, CRM_OBJECTS, INCREMENTAL_OBJECTS, names_of
 from weirhouse.operators.as_of import greatest_so_far
 from weirhouse.operators.latest import earliest
 from weirhouse.operators.ordered import OrderedGroups, max_before, row_position, running_max, scan
 from weirhouse.operators.shape import only, union_all
 from weirhouse.session import materialize
+from weirhouse.settings import configured_time
 from weirhouse.sources.raw import RawLogs, open_tables
 from weirhouse.sources.records import OBJECT_RECORD_KEY, RUN_KEY, is_valid, page_rows
 from weirhouse.storage.lake import Lake
 
-EXTRACT_MARK = datetime(2026, 3, 1, tzinfo=UTC)
-
 # How far the logs reach. A sync starts from marks of its own, which say how far it has loaded.
 FETCHED_MARKS = replace(marks.MARKS, name="hubspot_fetched_marks")
 
@@ -56,6 +56,18 @@ def crm_sync_marks(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
     )
 
 
+def stored_marks(spark: SparkSession, data_dir: str, *, tenant: str | None = None) -> DataFrame:
+    """List the marks of a lake from which its next CRM sync and chat catch-up start."""
+    lake = Lake(spark, data_dir)
+    objects = marks.current_marks(lake).selectExpr(
+        f"'{CRM}' AS service", "org_id", "object_name AS subject", "mark"
+    )
+    channels = lake.latest(CHANNEL_MARKS).selectExpr(
+        f"'{CHAT}'", TENANT, "channel_id", "timestamp_seconds(mark)"
+    )
+    return only(objects.union(channels), "org_id", tenant)
+
+
 def plan_requests(requests: DataFrame, completed: DataFrame, overlap_seconds: int) -> DataFrame:
     """Mode and cut-off of each sync request, given the marks of the ``completed`` runs."""
     # At one instant runs end first, then resets take effect, and then requests are answered.
@@ -100,10 +112,11 @@ def crm_modified_since(
     spark: SparkSession,
     data_dir: str,
     *,
-    mark: datetime = EXTRACT_MARK,
+    mark: datetime | None = None,
     overlap_seconds: int = OVERLAP_SECONDS,
 ) -> DataFrame:
     """Extract the current CRM records modified since a mark less the overlap, oldest first."""
+    mark = mark or configured_time(spark, "mark")
     current = open_tables(spark, data_dir).records(INCREMENTAL_OBJECTS, ["updated_at"])
     modified = current.where(F.col("updated_at") >= seconds_before(instant(mark), overlap_seconds))
     modified = materialize(modified.select(*OBJECT_RECORD_KEY, "updated_at"))

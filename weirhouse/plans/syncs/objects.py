@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,9 @@ from weirhouse.model.objects import (
     BULK_OBJECTS,
     CRM,
     CRM_OBJECTS,
+    DATETIME,
     OBJECTS,
+    RECORD_KEY,
     SourceObject,
     combined_fields,
     objects_named,
@@ -30,13 +32,12 @@ from weirhouse.operators.joins import lookup
 from weirhouse.operators.shape import only, union_all
 from weirhouse.plans.views.curated import publish_latest
 from weirhouse.session import materialize, run_together
+from weirhouse.settings import configured_time
 from weirhouse.sources import records
-from weirhouse.sources.raw import RawLogs
+from weirhouse.sources.raw import LEGACY_SHIFT, RawLogs
 from weirhouse.sources.records import OBJECT_RECORD_KEY, RUN_KEY
 from weirhouse.storage.lake import Lake
 
-FIRST_LOAD_END = datetime(2026, 3, 1, tzinfo=UTC)
-
 
 def _published_tables(lake: Lake, objects: Sequence[SourceObject]) -> DataFrame:
     run_together(lake.spark, [partial(publish_latest, lake, obj.table) for obj in objects])
@@ -50,15 +51,18 @@ def bulk_export_sync(
     lake_dir: str | None = None,
     objects: Sequence[str] | None = None,
     tenants: Sequence[str] | None = None,
+    lenient_times: bool = False,
 ) -> DataFrame:
     """Sync bulk exports from CSV pages into one typed, de-duplicated table per object.
 
     Valid records are landed as JSON and merged by tenant and id; the others are quarantined. A
-    record that later exports lack stays. Returns the tables together, with each record's page.
+    record that later exports lack stays. With ``lenient_times``, free-form times are read too.
+    Returns the tables together, with each record's page.
     """
     chosen = objects_named(BULK, objects)
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
-    ingest.sync_pages(lake, chosen, only(raw.pages(BULK), "org_id", tenants), raw.read(SYNC_RUNS))
+    pages = only(raw.pages(BULK), "org_id", tenants)
+    ingest.sync_pages(lake, chosen, pages, raw.read(SYNC_RUNS), ingest.Reading(lenient_times))
     return _published_tables(lake, chosen)
 
 
@@ -87,19 +91,21 @@ def crm_full_sync(
     objects: Sequence[str] | None = None,
     tenants: Sequence[str] | None = None,
     full_refresh: bool = True,
+    lenient_times: bool = False,
 ) -> DataFrame:
     """Sync CRM objects from JSON pages into one typed, de-duplicated table per object.
 
-    By default every page is read and the stored marks are ignored; without ``full_refresh`` only
-    new pages are read, from the marks that no operator has reset. The record loaded last wins,
-    whatever its own time. Returns the tables together, with each record's page.
+    By default every record is loaded and the stored marks are ignored; without ``full_refresh``
+    only those since the marks that no operator has reset. The record fetched last wins, whatever
+    its own time. With ``lenient_times``, free-form times are read too. Returns the tables
+    together, with each record's page.
     """
     chosen = objects_named(CRM, objects)
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
     pages = only(raw.pages(CRM), "org_id", tenants)
     if not full_refresh and raw.has(SYNC_REQUESTS):
         reset_marks(lake, raw.read(SYNC_REQUESTS))
-    sync_crm(lake, pages, raw.read(SYNC_RUNS), chosen, full_refresh)
+    sync_crm(lake, pages, raw.read(SYNC_RUNS), chosen, full_refresh, lenient_times=lenient_times)
     return _published_tables(lake, chosen)
 
 
@@ -108,7 +114,7 @@ def crm_incremental_sync(
     data_dir: str,
     *,
     lake_dir: str | None = None,
-    first_load_end: datetime = FIRST_LOAD_END,
+    first_load_end: datetime | None = None,
     overlap_seconds: int = OVERLAP_SECONDS,
 ) -> DataFrame:
     """Load the CRM pages fetched before a time, then only the changes that the later ones hold.
@@ -118,25 +124,49 @@ def crm_incremental_sync(
     """
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
     pages, runs = raw.pages(CRM), raw.read(SYNC_RUNS)
-    early = F.col("fetched_at") < instant(first_load_end)
+    early = F.col("fetched_at") < instant(first_load_end or configured_time(spark, "first_load_end"))
     sync_crm(lake, pages.where(early), runs, overlap_seconds=overlap_seconds)
-    plan = sync_crm(lake, pages.where(~early), runs, overlap_seconds=overlap_seconds)
+    later = pages.where(~early)
+    plan = sync_crm(lake, later, runs, overlap_seconds=overlap_seconds, replace_loaded=True)
     # If an earlier call loaded the later pages, nothing was left to do and its plan is reported.
-    loaded = Ledger(lake, CRM).pages().join(pages.where(~early), "page_id", "semi")
-    if load_no := loaded.agg(F.max("load_no")).first()[0]:
+    loaded = Ledger(lake, CRM).pages().join(later, "page_id", "semi")
+    if load_no := loaded.agg(F.min("load_no")).first()[0]:
         plan = saved_plan(lake, load_no)
 
     current = lake.records(CRM_OBJECTS).withColumn("org_id", F.col(TENANT))
-    planned = lookup(current, plan.withColumnRenamed("load_no", "last_load_no"), MARK_KEY)
+    planned = lookup(current, plan.withColumnRenamed("load_no", "planned_for"), MARK_KEY)
     return planned.selectExpr(
         *OBJECT_RECORD_KEY,
         "page_id",
         "updated_at",
-        "if(load_no = last_load_no, mode, 'first') AS loaded_by",
+        "if(load_no >= planned_for, mode, 'first') AS loaded_by",
         "since",
     )
 
 
+def legacy_pages_sync(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+    """Load the pages of an earlier release, reading their free-form times leniently.
+
+    They rank below all current pages, so they only fill gaps. Returns the records that count
+    because of them, each with its object's time field.
+    """
+    lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
+
+    def sync(service: str) -> DataFrame:
+        objects, reading = OBJECTS[service], ingest.Reading(lenient_times=True)
+        ingest.sync_pages(lake, objects, raw.legacy_pages(service), reading=reading)
+        times = [name for name, kind in combined_fields(objects).items() if kind is DATETIME]
+        restored = lake.records(objects, times).where(F.col("page_id") < LEGACY_SHIFT // 2)
+        return restored.select(
+            records.table_name(service).alias("table_name"),
+            *RECORD_KEY,
+            (F.col("page_id") - LEGACY_SHIFT).alias("page_id"),
+            F.coalesce(*times).alias("record_time"),
+        )
+
+    return union_all(run_together(spark, [partial(sync, service) for service in OBJECTS]))
+
+
 def _quarantine(lake: Lake, pages: DataFrame, service: str) -> DataFrame:
     objects = OBJECTS[service]
     rows = records.page_rows(pages, objects)
