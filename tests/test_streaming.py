@@ -12,8 +12,10 @@ from tests.builders import at, crm_page, crm_result, delivery, log_frame, log_ta
 from tests.compare import rows_of
 from tests.crashes import RefusingLake, run_through_crashes
 from weirhouse.ingest import backlog, live
+from weirhouse.ingest.objects import sync_pages
 from weirhouse.model import logs
 from weirhouse.model.chat import MESSAGES
+from weirhouse.model.objects import DEALS
 from weirhouse.sources.webhooks import classified, live_deliveries
 from weirhouse.streaming import bounded_dedup, counters, crm_pages, pause_resume, realtime
 from weirhouse.streaming.timeline_feed import FEED, feed_batch
@@ -81,33 +83,34 @@ def test_counts_survive_replays_and_an_early_delivery_that_comes_last(lake, batc
     def totals():
         return rows_of(counters.volume_by(lake, "hour_start").drop("org_id"))
 
-    counters.count_batch(lake, batch(delivery(6, SENT), delivery(9000, SENT)), 0)
+    counters.count_batch(lake, batch(delivery(6, SENT), delivery(9000, SENT)))
     assert totals() == [(at(0), 2, 1, 1)]
-    for batch_id, minute in ((1, 5), (1, 5), (2, 7)):
-        counters.count_batch(lake, batch(delivery(minute, SENT)), batch_id)
+    for minute in (5, 5, 7):
+        counters.count_batch(lake, batch(delivery(minute, SENT)))
     assert totals() == [(at(0), 4, 1, 0)]
 
 
 def test_a_paused_stream_buffers_across_batches_and_drains_on_resume(spark, lake, batch):
     changes = [state_change(0, "RUNNING"), state_change(10, "PAUSED")]
 
-    def states():
-        return log_frame(spark, logs.STREAM_STATES, changes)
+    def route(lake, messages):
+        states = log_frame(spark, logs.STREAM_STATES, changes)
+        pause_resume.route_batch(lake, states, messages, states)
 
     def sizes():
         return lake.latest(MESSAGES).count(), backlog.waiting(lake).count()
 
-    pause_resume.route_batch(lake, states(), batch(delivery(1, "1"), delivery(11, "2")), 0)
-    pause_resume.route_batch(lake, states(), batch(delivery(12, "2"), delivery(13, "3")), 1)
+    route(lake, batch(delivery(1, "1"), delivery(11, "2")))
+    route(lake, batch(delivery(12, "2"), delivery(13, "3")))
     assert sizes() == (1, 2)
 
     changes += [state_change(20, "RUNNING"), state_change(30, "FAILED")]
     later = batch(delivery(21, "4"), delivery(31, "5"), delivery(32, "2"))
-    run_through_crashes(lake, lambda lake: pause_resume.route_batch(lake, states(), later, 2))
+    run_through_crashes(lake, lambda lake: route(lake, later))
     assert sizes() == (4, 2)
 
     changes.append(state_change(40, "RUNNING"))
-    pause_resume.drain_resumed(lake, states())
+    route(lake, batch())
     assert sizes() == (5, 0) and lake.versions(live.COUNTED).count() == 5
     outcomes = pause_resume.outcomes(lake)
     assert rows_of(outcomes, "message_id", "deliveries", "outcome", "ingested_at") == [
@@ -126,6 +129,12 @@ def test_bounded_dedup_forgets_a_message_but_not_within_the_hour(lake, logged):
     assert rows_of(lake.versions(bounded_dedup.PASSED_ON), "sequence") == [(0,), (500,), (501,)]
 
 
+def test_bounded_dedup_passes_a_first_delivery_that_comes_late_and_only_once(lake, batch):
+    for minute, ts in ((5000, "1"), (1430, "2"), (1430, "2"), (1450, "2"), (1400, "2")):
+        bounded_dedup.pass_on(lake, batch(delivery(minute, ts)), bounded_dedup.MEMORY_SECONDS)
+    assert rows_of(lake.versions(bounded_dedup.PASSED_ON), "sequence") == [(1430,), (5000,)]
+
+
 def test_the_feed_is_never_changed_by_renames_redeliveries_or_replays(spark, lake, batch):
     def feed(name, *deliveries):
         listing = {"listing_id": 1, "org_id": "org1", "fetched_at": at(0), "id": "C1", "name": name}
@@ -151,7 +160,9 @@ def test_revenue_follows_a_moving_deal_whatever_the_order_of_pages(spark, lake):
         return crm_page(page_id, [crm_result("d", company_id=company, stage=stage, amount="10")])
 
     company = crm_page(4, [crm_result("b", name="Bee")], object_name="Companies")
+    sync_pages(lake, [DEALS], log_frame(spark, logs.CRM_PAGES, [deal(2, "a", "open")]))
     assert revenue_after(0, deal(2, "a", "open")) == [("a", None, 0, 10)]
     for _ in range(2):
         assert revenue_after(1, deal(3, "b", "closedwon")) == [("b", None, 10, 0)]
     assert revenue_after(2, deal(1, "c", "open"), company) == [("b", "Bee", 10, 0)]
+    assert rows_of(lake.latest(DEALS.table), "company_id", "stage") == [("b", "closedwon")]

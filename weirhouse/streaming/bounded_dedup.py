@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from weirhouse.functions.times import MICROS_PER_SECOND, micros_between
+from weirhouse.functions.times import MICROS_PER_SECOND, micros_between, seconds_before, utc_date
 from weirhouse.model.chat import MESSAGE_KEY, MESSAGES
 from weirhouse.model.datasets import Table
 from weirhouse.model.logs import CHAT_WEBHOOKS
 from weirhouse.operators.joins import lookup
-from weirhouse.operators.latest import thin_copies
+from weirhouse.operators.latest import earliest
 from weirhouse.operators.shape import conform
 from weirhouse.session import materialize
+from weirhouse.sources.messages import ARRIVAL_ORDER
 from weirhouse.sources.raw import RawLogs
 from weirhouse.sources.webhooks import live_deliveries
 from weirhouse.storage.lake import Lake
@@ -21,25 +21,39 @@ from weirhouse.streaming.runner import Stream
 
 MEMORY_SECONDS = 3600
 
-PASSED_ON = Table("slack_passed_deliveries", MESSAGES.stored_columns, (*MESSAGE_KEY, "sequence"))
+PASSED_ON = Table(
+    name="slack_passed_deliveries",
+    columns=MESSAGES.stored_columns,
+    key=(*MESSAGE_KEY, "sequence"),
+    partition_by=("processing_date",),
+)
 
 
-def dedup_stream(lake: Lake, memory_seconds: int = MEMORY_SECONDS) -> Stream:
-    """Pass a delivery on unless its message is remembered. Input must come in arrival order.
+def pass_on(lake: Lake, messages: DataFrame, memory_seconds: int) -> None:
+    """Write each message's first delivery of a batch, unless one near it in time was passed on.
 
-    The watermark expires remembered messages, so state grows with the rate of messages and not
-    with the age of the stream. The file sink writes each passed delivery exactly once.
+    The memory is the part of the table that lies within ``memory_seconds`` of the batch, so it
+    grows with the rate of messages and not with the age of the stream. A watermark would bound it
+    too, but would drop a first delivery that reaches the stream late.
     """
+    firsts = materialize(earliest(conform(messages, PASSED_ON.columns), MESSAGE_KEY, ARRIVAL_ORDER))
+    start, end = (seconds_before("inserted_at", s) for s in (memory_seconds, -memory_seconds))
+    days = firsts.select(F.explode(F.sequence(utc_date(start), utc_date(end))).alias("processing_date"))
+    since = firsts.agg(F.unix_micros(F.min(start))).first()[0]
+    remembered = (
+        lake.versions_near(PASSED_ON, days)
+        .where(F.col("inserted_at") >= F.timestamp_micros(F.lit(since)))
+        .select(F.struct(*MESSAGE_KEY).alias("message"), F.col("inserted_at").alias("passed_at"))
+    )
+    is_repeat = (F.struct(*MESSAGE_KEY) == F.col("message")) & F.col("passed_at").between(start, end)
+    lake.append(PASSED_ON, firsts.join(remembered, is_repeat, "anti"))
 
-    def sink(deliveries: DataFrame) -> DataStreamWriter:
-        passed = (
-            thin_copies(conform(live_deliveries(deliveries), PASSED_ON.columns), MESSAGE_KEY)
-            .withWatermark("inserted_at", f"{memory_seconds} seconds")
-            .dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
-        )
-        return passed.writeStream.format("parquet").option("path", lake.folder(PASSED_ON))
 
-    return Stream(lake, "bounded_dedup", CHAT_WEBHOOKS, sink)
+def dedup_stream(lake: Lake, memory_seconds: int = MEMORY_SECONDS) -> Stream:
+    def handle(messages: DataFrame, _: int) -> None:
+        pass_on(lake, messages, memory_seconds)
+
+    return Stream(lake, "bounded_dedup", [CHAT_WEBHOOKS], handle, live_deliveries)
 
 
 def dedup_report(messages: DataFrame, passed: DataFrame, memory_seconds: int) -> DataFrame:

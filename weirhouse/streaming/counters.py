@@ -20,27 +20,25 @@ from weirhouse.session import cached, run_together
 from weirhouse.sources.raw import RawLogs
 from weirhouse.sources.webhooks import live_deliveries
 from weirhouse.storage.lake import Lake
-from weirhouse.streaming.runner import Stream, each_batch
+from weirhouse.streaming.runner import Stream
 
 LATE_AFTER_SECONDS = 300
 
 _MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
-_MESSAGE = (*MESSAGE_KEY, "message_date", "hour_start")
 _CELL = (*CHANNEL_KEY, "hour_start")
 _FIGURES = ("deliveries", "messages", "late_messages")
 
-# The durable record of counted messages: one row per message and batch that delivered it.
+# The durable record of counted messages: one row per delivery.
 ARRIVALS = Table(
     name="slack_arrivals",
     columns={
         **strings(*MESSAGE_KEY),
         "message_date": "date",
         "hour_start": "timestamp",
-        "batch_id": "bigint",
-        "deliveries": "bigint",
+        "delivery_id": "bigint",
         "late": "boolean",
     },
-    key=(*MESSAGE_KEY, "batch_id"),
+    key=("delivery_id",),
     partition_by=("message_date",),
 )
 
@@ -53,58 +51,53 @@ VOLUME = Table(
         **dict.fromkeys(_FIGURES, "bigint"),
     },
     key=_CELL,
-    version=("batch_id",),
-    lineage={"batch_id": "bigint"},
+    version=("deliveries",),
+    is_state=True,
 )
 
 DELIVERED_MARKS = replace(live.CHANNEL_MARKS, name="slack_delivered_marks")
 
 
-def _arrivals(messages: DataFrame, batch_id: int) -> DataFrame:
+def _arrivals(messages: DataFrame) -> DataFrame:
     sent = ts_micros("message_ts")
     late = F.unix_micros("received_at") - sent > LATE_AFTER_SECONDS * MICROS_PER_SECOND
-    return (
-        messages.withColumn("hour_start", F.timestamp_micros(sent - sent % _MICROS_PER_HOUR))
-        .groupBy(*_MESSAGE)
-        .agg(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            F.count("*").alias("deliveries"),
-            F.bool_and(late).alias("late"),
-        )
-    )
+    hour_start = F.timestamp_micros(sent - sent % _MICROS_PER_HOUR)
+    timed = messages.withColumns({"hour_start": hour_start, "late": late})
+    return timed.select(*ARRIVALS.columns).distinct()
 
 
-def count_batch(lake: Lake, messages: DataFrame, batch_id: int) -> None:
-    """Recount the channels and hours that a batch touches, from it and the batches before it.
+def count_batch(lake: Lake, messages: DataFrame) -> None:
+    """Recount the channels and hours that a batch touches, from their distinct deliveries.
 
-    Nothing is added to a stored total, so a batch that is replayed writes the same totals again.
+    Nothing is added to a stored total, so deliveries that are fed again change no count.
     """
-    with cached(_arrivals(messages, batch_id)) as arrived:
+    with cached(_arrivals(messages)) as arrived:
         # As a struct, a cell without an hour equals itself.
         cell = F.struct(*_CELL).alias("cell")
-        before = lake.versions_near(ARRIVALS, arrived).where(F.col("batch_id") < batch_id)
-        earlier = among(before.select("*", cell), arrived.select(cell), ["cell"]).distinct()
+        before = lake.versions_near(ARRIVALS, arrived)
+        earlier = among(before.select("*", cell), arrived.select(cell), ["cell"]).drop("cell")
         totals = (
             union_all([arrived, earlier])
-            .groupBy(*_MESSAGE)
-            .agg(F.sum("deliveries").alias("deliveries"), F.bool_and("late").alias("late"))
+            .groupBy(*_CELL, "message_id")
+            .agg(F.expr("count(DISTINCT delivery_id) AS deliveries"), F.bool_and("late").alias("late"))
             .groupBy(*_CELL)
             .agg(
                 F.sum("deliveries").alias("deliveries"),
                 F.count("*").alias("messages"),
                 F.count_if("late").alias("late_messages"),
-                F.lit(batch_id).alias("batch_id"),
             )
         )
+        new = arrived.join(earlier, "delivery_id", "anti")
         run_together(
-            lake.spark,
-            [partial(lake.append, ARRIVALS, arrived), partial(lake.append, VOLUME, totals)],
+            lake.spark, [partial(lake.append, ARRIVALS, new), partial(lake.append, VOLUME, totals)]
         )
 
 
 def volume_stream(lake: Lake) -> Stream:
-    sink = each_batch(partial(count_batch, lake), live_deliveries)
-    return Stream(lake, "volume", CHAT_WEBHOOKS, sink)
+    def handle(messages: DataFrame, _: int) -> None:
+        count_batch(lake, messages)
+
+    return Stream(lake, "volume", [CHAT_WEBHOOKS], handle, live_deliveries)
 
 
 def volume_by(lake: Lake, dimension: str) -> DataFrame:
@@ -151,7 +144,7 @@ def stream_channel_marks(
     def handle(messages: DataFrame, _: int) -> None:
         lake.append(DELIVERED_MARKS, live.newest_per_channel(messages))
 
-    stream = Stream(lake, "channel_marks", CHAT_WEBHOOKS, each_batch(handle, live_deliveries))
+    stream = Stream(lake, "channel_marks", [CHAT_WEBHOOKS], handle, live_deliveries)
     stream.run(RawLogs(spark, data_dir), follow)
     marks = lake.latest(DELIVERED_MARKS)
     return marks.select(F.col(TENANT).alias("org_id"), "channel_id", "mark", "reached_at")

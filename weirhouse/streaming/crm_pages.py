@@ -7,19 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.ingest.ledger import COMPLETED, Ledger
+from weirhouse.ingest.ledger import Ledger
 from weirhouse.ingest.objects import sync_pages
 from weirhouse.model.datasets import TENANT, Table, strings
 from weirhouse.model.logs import CRM_PAGES
 from weirhouse.model.objects import COMPANIES, CRM, CRM_OBJECTS, DEALS, LOST, RECORD_KEY, WON
+from weirhouse.model.runs import COMPLETED
 from weirhouse.operators.joins import among
 from weirhouse.operators.latest import latest
 from weirhouse.operators.shape import only
 from weirhouse.session import cached, materialize, run_together, scratch_scope
 from weirhouse.sources.raw import RawLogs
-from weirhouse.sources.records import LOAD_ORDER, RUN_KEY, valid_records
+from weirhouse.sources.records import RUN_KEY, valid_records
 from weirhouse.storage.lake import Lake
-from weirhouse.streaming.runner import Stream, each_batch
+from weirhouse.streaming.runner import Stream
 
 _COMPANY = [TENANT, "company_id"]
 
@@ -36,6 +37,7 @@ COMPANY_REVENUE = Table(
     key=tuple(_COMPANY),
     version=("batch_id",),
     lineage={"batch_id": "bigint"},
+    is_state=True,
 )
 
 
@@ -48,8 +50,8 @@ def crm_sync_resume(
     loaded. Returns these checkpoints; of a page fetched twice only the final fetch counts.
     """
     lake = Lake(spark, lake_dir)
-    sink = each_batch(lambda pages, _: sync_pages(lake, CRM_OBJECTS, pages))
-    Stream(lake, "crm_sync", CRM_PAGES, sink).run(RawLogs(spark, data_dir), follow)
+    stream = Stream(lake, "crm_sync", [CRM_PAGES], lambda rows, _: sync_pages(lake, CRM_OBJECTS, rows))
+    stream.run(RawLogs(spark, data_dir), follow)
     checkpoints = Ledger(lake, CRM).runs().where("pages > 0")
     return checkpoints.select(
         *RUN_KEY,
@@ -89,9 +91,10 @@ def refresh_revenue(lake: Lake, pages: DataFrame, batch_id: int) -> None:
         affected = materialize(owners.union(new[COMPANIES].select(*RECORD_KEY)).dropna().distinct())
 
         ever_theirs = deals.join(affected, _COMPANY, "semi")
-        current = latest(among(deals, ever_theirs, RECORD_KEY), RECORD_KEY, LOAD_ORDER)
+        current = latest(among(deals, ever_theirs, RECORD_KEY), RECORD_KEY, DEALS.table.version)
         listed = companies.withColumnRenamed("id", "company_id").join(affected, _COMPANY, "semi")
-        names = latest(listed, _COMPANY, LOAD_ORDER).selectExpr(*_COMPANY, "name AS company_name")
+        listed = latest(listed, _COMPANY, COMPANIES.table.version)
+        names = listed.selectExpr(*_COMPANY, "name AS company_name")
         totals = affected.join(revenue_by_company(current), _COMPANY, "left").fillna(0)
         refreshed = totals.join(names, _COMPANY, "left").withColumn("batch_id", F.lit(batch_id))
         lake.append(COMPANY_REVENUE, refreshed)
@@ -102,6 +105,6 @@ def stream_company_revenue(
 ) -> DataFrame:
     """Keep each company's open and won deal revenue current as pages arrive, in any order."""
     lake = Lake(spark, lake_dir)
-    sink = each_batch(partial(refresh_revenue, lake))
-    Stream(lake, "company_revenue", CRM_PAGES, sink).run(RawLogs(spark, data_dir), follow)
+    stream = Stream(lake, "company_revenue", [CRM_PAGES], partial(refresh_revenue, lake))
+    stream.run(RawLogs(spark, data_dir), follow)
     return lake.latest(COMPANY_REVENUE).where("deals > 0").select(*COMPANY_REVENUE.columns)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,67 +9,55 @@ from weirhouse.ingest import backlog
 from weirhouse.model.chat import MESSAGE_KEY
 from weirhouse.model.datasets import Table, strings
 from weirhouse.model.logs import CHAT_WEBHOOKS, STREAM_STATES
-from weirhouse.model.runs import LIVE_STATUSES, RUNNING
-from weirhouse.session import materialize, run_together, scratch_scope
+from weirhouse.operators.joins import among
+from weirhouse.session import materialize, scratch_scope
 from weirhouse.sources.raw import RawLogs
-from weirhouse.sources.stream_states import with_resume_time, with_stream_status
-from weirhouse.sources.webhooks import live_deliveries
+from weirhouse.sources.stream_states import resumes_among, routed
+from weirhouse.sources.webhooks import classified, only_messages
 from weirhouse.storage.lake import Lake
-from weirhouse.streaming.runner import Stream, each_batch
+from weirhouse.streaming.runner import Stream
 
-# Per batch, how often each message was taken in and what became of its first delivery.
+# One row per delivery that was taken in.
 RECEIPTS = Table(
     name="slack_receipts",
     columns={
         **strings(*MESSAGE_KEY),
-        "batch_id": "bigint",
-        "deliveries": "bigint",
-        "first": "struct<received_at timestamp, delivery_id bigint, buffered boolean>",
+        "delivery_id": "bigint",
+        "received_at": "timestamp",
+        "buffered": "boolean",
+        "processing_date": "date",
     },
-    key=(*MESSAGE_KEY, "batch_id"),
+    key=("delivery_id",),
+    partition_by=("processing_date",),
 )
 
 
-def route_batch(lake: Lake, states: DataFrame, messages: DataFrame, batch_id: int) -> None:
-    """Ingest or buffer each message by its stream's state, and drain the streams that resumed."""
+def route_batch(lake: Lake, states: DataFrame, messages: DataFrame, changes: DataFrame) -> None:
+    """Ingest or buffer each message by its stream's state; drain those that ``changes`` resume."""
     with scratch_scope():
-        routed = materialize(
-            with_stream_status(materialize(messages), states)
-            .where(F.col("stream_status").isin(*LIVE_STATUSES))
-            .withColumn("buffered", F.col("stream_status") != RUNNING)
-        )
-        held = with_resume_time(backlog.with_waiting(lake, routed.where("buffered")), states)
-        entries = materialize(backlog.without_repeats(held, pause=["resumes_at"]))
-        receipts = routed.groupBy(*MESSAGE_KEY).agg(
-            F.lit(batch_id).alias("batch_id"),
-            F.count("*").alias("deliveries"),
-            F.min(F.struct("received_at", "delivery_id", "buffered")).alias("first"),
-        )
-        run_together(
-            lake.spark,
-            [
-                partial(lake.insert_new, backlog.BACKLOG, entries),
-                partial(lake.append, RECEIPTS, receipts),
-            ],
-        )
-        due = entries.where("resumes_at IS NOT NULL").withColumnRenamed("resumes_at", "drained_at")
-        backlog.drain(lake, due, alongside=routed.where("NOT buffered"))
+        taken = materialize(routed(materialize(messages), states))
+        taken = taken.join(lake.versions_near(RECEIPTS, taken), "delivery_id", "anti")
+        due = backlog.hold(lake, taken.where("buffered"), states, resumes_among(changes))
+        backlog.drain(lake, due, alongside=taken.where("NOT buffered"))
+        lake.append(RECEIPTS, taken.dropDuplicates(["delivery_id"]))
+
+
+def routing_stream(lake: Lake, raw: RawLogs) -> Stream:
+    """State changes are streamed too, so that a resume drains without waiting for a delivery."""
 
+    def handle(events: DataFrame, _: int) -> None:
+        events = materialize(events)
+        states = among(raw.read(STREAM_STATES), events, ["org_id"])
+        route_batch(lake, states, only_messages(events), events)
 
-def drain_resumed(lake: Lake, states: DataFrame) -> None:
-    """Drain the streams that have resumed, without waiting for their next delivery."""
-    due = with_resume_time(backlog.waiting(lake), states).where("resumes_at IS NOT NULL")
-    due = materialize(due.withColumnRenamed("resumes_at", "drained_at"))
-    if not due.isEmpty():
-        backlog.drain(lake, due)
+    return Stream(lake, "pause_resume", [CHAT_WEBHOOKS, STREAM_STATES], handle, classified)
 
 
 def outcomes(lake: Lake) -> DataFrame:
     """What became of each message's first delivery, according to the receipts and the backlog."""
+    first = F.min(F.struct("received_at", "delivery_id", "buffered")).alias("first")
     received = (
-        lake.latest(RECEIPTS)
-        .groupBy(*MESSAGE_KEY)
-        .agg(F.sum("deliveries").alias("deliveries"), F.min("first").alias("first"))
+        lake.versions(RECEIPTS).groupBy(*MESSAGE_KEY).agg(F.count("*").alias("deliveries"), first)
     )
     drains = lake.versions(backlog.BACKLOG).groupBy(*MESSAGE_KEY)
     drained = drains.agg(F.min("drained_at").alias("drained_at"))
@@ -95,12 +81,5 @@ def chat_realtime_pause_resume(
     whether its first delivery was ingested 'live', 'drained' later or is still 'buffered'.
     """
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
-
-    def handle(messages: DataFrame, batch_id: int) -> None:
-        route_batch(lake, raw.read(STREAM_STATES), messages, batch_id)
-
-    if lake.exists(backlog.BACKLOG):
-        drain_resumed(lake, raw.read(STREAM_STATES))
-    sink = each_batch(handle, live_deliveries)
-    Stream(lake, "pause_resume", CHAT_WEBHOOKS, sink).run(raw, follow)
+    routing_stream(lake, raw).run(raw, follow)
     return outcomes(lake)

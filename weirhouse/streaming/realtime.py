@@ -14,26 +14,28 @@ from weirhouse.sources import webhooks
 from weirhouse.sources.messages import landing_date
 from weirhouse.sources.raw import RawLogs
 from weirhouse.storage.lake import Lake
-from weirhouse.streaming.runner import Stream, each_batch
+from weirhouse.streaming.runner import Stream
 
 
 def ingest_batch(lake: Lake, requests: DataFrame, batch_id: int) -> None:
     """Of classified requests, quarantine the broken ones and land, load and count the messages."""
     with cached(requests):
-        messages = webhooks.only_messages(requests)
+        messages = live.arriving(webhooks.only_messages(requests), live.DIRECTLY)
+        # Nothing competes with the write that readers wait for. A batch spans few dates.
+        lake.append(MESSAGES, messages, rebalance=False)
         run_together(
             lake.spark,
             [
                 partial(live.quarantine, lake, requests),
                 partial(live.land, lake, messages, f"batch-{batch_id:09d}"),
-                partial(live.store, lake, live.arriving(messages, live.DIRECTLY)),
+                partial(live.account_for, lake, messages),
             ],
         )
 
 
 def ingest_stream(lake: Lake) -> Stream:
-    sink = each_batch(partial(ingest_batch, lake), webhooks.classified)
-    return Stream(lake, "realtime", CHAT_WEBHOOKS, sink)
+    handle = partial(ingest_batch, lake)
+    return Stream(lake, "realtime", [CHAT_WEBHOOKS], handle, webhooks.classified)
 
 
 def chat_realtime_ingest(
@@ -57,6 +59,10 @@ def stream_dead_letters(
     Returns one row per diverted delivery, with the reason and the body as it came.
     """
     lake = Lake(spark, lake_dir)
-    sink = each_batch(lambda requests, _: live.load_or_divert(lake, requests), webhooks.classified)
-    Stream(lake, "dead_letters", CHAT_WEBHOOKS, sink).run(RawLogs(spark, data_dir), follow)
+
+    def handle(requests: DataFrame, _: int) -> None:
+        live.load_or_divert(lake, requests)
+
+    stream = Stream(lake, "dead_letters", [CHAT_WEBHOOKS], handle, webhooks.classified)
+    stream.run(RawLogs(spark, data_dir), follow)
     return lake.versions(live.DEAD_LETTERS).select(*live.DEAD_LETTERS.columns)

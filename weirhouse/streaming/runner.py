@@ -1,72 +1,101 @@
-"""Running a streaming query on a growing log, or on a replay of a finished one."""
+"""Running a streaming query on growing logs, or on a replay of finished ones."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.model import logs
 from weirhouse.model.datasets import Table, ddl
-from weirhouse.operators.shape import instalments
+from weirhouse.operators.shape import instalments, union_all
+from weirhouse.operators.sizing import bytes_per_instalment
+from weirhouse.session import scratch_scope
 from weirhouse.sources.raw import RawLogs
 from weirhouse.storage.lake import Lake
 
-Sink = Callable[[DataFrame], DataStreamWriter]
-
 # The column that orders each streamed log.
-_ARRIVAL = {logs.CHAT_WEBHOOKS: "received_at", logs.CRM_PAGES: "page_id"}
-
-_MAX_BYTES_PER_TRIGGER = 64 * 1024**3
-
-
-def each_batch(
-    handle: Callable[[DataFrame, int], None],
-    parse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Sink:
-    """A sink that hands each batch of the parsed stream to ``handle``, with the batch's id.
-
-    Spark repeats a batch that failed under the same id, so ``handle`` must tolerate that.
-    """
-    return lambda rows: parse(rows).writeStream.foreachBatch(handle)
+_ARRIVAL = {
+    logs.CHAT_WEBHOOKS: "received_at",
+    logs.STREAM_STATES: "changed_at",
+    logs.CRM_PAGES: "page_id",
+}
 
 
 @dataclass(frozen=True)
 class Stream:
-    """A query over one log. Its ``name`` keeps its checkpoint apart from others in the lake."""
+    """A query over some logs together. Its ``name`` keeps its checkpoint apart from others.
+
+    ``handle`` gets each batch of the parsed rows with its id. Spark repeats a batch that failed
+    under the same id, so it must tolerate that. Between batches the stream merges the small files
+    that it has added to the lake's tables.
+    """
 
     lake: Lake
     name: str
-    log: Table
-    sink: Sink
-
-    def start(self, folder: str, every: str | None = None) -> StreamingQuery:
-        """Read a folder's new files at an interval, or else once, from the checkpoint on."""
-        reader = self.lake.spark.readStream.schema(ddl(self.log.columns))
-        reader = reader.option("recursiveFileLookup", True)
-        if every:
-            reader = reader.option("maxBytesPerTrigger", _MAX_BYTES_PER_TRIGGER)
+    sources: Sequence[Table]
+    handle: Callable[[DataFrame, int], None]
+    parse: Callable[[DataFrame], DataFrame] | None = None
+
+    def start(self, *folders: str, every: str | None = None) -> StreamingQuery:
+        """Read each log's new files at an interval, or else once, from the checkpoint on."""
+        pairs = zip(self.sources, folders, strict=True)
+        rows = union_all(self._read(log, folder, limited=bool(every)) for log, folder in pairs)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.sink(reader.parquet(folder)).trigger(**trigger)
-        return writer.option("checkpointLocation", self.lake.checkpoint_folder(self.name)).start()
+        return (
+            (self.parse(rows) if self.parse else rows)
+            .writeStream.foreachBatch(self._run_batch)
+            .option("checkpointLocation", self.lake.checkpoint_folder(self.name))
+            .trigger(**trigger)
+            .start()
+        )
 
-    def replay(self, rows: DataFrame) -> None:
-        """Feed logged rows to the query in the order they arrived, skipping those fed before.
+    def replay(self, *logged: DataFrame) -> None:
+        """Feed each log's rows to the query in the order they arrived, skipping those fed before.
 
         They are copied to the query's inbox in instalments. The query stops after each and
         restarts from its checkpoint for the next, so a long replay can be resumed.
         """
-        inbox = replace(self.log, name=f"inbox_{self.name}")
-        unfed = rows.join(self.lake.versions(inbox), list(inbox.key), "anti")
-        for part in instalments(unfed, _ARRIVAL[self.log]):
-            self.lake.append(inbox, part, rebalance=False)
-            self.start(self.lake.folder(inbox)).awaitTermination()
+        # An inbox has a lake object of its own, since a merged file would be read as a new one.
+        mail = Lake(self.lake.spark, self.lake.root)
+        columns = {name: kind for log in self.sources for name, kind in log.columns.items()}
+        inbox = Table(f"inbox_{self.name}", columns, tuple(log.key[0] for log in self.sources))
+
+        def read_inbox() -> None:
+            self.start(*[mail.folder(inbox)] * len(self.sources)).awaitTermination()
+
+        pairs, identity = zip(self.sources, logged, strict=True), F.struct(*inbox.key).alias("_id")
+        rows = union_all(own.withColumn("_arrival", F.col(_ARRIVAL[log])) for log, own in pairs)
+        if mail.exists(inbox):
+            read_inbox()
+            rows = rows.select("*", identity).join(mail.versions(inbox).select(identity), "_id", "anti")
+        for part in instalments(rows, "_arrival"):
+            mail.append(inbox, part, rebalance=False)
+            read_inbox()
 
     def run(self, raw: RawLogs, follow: str | None = None) -> None:
-        """Replay the log, or ``follow`` it at that interval until the query is stopped."""
+        """Replay the logs, or ``follow`` them at that interval until the query is stopped."""
         if follow:
-            self.start(raw.path(self.log), every=follow).awaitTermination()
+            self.follow(raw, follow).awaitTermination()
         else:
-            self.replay(raw.for_parsing(self.log))
+            self.replay(*map(raw.for_parsing, self.sources))
+
+    def follow(self, raw: RawLogs, every: str) -> StreamingQuery:
+        """Start reading the logs where they lie. As a pattern, a path may also name one file."""
+        return self.start(*(f"{raw.folder}/{{{s.name}.parquet}}" for s in self.sources), every=every)
+
+    def _read(self, log: Table, folder: str, limited: bool) -> DataFrame:
+        spark = self.lake.spark
+        reader = spark.readStream.schema(ddl(log.columns)).option("recursiveFileLookup", True)
+        if limited:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_instalment(spark))
+        # An inbox holds the rows of all the logs.
+        return reader.parquet(folder).dropna(subset=list(log.key))
+
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.handle(rows, batch_id)
+        self.lake.tidy()

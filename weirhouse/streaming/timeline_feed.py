@@ -12,6 +12,7 @@ from weirhouse.model.chat import CHANNEL_KEY, MESSAGE_KEY, USER_KEY
 from weirhouse.model.datasets import Table, strings
 from weirhouse.model.logs import CHAT_CHANNELS, CHAT_USERS, CHAT_WEBHOOKS
 from weirhouse.operators.as_of import greatest_so_far
+from weirhouse.operators.joins import among
 from weirhouse.operators.latest import earliest
 from weirhouse.session import materialize, scratch_scope
 from weirhouse.sources.directory import channel_listings, user_listings
@@ -19,7 +20,7 @@ from weirhouse.sources.messages import ARRIVAL_ORDER
 from weirhouse.sources.raw import RawLogs
 from weirhouse.sources.webhooks import live_deliveries
 from weirhouse.storage.lake import Lake
-from weirhouse.streaming.runner import Stream, each_batch
+from weirhouse.streaming.runner import Stream
 
 FEED = Table(
     name="slack_timeline_feed",
@@ -38,7 +39,7 @@ def _name_on_arrival(
     messages: DataFrame, listings: DataFrame, keys: Sequence[str], listed: str, name: str
 ) -> DataFrame:
     """Per delivery, the name in the last listing that had been fetched when it arrived."""
-    events = listings.select(
+    events = among(listings, messages, keys).select(
         *keys, F.col("fetched_at").alias("received_at"), F.struct("listing_id", listed).alias(name)
     )
     arrivals = messages.select(*keys, "received_at", "delivery_id")
@@ -75,6 +76,5 @@ def stream_timeline_feed(
     def handle(messages: DataFrame, _: int) -> None:
         feed_batch(lake, raw.read(CHAT_USERS), raw.read(CHAT_CHANNELS), messages)
 
-    sink = each_batch(handle, live_deliveries)
-    Stream(lake, "timeline_feed", CHAT_WEBHOOKS, sink).run(raw, follow)
+    Stream(lake, "timeline_feed", [CHAT_WEBHOOKS], handle, live_deliveries).run(raw, follow)
     return lake.versions(FEED).select(*FEED.columns)
