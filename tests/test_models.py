@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import string
+from collections import Counter
 from random import Random
 
 import pytest
 
 from tests.builders import crm_page, crm_result, frame
 from tests.compare import rows_of
-from weirhouse.plans.clients.match_model import scored_matches
+from weirhouse.operators.linkage import fit_linkage
+from weirhouse.plans.clients import match_model
+from weirhouse.plans.clients.match_model import pair_scores, scored_matches
 from weirhouse.plans.quality.profiles import key_estimates
 from weirhouse.plans.sales.win_scores import QUALITY, deal_win_scores
 
@@ -47,7 +50,7 @@ def test_win_scores_rank_held_out_deals_well_without_seeing_their_outcomes(spark
     achieved = area_under_curve([(score, won) for _, score, won in held_out])
     ideal = area_under_curve([(WIN_RATES[industries[deal]], won) for deal, _, won in held_out])
     assert achieved >= ideal - 0.02
-    assert rows_of(lake.latest(QUALITY), "auc") == [(pytest.approx(achieved, abs=0.002),)]
+    assert rows_of(lake.latest(QUALITY), "auc") == [(pytest.approx(achieved, abs=1e-12),)]
 
     flipped = deal_win_scores(spark, deal_logs(make_logs, flip_held_out=True)[0])
     assert rows_of(flipped, "deal_id", "win_probability") == rows_of(
@@ -88,7 +91,7 @@ def test_the_match_model_beats_the_name_match_on_links_it_was_never_told(spark):
         companies.append(("t", client, spelling, mostly(industry, "A"), mostly(domain, word())))
 
     sides = (ACCOUNTS, accounts), (CONTACTS, contacts), (COMPANIES, companies[:350])
-    scored = scored_matches(*(frame(spark, *side) for side in sides))
+    scored, _ = scored_matches(*(frame(spark, *side) for side in sides))
     proposed = rows_of(
         scored.where("is_best AND match_probability > 0.5"), "account_id", "company_id"
     )
@@ -100,17 +103,45 @@ def test_the_match_model_beats_the_name_match_on_links_it_was_never_told(spark):
     assert right / 350 > 0.88 > right_by_name / 350
 
 
-def test_a_crowd_of_namesakes_is_not_paired_but_the_best_one_is_found(spark):
+def test_a_crowd_of_namesakes_is_scored_as_a_group_and_the_best_one_is_found(spark):
     crowd = [f"{number:03d}" for number in range(300)]
-    scored = scored_matches(
+    scored, members = scored_matches(
         frame(spark, ACCOUNTS, [("t", n, "Same Name", "Retail") for n in crowd]),
         frame(spark, CONTACTS, [("t", n, f"a@{n}.example") for n in crowd]),
         frame(spark, COMPANIES, [("t", n, "Same Name", "Retail", f"{n}.example") for n in crowd]),
     )
-    assert scored.count() < 2 * len(crowd)
+    assert rows_of(scored.groupBy("domain_evidence", "pairs").count()) == [
+        ("different", 299, 300),
+        ("same", 1, 300),
+    ]
+    assert pair_scores(scored.drop("company_id", "company_name"), members).count() == 300 * 300
     assert rows_of(scored.where("is_best"), "account_id", "company_id") == [(n, n) for n in crowd]
 
 
+def test_the_fit_sees_every_pair_with_its_true_evidence(spark, monkeypatch):
+    fitted = Counter()
+
+    def recording(pairs, expected, expected_matches):
+        for *levels, count in rows_of(pairs, *expected, "pairs"):
+            fitted[tuple(levels)] += count
+        return fit_linkage(pairs, expected, expected_matches)
+
+    monkeypatch.setattr(match_model, "fit_linkage", recording)
+    companies = [("Qux", "A", None), ("Qux", "A", None), ("Other", None, "x.example"), (None, "B", "y")]
+    scored_matches(
+        frame(spark, ACCOUNTS, [("t", "1", "Qix", "A"), ("t", "2", "Zed", None)]),
+        frame(spark, CONTACTS, [("t", "1", "a@x.example")]),
+        frame(spark, COMPANIES, [("t", str(n), *traits) for n, traits in enumerate(companies)]),
+    )
+    assert {levels: count for levels, count in fitted.items() if count} == {
+        ("near", None, "same"): 2,
+        ("different", "same", None): 1,
+        (None, "different", "different"): 1,
+        ("different", None, None): 3,
+        (None, None, None): 1,
+    }
+
+
 def test_a_key_estimate_is_close_and_unmoved_by_repeats_and_partitioning(spark):
     once = spark.range(300_000, numPartitions=1).selectExpr("'once' AS table_name", "id AS key")
     thrice = spark.range(900_000, numPartitions=7).selectExpr("'thrice'", "id * 7 % 300000")

@@ -128,10 +128,17 @@ def test_fan_out_equals_a_left_join(splitting, skewed):
     parents = frame(
         splitting, "key string, parent int", [(k, n) for n, k in enumerate([*KEYS, "z"])]
     )
-    joined = fan_out(parents, skewed, ["key"], "id")
+    joined = fan_out(parents, skewed, ["key"])
     assert rows_of(joined) == rows_of(parents.join(skewed, "key", "left"))
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_spread_over_many_tasks(spark):
+    sides = (spark.range(3000, numPartitions=1).selectExpr("1 AS key", f"id AS {n}") for n in "ab")
+    pairs = fan_out(*sides, ["key"], "inner").groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in rows_of(pairs, "count")]
+    assert sum(sizes) == 9_000_000 and max(sizes) < 1_000_000
+
+
 def test_a_lookup_matches_keys_of_different_integer_widths(spark):
     rows = frame(spark, "key int", [[1], [2], [None]])
     found = lookup(
@@ -190,7 +197,7 @@ def test_similar_texts_finds_every_pair_at_every_length(spark, limit):
         return text
 
     originals = [
-        "".join(random.choices(letters, k=size)) for size in (1, 3, 8, *range(45, 53), 120)
+        "".join(random.choices(letters, k=size)) for size in (1, 3, *range(6, 13), *range(45, 53), 120)
     ]
     left, right = ({mistyped(text) for text in originals * 6} for _ in range(2))
     close = ((one, other) for one in left for other in right if abs(len(one) - len(other)) <= limit)

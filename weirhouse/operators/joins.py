@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.sizing import max_slices, rows_per_slice
+from weirhouse.session import materialize, run_together
+
+# Making a pair is about so many times cheaper than shuffling and sorting a row.
+_PAIRS_PER_ROW = 4
 
 
 def lookup(
@@ -34,31 +40,56 @@ def among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def fan_out(
-    parents: DataFrame, children: DataFrame, keys: Sequence[str], child_id: str
+    parents: DataFrame, children: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Left join ``parents`` to any number of ``children`` each; ``child_id`` is never null.
+    """Join ``parents`` to any number of ``children`` each, as a 'left' or an 'inner' join.
 
-    Adaptive execution cannot split the right side of a left join. So the children of a hot key
-    are dealt out to shards by their id, and that key's parents are copied to every shard.
+    Adaptive execution goes by the bytes that a task reads, so it misses a key whose few rows make
+    very many pairs, and it cannot split the right side of a left join. Such a key is cut into a
+    grid here: each side's rows are dealt out along one axis and copied along the other.
     """
-    spark = parents.sparkSession
-    hot_keys = F.broadcast(
-        children.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_slice(spark)).alias("_shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"), *keys)
-        .limit(max_slices(spark))
-    )
-    shards = F.least(F.coalesce("_shards", F.lit(1)), F.lit(max_slices(spark)))
-    copied = parents.join(hot_keys, list(keys), "left").withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
+    spark, keys = parents.sparkSession, list(keys)
+    sides = run_together(spark, [partial(materialize, rows) for rows in (parents, children)])
+    grids = _hot_grids(*sides, keys).toArrow()
+    if not len(grids):
+        return sides[0].join(sides[1], keys, how)
+
+    hot = F.broadcast(spark.createDataFrame(grids))
+    cells = pc.sum(pc.multiply(grids["_rows"], grids["_columns"])).as_py()
+
+    def spread(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        """Stated partitions are not merged again, and with some to spare few cells share one."""
+        placed = rows.join(hot, keys).select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), f"{dealt}s").alias(dealt),
+            F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)).alias(copied),
+        )
+        return placed.repartition(min(4 * cells, max_slices(spark)), *keys, "_row", "_column")
+
+    pairs = spread(sides[0], "_row", "_column").join(
+        spread(sides[1], "_column", "_row"), [*keys, "_row", "_column"]
     )
-    dealt = (
-        children.join(hot_keys, list(keys), "left")
-        .withColumn("_shard", F.pmod(F.xxhash64(child_id), shards))
-        .drop("_shards")
+    cold_parents, cold_children = (rows.join(hot, keys, "anti") for rows in sides)
+    return cold_parents.join(cold_children, keys, how).unionByName(pairs.drop("_row", "_column"))
+
+
+def _hot_grids(parents: DataFrame, children: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``_rows`` and ``_columns`` of each hot key's grid, for a bounded number of keys."""
+    per_slice, most = rows_per_slice(parents.sparkSession), max_slices(parents.sparkSession)
+    sizes = [
+        rows.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+        for name, rows in (("_parents", parents), ("_children", children))
+    ]
+    pairs = F.col("_parents") * F.col("_children")
+    cells = F.least(pairs / (_PAIRS_PER_ROW * per_slice), F.lit(most))
+    # Square cells copy the fewest rows.
+    square = F.least(F.sqrt(cells * F.col("_children") / F.col("_parents")), cells)
+    columns = F.ceil(F.least(F.greatest(square, F.col("_children") / per_slice), F.lit(most)))
+    return (
+        sizes[0]
+        .join(sizes[1].where("_children > 1"), keys)
+        .where((cells > 1) | (F.col("_children") > per_slice))
+        .orderBy(pairs.desc(), *keys)
+        .limit(most)
+        .select(*keys, F.ceil(cells / columns).alias("_rows"), columns.alias("_columns"))
     )
-    # A hot key has children, so a copy that meets none only hit an empty shard.
-    wanted = F.col("_shards").isNull() | F.col(child_id).isNotNull()
-    return copied.join(dealt, [*keys, "_shard"], "left").where(wanted).drop("_shard", "_shards")

@@ -74,6 +74,11 @@ def row_position() -> Measure:
     return _cumulative(F.sum, _plus, F.lit(1))
 
 
+def running_sum(value: ColumnOrName) -> Measure:
+    """The sum of the values up to and including the row."""
+    return _cumulative(F.sum, _plus, value)
+
+
 def running_max(value: ColumnOrName) -> Measure:
     """The greatest value up to and including the row."""
     return _cumulative(F.max, F.greatest, value)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from weirhouse.operators.joins import lookup
 from weirhouse.session import materialize
 
-# A text has quadratically many deletion variants, so longer ones are matched by segments.
-_LONG_TEXT = 48
+# A text has quadratically many deletion variants, so it is matched by segments as soon as these
+# have so many characters.
+_SEGMENT_LENGTH = 3
 
 
 def similar_texts(
@@ -25,19 +26,19 @@ def similar_texts(
     """
     left = left.select(*keys, "text").distinct()
     right = right.select(*keys, "text").distinct()
-    length = F.length("text")
-    long_left = left.where(length > _LONG_TEXT - max_distance)
+    length, short = F.length("text"), _SEGMENT_LENGTH * (max_distance + 1) - 1
+    long_left = left.where(length > short - max_distance)
     left_segments = _segments(long_left, keys, max_distance, slack=max_distance)
-    right_segments = _segments(right.where(length > _LONG_TEXT), keys, max_distance, slack=0)
+    right_segments = _segments(right.where(length > short), keys, max_distance, slack=0)
     crowded = _crowded(right_segments, keys)
 
-    def signatures(short: DataFrame, segments: DataFrame) -> DataFrame:
+    def signatures(brief: DataFrame, segments: DataFrame) -> DataFrame:
         rare = lookup(segments, crowded, crowded.columns, "anti").select(*segments.columns)
-        common = lookup(segments, crowded, crowded.columns, "semi").select(*short.columns)
-        return _deletions(short.union(common.distinct()), keys, max_distance).union(rare)
+        common = lookup(segments, crowded, crowded.columns, "semi").select(*brief.columns)
+        return _deletions(brief.union(common.distinct()), keys, max_distance).union(rare)
 
-    probes = signatures(left.where(length <= _LONG_TEXT + max_distance), left_segments)
-    index = signatures(right.where(length <= _LONG_TEXT), right_segments)
+    probes = signatures(left.where(length <= short + max_distance), left_segments)
+    index = signatures(right.where(length <= short), right_segments)
     # Size estimates ignore how many signatures a text has, so they must not choose a broadcast.
     index = index.withColumnRenamed("text", "right_text").hint("merge")
     # Equal texts meet once for every signature, which makes the shortcut worth having.
@@ -86,13 +87,16 @@ def _deletions(texts: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
 def _segments(texts: DataFrame, keys: Sequence[str], edits: int, slack: int) -> DataFrame:
     """Signatures of ``edits + 1`` equal segments, of which the edits leave one untouched.
 
-    The probing side tries every length and shift within ``slack`` (Li, Deng, Wang and Feng, 2011).
+    The probing side tries every length within ``slack``, and the shifts that one edit in each of
+    the other segments can cause (Li, Deng, Wang and Feng, 2011).
     """
     length = F.length("text")
     tries = (
         texts.withColumn("_length", _each(length - slack, length + slack))
         .withColumn("_segment", _each(0, edits))
         .withColumn("_shift", _each(-slack, slack))
+        .where("abs(_shift) <= _segment")
+        .where(f"abs(length(text) - _length - _shift) <= {edits} - _segment")
     )
     width = (F.col("_length") / (edits + 1)).cast("int")
     segment = F.substring("text", F.col("_segment") * width + F.col("_shift") + 1, width)

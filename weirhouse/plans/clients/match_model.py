@@ -1,22 +1,41 @@
-"""A learned score for whether an account and a CRM company are the same client."""
+"""A learned score for whether an account and a CRM company are the same client.
+
+Companies that look alike from an account's point of view form a group, and an account is scored
+against groups. A company is in up to three: by its name, by its domain and by both. Of these, the
+one that shares most with an account speaks for the pair. So every pair with a common name or domain
+has a score and is counted in the fit, while a crowd of namesakes is never multiplied out.
+"""
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.text import folded, non_empty, web_domain
-from weirhouse.model.datasets import TENANT
+from weirhouse.model.datasets import TENANT, Table, strings
+from weirhouse.model.logs import CLIENT_REVIEWS
 from weirhouse.model.objects import ACCOUNTS, BULK_CONTACTS, COMPANIES
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import among, lookup
+from weirhouse.operators.latest import latest
 from weirhouse.operators.linkage import fit_linkage
-from weirhouse.operators.shape import union_all
+from weirhouse.operators.shape import only, union_all
 from weirhouse.operators.similar import similar_texts
 from weirhouse.plans.clients.matching import MAX_TYPOS, MIN_FUZZY_LENGTH, account_domains
 from weirhouse.session import materialize, run_together
-from weirhouse.sources.raw import open_tables
+from weirhouse.sources.raw import RawLogs, open_tables
+from weirhouse.storage.lake import Lake
+
+logger = logging.getLogger(__name__)
+
+MAX_LISTED = 100
+"""A group of up to so many companies is written out as pairs."""
+
+GROUP_MEMBERS = Table(
+    "client_match_groups", strings(TENANT, "group_id", "company_id"), ("group_id", "company_id")
+)
 
 # Where learning starts: how often the same client is expected to show each level of agreement.
 _FIRST_GUESS = {
@@ -26,7 +45,10 @@ _FIRST_GUESS = {
 }
 
 _ACCOUNT = [TENANT, "account_id"]
-_SHARED = ("text", "domain", "industry")
+_PAIR = [*_ACCOUNT, "company_id"]
+_TRAITS = "struct(text IS NOT NULL AS has_name, {} AS has_domain, industry) AS {}"
+# The evidence of a field in which an account, 'ours', and a company, 'theirs', do not agree.
+_DISAGREEMENT = "if(ours.has_{0} AND theirs.has_{0}, 'different', NULL)"
 
 
 def _profiles(rows: DataFrame, side: str, *others: Column) -> DataFrame:
@@ -47,117 +69,166 @@ def _or_any(rows: DataFrame, *names: str) -> DataFrame:
     return rows
 
 
-def _candidates(accounts: DataFrame, domains: DataFrame, companies: DataFrame) -> DataFrame:
-    """Pairs that share a name, nearly or exactly, or a domain.
+def _group_id(text: str = "text", domain: str = "domain") -> Column:
+    return F.expr(f"sha2(to_json(struct({TENANT}, {text} AS text, {domain} AS domain, theirs)), 224)")
+
+
+def _memberships(companies: DataFrame) -> DataFrame:
+    """One row per company and group, with how many fields the group ``shares``."""
+    rows = _or_any(companies, "text", "domain").where("text != '' OR domain != ''")
+    shares = F.expr("int(text != '') + int(domain != '')")
+    return rows.withColumns({"group_id": _group_id(), "shares": shares})
 
-    Companies that share the same values with an account, and lack the same ones, cannot outscore
-    each other except by sharing more, which puts them in another group. So the first of each group
-    stands for it, and every account meets its best match without meeting all its namesakes.
-    """
-    long_enough = F.length("text") >= MIN_FUZZY_LENGTH
-    near = similar_texts(
-        accounts.where(long_enough), companies.where(long_enough), [TENANT], MAX_TYPOS
-    )
-    typos = accounts.withColumnRenamed("text", "left_text").join(
-        near.where("distance > 0").withColumnRenamed("right_text", "text"), [TENANT, "left_text"]
-    )
-    names = union_all([_or_any(accounts, "text"), typos]).select(*_ACCOUNT, "text", "industry")
-    any_domain = accounts.select(*_ACCOUNT, F.lit("").alias("domain"))
-    sought = _or_any(names.join(domains.union(any_domain), _ACCOUNT), "industry")
-
-    gaps = F.array(*(F.isnull(name) for name in _SHARED))
-    groups = (
-        _or_any(companies.withColumn("gaps", gaps), *_SHARED)
-        .where("text != '' OR domain != ''")
-        .groupBy(TENANT, *_SHARED, "gaps")
-        .agg(F.min("company_id").alias("company_id"), F.count("*").alias("size"))
-    )
-    return (
-        lookup(sought, groups, [TENANT, *_SHARED], "inner")
-        .groupBy(*_ACCOUNT, "company_id")
-        .agg(F.min("size").alias("alike_companies"))
-    )
 
+def _near_names(accounts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Names within two typos, or within one if either is short; that must leave two characters."""
+    length = F.length("text")
+    sides = accounts, companies
+    long = (rows.where(length >= MIN_FUZZY_LENGTH) for rows in sides)
+    short = (rows.where(length <= MIN_FUZZY_LENGTH) for rows in sides)
+    near = similar_texts(*long, [TENANT], MAX_TYPOS).union(similar_texts(*short, [TENANT], 1))
+    return near.where("distance > 0 AND greatest(len(left_text), len(right_text)) > 2").distinct()
 
-def _with_evidence(
-    pairs: DataFrame, accounts: DataFrame, domains: DataFrame, companies: DataFrame
+
+def _meetings(
+    accounts: DataFrame, domains: DataFrame, companies: DataFrame, members: DataFrame
 ) -> DataFrame:
-    """Add each field's level of agreement; it is null where either side lacks the value.
+    """Each account with the groups that share its name, nearly or exactly, or a domain."""
+    near = _near_names(accounts, companies).withColumnRenamed("right_text", "text")
+    typos = accounts.withColumnRenamed("text", "left_text").join(near, [TENANT, "left_text"])
+    names = union_all([_or_any(accounts, "text"), typos]).select(*_ACCOUNT, "text")
+    sought = names.join(domains.union(accounts.select(*_ACCOUNT, F.lit(""))), _ACCOUNT)
+    groups = members.groupBy(TENANT, "text", "domain", "theirs", "shares", "group_id")
+    return sought.join(groups.agg(F.count("*").alias("size")), [TENANT, "text", "domain"])
+
+
+def _with_evidence(meetings: DataFrame, accounts: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add the ``pairs`` that a meeting speaks for, and each field's level of agreement.
 
-    Agreeing with a name that several accounts or several companies have says less, so it is a
-    level of its own.
+    A level is null where either side lacks the value. Agreeing with a name that several accounts
+    or several companies have says less, so it is a level of its own.
     """
+    wider = F.explode(F.array(_group_id(text="''"), _group_id(domain="''"))).alias("group_id")
+    spoken_for = (
+        meetings.where("shares = 2")
+        .select(*_ACCOUNT, wider, "size")
+        .groupBy(*_ACCOUNT, "group_id")
+        .agg(F.sum("size").alias("spoken_for"))
+    )
     names = (
         union_all([accounts, companies])
         .groupBy(TENANT, "text")
         .agg(F.expr("greatest(count(account_id), count(company_id)) > 1 AS is_common"))
     )
-    theirs = companies.withColumnsRenamed({"text": "their_text", "industry": "their_industry"})
-    with_domain = domains.select(*_ACCOUNT).distinct().withColumn("has_domain", F.lit(True))
-    pairs = lookup(pairs, accounts.join(with_domain, _ACCOUNT, "left"), _ACCOUNT)
-    pairs = lookup(pairs, names, [TENANT, "text"])
-    pairs = lookup(pairs, theirs, [TENANT, "company_id"])
-    pairs = lookup(pairs, domains.withColumn("shares_domain", F.lit(True)), [*_ACCOUNT, "domain"])
-    return pairs.selectExpr(
-        *(*_ACCOUNT, "company_id", "account_name", "company_name"),
-        f"""CASE WHEN text = their_text THEN if(is_common, 'common', 'same')
-                 WHEN least(length(text), length(their_text)) >= {MIN_FUZZY_LENGTH}
-                     AND levenshtein(text, their_text, {MAX_TYPOS}) >= 0
-                     THEN if(is_common, 'common', 'near')
-                 WHEN text != their_text THEN 'different' END AS name_evidence""",
-        """CASE WHEN shares_domain THEN 'same'
-                WHEN has_domain AND domain IS NOT NULL THEN 'different' END AS domain_evidence""",
-        """CASE WHEN industry = their_industry THEN 'same'
-                WHEN industry != their_industry THEN 'different' END AS industry_evidence""",
-        "alike_companies",
-    )
-
+    ours = lookup(accounts, names, [TENANT, "text"]).withColumnRenamed("text", "our_text")
+    rows = lookup(lookup(meetings, spoken_for, [*_ACCOUNT, "group_id"]), ours, _ACCOUNT)
+    return rows.selectExpr(
+        *(*_ACCOUNT, "account_name", "group_id", "size", "shares"),
+        f"""CASE WHEN text = '' THEN {_DISAGREEMENT.format("name")}
+                 WHEN is_common THEN 'common'
+                 ELSE if(text = our_text, 'same', 'near') END AS name_evidence""",
+        f"if(domain = '', {_DISAGREEMENT.format('domain')}, 'same') AS domain_evidence",
+        """CASE WHEN ours.industry = theirs.industry THEN 'same'
+                WHEN ours.industry != theirs.industry THEN 'different' END AS industry_evidence""",
+        "size - coalesce(spoken_for, 0) AS pairs",
+    ).where("pairs > 0")
+
+
+def _all_other_pairs(accounts: DataFrame, companies: DataFrame, met: DataFrame) -> DataFrame:
+    """How many pairs of a tenant share neither name nor domain, by evidence. They are only counted.
+
+    Pairs are counted at three levels: all, both industries known, and the same industry. Each
+    level's pairs are then taken away from the level above.
+    """
 
-def _all_other_pairs(accounts: DataFrame, companies: DataFrame, pairs: DataFrame) -> DataFrame:
-    """How many pairs of a tenant are no candidates, by industry evidence. They are only counted."""
-    sides = union_all([accounts, companies]).groupBy(TENANT, "industry")
-    sizes = sides.agg(F.expr("double(count(account_id)) AS a"), F.count("company_id").alias("c"))
-    known = "FILTER (WHERE industry IS NOT NULL)"
-    tenants = sizes.groupBy(TENANT).agg(
-        F.expr("sum(a) * sum(c) AS every"),
-        F.expr(f"coalesce(sum(a) {known} * sum(c) {known}, 0) AS known"),
-        F.expr(f"coalesce(sum(a * c) {known}, 0) AS same"),
+    def sizes(rows: DataFrame, side: str) -> DataFrame:
+        levels = "stack(3, 0, '', 1, if(industry IS NULL, NULL, ''), 2, industry) AS (level, shared)"
+        stacked = rows.selectExpr(TENANT, f"struct({side}.has_name, {side}.has_domain) AS {side}", levels)
+        return stacked.groupBy(TENANT, "level", "shared", side).agg(F.count("*").alias(f"n_{side}"))
+
+    every_pair = (
+        sizes(accounts, "ours")
+        .join(sizes(companies, "theirs"), [TENANT, "level", "shared"])
+        .selectExpr("*", "double(n_ours) * n_theirs AS n")
+        .selectExpr(
+            *(f"{_DISAGREEMENT.format(field)} AS {field}_evidence" for field in ("name", "domain")),
+            """stack(2, get(array(NULL, 'different', 'same'), level), n,
+                        get(array(NULL, 'different'), level - 1), -n * sign(level))
+               AS (industry_evidence, pairs)""",
+        )
     )
-    every_pair = tenants.selectExpr(
-        "stack(3, 'same', same, 'different', known - same, NULL, every - known) "
-        "AS (industry_evidence, pairs)"
+    counted_apart = met.selectExpr(
+        *(f"if({field}_evidence IS NULL, NULL, 'different')" for field in ("name", "domain")),
+        "industry_evidence",
+        "-pairs",
     )
-    rest = every_pair.union(pairs.select("industry_evidence", F.lit(-1)))
-    return rest.selectExpr("*", "'different' AS name_evidence", "'different' AS domain_evidence")
+    return every_pair.union(counted_apart)
+
+
+def pair_scores(scored: DataFrame, members: DataFrame) -> DataFrame:
+    """Multiply scored groups out, keeping for each pair the group that shares most."""
+    return latest(scored.join(members, [TENANT, "group_id"]), _PAIR, ["shares"])
 
 
-def scored_matches(accounts: DataFrame, contacts: DataFrame, companies: DataFrame) -> DataFrame:
-    """Candidate pairs with their evidence and score, and which is each account's best."""
+def scored_matches(
+    accounts: DataFrame, contacts: DataFrame, companies: DataFrame, max_listed: int = MAX_LISTED
+) -> tuple[DataFrame, DataFrame]:
+    """The scores, with each account's best, and the members of the groups that are not written out."""
+    theirs = _profiles(companies, "company", web_domain("domain").alias("domain"))
     inputs = [
         _profiles(accounts, "account"),
         account_domains(accounts, contacts).selectExpr(TENANT, "id AS account_id", "domain"),
-        _profiles(companies, "company", web_domain("domain").alias("domain")),
+        theirs.selectExpr("*", _TRAITS.format("domain IS NOT NULL", "theirs")),
     ]
-    sides = run_together(accounts.sparkSession, [partial(materialize, rows) for rows in inputs])
-    pairs = materialize(_with_evidence(_candidates(*sides), *sides))
+    spark = accounts.sparkSession
+    accounts, domains, companies = run_together(spark, [partial(materialize, it) for it in inputs])
+    with_domain = domains.groupBy(*_ACCOUNT).agg(F.count("*").alias("domains"))
+    accounts = lookup(accounts, with_domain, _ACCOUNT)
+    accounts = accounts.selectExpr("*", _TRAITS.format("domains IS NOT NULL", "ours"))
+
+    members = _memberships(companies)
+    meetings = materialize(_meetings(accounts, domains, companies, members))
+    met = materialize(_with_evidence(meetings, accounts, companies))
+    every_pair = union_all([met, _all_other_pairs(accounts, companies, met)])
+    model = fit_linkage(every_pair, _FIRST_GUESS, expected_matches=met.count() / 2)
+    scored, is_listed = met.withColumn("match_probability", model.probability()), met.size <= max_listed
+
+    members = members.select(TENANT, "group_id", "company_id", "company_name")
+    pairs = pair_scores(scored.where(is_listed), members).withColumn("pairs", F.lit(1))
+    rows = materialize(union_all([pairs.drop("group_id"), scored.where(~is_listed)]))
+    rank = F.struct(-F.col("match_probability"), -F.col("shares"), "group_id", "company_id")
+    best = rows.groupBy(*_ACCOUNT).agg(F.min(rank).alias("best"))
+    scores = lookup(rows, best, _ACCOUNT).select(
+        *(*_PAIR, "account_name", "company_name", *_FIRST_GUESS, "match_probability"),
+        (rank == F.col("best")).alias("is_best"),
+        *("group_id", "shares", "pairs"),
+    )
+    return scores, among(members, rows, ["group_id"])
 
-    others = _all_other_pairs(sides[0], sides[2], pairs)
-    every_pair = union_all([pairs.withColumn("pairs", F.lit(1)), others])
-    model = fit_linkage(every_pair, _FIRST_GUESS, expected_matches=pairs.count() / 2)
 
-    scored = pairs.withColumn("match_probability", model.probability())
-    rank = F.struct(-F.col("match_probability"), "company_id")
-    best = scored.groupBy(*_ACCOUNT).agg(F.min_by("company_id", rank).alias("best_id"))
-    flagged = lookup(scored, best, _ACCOUNT).withColumn("is_best", F.expr("company_id = best_id"))
-    return flagged.drop("best_id")
+def review_agreement(scores: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per standing ``verdict`` of people, its pairs and how many of them the model links."""
+    decided = only(reviews, "verdict", ["same", "different"]).withColumnRenamed("org_id", TENANT)
+    judged = latest(decided, _PAIR, ["review_id"]).join(scores, _PAIR, "left")
+    linked = F.count_if(F.col("match_probability") > 0.5).alias("linked")
+    return judged.groupBy("verdict").agg(F.count("*").alias("reviewed"), linked)
 
 
-def client_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_match_model(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, max_listed: int = MAX_LISTED
+) -> DataFrame:
     """Score account and company pairs as the same client, from names, domains and industries.
 
     No labels are needed: the weight of each kind of agreement is learned from how the kinds go
-    together. Companies that are alike from an account's point of view are listed once, with their
-    number in ``alike_companies``.
+    together. Every pair with a name or domain in common is scored. More than ``max_listed`` alike
+    companies get one row, with a ``group_id`` in place of a company; their members are stored in
+    the lake. If people have reviewed pairs, the model's agreement with them is logged.
     """
-    tables = open_tables(spark, data_dir)
-    return scored_matches(*(tables.latest(o.table) for o in (ACCOUNTS, BULK_CONTACTS, COMPANIES)))
+    tables, raw = open_tables(spark, data_dir), RawLogs(spark, data_dir)
+    sides = (tables.latest(obj.table) for obj in (ACCOUNTS, BULK_CONTACTS, COMPANIES))
+    scores, members = scored_matches(*sides, max_listed)
+    Lake(spark, lake_dir).rewrite(GROUP_MEMBERS, lambda _: members)
+    if raw.has(CLIENT_REVIEWS):
+        for row in review_agreement(scores, raw.read(CLIENT_REVIEWS)).collect():
+            logger.info("of the pairs reviewed as %s, %d, the model links %d", *row)
+    return scores

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.text import email_domain, folded, web_domain
 from weirhouse.model.datasets import TENANT
 from weirhouse.model.objects import ACCOUNTS, BULK_CONTACTS, COMPANIES, CRM_CONTACTS, LEADS
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import fan_out, lookup
 from weirhouse.operators.shape import union_all
 from weirhouse.operators.similar import similar_texts
 from weirhouse.session import materialize
@@ -76,13 +76,10 @@ def domain_matches(accounts: DataFrame, contacts: DataFrame, companies: DataFram
         F.col("id").alias("company_id"),
         F.col("name").alias("company_name"),
     )
-    return (
-        account_domains(accounts, contacts)
-        .join(sites, [TENANT, "domain"])
-        .selectExpr(
-            *(TENANT, "id AS account_id", "company_id", "domain", "contacts"),
-            "coalesce(lower(name) = lower(company_name), false) AS same_name",
-        )
+    senders = account_domains(accounts, contacts).select(TENANT, "domain", "id", "name", "contacts")
+    return fan_out(senders, sites, [TENANT, "domain"], "inner").selectExpr(
+        *(TENANT, "id AS account_id", "company_id", "domain", "contacts"),
+        "coalesce(lower(name) = lower(company_name), false) AS same_name",
     )
 
 
@@ -106,12 +103,10 @@ def fuzzy_matches(
 
     left = wanted.selectExpr(TENANT, "text AS left_text", "account_id", "name AS account_name")
     right = offered.selectExpr(TENANT, "text AS right_text", "company_id", "name AS company_name")
-    return (
-        similar_texts(wanted, offered, [TENANT], max_typos)
-        .join(left, [TENANT, "left_text"])
-        .join(right, [TENANT, "right_text"])
-        .select(TENANT, "account_id", "company_id", "account_name", "company_name", "distance")
-    )
+    pairs = similar_texts(wanted, offered, [TENANT], max_typos)
+    for side, text in ((left, "left_text"), (right, "right_text")):
+        pairs = fan_out(pairs, side, [TENANT, text], "inner")
+    return pairs.select(TENANT, "account_id", "company_id", "account_name", "company_name", "distance")
 
 
 def fuzzy_client_match(

@@ -14,11 +14,11 @@ from weirhouse.model.objects import CRM, DEALS, RECORD_KEY
 from weirhouse.operators.latest import latest
 from weirhouse.operators.ordered import episodes
 from weirhouse.session import materialize
+from weirhouse.settings import configured_time
 from weirhouse.sources.raw import RawLogs
 from weirhouse.sources.records import LOAD_ORDER, valid_records
 
 TRACKED_FIELDS = ("deal_name", "stage", "amount", "pipeline", "company_id")
-FIRST_SNAPSHOT = date(2026, 2, 9)
 SNAPSHOT_WEEKS = 6
 
 
@@ -72,9 +72,10 @@ def deal_weekly_snapshots(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_snapshot: date = FIRST_SNAPSHOT,
+    first_snapshot: date | None = None,
     weeks: int = SNAPSHOT_WEEKS,
 ) -> DataFrame:
     """Report deals and revenue by stage as the deals table stood at the start of each week."""
+    first_snapshot = first_snapshot or configured_time(spark, "first_snapshot").date()
     loads = valid_records(RawLogs(spark, data_dir).pages(CRM), [DEALS], ["stage", "amount"])
     return weekly_snapshots(loads, first_snapshot, weeks)

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.model.datasets import TENANT, Table
 from weirhouse.model.objects import COMPANIES, DEALS, LOST, WON
 from weirhouse.operators.joins import lookup
+from weirhouse.operators.ordered import running_sum, scan
 from weirhouse.session import materialize
 from weirhouse.sources.raw import open_tables
 from weirhouse.storage.lake import Lake
@@ -31,7 +32,7 @@ _CATEGORIES = (("industry",), (TENANT, "pipeline"))
 # An effect is one Newton step, which would overshoot where an outcome is very rare.
 _MAX_EFFECT = 4.0
 _TRAIN = "split = 'train'"
-_SCORE_STEPS = 10_000
+_MAX_ITERATIONS = 100
 
 
 def labelled_deals(deals: DataFrame, companies: DataFrame) -> DataFrame:
@@ -82,8 +83,10 @@ def _fit_numbers(train: DataFrame, rows: int) -> Column:
     """What a logistic regression on the numeric features adds to ``log_odds``."""
     examples = VectorAssembler(inputCols=list(_NUMBERS), outputCol="features").transform(train)
     model = GeneralizedLinearRegression(
-        family="binomial", offsetCol="log_odds", regParam=1 / rows, maxIter=10, tol=1e-3
+        family="binomial", offsetCol="log_odds", regParam=1 / rows, maxIter=_MAX_ITERATIONS, tol=1e-4
     ).fit(examples.withColumn("label", F.col("won").cast("double")))
+    if model.summary.numIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the win model did not converge in {_MAX_ITERATIONS} iterations")
     weights = model.coefficients.toArray().tolist()
     terms = (F.col(name) * weight for name, weight in zip(_NUMBERS, weights, strict=True))
     return sum(terms, F.lit(model.intercept))
@@ -108,15 +111,13 @@ def win_scores(labelled: DataFrame) -> DataFrame:
 
 def held_out_quality(scores: DataFrame) -> DataFrame:
     """One row: the 'test' rows of each outcome and the area under their ROC curve."""
-    # Scores are binned first, so the window sees a fixed number of rows.
-    step = F.round(F.col("win_probability") * _SCORE_STEPS).alias("step")
-    bins = (
+    ties = materialize(
         scores.where("split = 'test'")
-        .groupBy("split", step)
+        .groupBy("split", "win_probability")
         .agg(F.count_if("won").alias("won"), F.count_if(~F.col("won")).alias("lost"))
     )
-    lost_so_far = F.sum("lost").over(Window.partitionBy("split").orderBy("step"))
-    ranked = bins.withColumn("pairs_in_order", F.col("won") * (lost_so_far - F.col("lost") / 2))
+    ranked = scan(ties, ["split"], ["win_probability"], lost_so_far=running_sum("lost"))
+    ranked = ranked.withColumn("pairs_in_order", F.expr("won * (lost_so_far - lost / 2)"))
     return ranked.selectExpr(
         "try_divide(sum(pairs_in_order), double(sum(won)) * sum(lost)) AS auc",
         "coalesce(sum(won), 0) AS won",

@@ -73,8 +73,8 @@ def client_view(
         "stage AS hubspot_stage",
     )
     linked = lookup(rows, owners, [TENANT, "salesforce_account_id"])
-    linked = fan_out(linked, namesakes, [TENANT, "name_key"], "company_id")
-    linked = fan_out(linked, crm_deals, [TENANT, "company_id"], "hubspot_deal_id")
+    linked = fan_out(linked, namesakes, [TENANT, "name_key"])
+    linked = fan_out(linked, crm_deals, [TENANT, "company_id"])
     return linked.select(
         *rows.columns[1:], "account_name", "account_industry", *crm_deals.columns[2:], TENANT
     )
