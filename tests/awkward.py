@@ -35,6 +35,10 @@ _ODD_TIMES = [
     *("1772323140000", "17723231400000", "2026-03-01 05:29:00+05:30", "\t2026-03-01\n"),
     *("2026-02-28T15:58:59.999999999-0800", "1969-12-31T23:59:59.9995Z", "0001-01-02"),
 ]
+_FREE_TIMES = [
+    *("Wed, 4 Mar 2026 3:30 pm GMT", "March 4, 2026", "13/3/2026", "3/13/2026 12:05AM", "4.3.2026"),
+    *("2026/3/4 7:08:09.1239 +0530", "20260304153000", "1772323140.5", "31-Feb-2026", "1/1/1899"),
+]
 _NAMES = ["Acme Ltd", "ACME LTD", "Acme Ltd ", "Acme Ldt", "Société Ü", "SOCIÉTÉ Ü", "Zed", " ", ""]
 _TEXTS = ["plain", "a,b", 'say "hi"', "two\n\nlines", "back\\", " padded ", "😀", "", "null"]
 _POOLS = {
@@ -87,6 +91,12 @@ def _bulk_page(random: Random, page_id: int) -> dict:
     return bulk_page(page_id, body, name, page_no=random.randint(1, 2), **_fetch(random))
 
 
+def _legacy_bulk_page(random: Random, page_id: int) -> dict:
+    lines = [f'old{random.randrange(30)},"{time}"' for time in random.sample(_FREE_TIMES, 5)]
+    body = "\r\n".join(["Id,CreatedDate", "", *lines, "1,20260304", ""])
+    return bulk_page(page_id, random.choice([body] * 5 + [None]), run_id=-(page_id // 2))
+
+
 def _crm_result(random: Random) -> dict | None:
     """Results carry the properties of all objects, of which only their own may be read."""
     fields = {
@@ -294,4 +304,7 @@ def awkward_logs(seed: int) -> dict[str, list[dict]]:
         "run_audit": rows(_audit_entry, 150),
         "sync_requests": rows(_sync_request, 150),
         "landed_files": rows(_landed_file, 80),
+        "legacy_bulk_pages": rows(_legacy_bulk_page, 12),
+        "legacy_crm_pages": [{**page, "run_id": -page["page_id"]} for page in rows(_crm_page, 40)],
+        "legacy_run_audit": [{**entry, "run_id": -1} for entry in rows(_audit_entry, 20)],
     }

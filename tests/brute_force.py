@@ -6,11 +6,16 @@ import io
 import json
 import re
 from collections import defaultdict
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.compare import run_statement
+
 _ISO = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:?\d\d)?)?"
 
 
@@ -109,3 +114,72 @@ def fuzzy_pairs(clients: list[dict]) -> list[tuple]:
                 names = account["name"], company["name"]
                 pairs.append((tenant, account["id"], company["id"], *names, distance))
     return sorted(pairs)
+
+
+_FREE_FORM = re.compile(
+    r"(?:(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*,? )?(.+?)"
+    r"(?: (\d\d?):(\d\d)(:\d\d(?:\.\d{1,9})?)?(?: ?([ap])m)?(?: ?(?:z|utc|gmt|([+-][\d:]+)))?)?"
+)
+_DATE_LAYOUTS = [
+    *("%Y-%m-%d", "%Y/%m/%d"),
+    *(form.format(month) for month in "bB" for form in ("%d %{} %Y", "%d-%{}-%Y", "%{} %d %Y")),
+    *(mark.join([*order, "%Y"]) for order in (["%d", "%m"], ["%m", "%d"]) for mark in "/.-"),
+]
+
+
+def parse_time_leniently(text: str | None) -> datetime | None:
+    """Rewrite a free-form time as an ISO one, and read that."""
+    text = (text or "").strip()
+    if re.fullmatch(r"\d{9,10}(\.\d{1,9})?", text):
+        return parse_time(str(int(Decimal(text) * 1000)))
+    if compact := re.fullmatch(r"(\d{4})(\d\d)(\d\d)(?:(\d\d)(\d\d)(\d\d))?", text):
+        text = "{}/{}/{} {}:{}:{}".format(*compact.groups("00"))
+    if parse_time(text) or not (parts := _FREE_FORM.fullmatch(text.lower())):
+        return parse_time(text)
+    day, hour, minute, seconds, half, zone = parts.groups()
+    if half and not 1 <= int(hour) <= 12:
+        return None
+    hour = int(hour) % 12 + 12 * (half == "p") if half else int(hour or 0)
+    for layout in _DATE_LAYOUTS:
+        with suppress(ValueError):
+            date = datetime.strptime(day.replace(",", ""), layout).date()
+            clock = f"{hour:02d}:{minute or '00'}{seconds or ':00'}{zone or ''}"
+            return parse_time(f"{date}T{clock}") if 1900 <= date.year < 2300 else None
+    return None
+
+
+def live_routes(data_dir: str) -> list[tuple]:
+    """Play the state changes and deliveries one by one; each message's first route and time."""
+    changes = pq.read_table(f"{data_dir}/stream_states.parquet").to_pylist()
+    events = [(c["changed_at"].replace(tzinfo=None), 0, c["change_id"], c) for c in changes]
+    deliveries = run_statement("live_deliveries", data_dir).to_pylist()
+    events += [(row["received_at"], 1, row["delivery_id"], row) for row in deliveries]
+    history, waiting, statuses, marks, routes = defaultdict(list), defaultdict(list), {}, {}, {}
+    for row in run_statement("history_rows", data_dir).to_pylist():
+        times = [row["sent"], *[row["parent_sent"]] * bool(row["parent_ts"])]
+        if None not in times:
+            history[row["org_id"]].append((min(times), row))
+    key = itemgetter("org_id", "channel_id", "message_id")
+
+    def ingest(rows: list[dict], route: str, time: datetime) -> None:
+        for row in rows:
+            routes.setdefault(key(row), (route, time))
+            if row["sent"] is not None:
+                marks[key(row)[:2]] = max(row["sent"], marks.get(key(row)[:2], 0))
+
+    for time, is_delivery, _, event in sorted(events, key=itemgetter(0, 1, 2)):
+        tenant = event["org_id"]
+        if not is_delivery:
+            statuses[tenant] = event["status"]
+        if statuses.get(tenant) != "RUNNING":
+            if is_delivery and statuses.get(tenant) in ("PENDING", "PAUSED", "FAILED"):
+                waiting[tenant].append(event)
+        elif is_delivery:
+            ingest([event], "live", time)
+        else:
+            ingest(waiting.pop(tenant, []), "drained", time)
+            now = Decimal((time - datetime(1970, 1, 1)) // timedelta(microseconds=1)) / 10**6
+            sent = [(floor, row) for floor, row in history[tenant] if row["sent"] <= now]
+            ingest([r for floor, r in sent if floor > marks.get(key(r)[:2], now)], "caught_up", time)
+    buffered = {key(row): ("buffered", None) for rows in waiting.values() for row in rows}
+    return sorted((*message, *route) for message, route in (buffered | routes).items())

@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame
 
 from weirhouse.statements import statement
 
+LEGACY_IDS = 10**15
 
-def run_statement(name: str, data_dir: str | Path) -> pa.Table:
+
+def run_statement(name: str, data_dir: str | Path, with_legacy: bool = False) -> pa.Table:
+    """``with_legacy``, an earlier release's pages come before the others, under negative ids."""
     with duckdb.connect() as connection:
         for log in Path(data_dir).glob("*.parquet"):
             files = log / "*.parquet" if log.is_dir() else log
             connection.read_parquet(str(files)).create_view(log.stem)
+        for log in ("bulk_pages", "crm_pages") if with_legacy else ():
+            older = f"SELECT * REPLACE (page_id - {LEGACY_IDS} AS page_id) FROM legacy_{log}"
+            connection.sql(f"FROM '{data_dir}/{log}.parquet' UNION ALL {older}").create_view(log)
         return connection.sql(statement(name)).to_arrow_table()
 
 

@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Callable
+from itertools import product
 
 import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_same_table, rows_of, run_statement
+from tests.compare import LEGACY_IDS, assert_same_table, rows_of, run_statement
 from tests.job_runs import SETTINGS
 from weirhouse.jobs import JOBS
 from weirhouse.statements import has_statement
@@ -109,10 +111,11 @@ def approx_delivery_latency(result, data_dir):
 
 @check
 def best_effort_time_parse(result, data_dir):
-    values = run_statement("field_values", data_dir).to_pylist()
+    values = run_statement("field_values", data_dir, with_legacy=True).to_pylist()
     texts = [row["text"] for row in values if row["field_type"] == "datetime" and row["text"]]
     assert sorted(result["text"].to_pylist()) == sorted(texts)
     for text, parsed_at, outcome in rows_of(result, "text", "parsed_at", "outcome"):
+        assert parsed_at == brute_force.parse_time_leniently(text), text
         assert (outcome == "unreadable") == (parsed_at is None)
         if "-" in text and brute_force.parse_time(text):
             assert (parsed_at, outcome) == (brute_force.parse_time(text), "standard")
@@ -128,10 +131,18 @@ def fuzzy_client_match(result, data_dir):
 def client_match_model(result, data_dir):
     pairs = result.to_pylist()
     best = [(pair["organisation_id"], pair["account_id"]) for pair in pairs if pair["is_best"]]
-    linked = rows_of(
-        run_statement("client_match_by_domain", data_dir), "organisation_id", "account_id"
-    )
-    assert len(best) == len(set(best)) and set(linked) <= set(best)
+    key = "organisation_id", "account_id", "company_id"
+    linked = rows_of(run_statement("client_match_by_domain", data_dir), *key)
+    clients = run_statement("client_identifiers", data_dir).to_pylist()
+    linked += [pair[:3] for pair in brute_force.fuzzy_pairs(clients)]
+    named = defaultdict(lambda: defaultdict(list))
+    for row in run_statement("current_records", data_dir).to_pylist():
+        if name := (row["name"] or "").strip().lower():
+            named[row["org_id"], name][row["object_name"]].append(row["id"])
+    for (tenant, _), ids in named.items():
+        linked += product([tenant], ids["Accounts"], ids["Companies"])
+    assert len(best) == len(set(best)) and {pair[:2] for pair in linked} <= set(best)
+    assert set(linked) <= set(rows_of(result, *key))
     assert all(0 <= pair["match_probability"] <= 1 for pair in pairs)
 
 
@@ -146,6 +157,41 @@ def deal_win_scores(result, data_dir):
         assert split == ("open" if won is None else "test" if deal[1][-1] in "05" else "train")
 
 
+@check
+def legacy_pages_sync(result, data_dir):
+    times = {
+        (row["service"], row["page_id"], row["position"]): row["text"]
+        for row in run_statement("field_values", data_dir, with_legacy=True).to_pylist()
+        if row["field_type"] == "datetime"
+    }
+    columns = "page_id", "position", "service", "object_name", "org_id", "id", "is_valid"
+    records, expected = run_statement("typed_records", data_dir, with_legacy=True), {}
+    for page_id, position, service, name, *key, is_valid in rows_of(records, *columns):
+        if is_valid and page_id < 0:
+            time = brute_force.parse_time_leniently(times.get((service, page_id, position)))
+            expected[f"bronze_{service}_{name.lower()}", *key] = page_id + LEGACY_IDS, time
+    assert rows_of(result) == sorted(key + values for key, values in expected.items())
+
+
+@check
+def sync_run_outcomes(result, data_dir):
+    expected = run_statement("run_results", data_dir, with_legacy=True)
+    assert_same_table(result.drop_columns("error"), expected)
+    assert all(bool(row["error"]) == (row["status"] == "FAILED") for row in result.to_pylist())
+
+
+@check
+def chat_stream_end_to_end(result, data_dir):
+    assert rows_of(result) == brute_force.live_routes(data_dir)
+
+
+@check
+def lake_rebuild_from_landing(result, data_dir):
+    sizes = ["landed_files", "landed_bytes"]
+    assert_same_table(result.drop_columns(sizes), run_statement("table_figures", data_dir))
+    assert all(min(row) > 0 for row in rows_of(result, *sizes))
+
+
 @check
 def landed_files_reload(result, data_dir):
     assert rows_of(result) == brute_force.reloaded_deals(data_dir)

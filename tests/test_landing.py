@@ -11,9 +11,9 @@ from tests.compare import rows_of
 from weirhouse.ingest.objects import sync_pages
 from weirhouse.model import logs
 from weirhouse.model.objects import BULK, DEALS
+from weirhouse.plans.landing.rebuild import UNREADABLE_FILES
 from weirhouse.plans.landing.rewrite import (
-    COMPACTED,
-    UNREADABLE_FILES,
+    compacted_zone,
     landed_files_reload,
     realtime_file_compaction,
 )
@@ -65,8 +65,8 @@ def test_a_later_compaction_keeps_messages_whose_source_files_have_expired(spark
     for files in zones:
         realtime_file_compaction(spark, make_logs(landed_files=files).folder, lake_dir=lake.root)
 
-    (file,) = Path(lake.folder(COMPACTED)).rglob("part-*.parquet")
-    assert file.parts[-4:-1] == ("tenant=org1", "channel=C1", "date=2026-02-01")
+    (file,) = Path(compacted_zone(lake)).rglob("*.parquet")
+    assert file.parent == Path(compacted_zone(lake), FOLDER)
     written = pq.ParquetFile(file).read()
     assert rows_of(written, "message_id", "channel_id", "text", "inserted_at") == [
         ("m1", "C9", "b", at(1)),

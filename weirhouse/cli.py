@@ -1,4 +1,4 @@
-"""The command line: run a job by name, query the views with SQL, or compact a lake."""
+"""The command line: run a job by name, query the views with SQL, or look after a lake."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.jobs import SUBJECTS, Job
 from weirhouse.maintenance import compact
+from weirhouse.plans.syncs.chat import resume_tenant
+from weirhouse.plans.syncs.marks import stored_marks
 from weirhouse.plans.views.catalog import publish_all
 from weirhouse.session import build_session
 from weirhouse.sources.raw import open_tables
@@ -29,7 +31,7 @@ def sql(spark: SparkSession, data_dir: str, *, query: str) -> DataFrame:
     return spark.sql(query)
 
 
-COMMANDS = {**SUBJECTS, "Tools": (sql, compact)}
+COMMANDS = {**SUBJECTS, "Tools": (sql, stored_marks, resume_tenant, compact)}
 
 
 def _summary(job: Job) -> str:
@@ -48,7 +50,7 @@ def _option_settings(hint: Any) -> dict[str, Any]:
     if get_origin(hint) is UnionType:
         return _option_settings(get_args(hint)[0])
     if get_origin(hint) is Sequence:
-        return {"nargs": "+"}
+        return {"nargs": "+", "type": get_args(hint)[0]}
     if hint is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": hint.fromisoformat if hint in (date, datetime) else hint}

@@ -8,16 +8,26 @@ from pyspark.sql import DataFrame
 
 from weirhouse.plans.chat import activity, deliveries, supervision
 from weirhouse.plans.clients import clusters, match_model, matching, totals
-from weirhouse.plans.landing import browse, rewrite
+from weirhouse.plans.landing import browse, rebuild, rewrite
 from weirhouse.plans.quality import profiles, relations, source_values
-from weirhouse.plans.runs import audit, monitoring
+from weirhouse.plans.runs import audit, monitoring, retention
 from weirhouse.plans.sales import history, revenue, win_scores
-from weirhouse.plans.syncs import changes, chat, cursors, everything, extracts, marks, objects
+from weirhouse.plans.syncs import (
+    changes,
+    chat,
+    cursors,
+    everything,
+    extracts,
+    marks,
+    objects,
+    outcomes,
+)
 from weirhouse.plans.views import catalog, curated
 from weirhouse.streaming import (
     bounded_dedup,
     counters,
     crm_pages,
+    live_chat,
     pause_resume,
     realtime,
     timeline_feed,
@@ -28,11 +38,13 @@ Job = Callable[..., DataFrame]
 SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Object syncs": (
         everything.sync_all_and_verify,
+        outcomes.sync_run_outcomes,
         objects.bulk_export_sync,
         objects.bulk_sync_restart,
         objects.crm_full_sync,
         objects.crm_incremental_sync,
         crm_pages.crm_sync_resume,
+        objects.legacy_pages_sync,
         objects.record_dead_letters,
         extracts.bulk_capped_extract,
         extracts.bronze_default_fill,
@@ -56,6 +68,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         chat.chat_stream_recover,
     ),
     "Live streams": (
+        live_chat.chat_stream_end_to_end,
         realtime.chat_realtime_ingest,
         pause_resume.chat_realtime_pause_resume,
         realtime.stream_dead_letters,
@@ -126,12 +139,14 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         audit.run_audit_trail,
         audit.run_state_durations,
         audit.run_transition_check,
+        retention.run_history_purge,
     ),
     "Landing zone": (
         browse.landed_file_listing,
         browse.landed_file_preview,
         browse.chat_landing_paths,
         rewrite.landed_files_reload,
+        rebuild.lake_rebuild_from_landing,
         rewrite.realtime_file_compaction,
     ),
 }

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.messages import ts_micros
 from weirhouse.functions.times import MICROS_PER_SECOND
+from weirhouse.ingest.backlog import BACKLOG
 from weirhouse.model.chat import CHANNEL_KEY, MESSAGE_KEY
 from weirhouse.model.datasets import TENANT
 from weirhouse.model.logs import STREAM_STATES
@@ -18,6 +19,8 @@ from weirhouse.sources import webhooks
 from weirhouse.sources.messages import ARRIVAL_ORDER
 from weirhouse.sources.raw import RawLogs
 from weirhouse.sources.stream_states import with_resume_time, with_stream_status
+from weirhouse.storage.lake import Lake
+from weirhouse.streaming.live_chat import STATES
 
 _PERCENTILES = (50, 95, 99)
 
@@ -58,15 +61,18 @@ def webhook_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes(raw.webhooks(), raw.read(STREAM_STATES))
 
 
-def backlog_sizes(messages: DataFrame, states: DataFrame) -> DataFrame:
-    """One row per tenant with a stream. Messages that wait for the same resume form one backlog."""
+def buffered_deliveries(messages: DataFrame, states: DataFrame) -> DataFrame:
+    """The deliveries that had to wait, with the time at which their stream ``resumes_at``."""
     arrivals = with_stream_status(
         materialize(messages.select(*MESSAGE_KEY, *ARRIVAL_ORDER)), states
     )
-    buffered = materialize(only(arrivals, "stream_status", BUFFERING_STATUSES))
+    return with_resume_time(materialize(only(arrivals, "stream_status", BUFFERING_STATUSES)), states)
+
+
+def backlog_sizes(buffered: DataFrame, states: DataFrame) -> DataFrame:
+    """One row per tenant with a stream. Messages that wait for the same resume form one backlog."""
     sizes = (
-        with_resume_time(buffered, states)
-        .groupBy(F.col(TENANT).alias("org_id"), "resumes_at")
+        buffered.groupBy(F.col(TENANT).alias("org_id"), "resumes_at")
         .agg(
             F.count_distinct("channel_id", "message_id").alias("messages"),
             F.min("inserted_at").alias("oldest"),
@@ -79,13 +85,20 @@ def backlog_sizes(messages: DataFrame, states: DataFrame) -> DataFrame:
         )
     )
     streams = latest(states, ["org_id"], ["changed_at", "change_id"]).select("org_id", "status")
-    return streams.join(sizes, "org_id", "left").fillna(0)
+    return streams.join(sizes, "org_id", "full").fillna(0)
 
 
 def stream_backlog_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many buffered messages each tenant's stream holds now, and held at worst."""
-    raw = RawLogs(spark, data_dir)
-    return backlog_sizes(raw.live_deliveries(), raw.read(STREAM_STATES))
+    """Report how many buffered messages each tenant's stream holds now, and held at worst.
+
+    Of a lake it reports the stored backlog, and of raw logs the one that they call for.
+    """
+    lake, raw = Lake(spark, data_dir), RawLogs(spark, data_dir)
+    if lake.exists():
+        entries = lake.latest(BACKLOG).withColumnRenamed("drained_at", "resumes_at")
+        return backlog_sizes(entries, lake.versions(STATES))
+    states = raw.read(STREAM_STATES)
+    return backlog_sizes(buffered_deliveries(raw.live_deliveries(), states), states)
 
 
 def delivery_latency(messages: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.messages import ts_value
+from weirhouse.functions.messages import ts_micros, ts_value
 from weirhouse.functions.text import is_empty, occurrences
+from weirhouse.functions.times import instant
 from weirhouse.model.chat import CHANNEL_KEY, CHANNELS, HISTORICAL, MESSAGE_KEY, MESSAGES, USERS
 from weirhouse.model.datasets import TENANT
 from weirhouse.model.logs import CHAT_HISTORY
@@ -17,12 +19,11 @@ from weirhouse.operators.latest import latest, top_rows
 from weirhouse.operators.shape import only
 from weirhouse.plans.views.curated import with_channel_name, with_user_name
 from weirhouse.session import materialize
+from weirhouse.settings import configured_time
 from weirhouse.sources.history import message_rows
 from weirhouse.sources.raw import RawLogs, open_tables
 
 WATCHED_TERMS = ("confidential", "guarantee", "off the record")
-# 2026-02-01 00:00 UTC, in epoch seconds.
-STREAMS_BEGAN = 1_769_904_000
 
 
 def search_messages(versions: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -67,7 +68,7 @@ def message_edits(versions: DataFrame) -> DataFrame:
     """One row per message that was seen with more than one text."""
     # Few messages are ever edited. Hashes find them, so the texts of all others are not shuffled.
     suspects = (
-        versions.withColumn("digest", F.xxhash64("text"))
+        versions.withColumn("digest", F.unhex(F.sha2("text", 256)))
         .groupBy(*MESSAGE_KEY)
         .agg(F.expr("min(digest) != max(digest) AS differs"))
         .where("differs")
@@ -103,11 +104,11 @@ def chat_message_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_edits(open_tables(spark, data_dir).versions(MESSAGES))
 
 
-def stream_gaps(history: DataFrame, delivered: DataFrame, streams_began: int) -> DataFrame:
+def stream_gaps(history: DataFrame, delivered: DataFrame, streams_began: datetime) -> DataFrame:
     """The plain user messages in history, sent since the streams began, that were not delivered."""
-    expected = latest(
-        message_rows(history).where(ts_value("ts") >= streams_began), MESSAGE_KEY, MESSAGES.version
-    ).where(is_empty("subtype") & is_empty("bot_id"))
+    recent = message_rows(history).where(ts_micros("ts") >= F.unix_micros(instant(streams_began)))
+    is_plain = is_empty("subtype") & is_empty("bot_id")
+    expected = latest(recent, MESSAGE_KEY, MESSAGES.version).where(is_plain)
     delivered = materialize(delivered.select(*MESSAGE_KEY, "message_ts"))
     marks = delivered.groupBy(*CHANNEL_KEY).agg(F.max(ts_value("message_ts")).alias("mark"))
     missing = expected.join(delivered.select(*MESSAGE_KEY).distinct(), list(MESSAGE_KEY), "anti")
@@ -125,7 +126,7 @@ def stream_gaps(history: DataFrame, delivered: DataFrame, streams_began: int) ->
 
 
 def realtime_gap_audit(
-    spark: SparkSession, data_dir: str, *, streams_began: int = STREAMS_BEGAN
+    spark: SparkSession, data_dir: str, *, streams_began: datetime | None = None
 ) -> DataFrame:
     """List messages that history has but the live stream never delivered.
 
@@ -133,4 +134,5 @@ def realtime_gap_audit(
     has 'no_mark', they lie 'below_mark', or they reply to an 'old_thread'.
     """
     raw = RawLogs(spark, data_dir)
+    streams_began = streams_began or configured_time(spark, "streams_began")
     return stream_gaps(raw.read(CHAT_HISTORY), raw.live_deliveries(), streams_began)

@@ -9,9 +9,10 @@ from weirhouse.functions.messages import cursor_label
 from weirhouse.functions.times import utc_date
 from weirhouse.model.chat import MESSAGE_KEY
 from weirhouse.model.logs import CHAT_HISTORY, SYNC_RUNS
-from weirhouse.model.objects import BULK, CHAT, CRM
+from weirhouse.model.objects import CHAT
 from weirhouse.operators.joins import among, lookup
 from weirhouse.operators.shape import only
+from weirhouse.plans.landing.layout import listing
 from weirhouse.session import materialize
 from weirhouse.sources import landed
 from weirhouse.sources.history import message_rows
@@ -23,23 +24,6 @@ MAX_PREVIEW_ROWS = 50
 TEXT_HEAD_BYTES = 2000
 
 
-def listing(files: DataFrame) -> DataFrame:
-    """The data files of the three services. In the CRM's folders all else is bookkeeping."""
-    segments = F.split("path", "/")
-    service, second, third = (F.get(segments, index) for index in range(3))
-    is_crm = service == CRM
-    is_data = service.isin(BULK, CHAT) | (is_crm & landed.is_parquet())
-    return files.where((F.size(segments) >= 4) & is_data).select(
-        "path",
-        service.alias("service"),
-        F.when(is_crm, second).otherwise(third).alias("org_id"),
-        F.when(is_crm, third).otherwise(second).alias("dataset"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "size_bytes",
-        "modified_at",
-    )
-
-
 def landed_file_listing(
     spark: SparkSession, data_dir: str, *, prefix: str = "", dataset: str | None = None
 ) -> DataFrame:
@@ -71,7 +55,7 @@ def landed_file_preview(
     spark: SparkSession, data_dir: str, *, prefix: str = "", limit: int = 5
 ) -> DataFrame:
     """Preview landed files: row count, columns and first rows of data, or the start of a text."""
-    return previews(RawLogs(spark, data_dir).landed_files(prefix), limit)
+    return previews(RawLogs(spark, data_dir).landed_files(prefix, MAX_PREVIEW_BYTES), limit)
 
 
 def _path(day: Column, name: Column) -> Column:

@@ -1,16 +1,18 @@
-"""Rebuilding tables from landed files, and merging small landed files into larger ones."""
+"""Reloading a table from landed files, and merging small landed files into larger ones."""
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.coercion import typed
 from weirhouse.functions.text import all_present
+from weirhouse.ingest.ledger import batch_name
 from weirhouse.model.chat import MESSAGES, REALTIME
-from weirhouse.model.datasets import TENANT, Table, strings
+from weirhouse.model.datasets import TENANT, ddl, strings
 from weirhouse.model.objects import (
     CHAT,
     CRM,
@@ -21,31 +23,18 @@ from weirhouse.model.objects import (
     objects_named,
 )
 from weirhouse.operators.latest import latest
+from weirhouse.operators.shape import conform, no_rows
+from weirhouse.plans.landing.rebuild import UNREADABLE_FILES, rebuild
 from weirhouse.session import cached, materialize, run_together
 from weirhouse.sources import landed
 from weirhouse.sources.raw import RawLogs
+from weirhouse.storage import task_files
+from weirhouse.storage.filesystem import FileSystem
 from weirhouse.storage.lake import Lake
 
-UNREADABLE_FILES = Table(
-    name="unreadable_files",
-    columns={**strings("path", "error"), "modified_at": "timestamp", "size_bytes": "bigint"},
-    key=("path", "modified_at"),
-)
-
 _LIVE_PREFIX = f"{CHAT}/{REALTIME}/"
-_FOLDER_LEVELS = r"(?s)^[^/]*/[^/]*/?([^/]*)/?(?:channel_id=)?([^/]*)/?(?:processing_date=)?(.*)"
 _LIVE_COLUMNS = {name: sql_type for name, sql_type in MESSAGES.columns.items() if name != TENANT}
-
-# One folder per source folder, on the same three levels. Their names differ from the columns in the
-# files, which Spark would otherwise replace with the values in the path.
-COMPACTED = Table(
-    name="slack_realtime_files",
-    columns={**_LIVE_COLUMNS, **strings("folder", "tenant", "channel", "date")},
-    key=("folder", "message_id"),
-    version=("inserted_at", "path", "position"),
-    partition_by=("tenant", "channel", "date"),
-    lineage={"path": "string", "position": "int"},
-)
+_COMPACTED_COLUMNS = {**_LIVE_COLUMNS, **strings("folder", "path"), "position": "int"}
 
 
 def _report_unreadable(lake: Lake, rows: DataFrame) -> None:
@@ -57,10 +46,8 @@ def reload_object(lake: Lake, obj: SourceObject, files: DataFrame) -> None:
     fields = {name: typed(name, kind) for name, kind in obj.fields.items() if kind is not STRING}
     with cached(landed.file_rows(files, [*RECORD_KEY, *obj.fields])) as rows:
         records = rows.where(all_present(*RECORD_KEY)).withColumns(fields)
-        run_together(
-            lake.spark,
-            [partial(lake.append, obj.table, records), partial(_report_unreadable, lake, rows)],
-        )
+        load = partial(lake.insert_versions, obj.table, records)
+        run_together(lake.spark, [load, partial(_report_unreadable, lake, rows)])
 
 
 def landed_files_reload(
@@ -74,42 +61,72 @@ def landed_files_reload(
 ) -> DataFrame:
     """Rebuild an object's table from a landing zone of Parquet and JSON files.
 
-    Of several rows with one key, the last of the newest file wins. A file that is not wholly
-    readable gives no rows and is listed in the lake's table of unreadable files.
+    In a lake's own zone every row has its version. In any other, the last row of the newest file
+    wins, and a file that is not wholly readable gives no rows. Such files are listed in the lake.
     """
     (obj,) = objects_named(service, [object_name])
-    folder = obj.name.lower() if service == CRM else obj.name
-    files = RawLogs(spark, data_dir).landed_files(f"{service}/" if prefix is None else prefix)
-    lake = Lake(spark, lake_dir)
-    reload_object(lake, obj, files.where(F.col("path").contains(f"/{folder}/")))
+    lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
+    zone = raw.landing_zone()
+    if FileSystem(spark, zone).exists(f"{zone}/{service}/{batch_name(1)}"):
+        rebuild(lake, zone, [obj.table.name])
+    else:
+        folder = obj.name.lower() if service == CRM else obj.name
+        files = raw.landed_files(f"{service}/" if prefix is None else prefix)
+        reload_object(lake, obj, files.where(F.col("path").contains(f"/{folder}/")))
     return lake.latest(obj.table).select(*RECORD_KEY, *obj.fields, "path")
 
 
-def _winning_messages(rows: DataFrame) -> DataFrame:
-    """The latest version of each message in each folder, typed and with its folder's levels."""
+def compacted_zone(lake: Lake, ahead: int = 0) -> str:
+    """The zone that the last compaction wrote, or that a later one will write."""
+    names = FileSystem(lake.spark, lake.root).names(f"{lake.root}/compacted")
+    last = max((int(name) for name in names if name.isdigit()), default=0)
+    return f"{lake.root}/compacted/{last + ahead:06d}"
+
+
+def compacted_messages(lake: Lake) -> DataFrame:
+    """The rows of the compacted files, each with the ``folder`` and ``path`` that it came from."""
+    zone = compacted_zone(lake)
+    if not FileSystem(lake.spark, zone).exists(zone):
+        return no_rows(lake.spark, _COMPACTED_COLUMNS)
+    return lake.spark.read.schema(ddl(_COMPACTED_COLUMNS)).parquet(zone, recursiveFileLookup=True)
+
+
+def _typed_messages(rows: DataFrame) -> DataFrame:
     # A time that was stored without a zone is UTC.
     zoned = F.regexp_replace("inserted_at", r"([T ][\d:.]+)\z", "$1Z")
     times = {
         "processing_date": F.col("processing_date").try_cast("date"),
         "inserted_at": zoned.try_cast("timestamp"),
     }
-    levels = {
-        name: F.regexp_extract("folder", _FOLDER_LEVELS, group)
-        for group, name in enumerate(COMPACTED.partition_by, 1)
-    }
-    messages = rows.where(all_present("message_id")).withColumns(times)
-    return latest(messages, COMPACTED.key, COMPACTED.version).withColumns(levels)
+    return conform(rows.where(all_present("message_id")).withColumns(times), _COMPACTED_COLUMNS)
+
+
+def _place() -> Column:
+    """A row's folder. A level that is empty, hidden or would lead out of the zone gets a '~'."""
+    return F.regexp_replace("folder", r"/(?=[_.~/]|\z)", "/~")
+
+
+def _write_compacted(lake: Lake, messages: DataFrame) -> None:
+    """Write a new zone under a hidden name and then publish it.
+
+    The tasks write the files themselves, since Spark's writer can only name folders after columns.
+    """
+    files, hidden = FileSystem(lake.spark, lake.root), f"{lake.root}/compacted/_{uuid.uuid4().hex}"
+    write = partial(task_files.write_by_folder, location=files.qualified(hidden))
+    placed = messages.withColumn("place", _place()).hint("rebalance", "place")
+    if placed.sortWithinPartitions("place").mapInArrow(write, "place string").count():
+        files.rename(hidden, compacted_zone(lake, ahead=1))
 
 
 def compact_live_files(lake: Lake, files: DataFrame) -> DataFrame:
     """Write each folder's messages once, and return its files and rows before and after."""
     folder = F.regexp_extract("path", r"(?s)^(.*)/", 1)
     rows = materialize(landed.file_rows(files, list(_LIVE_COLUMNS)).withColumn("folder", folder))
-    has_earlier_output = lake.exists(COMPACTED)
-    write = partial(lake.append, COMPACTED, _winning_messages(rows))
-    run_together(lake.spark, [write, partial(_report_unreadable, lake, rows)])
-    if has_earlier_output:
-        lake.compact(COMPACTED)
+    versions = _typed_messages(rows).union(compacted_messages(lake))
+    kept = latest(versions, ["folder", "message_id"], ["inserted_at", "path", "position"])
+    run_together(
+        lake.spark, [partial(_write_compacted, lake, kept), partial(_report_unreadable, lake, rows)]
+    )
 
     before = rows.groupBy("folder").agg(
         F.expr("count_if(position = 0) AS files"),
@@ -118,7 +135,7 @@ def compact_live_files(lake: Lake, files: DataFrame) -> DataFrame:
         F.expr("count_if(position > 0) AS rows_before"),
     )
     after = (
-        lake.versions(COMPACTED)
+        compacted_messages(lake)
         .groupBy("folder")
         .agg(F.count("*").alias("rows_after"), F.max("inserted_at").alias("newest_inserted_at"))
     )
@@ -130,8 +147,9 @@ def realtime_file_compaction(
 ) -> DataFrame:
     """Merge the one-message files of the live landing zone into few files per folder.
 
-    The latest version of each message is kept, together with what earlier compactions wrote. The
-    source files are left as they are, and the unreadable ones are listed in the lake.
+    The latest version of each message is kept, together with what earlier compactions wrote, in
+    the same folders below ``compacted/<n>/`` of the lake. The source files are left as they are,
+    and the unreadable ones are listed in the lake.
     """
     files = RawLogs(spark, data_dir).landed_files(_LIVE_PREFIX).where(landed.is_parquet())
     return compact_live_files(Lake(spark, lake_dir), files)

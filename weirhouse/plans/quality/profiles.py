@@ -11,16 +11,29 @@ from weirhouse.functions.literals import constant, constant_rows
 from weirhouse.model.chat import MESSAGES
 from weirhouse.model.datasets import DEFAULT_TENANT, TENANT, strings
 from weirhouse.model.logs import CHAT_HISTORY
-from weirhouse.model.objects import OBJECTS, RECORD_KEY, STRING, SourceObject, combined_fields
+from weirhouse.model.objects import (
+    OBJECTS,
+    RECORD_KEY,
+    STRING,
+    FieldType,
+    SourceObject,
+    combined_fields,
+)
 from weirhouse.operators.latest import top_rows
 from weirhouse.operators.shape import no_rows, only, union_all
 from weirhouse.plans.views import catalog
 from weirhouse.sources import history
-from weirhouse.sources.raw import RawLogs, open_tables
+from weirhouse.sources.raw import RawLogs, Tables, open_tables
 from weirhouse.sources.records import record_json, table_name, valid_records
 
 SAMPLE_ROWS = 10
 
+_DECLARED = {
+    **strings("object_name", "table_name", "column_name"),
+    "position": "int",
+    "column_type": "string",
+}
+
 # A sketch of 2**14 entries is exact up to that many keys and has a standard error of 0.8 % beyond.
 _SKETCH_LOG_SIZE = 14
 
@@ -64,20 +77,19 @@ def _described(
 def column_profile(current: DataFrame, objects: Sequence[SourceObject], tenant: str) -> DataFrame:
     """Rows and nulls of every column of the objects' tables, from one pass over their records."""
     key = {"id": STRING, TENANT: STRING}
-    declared = constant_rows(
-        current.sparkSession,
-        {
-            **strings("object_name", "table_name", "column_name"),
-            "position": "int",
-            "column_type": "string",
-        },
-        [
-            (obj.name, obj.table.name, name, position, field_type.label)
-            for obj in objects
-            for position, (name, field_type) in enumerate({**key, **obj.fields}.items(), 1)
-        ],
-    )
-    filled = ", ".join(f"'{name}', count(`{name}`)" for name in {**key, **combined_fields(objects)})
+    declared = [
+        (obj.name, obj.table.name, name, position, field_type.label)
+        for obj in objects
+        for position, (name, field_type) in enumerate({**key, **obj.fields}.items(), 1)
+    ]
+    return _profile(current, declared, tenant)
+
+
+def _profile(current: DataFrame, columns: Sequence[tuple], tenant: str) -> DataFrame:
+    """Count the rows and nulls of ``columns``, which are rows of ``_DECLARED``."""
+    declared = constant_rows(current.sparkSession, _DECLARED, columns)
+    names = dict.fromkeys([TENANT, *(name for _, _, name, _, _ in columns if name)])
+    filled = ", ".join(f"'{name}', count(`{name}`)" for name in names)
     counted = current.groupBy("object_name", (F.col(TENANT) == tenant).alias("own")).agg(
         F.count("*").alias("rows"), F.expr(f"map({filled}) AS filled")
     )
@@ -91,16 +103,38 @@ def column_profile(current: DataFrame, objects: Sequence[SourceObject], tenant:
             F.expr("sum(rows) FILTER (WHERE own) AS tenant_row_count"),
             F.expr("sum(nulls) FILTER (WHERE own) AS tenant_null_count"),
         )
-        .fillna(0)
+        .fillna(0, ["row_count", "null_count", "tenant_row_count", "tenant_null_count"])
     )
 
 
-def table_profile(spark: SparkSession, data_dir: str, *, tenant: str = DEFAULT_TENANT) -> DataFrame:
+def named_profile(spark: SparkSession, name: str, rows: DataFrame | None, tenant: str) -> DataFrame:
+    """As :func:`column_profile`, of any table or view. An absent one is a row without a column."""
+    labels = {field_type.value: field_type.label for field_type in FieldType}
+    columns = [] if rows is None else rows.dtypes
+    declared = [
+        (name, name, column, position, labels.get(sql_type, sql_type))
+        for position, (column, sql_type) in enumerate(columns, 1)
+    ]
+    rows = no_rows(spark, strings(TENANT)) if rows is None else rows
+    absent = [(name, name, None, None, "absent")]
+    return _profile(rows.withColumn("object_name", F.lit(name)), declared or absent, tenant)
+
+
+def table_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    names: Sequence[str] | None = None,
+    tenant: str = DEFAULT_TENANT,
+) -> DataFrame:
     """Describe every column of every object table: type, rows and nulls, overall and for a tenant.
 
-    ``inspect_table`` describes any single table or view by name.
+    ``names`` chooses any tables or views instead. An unknown name is no error: it gets one row
+    whose ``column_type`` is 'absent'.
     """
     tables = open_tables(spark, data_dir)
+    if names:
+        return union_all(named_profile(spark, n, catalog.find(tables, n), tenant) for n in names)
     return union_all(
         column_profile(tables.records(objects), objects, tenant) for objects in OBJECTS.values()
     )
@@ -129,10 +163,15 @@ def table_sample(
     return union_all(samples)
 
 
-def _loaded_keys(raw: RawLogs) -> DataFrame:
-    """The table and key of every version that the page logs hold."""
+def _loaded_keys(tables: Tables) -> DataFrame:
+    """The table and key of every version that a lake or the page logs hold."""
+    if not isinstance(tables, RawLogs):
+        stored = (obj.table for objects in OBJECTS.values() for obj in objects)
+        return union_all(
+            tables.versions(t).select(F.lit(t.name).alias("table_name"), *RECORD_KEY) for t in stored
+        )
     return union_all(
-        valid_records(raw.pages(service), objects, fields=[]).select(
+        valid_records(tables.pages(service), objects, fields=[]).select(
             table_name(service).alias("table_name"), *RECORD_KEY
         )
         for service, objects in OBJECTS.items()
@@ -141,7 +180,7 @@ def _loaded_keys(raw: RawLogs) -> DataFrame:
 
 def bronze_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare raw and de-duplicated rows per object table and tenant, to size a compaction."""
-    versions = _loaded_keys(RawLogs(spark, data_dir)).groupBy("table_name", *RECORD_KEY).count()
+    versions = _loaded_keys(open_tables(spark, data_dir)).groupBy("table_name", *RECORD_KEY).count()
     return versions.groupBy("table_name", TENANT).agg(
         F.sum("count").alias("raw_rows"),
         F.count("*").alias("current_rows"),

@@ -25,7 +25,7 @@ from weirhouse.model.objects import (
 )
 from weirhouse.operators.shape import union_all
 from weirhouse.sources import bulk_csv
-from weirhouse.sources.raw import RawLogs
+from weirhouse.sources.raw import LEGACY_SHIFT, RawLogs
 from weirhouse.sources.records import pages_of, text_rows
 
 _PARSED_TYPES = (FLOAT, INT, BOOL, DATETIME)
@@ -98,10 +98,18 @@ def coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_effort_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every time that the sources wrote with the lenient parser; null when nothing fits.
 
-    One row per record and non-empty time field. ``outcome`` is 'standard' if a normal load reads
-    the same instant, 'recovered' if only the lenient parser reads it so, and else 'unreadable'.
+    One row per record and non-empty time field, those of ``legacy`` pages included. ``outcome`` is
+    'standard' if every load reads this instant, 'recovered' if only a load with ``lenient_times``
+    does, and else 'unreadable'.
     """
-    texts = _all_field_texts(RawLogs(spark, data_dir), [DATETIME]).where(all_present("text"))
+    raw = RawLogs(spark, data_dir)
+    older = union_all(field_texts(raw.legacy_pages(name), name, [DATETIME]) for name in OBJECTS)
+    texts = union_all(
+        [
+            _all_field_texts(raw, [DATETIME]).withColumn("legacy", F.lit(False)),
+            older.withColumns({"page_id": F.col("page_id") - LEGACY_SHIFT, "legacy": F.lit(True)}),
+        ]
+    ).where(all_present("text"))
     parsed = F.col("parsed_at")
     outcome = (
         F.when(parsed.isNull(), "unreadable")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from weirhouse.functions.literals import constant
 from weirhouse.functions.text import non_empty
 from weirhouse.functions.times import MICROS_PER_SECOND, micros_between
-from weirhouse.model.logs import RUN_AUDIT, SYNC_RUNS
+from weirhouse.model.logs import LEGACY_RUN_AUDIT
 from weirhouse.model.runs import ENTERED_FROM, PENDING
 from weirhouse.operators.ordered import episodes, previous, row_position, scan
-from weirhouse.operators.shape import only
+from weirhouse.operators.shape import only, union_all
+from weirhouse.plans.runs.logs import read_audit, read_runs
 from weirhouse.sources.raw import RawLogs
 
 _ENTRY_ORDER = ("created_at", "audit_id")
@@ -32,17 +33,18 @@ def with_status_change(entries: DataFrame) -> DataFrame:
 def audit_trail(entries: DataFrame, runs: DataFrame) -> DataFrame:
     """The entries of known runs, numbered oldest first within each run."""
     steps = scan(entries, ["run_id"], _ENTRY_ORDER, step=row_position())
-    known = steps.join(runs.select("run_id", "service"), "run_id")
+    owners = runs.selectExpr("run_id", "service AS owner").distinct()
+    known = steps.join(owners, "run_id").where("coalesce(service, owner) = owner")
     return with_status_change(known).selectExpr(
-        *("audit_id", "run_id", "service", "CAST(step AS int) AS step"),
+        *("audit_id", "run_id", "owner AS service", "CAST(step AS int) AS step"),
         *("event", "detail", "created_at", "from_status", "to_status"),
     )
 
 
 def run_audit_trail(spark: SparkSession, data_dir: str, *, run_id: int | None = None) -> DataFrame:
     """Give every run, or one, its audit trail with status changes split into old and new state."""
-    raw = RawLogs(spark, data_dir)
-    return audit_trail(only(raw.read(RUN_AUDIT), "run_id", run_id), raw.read(SYNC_RUNS))
+    entries = only(read_audit(spark, data_dir), "run_id", run_id)
+    return audit_trail(entries, read_runs(spark, data_dir))
 
 
 def _state_entries(entries: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def state_durations(entries: DataFrame) -> DataFrame:
 
 def run_state_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each run spent pending, running, paused or failed."""
-    return state_durations(RawLogs(spark, data_dir).read(RUN_AUDIT))
+    return state_durations(read_audit(spark, data_dir))
 
 
 def faulty_transitions(entries: DataFrame) -> DataFrame:
@@ -90,5 +92,9 @@ def run_transition_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A change is 'illegal' if no run may make it, 'repeated' if it was written twice, and follows a
     'gap' if it starts from another status than the trail had reached, as when an entry is lost.
+    The trail of an earlier release is checked too, if there is one.
     """
-    return faulty_transitions(RawLogs(spark, data_dir).read(RUN_AUDIT))
+    raw, entries = RawLogs(spark, data_dir), [read_audit(spark, data_dir)]
+    if raw.has(LEGACY_RUN_AUDIT):
+        entries.append(raw.read(LEGACY_RUN_AUDIT))
+    return faulty_transitions(union_all(entries))

@@ -1,6 +1,2 @@
--- Every audit entry, with the two states of a status change.
-SELECT
-    * REPLACE (created_at AT TIME ZONE 'UTC' AS created_at),
-    nullif(regexp_extract(change, '^([A-Z]+) -> ([A-Z]+)\.', 1), '') AS from_status,
-    nullif(regexp_extract(change, '^([A-Z]+) -> ([A-Z]+)\.', 2), '') AS to_status
-FROM (SELECT *, if(event = 'STATUS_CHANGE', detail, NULL) AS change FROM run_audit)
+-- The audit entries of the current release.
+SELECT * EXCLUDE (legacy) FROM all_audit_entries WHERE NOT legacy

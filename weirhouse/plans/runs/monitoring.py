@@ -1,4 +1,4 @@
-"""Reports on the scheduler's run log."""
+"""Reports on a scheduler's run log or on the runs of a lake."""
 
 from __future__ import annotations
 
@@ -11,16 +11,15 @@ from weirhouse.functions.documents import parse_json_object
 from weirhouse.functions.text import or_blank
 from weirhouse.functions.times import MICROS_PER_SECOND, instant, micros_between, seconds_before
 from weirhouse.model.chat import REALTIME
-from weirhouse.model.logs import SYNC_RUNS
 from weirhouse.model.objects import CHAT, CRM
 from weirhouse.model.runs import COMPLETED, FAILED, LIVE_STATUSES, PENDING, RUNNING
 from weirhouse.operators.joins import lookup
 from weirhouse.operators.ordered import medians, row_position, scan
 from weirhouse.operators.shape import only
-from weirhouse.sources.raw import RawLogs
+from weirhouse.plans.runs.logs import read_runs
+from weirhouse.settings import configured_time
 from weirhouse.sources.runs import run_tenant
 
-RESTART_TIME = datetime(2026, 3, 15, tzinfo=UTC)
 HEARTBEAT_TIMEOUT_SECONDS = 30
 
 
@@ -39,7 +38,7 @@ def statistics(runs: DataFrame) -> DataFrame:
 
 def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count runs and extracted rows overall, by service and by status."""
-    return statistics(RawLogs(spark, data_dir).read(SYNC_RUNS))
+    return statistics(read_runs(spark, data_dir))
 
 
 def newest_first(runs: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def run_list(
     spark: SparkSession, data_dir: str, *, service: str | None = None, run_id: int | None = None
 ) -> DataFrame:
     """List each service's runs newest first, with their duration; or one service's, or one run."""
-    runs = only(RawLogs(spark, data_dir).read(SYNC_RUNS), "service", service)
+    runs = only(read_runs(spark, data_dir), "service", service)
     return only(newest_first(runs), "run_id", run_id)
 
 
@@ -82,7 +81,7 @@ def stream_owners(runs: DataFrame) -> DataFrame:
 
 def active_stream_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the run that owns each tenant's live chat stream, and whether it is ingesting."""
-    return stream_owners(RawLogs(spark, data_dir).read(SYNC_RUNS))
+    return stream_owners(read_runs(spark, data_dir))
 
 
 def orphaned_runs(runs: DataFrame, now: datetime, timeout_seconds: int) -> DataFrame:
@@ -111,7 +110,7 @@ def crash_recovery_plan(
     spark: SparkSession,
     data_dir: str,
     *,
-    now: datetime = RESTART_TIME,
+    now: datetime | None = None,
     timeout_seconds: int = HEARTBEAT_TIMEOUT_SECONDS,
 ) -> DataFrame:
     """List the runs left behind by dead workers, and how each continues after a restart.
@@ -119,7 +118,8 @@ def crash_recovery_plan(
     A cancel or pause requested before the crash is honoured. A run whose last page is already
     saved is finalised; any other resumes from its cursor with its original cut-off.
     """
-    return orphaned_runs(RawLogs(spark, data_dir).read(SYNC_RUNS), now, timeout_seconds)
+    now = now or configured_time(spark, "now", default=datetime.now(UTC).isoformat())
+    return orphaned_runs(read_runs(spark, data_dir), now, timeout_seconds)
 
 
 def health(runs: DataFrame) -> DataFrame:
@@ -153,4 +153,4 @@ def health(runs: DataFrame) -> DataFrame:
 
 def sync_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per service, tenant and object how reliable, how fresh and how fast its syncs are."""
-    return health(RawLogs(spark, data_dir).read(SYNC_RUNS))
+    return health(read_runs(spark, data_dir))
