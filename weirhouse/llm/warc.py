@@ -22,7 +22,6 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,6 +31,7 @@ from weirhouse.llm.tables import id_column
 from weirhouse.operators.joins import lookup
 from weirhouse.session import materialize, scratch_scope
 from weirhouse.storage.filesystem import FileSystem
+from weirhouse.storage.task_files import opened
 
 _SAMPLES_PER_SHARD = 32
 _ROWS_AT_ONCE = 256
@@ -240,7 +240,7 @@ def _write_file(
     location: str, name: str, pending: Iterator[bytes], file_bytes: int, date: str
 ) -> dict:
     """Write records until the file is full, then give it its name; the rest stay pending."""
-    files, folder = _file_system(location)
+    files, folder = opened(location)
     files.create_dir(folder)
     unfinished = f"{folder}/_{name}.{uuid.uuid4().hex}.open"
     headers = {
@@ -264,7 +264,7 @@ def _write_file(
 
 
 def _read_file(location: str, entry: dict) -> Iterator[dict]:
-    files, folder = _file_system(location)
+    files, folder = opened(location)
     name, n_records = entry["file"], 0
     with files.open_input_stream(f"{folder}/{name}", compression=None) as stream:
         for headers, block in records.decode_records(stream):
@@ -286,11 +286,3 @@ def _read_file(location: str, entry: dict) -> Iterator[dict]:
             }
     if n_records != entry["n_records"]:
         raise records.DamagedArchive(f"{name} has {n_records} of {entry['n_records']} records")
-
-
-def _file_system(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop spells it."""
-    scheme, _, path = location.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), path
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")
