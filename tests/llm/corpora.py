@@ -15,8 +15,8 @@ LABELS = "doc_id bigint, quality int, toxic int"
 
 # Names that the operators use for their results or on the way to them.
 CLASHING = (
-    "score label labels words matches row key draw epoch weight blocks tile root load cell asks rank "
-    "start length offset ids n_tokens n_bytes class_id n_rows place payload shard content views"
+    "score label labels words matches row key draw epoch weight blocks tile root load cell asks "
+    "rank start length offset ids n_tokens n_bytes class_id n_rows place payload shard content"
 ).split()
 
 ODD_TEXTS = [

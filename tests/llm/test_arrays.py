@@ -15,7 +15,9 @@ from weirhouse.llm.arrays import Words, slices
 @given(st.lists(st.text("abAÉé漢1 .\n—«", max_size=40), min_size=1, max_size=6))
 def test_equal_words_and_only_those_have_equal_hashes(texts):
     found = Words.folded(pa.array(["skipped", *texts])[1:])
-    expected = [(n, word) for n, text in enumerate(texts) for word in re.findall(r"\w+", text.lower())]
+    expected = [
+        (n, word) for n, text in enumerate(texts) for word in re.findall(r"\w+", text.lower())
+    ]
     assert found.owners.tolist() == [owner for owner, _ in expected]
     named = set(zip(found.hashes().tolist(), (word for _, word in expected), strict=True))
     assert len(named) == len({word for _, word in named}) == len({digest for digest, _ in named})

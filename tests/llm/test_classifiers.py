@@ -29,8 +29,9 @@ def test_pairs_are_learned_that_no_weights_can_express(spark):
     random, texts, truth = Random(5), [], []
     for _ in range(1200):
         insult, group = random.randrange(2), random.randrange(2)
-        remark = f"{['grubby', 'shifty'][insult]} {prose(random, 8)} {['Elbonians', 'Ruritans'][group]}"
-        texts.append(f"{prose(random, 16)} {remark}")
+        slur, people = ["grubby", "shifty"][insult], ["Elbonians", "Ruritans"][group]
+        middle = prose(random, 8)
+        texts.append(f"{prose(random, 16)} {slur} {middle} {people}")
         truth.append(int(insult == group))
     rows, labels = documents(spark, enumerate(texts)), labelled(spark, enumerate(truth[:900]))
     held_out = rows.where("doc_id >= 900")
@@ -51,12 +52,16 @@ def test_an_insult_is_caught_at_the_end_of_a_very_long_text_and_in_a_new_inflect
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least"), [(toxicity_scores, "toxic", 0.97), (quality_scores, "quality", 0.99)]
+    ("query", "label", "least"), [
+        (toxicity_scores, "toxic", 0.97), (quality_scores, "quality", 0.99)
+    ]
 )
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, query, label, least):
     folder = sample_dir.replace("sf0.01", "sf0.1")
     scores = query(spark, folder)
-    held_out = scores.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    held_out = scores.where("held_out").join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"
+    )
     assert held_out.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > least
 
 
@@ -65,7 +70,9 @@ def test_held_out_labels_and_metadata_never_move_a_toxicity_score(spark, sample_
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
     stored["labels"].withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     stored["documents"].select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
-    assert rows_of(toxicity_scores(spark, str(tmp_path))) == rows_of(toxicity_scores(spark, sample_dir))
+    assert rows_of(
+        toxicity_scores(spark, str(tmp_path))
+    ) == rows_of(toxicity_scores(spark, sample_dir))
 
 
 def test_the_page_view_teaches_the_text_view_junk_that_no_label_shows(spark):
@@ -73,7 +80,9 @@ def test_the_page_view_teaches_the_text_view_junk_that_no_label_shows(spark):
     kinds = {
         "good": lambda: prose(random, 120),
         "shouting": lambda: " ".join(words(random, 120)).upper(),
-        "numbers": lambda: " ".join(f"{word} {random.randrange(999)}" for word in words(random, 60)),
+        "numbers": lambda: " ".join(
+            f"{word} {random.randrange(999)}" for word in words(random, 60)
+        ),
     }
     plan = ["good", "good", "shouting"] * 100 + ["good", "numbers"] * 300
     rows = documents(spark, enumerate(kinds[kind]() for kind in plan))
@@ -88,7 +97,12 @@ def test_the_page_view_teaches_the_text_view_junk_that_no_label_shows(spark):
 
 @pytest.mark.parametrize(
     ("values", "flagged", "kept"),
-    [([], False, True), ([0, 0], False, False), ([1, 1], True, True), ([0, 1, None, 7], None, None)],
+    [
+        ([], False, True),
+        ([0, 0], False, False),
+        ([1, 1], True, True),
+        ([0, 1, None, 7], None, None),
+    ],
 )
 def test_odd_rows_get_scores_whatever_labels_there_are(spark, values, flagged, kept):
     odd = [(n, text, None, None, n - 3 or None) for n, text in enumerate(ODD_TEXTS)]
@@ -109,7 +123,9 @@ def test_empty_tables_give_no_scores(spark):
 
 def test_the_label_sample_is_bounded_and_independent_of_partitioning(spark):
     def drawn(partitions):
-        labels = spark.range(5000, numPartitions=partitions).selectExpr("id AS doc_id", "1 AS toxic")
+        labels = spark.range(
+            5000, numPartitions=partitions
+        ).selectExpr("id AS doc_id", "1 AS toxic")
         return rows_of(label_sample(labels, "toxic", 100))
 
     assert len(drawn(1)) == 100 and drawn(1) == drawn(7)

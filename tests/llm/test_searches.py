@@ -82,7 +82,9 @@ def test_bounds_tighten_from_coarse_to_fine_and_never_fall_below_the_score():
     "search",
     [
         lambda *blocks: exact_search._search(*blocks, k=5, scale=64, lengths=(16, 4, 2)),
-        lambda *blocks: collision_search._search(*blocks, k=5, projections=128, threshold=94, seed=0),
+        lambda *blocks: collision_search._search(
+            *blocks, k=5, projections=128, threshold=94, seed=0
+        ),
     ],
 )
 def test_few_pairs_of_clustered_unit_vectors_are_verified(monkeypatch, search):
@@ -95,7 +97,9 @@ def test_few_pairs_of_clustered_unit_vectors_are_verified(monkeypatch, search):
 
 
 @pytest.mark.parametrize(
-    ("kind", "width"), [("even", 64), ("even", 2), ("uneven", 24), ("crowded", 24), ("clustered", 24)]
+    ("kind", "width"), [
+        ("even", 64), ("even", 2), ("uneven", 24), ("crowded", 24), ("clustered", 24)
+    ]
 )
 def test_approximate_search_recalls_most_neighbours_with_exact_scores(spark, kind, width):
     vectors = cloud(kind, 5000, width)

@@ -66,7 +66,9 @@ def test_files_are_sorted_rolled_and_the_same_however_pages_are_partitioned(spar
 
 def test_repeated_rows_null_ids_odd_urls_and_payloads_too_small_to_revisit(spark, tmp_path):
     rows = [(None, "n", "body"), (2, "a\r\nb é", "body"), (2, "a\r\nb é", "body")]
-    write_warc(pages(spark, [*rows, (3, "", "x"), (4, None, "x")]), str(tmp_path), min_revisit_bytes=2)
+    write_warc(
+        pages(spark, [*rows, (3, "", "x"), (4, None, "x")]), str(tmp_path), min_revisit_bytes=2
+    )
     assert restored(spark, tmp_path, "page_id", "record_type", "refers_to", "url", "html") == [
         (None, "revisit", 2, "n", "body"),
         (2, "response", None, "a%0D%0Ab%20%C3%A9", "body"),

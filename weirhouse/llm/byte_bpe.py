@@ -46,7 +46,7 @@ class ByteBpe:
         if self._ranks is None:
             return self._library_encoder()
         encoding = tiktoken.Encoding(
-            "byte-bpe", pat_str=_PRE_TOKEN, mergeable_ranks=self._ranks, special_tokens=self._special
+            "bpe", pat_str=_PRE_TOKEN, mergeable_ranks=self._ranks, special_tokens=self._special
         )
 
         def encode(text: str) -> np.ndarray:

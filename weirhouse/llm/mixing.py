@@ -44,7 +44,9 @@ class Mixture:
         step = epoch * blocks + _block_rank(epoch, self.seed)
         last_step = F.col("full_epochs") * blocks + F.col("last_rank")
         is_read = (step < last_step) | (step == last_step) & (F.col("draw") <= F.col("last_draw"))
-        added = {"weight": F.col("weight"), "epoch": epoch, "progress": (step + 0.5) / (last_step + 1)}
+        added = {
+            "weight": F.col("weight"), "epoch": epoch, "progress": (step + 0.5) / (last_step + 1)
+        }
         kept = [F.col("row")[c].alias(c) for c in documents.columns if c.lower() not in added]
         return (
             lookup(rows, self.sources, ["key"], "inner")

@@ -182,7 +182,15 @@ def _fill(pool: list[_Piece], capacity: int, max_padding: float) -> list[list[_P
 
 def _placed(windows: list[list[_Piece]], sequence_ids: Iterator[int]) -> pa.RecordBatch:
     rows = [
-        (p.doc_id, p.start, len(p.ids), p.doc_tokens, sequence_id, end - len(p.ids), p.ids.tobytes())
+        (
+            p.doc_id,
+            p.start,
+            len(p.ids),
+            p.doc_tokens,
+            sequence_id,
+            end - len(p.ids),
+            p.ids.tobytes(),
+        )
         for window, sequence_id in zip(windows, sequence_ids, strict=False)
         for p, end in zip(window, accumulate(len(piece.ids) for piece in window), strict=True)
     ]

@@ -127,9 +127,13 @@ def fit_quality(
                 by_view[name] = _fit_view(sample, name, taught)
 
     held = sample.calibrates
-    opinions = np.column_stack([m.logits(sample.features[name][held]) for name, m in by_view.items()])
+    opinions = np.column_stack(
+        [m.logits(sample.features[name][held]) for name, m in by_view.items()]
+    )
     equal_say = _Quadratic.around(np.array([0.5, 0.5, 0.0]), 1.0)
-    return QualityModel(by_view, _logistic(opinions, sample.labels[held], equal_say), tuple(history))
+    return QualityModel(
+        by_view, _logistic(opinions, sample.labels[held], equal_say), tuple(history)
+    )
 
 
 def _features() -> Column:

@@ -29,7 +29,7 @@ class Shingles:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> Shingles:
-        """A text of under ``width`` words is one shingle, and so is a text without any, as it is."""
+        """A text of under ``width`` words is one shingle; one without any is so as written."""
         found = []
         for part in slices(texts):
             owners, hashes, counts = tally(*_shingle_hashes(texts[part], width))

@@ -160,7 +160,9 @@ def _frequencies(texts: DataFrame, model: PieceModel, common: pa.Table) -> DataF
                     "doc_id": rows["doc_id"],
                     "n_bytes": pc.binary_length(rows["text"]).cast(pa.int64()),
                     "n_tokens": np.bincount(owners, pieces, len(rows)).astype(np.int64),
-                    "rare": pa.ListArray.from_arrays(owner.searchsorted(range(len(rows) + 1)), rare),
+                    "rare": pa.ListArray.from_arrays(
+                        owner.searchsorted(range(len(rows) + 1)), rare
+                    ),
                 }
             )
 

@@ -154,7 +154,9 @@ def _vocabulary(
             owners, hashes, _ = tally(*_terms(rows["text"]))
             terms, which, texts = np.unique(hashes, return_inverse=True, return_counts=True)
             toxic_texts = np.bincount(which, rows["label"].to_numpy()[owners]).astype(np.int64)
-            yield pa.record_batch([terms.view(np.int64), texts, toxic_texts], ["term", "n", "toxic"])
+            yield pa.record_batch(
+                [terms.view(np.int64), texts, toxic_texts], ["term", "n", "toxic"]
+            )
 
     counts = materialize(
         examples.mapInArrow(count_terms, "term long, n long, toxic long")
@@ -203,12 +205,14 @@ def _descend(
     """Minimize the log loss with Adam, under an L1 penalty on weights and an L2 one on factors.
 
     A term's penalty grows with the root of its frequency, as the noise in its gradient does. Each
-    step hides some terms, so that rare insults are learned even where common ones stand beside them.
+    step hides some terms, so that rare insults are learned even beside common ones.
     """
     listed, labels = examples["terms"].combine_chunks(), examples["label"].to_numpy()
     all_terms, lengths = listed.flatten().to_numpy(), listed.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
-    weight_penalty = weight_penalty * np.sqrt(np.bincount(all_terms, minlength=len(machine.weights)))
+    weight_penalty = weight_penalty * np.sqrt(
+        np.bincount(all_terms, minlength=len(machine.weights))
+    )
     parameters = machine.bias, machine.weights, machine.factors
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, _STEPS + 1):

@@ -143,7 +143,9 @@ def resolve_revisits(archived: DataFrame, **of_response: Column) -> DataFrame:
 
     ``payload=F.col("payload")`` restores every page; a response stands for itself.
     """
-    computed = archived.withColumn("response", F.struct(*(c.alias(n) for n, c in of_response.items())))
+    computed = archived.withColumn(
+        "response", F.struct(*(c.alias(n) for n, c in of_response.items()))
+    )
     rows = materialize(computed.drop("payload"))
     is_revisit = F.col("record_type") == "revisit"
     responses = rows.where(~is_revisit)
@@ -250,7 +252,9 @@ def _write_file(
         "WARC-Filename": name,
         "Content-Type": "application/warc-fields",
     }
-    info = records.encode_record(headers, b"software: weirhouse\r\nformat: WARC File Format 1.1\r\n")
+    info = records.encode_record(
+        headers, b"software: weirhouse\r\nformat: WARC File Format 1.1\r\n"
+    )
     checksum, n_records = hashlib.sha256(info), 0
     with files.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
         n_bytes = stream.write(info)
@@ -260,7 +264,9 @@ def _write_file(
             if n_bytes >= file_bytes:
                 break
     files.move(unfinished, f"{folder}/{name}")
-    return {"file": name, "n_records": n_records, "n_bytes": n_bytes, "sha256": checksum.hexdigest()}
+    return {
+        "file": name, "n_records": n_records, "n_bytes": n_bytes, "sha256": checksum.hexdigest()
+    }
 
 
 def _read_file(location: str, entry: dict) -> Iterator[dict]:
