@@ -180,6 +180,8 @@ def live_routes(data_dir: str) -> list[tuple]:
             ingest(waiting.pop(tenant, []), "drained", time)
             now = Decimal((time - datetime(1970, 1, 1)) // timedelta(microseconds=1)) / 10**6
             sent = [(floor, row) for floor, row in history[tenant] if row["sent"] <= now]
-            ingest([r for floor, r in sent if floor > marks.get(key(r)[:2], now)], "caught_up", time)
+            ingest(
+                [r for floor, r in sent if floor > marks.get(key(r)[:2], now)], "caught_up", time
+            )
     buffered = {key(row): ("buffered", None) for rows in waiting.values() for row in rows}
     return sorted((*message, *route) for message, route in (buffered | routes).items())

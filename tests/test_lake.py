@@ -63,7 +63,9 @@ def test_insert_new_stores_a_key_once_and_reads_only_its_partitions(lake, things
     assert "PartitionFilters" in plan_text(lake.versions_near(TABLE, again))
 
 
-def test_tidying_keeps_few_folders_and_every_row_and_removes_only_its_own(lake, things, monkeypatch):
+def test_tidying_keeps_few_folders_and_every_row_and_removes_only_its_own(
+    lake, things, monkeypatch
+):
     monkeypatch.setattr(segments, "MERGE_FOLDERS", 3)
     Lake(lake.spark, lake.root).append(TABLE, things(("a/b}", 0, 0)))
     (foreign,) = Path(lake.folder(TABLE)).iterdir()

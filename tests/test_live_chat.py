@@ -11,7 +11,7 @@ import pytest
 from tests.builders import at, delivery, history_row, log_frame, log_table, state_change
 from tests.compare import rows_of
 from tests.crashes import run_through_crashes
-from weirhouse.ingest import backlog, live
+from weirhouse.ingest import backlog
 from weirhouse.ingest.ledger import Ledger
 from weirhouse.model import logs
 from weirhouse.model.chat import MESSAGES
@@ -31,10 +31,14 @@ def sent(minute):
     return f"{1769904000 + 60 * minute}.0"
 
 
-DELIVERIES = [delivery(1, sent(1)), delivery(11, sent(11)), delivery(20, sent(18)), delivery(41, "x")]
+DELIVERIES = [
+    delivery(1, sent(1)), delivery(11, sent(11)), delivery(20, sent(18)), delivery(41, "x")
+]
 CHANGES = [
     state_change(minute, status)
-    for minute, status in {0: "RUNNING", 10: "PAUSED", 20: "RUNNING", 30: "RUNNING", 40: "FAILED"}.items()
+    for minute, status in {
+        0: "RUNNING", 10: "PAUSED", 20: "RUNNING", 30: "RUNNING", 40: "FAILED"
+    }.items()
 ]
 HISTORY = [
     *(history_row(minute, sent(minute)) for minute in (5, 12, 18, 26, 31)),
@@ -62,11 +66,13 @@ def routes(lake):
     return rows_of(live_chat.first_routes(lake), "message_id", "route", "ingested_at")
 
 
-def test_a_batch_of_repeated_rows_that_dies_around_every_write_lands_and_counts_all_once(spark, lake):
+def test_a_batch_that_dies_around_every_write_lands_and_counts_repeated_rows_once(spark, lake):
     run_batch(lake, DELIVERIES[:2], CHANGES[:2], 0)
     run_through_crashes(lake, lambda it: run_batch(it, DELIVERIES[2:] * 2, CHANGES[2:] * 2, 1))
     assert routes(lake) == ROUTES
-    assert rows_of(stored_marks(spark, lake.root, tenant="org1")) == [("slack", "org1", "C1", at(26))]
+    assert rows_of(
+        stored_marks(spark, lake.root, tenant="org1")
+    ) == [("slack", "org1", "C1", at(26))]
     assert rows_of(stream_backlog_size(spark, lake.root)) == [("org1", "FAILED", 1, at(41), 1)]
 
     restored = Lake(spark)
@@ -88,7 +94,9 @@ def test_a_failed_load_buffers_one_tenant_which_can_then_be_resumed_alone(spark,
     run_batch(Picky(spark, lake.root), deliveries, changes, 0)
 
     def by_tenant():
-        return [route for _, route in rows_of(live_chat.first_routes(lake), "organisation_id", "route")]
+        return [
+            route for _, route in rows_of(live_chat.first_routes(lake), "organisation_id", "route")
+        ]
 
     assert by_tenant() == ["live", "buffered", "buffered"]
     assert rows_of(Ledger(lake, CHAT).audit_entries(), "org_id", "event") == [("org2", "ERROR")]
@@ -112,7 +120,9 @@ def test_a_followed_stream_drains_on_resume_without_a_new_delivery(spark, lake,
     pq.write_table(log_table(logs.CHAT_HISTORY, []), tmp_path / "chat_history.parquet")
     arrive(tmp_path, logs.STREAM_STATES, state_change(0, "PAUSED"))
     arrive(tmp_path, logs.CHAT_WEBHOOKS, delivery(1, "1.0"))
-    query = stream(lake, RawLogs(spark, str(tmp_path))).follow(RawLogs(spark, str(tmp_path)), "0 seconds")
+    query = stream(lake, RawLogs(spark, str(tmp_path))).follow(
+        RawLogs(spark, str(tmp_path)), "0 seconds"
+    )
     try:
         query.processAllAvailable()
         assert (backlog.waiting(lake).count(), lake.latest(MESSAGES).count()) == (1, 0)
@@ -125,7 +135,9 @@ def test_a_followed_stream_drains_on_resume_without_a_new_delivery(spark, lake,
 
 
 def test_following_a_log_that_was_replayed_changes_no_count(spark, lake, make_logs):
-    raw = make_logs(chat_webhooks=[delivery(1, "1.0"), delivery(2, "1.0")], stream_states=CHANGES[:1])
+    raw = make_logs(
+        chat_webhooks=[delivery(1, "1.0"), delivery(2, "1.0")], stream_states=CHANGES[:1]
+    )
     for stream in (counters.volume_stream(lake), pause_resume.routing_stream(lake, raw)):
         stream.run(raw)
         query = stream.follow(raw, "0 seconds")

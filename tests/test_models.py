@@ -127,7 +127,9 @@ def test_the_fit_sees_every_pair_with_its_true_evidence(spark, monkeypatch):
         return fit_linkage(pairs, expected, expected_matches)
 
     monkeypatch.setattr(match_model, "fit_linkage", recording)
-    companies = [("Qux", "A", None), ("Qux", "A", None), ("Other", None, "x.example"), (None, "B", "y")]
+    companies = [
+        ("Qux", "A", None), ("Qux", "A", None), ("Other", None, "x.example"), (None, "B", "y")
+    ]
     scored_matches(
         frame(spark, ACCOUNTS, [("t", "1", "Qix", "A"), ("t", "2", "Zed", None)]),
         frame(spark, CONTACTS, [("t", "1", "a@x.example")]),

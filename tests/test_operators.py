@@ -197,7 +197,9 @@ def test_similar_texts_finds_every_pair_at_every_length(spark, limit):
         return text
 
     originals = [
-        "".join(random.choices(letters, k=size)) for size in (1, 3, *range(6, 13), *range(45, 53), 120)
+        "".join(random.choices(letters, k=size)) for size in (
+            1, 3, *range(6, 13), *range(45, 53), 120
+        )
     ]
     left, right = ({mistyped(text) for text in originals * 6} for _ in range(2))
     close = ((one, other) for one in left for other in right if abs(len(one) - len(other)) <= limit)

@@ -1,4 +1,4 @@
-"""Monitoring, purging and rebuilding a lake that the library's syncs wrote. All rows are made up."""
+"""Monitoring, purging and rebuilding a lake that the syncs wrote. All rows are made up."""
 
 from __future__ import annotations
 
@@ -62,7 +62,12 @@ def test_failed_runs_show_their_error_stop_no_other_and_are_continued(
     assert outcomes()[:2] == [(1, "COMPLETED", None, 2, at(9)), (2, "COMPLETED", None, 1, at(5))]
     assert rows_of(run_list(spark, lake.root, service="hubspot", run_id=2), "retry_count") == [(1,)]
     assert run_list(spark, lake.root, service="slack").isEmpty()
-    assert [row[1:] for row in rows_of(run_audit_trail(spark, lake.root, run_id=2), "step", "event", "to_status")] == [
+    assert [
+        row[1:]
+        for row in rows_of(
+            run_audit_trail(spark, lake.root, run_id=2), "step", "event", "to_status"
+        )
+    ] == [
         ("CREATED", None),
         ("STATUS_CHANGE", "RUNNING"),
         ("CHECKPOINT", None),
@@ -73,7 +78,9 @@ def test_failed_runs_show_their_error_stop_no_other_and_are_continued(
         ("STATUS_CHANGE", "COMPLETED"),
     ]
     assert run_transition_check(spark, lake.root).isEmpty()
-    assert (DEALS.table.name, "org1", 2, 2, 0, 1) in rows_of(bronze_version_counts(spark, lake.root))
+    assert (DEALS.table.name, "org1", 2, 2, 0, 1) in rows_of(
+        bronze_version_counts(spark, lake.root)
+    )
     assert [stored_marks(spark, lake.root, tenant=name).count() for name in ("org1", "x")] == [3, 0]
 
 
@@ -88,7 +95,9 @@ def test_a_lakes_own_landing_is_listed_and_reloaded(spark, lake):
 
 
 def test_a_rebuild_reports_damaged_files_and_the_rows_that_they_cost(spark, lake, tmp_path):
-    exports = [bulk_page(n, "Id,Name\n1,One\n2,Two\n", org_id=t) for n, t in enumerate(["org1", TENANT])]
+    exports = [
+        bulk_page(n, "Id,Name\n1,One\n2,Two\n", org_id=t) for n, t in enumerate(["org1", TENANT])
+    ]
     sync_pages(lake, [ACCOUNTS], log_frame(spark, logs.BULK_PAGES, exports))
     # One landed file is cut off on purpose.
     (file,) = Path(lake.landing_zone).rglob("organisation_id=org1/*/part-*.json")
@@ -116,7 +125,9 @@ def test_a_purge_that_stops_is_finished_by_the_next_and_no_sync_revives_the_run(
                 raise Crash
             super().rewrite(table, keep)
 
-    exports = log_frame(spark, logs.BULK_PAGES, [bulk_page(n, f"Id,Name\n{n},\n,x\n", run_id=n) for n in (1, 2)])
+    exports = log_frame(
+        spark, logs.BULK_PAGES, [bulk_page(n, f"Id,Name\n{n},\n,x\n", run_id=n) for n in (1, 2)]
+    )
     sync_pages(lake, [ACCOUNTS], exports)
     with pytest.raises(Crash):
         purge_runs(Tiring(spark, lake.root), run_ids=[1])

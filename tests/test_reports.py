@@ -23,9 +23,20 @@ from weirhouse.settings import setting_name, variable_name
 
 
 def test_status_changes_are_illegal_repeated_or_follow_a_gap(spark, make_logs):
-    details = ["PENDING -> RUNNING.", "PENDING -> RUNNING.", "PAUSED -> CANCELLED.", "CANCELLED -> RUNNING."]
+    details = [
+        "PENDING -> RUNNING.",
+        "PENDING -> RUNNING.",
+        "PAUSED -> CANCELLED.",
+        "CANCELLED -> RUNNING.",
+    ]
     entries = [
-        {"audit_id": n, "run_id": 1, "event": "STATUS_CHANGE" if n else "CREATED", "detail": detail, "created_at": at(n)}
+        {
+            "audit_id": n,
+            "run_id": 1,
+            "event": "STATUS_CHANGE" if n else "CREATED",
+            "detail": detail,
+            "created_at": at(n),
+        }
         for n, detail in enumerate([None, *details])
     ]
     findings = JOBS["run_transition_check"](spark, make_logs(legacy_run_audit=entries).folder)
@@ -35,7 +46,13 @@ def test_status_changes_are_illegal_repeated_or_follow_a_gap(spark, make_logs):
 def test_a_request_is_incremental_only_between_a_completed_run_and_a_reset(spark, make_logs):
     asked = [(9, "sync"), (10, "sync"), (11, "full_refresh"), (12, "reset_mark"), (12, "sync")]
     requests = [
-        {"request_id": n, "org_id": "org1", "object_name": "Deals", "action": action, "requested_at": at(minute)}
+        {
+            "request_id": n,
+            "org_id": "org1",
+            "object_name": "Deals",
+            "action": action,
+            "requested_at": at(minute),
+        }
         for n, (minute, action) in enumerate(asked)
     ]
     raw = make_logs(
@@ -83,7 +100,10 @@ def test_every_way_in_which_a_request_is_routed(spark, make_logs):
     ]
     changes = map(state_change, (1, 2, 3, 4), ("RUNNING", "PAUSED", "CANCELLED", "RUNNING"))
     raw = make_logs(chat_webhooks=requests, stream_states=list(changes))
-    assert [route for _, route in rows_of(JOBS["webhook_routing"](spark, raw.folder), "delivery_id", "route")] == [
+    assert [
+        route
+        for _, route in rows_of(JOBS["webhook_routing"](spark, raw.folder), "delivery_id", "route")
+    ] == [
         *("no_stream", "accepted", "buffered", "no_stream", "rejected", "not_plain", "incomplete"),
         *("challenge", "unsupported", "unreadable", "unreadable", "unreadable"),
     ]
@@ -97,7 +117,9 @@ def test_an_edit_is_found_even_if_both_texts_have_one_64_bit_hash(spark, make_lo
 
 
 def test_a_view_is_profiled_by_name_and_an_unknown_name_is_absent(spark, make_logs):
-    pages = [crm_page(1, [crm_result("1", amount="5")]), crm_page(2, [crm_result("1")], org_id="org2")]
+    pages = [
+        crm_page(1, [crm_result("1", amount="5")]), crm_page(2, [crm_result("1")], org_id="org2")
+    ]
     names = ["v_hubspot_deal_pipeline", "no_such_table"]
     profile = rows_of(JOBS["table_profile"](spark, make_logs(crm_pages=pages).folder, names=names))
     assert profile[0] == (names[1], None, None, "absent", 0, 0, 0, 0)
@@ -108,7 +130,9 @@ def test_free_form_times_and_crlf_are_read_at_load_on_request(spark, make_logs):
     body = 'Id,Name,CreatedDate\r\n\r\n1,"a\r\nb",4 Mar 2026 3:30 PM\r\n'
     folder = make_logs(bulk_pages=[bulk_page(1, body)]).folder
     for lenient, time in ((False, None), (True, datetime(2026, 3, 4, 15, 30))):
-        loaded = JOBS["bulk_export_sync"](spark, folder, objects=["Accounts"], lenient_times=lenient)
+        loaded = JOBS["bulk_export_sync"](
+            spark, folder, objects=["Accounts"], lenient_times=lenient
+        )
         assert rows_of(loaded, "name", "created_date") == [("a\r\nb", time)]
     assert rows_of(JOBS["best_effort_time_parse"](spark, folder), "outcome") == [("recovered",)]
 

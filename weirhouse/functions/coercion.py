@@ -47,8 +47,9 @@ PARSERS = {
 @reusable
 def typed(name: str, field_type: FieldType, lenient_times: bool = False) -> Column:
     """The text column ``name`` read as ``field_type``, under the same name."""
-    parse = parse_time_leniently if lenient_times and field_type is DATETIME else PARSERS[field_type]
-    return parse(name).alias(name)
+    if lenient_times and field_type is DATETIME:
+        return parse_time_leniently(name).alias(name)
+    return PARSERS[field_type](name).alias(name)
 
 
 def or_default(name: str, field_type: FieldType) -> Column:

@@ -177,7 +177,9 @@ def _load(ledger: Ledger, failures: dict[str, Exception]) -> None:
     def merge(obj: SourceObject, landed: DataFrame, load_no: int) -> None:
         own = as_stored(obj, only(landed, "object_name", obj.name))
         try:
-            ledger.lake.append(obj.table, own.withColumn("load_no", F.lit(load_no)), rebalance=False)
+            ledger.lake.append(
+                obj.table, own.withColumn("load_no", F.lit(load_no)), rebalance=False
+            )
         except Exception as failure:
             ledger.record_failure(ledger.load_pages(load_no, [obj.name]), failure)
             failures[obj.name] = failure
@@ -197,7 +199,9 @@ def _raise_first(failures: dict[str, Exception]) -> None:
 
 def as_stored(obj: SourceObject, landed: DataFrame) -> DataFrame:
     """Landed records of one object, with the types of its table."""
-    return landed.withColumns({name: from_portable(name, kind) for name, kind in obj.fields.items()})
+    return landed.withColumns(
+        {name: from_portable(name, kind) for name, kind in obj.fields.items()}
+    )
 
 
 def land_new_pages(

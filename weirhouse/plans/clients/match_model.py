@@ -70,7 +70,9 @@ def _or_any(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def _group_id(text: str = "text", domain: str = "domain") -> Column:
-    return F.expr(f"sha2(to_json(struct({TENANT}, {text} AS text, {domain} AS domain, theirs)), 224)")
+    return F.expr(
+        f"sha2(to_json(struct({TENANT}, {text} AS text, {domain} AS domain, theirs)), 224)"
+    )
 
 
 def _memberships(companies: DataFrame) -> DataFrame:
@@ -142,8 +144,10 @@ def _all_other_pairs(accounts: DataFrame, companies: DataFrame, met: DataFrame)
     """
 
     def sizes(rows: DataFrame, side: str) -> DataFrame:
-        levels = "stack(3, 0, '', 1, if(industry IS NULL, NULL, ''), 2, industry) AS (level, shared)"
-        stacked = rows.selectExpr(TENANT, f"struct({side}.has_name, {side}.has_domain) AS {side}", levels)
+        levels = "stack(3, 0, '', 1, nvl2(industry, '', NULL), 2, industry) AS (level, shared)"
+        stacked = rows.selectExpr(
+            TENANT, f"struct({side}.has_name, {side}.has_domain) AS {side}", levels
+        )
         return stacked.groupBy(TENANT, "level", "shared", side).agg(F.count("*").alias(f"n_{side}"))
 
     every_pair = (
@@ -173,7 +177,7 @@ def pair_scores(scored: DataFrame, members: DataFrame) -> DataFrame:
 def scored_matches(
     accounts: DataFrame, contacts: DataFrame, companies: DataFrame, max_listed: int = MAX_LISTED
 ) -> tuple[DataFrame, DataFrame]:
-    """The scores, with each account's best, and the members of the groups that are not written out."""
+    """The scores, with each account's best, and the members of the groups not written out."""
     theirs = _profiles(companies, "company", web_domain("domain").alias("domain"))
     inputs = [
         _profiles(accounts, "account"),
@@ -191,7 +195,9 @@ def scored_matches(
     met = materialize(_with_evidence(meetings, accounts, companies))
     every_pair = union_all([met, _all_other_pairs(accounts, companies, met)])
     model = fit_linkage(every_pair, _FIRST_GUESS, expected_matches=met.count() / 2)
-    scored, is_listed = met.withColumn("match_probability", model.probability()), met.size <= max_listed
+    scored, is_listed = met.withColumn(
+        "match_probability", model.probability()
+    ), met.size <= max_listed
 
     members = members.select(TENANT, "group_id", "company_id", "company_name")
     pairs = pair_scores(scored.where(is_listed), members).withColumn("pairs", F.lit(1))

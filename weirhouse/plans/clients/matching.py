@@ -106,7 +106,9 @@ def fuzzy_matches(
     pairs = similar_texts(wanted, offered, [TENANT], max_typos)
     for side, text in ((left, "left_text"), (right, "right_text")):
         pairs = fan_out(pairs, side, [TENANT, text], "inner")
-    return pairs.select(TENANT, "account_id", "company_id", "account_name", "company_name", "distance")
+    return pairs.select(
+        TENANT, "account_id", "company_id", "account_name", "company_name", "distance"
+    )
 
 
 def fuzzy_client_match(

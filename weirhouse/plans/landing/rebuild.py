@@ -47,7 +47,9 @@ def table_files(spark: SparkSession, zone: str) -> DataFrame:
     is_object = F.col("service").isin(*OBJECTS)
     is_message = F.col("path").rlike(f"^({'|'.join(area.folder for area in _MESSAGE_AREAS)})/")
     name = F.when(is_object, F.format_string("bronze_%s_%s", "service", F.lower("dataset")))
-    return listing(scan_folder(spark, zone)).withColumn("table_name", name.when(is_message, MESSAGES.name))
+    return listing(scan_folder(spark, zone)).withColumn(
+        "table_name", name.when(is_message, MESSAGES.name)
+    )
 
 
 def _area_rows(spark: SparkSession, zone: str, area: LandingArea) -> DataFrame:
@@ -107,7 +109,9 @@ def rebuild(
         lake.insert_new(UNREADABLE_FILES, broken.withColumn("error", F.lit("damaged or empty")))
         return listed
 
-    loads = [partial(lake.insert_versions, t, rows.where("NOT damaged")) for t, rows in sources.items()]
+    loads = [
+        partial(lake.insert_versions, t, rows.where("NOT damaged")) for t, rows in sources.items()
+    ]
     return run_together(spark, [report, *loads])[0]
 
 
@@ -120,7 +124,9 @@ def _current_rows(lake: Lake, tables: Sequence[str], tenants: Sequence[str] | No
             rows = lake.records(chosen).withColumn("table_name", table_name(service))
             foreign = " ".join(f"WHEN '{o.name}' THEN {len(kinds) - len(o.fields)}" for o in chosen)
             texts, times = ([n for n in kinds if kinds[n] is kind] for kind in (STRING, DATETIME))
-            nulls = f"{' + '.join(f'int({n} IS NULL)' for n in kinds)} - CASE object_name {foreign} END"
+            # The fields of the other objects are always null, and do not count.
+            nulls = " + ".join(f"int({name} IS NULL)" for name in kinds)
+            nulls += f" - CASE object_name {foreign} END"
             parts.append(_described(rows, "id", list(kinds), nulls, texts, times))
     if MESSAGES.name in tables:
         rows = lake.latest(MESSAGES).withColumn("table_name", F.lit(MESSAGES.name))

@@ -11,14 +11,7 @@ from weirhouse.functions.literals import constant, constant_rows
 from weirhouse.model.chat import MESSAGES
 from weirhouse.model.datasets import DEFAULT_TENANT, TENANT, strings
 from weirhouse.model.logs import CHAT_HISTORY
-from weirhouse.model.objects import (
-    OBJECTS,
-    RECORD_KEY,
-    STRING,
-    FieldType,
-    SourceObject,
-    combined_fields,
-)
+from weirhouse.model.objects import OBJECTS, RECORD_KEY, STRING, FieldType, SourceObject
 from weirhouse.operators.latest import top_rows
 from weirhouse.operators.shape import no_rows, only, union_all
 from weirhouse.plans.views import catalog
@@ -168,7 +161,9 @@ def _loaded_keys(tables: Tables) -> DataFrame:
     if not isinstance(tables, RawLogs):
         stored = (obj.table for objects in OBJECTS.values() for obj in objects)
         return union_all(
-            tables.versions(t).select(F.lit(t.name).alias("table_name"), *RECORD_KEY) for t in stored
+            tables.versions(t).select(
+                F.lit(t.name).alias("table_name"), *RECORD_KEY
+            ) for t in stored
         )
     return union_all(
         valid_records(tables.pages(service), objects, fields=[]).select(

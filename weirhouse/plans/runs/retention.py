@@ -90,7 +90,9 @@ def run_history_purge(
     before = _holdings(lake, "before")
     purge_runs(lake, purge_before, run_ids)
 
-    counts = [f"{kind}_{when}" for kind in ("audit", "dead_letters") for when in ("before", "after")]
+    counts = [
+        f"{kind}_{when}" for kind in ("audit", "dead_letters") for when in ("before", "after")
+    ]
     return (
         before.union(_holdings(lake, "after"))
         .where("run_id IS NOT NULL")

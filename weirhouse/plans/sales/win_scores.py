@@ -83,7 +83,11 @@ def _fit_numbers(train: DataFrame, rows: int) -> Column:
     """What a logistic regression on the numeric features adds to ``log_odds``."""
     examples = VectorAssembler(inputCols=list(_NUMBERS), outputCol="features").transform(train)
     model = GeneralizedLinearRegression(
-        family="binomial", offsetCol="log_odds", regParam=1 / rows, maxIter=_MAX_ITERATIONS, tol=1e-4
+        family="binomial",
+        offsetCol="log_odds",
+        regParam=1 / rows,
+        maxIter=_MAX_ITERATIONS,
+        tol=1e-4,
     ).fit(examples.withColumn("label", F.col("won").cast("double")))
     if model.summary.numIterations >= _MAX_ITERATIONS:
         raise ArithmeticError(f"the win model did not converge in {_MAX_ITERATIONS} iterations")

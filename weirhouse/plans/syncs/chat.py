@@ -219,7 +219,7 @@ def chat_stream_recover(
 
 
 def resume_tenant(spark: SparkSession, data_dir: str, *, lake_dir: str, tenant: str) -> DataFrame:
-    """Drain one tenant's backlog in an existing lake and catch it up; no other tenant is touched."""
+    """Drain one tenant's backlog in an existing lake and catch it up; no other is touched."""
     lake = Lake(spark, lake_dir)
     recovery.recover(lake, RawLogs(spark, data_dir).read(CHAT_HISTORY), [tenant])
     return only(recovery_summary(lake), "org_id", tenant)

@@ -124,7 +124,9 @@ def crm_incremental_sync(
     """
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
     pages, runs = raw.pages(CRM), raw.read(SYNC_RUNS)
-    early = F.col("fetched_at") < instant(first_load_end or configured_time(spark, "first_load_end"))
+    early = F.col("fetched_at") < instant(
+        first_load_end or configured_time(spark, "first_load_end")
+    )
     sync_crm(lake, pages.where(early), runs, overlap_seconds=overlap_seconds)
     later = pages.where(~early)
     plan = sync_crm(lake, later, runs, overlap_seconds=overlap_seconds, replace_loaded=True)
@@ -144,7 +146,9 @@ def crm_incremental_sync(
     )
 
 
-def legacy_pages_sync(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+def legacy_pages_sync(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Load the pages of an earlier release, reading their free-form times leniently.
 
     They rank below all current pages, so they only fill gaps. Returns the records that count

@@ -57,7 +57,9 @@ def sync_whole_runs(lake: Lake, service: str, pages: DataFrame) -> None:
     fates = materialize(_page_fates(pages, service))
     gap = F.min(F.struct("first", "page_key"))
     gaps = fates.where("final IS NULL").groupBy(*RUN_KEY).agg(gap.alias("gap"))
-    is_usable = F.col("gap").isNull() | F.lit(service == CRM) & (F.col("final") < F.col("gap.first"))
+    is_usable = F.col("gap").isNull() | F.lit(service == CRM) & (
+        F.col("final") < F.col("gap.first")
+    )
     usable = lookup(fates, gaps, RUN_KEY).where(is_usable).selectExpr("final AS page_id")
     chosen = pages.join(materialize(usable), "page_id", "semi")
     with _going_on():

@@ -102,7 +102,9 @@ def _json_rows(files: DataFrame, names: Sequence[str]) -> DataFrame:
     records = F.when(text.startswith("[") & text.endswith("]"), listed).otherwise(
         F.coalesce(if_all_read(single), if_all_read(by_line))
     )
-    texts = evaluate_once(files, "_text", trimmed(F.try_validate_utf8(F.col("content").cast("string"))))
+    texts = evaluate_once(
+        files, "_text", trimmed(F.try_validate_utf8(F.col("content").cast("string")))
+    )
     with_own_row = F.array_prepend(F.coalesce("_records", F.array()), None)
     error = F.when(F.col("_records").isNull(), "not JSON objects").alias("error")
     return (

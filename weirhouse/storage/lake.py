@@ -107,7 +107,9 @@ class Lake:
         Rows that come straight from well-sized files, each holding few of the table's partitions,
         need no ``rebalance``, which saves shuffling them.
         """
-        self._segments(table).add(_writer(rows, table.stored_columns, table.partition_by, rebalance))
+        self._segments(table).add(
+            _writer(rows, table.stored_columns, table.partition_by, rebalance)
+        )
         self._untidy[table.name] = table
 
     def insert_new(self, table: Table, rows: DataFrame) -> None:

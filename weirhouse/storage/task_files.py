@@ -69,7 +69,9 @@ def write_by_folder(batches: Iterator[pa.RecordBatch], location: str) -> Iterato
     def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
             coded, start = pc.run_end_encode(batch["place"]), 0
-            for place, end in zip(coded.values.to_pylist(), coded.run_ends.to_pylist(), strict=True):
+            for place, end in zip(
+                coded.values.to_pylist(), coded.run_ends.to_pylist(), strict=True
+            ):
                 yield place, batch[start:end].drop_columns("place")
                 start = end
 

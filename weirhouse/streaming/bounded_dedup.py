@@ -38,14 +38,18 @@ def pass_on(lake: Lake, messages: DataFrame, memory_seconds: int) -> None:
     """
     firsts = materialize(earliest(conform(messages, PASSED_ON.columns), MESSAGE_KEY, ARRIVAL_ORDER))
     start, end = (seconds_before("inserted_at", s) for s in (memory_seconds, -memory_seconds))
-    days = firsts.select(F.explode(F.sequence(utc_date(start), utc_date(end))).alias("processing_date"))
+    days = firsts.select(
+        F.explode(F.sequence(utc_date(start), utc_date(end))).alias("processing_date")
+    )
     since = firsts.agg(F.unix_micros(F.min(start))).first()[0]
     remembered = (
         lake.versions_near(PASSED_ON, days)
         .where(F.col("inserted_at") >= F.timestamp_micros(F.lit(since)))
         .select(F.struct(*MESSAGE_KEY).alias("message"), F.col("inserted_at").alias("passed_at"))
     )
-    is_repeat = (F.struct(*MESSAGE_KEY) == F.col("message")) & F.col("passed_at").between(start, end)
+    is_repeat = (
+        F.struct(*MESSAGE_KEY) == F.col("message")
+    ) & F.col("passed_at").between(start, end)
     lake.append(PASSED_ON, firsts.join(remembered, is_repeat, "anti"))
 
 

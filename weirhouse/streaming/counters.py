@@ -79,7 +79,10 @@ def count_batch(lake: Lake, messages: DataFrame) -> None:
         totals = (
             union_all([arrived, earlier])
             .groupBy(*_CELL, "message_id")
-            .agg(F.expr("count(DISTINCT delivery_id) AS deliveries"), F.bool_and("late").alias("late"))
+            .agg(
+                F.expr("count(DISTINCT delivery_id) AS deliveries"),
+                F.bool_and("late").alias("late"),
+            )
             .groupBy(*_CELL)
             .agg(
                 F.sum("deliveries").alias("deliveries"),

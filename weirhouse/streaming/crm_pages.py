@@ -50,7 +50,9 @@ def crm_sync_resume(
     loaded. Returns these checkpoints; of a page fetched twice only the final fetch counts.
     """
     lake = Lake(spark, lake_dir)
-    stream = Stream(lake, "crm_sync", [CRM_PAGES], lambda rows, _: sync_pages(lake, CRM_OBJECTS, rows))
+    stream = Stream(
+        lake, "crm_sync", [CRM_PAGES], lambda rows, _: sync_pages(lake, CRM_OBJECTS, rows)
+    )
     stream.run(RawLogs(spark, data_dir), follow)
     checkpoints = Ledger(lake, CRM).runs().where("pages > 0")
     return checkpoints.select(

@@ -43,7 +43,7 @@ _MAX_HALVINGS = 8
 def run_batch(
     lake: Lake, history: Callable[[], DataFrame], events: DataFrame, batch_id: int
 ) -> None:
-    """Handle classified requests and state changes; ``history`` is read only if a tenant resumes."""
+    """Handle classified requests and state changes; ``history`` is read only on a resume."""
     batch = f"stream-{batch_id:09d}"
     with scratch_scope():
         if not lake.has_landed(live.LANDING, batch):
@@ -104,8 +104,12 @@ def live_stream(lake: Lake, raw: RawLogs) -> Stream:
 
 def first_routes(lake: Lake) -> DataFrame:
     """How and when each message was first ingested, or that it is still only buffered."""
-    counted = lake.versions(live.COUNTED).selectExpr(*MESSAGE_KEY, "arrived AS route", "ingested_at")
-    waiting = backlog.waiting(lake).select(*MESSAGE_KEY, F.lit("buffered").alias("route")).distinct()
+    counted = lake.versions(live.COUNTED).selectExpr(
+        *MESSAGE_KEY, "arrived AS route", "ingested_at"
+    )
+    waiting = backlog.waiting(lake).select(
+        *MESSAGE_KEY, F.lit("buffered").alias("route")
+    ).distinct()
     return union_all([counted, waiting.join(counted, list(MESSAGE_KEY), "anti")])
 
 

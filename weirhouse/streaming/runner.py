@@ -71,7 +71,9 @@ class Stream:
         rows = union_all(own.withColumn("_arrival", F.col(_ARRIVAL[log])) for log, own in pairs)
         if mail.exists(inbox):
             read_inbox()
-            rows = rows.select("*", identity).join(mail.versions(inbox).select(identity), "_id", "anti")
+            rows = rows.select("*", identity).join(
+                mail.versions(inbox).select(identity), "_id", "anti"
+            )
         for part in instalments(rows, "_arrival"):
             mail.append(inbox, part, rebalance=False)
             read_inbox()
@@ -85,7 +87,9 @@ class Stream:
 
     def follow(self, raw: RawLogs, every: str) -> StreamingQuery:
         """Start reading the logs where they lie. As a pattern, a path may also name one file."""
-        return self.start(*(f"{raw.folder}/{{{s.name}.parquet}}" for s in self.sources), every=every)
+        return self.start(
+            *(f"{raw.folder}/{{{s.name}.parquet}}" for s in self.sources), every=every
+        )
 
     def _read(self, log: Table, folder: str, limited: bool) -> DataFrame:
         spark = self.lake.spark
