@@ -49,7 +49,7 @@ class Rule:
     @property
     def keywords(self) -> list[str]:
         """Words that every match holds: the anchor and the two longest outside any brackets."""
-        plain, brackets = self.pattern.replace("LICENSE", "license"), 1
+        plain, brackets = self.pattern.replace("LICENSE", "license").replace(" ?", "_"), 1
         while brackets:
             plain, brackets = re.subn(r"\([^()]*\)", "_", plain)
         fixed = [word for word in plain.split() if re.fullmatch("[a-z0-9]+", word)]
