@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_logs
 from tests.builders import SAMPLE_SIGNING_KEY, write_logs
-from tests.job_runs import run_job
+from tests.job_runs import checked_writer, run_job
 from weirhouse.operators.sizing import ROWS_PER_SLICE
 from weirhouse.session import build_session
 from weirhouse.settings import setting_name
@@ -117,7 +117,8 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
     while the other tests go on, and their own tests come last.
     """
     cases = [item.callspec.params for item in request.session.items if _awaits_a_job(item)]
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=3) as pool:
+        patch.setattr(type(spark.range(0)), "write", property(checked_writer))
         yield {
             (name, data): pool.submit(run_job, spark, name, data, request.getfixturevalue(data))
             for name, data in ((case["name"], case["data"]) for case in cases)

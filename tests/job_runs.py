@@ -10,14 +10,16 @@ from __future__ import annotations
 import re
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.compare import plan_text
 from weirhouse.jobs import JOBS
 from weirhouse.operators.sizing import ROWS_PER_SLICE
 
+_CHECK_WRITES = "spark.weirhouse.tests.checkWrites"
+
 SETTINGS = {
-    "sample_dir": {},
+    "sample_dir": {_CHECK_WRITES: "true"},
     "awkward_dir": {
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -30,10 +32,21 @@ SETTINGS = {
 UNSCALABLE = r"Cartesian|NestedLoop|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    assert not re.search(UNSCALABLE, plan_text(rows, "simple"))
+
+
+def checked_writer(rows: DataFrame) -> DataFrameWriter:
+    """Stands in for ``DataFrame.write``, so that the plans behind a result are checked too."""
+    if rows.sparkSession.conf.get(_CHECK_WRITES, None):
+        assert_scalable(rows)
+    return DataFrameWriter(rows)
+
+
 def run_job(spark: SparkSession, name: str, data: str, data_dir: str) -> pa.Table:
     session = spark.newSession()
     for key, value in SETTINGS[data].items():
         session.conf.set(key, value)
     result = JOBS[name](session, data_dir)
-    assert not re.search(UNSCALABLE, plan_text(result, "simple"))
+    assert_scalable(result)
     return result.toArrow()

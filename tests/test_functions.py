@@ -81,13 +81,14 @@ def test_lenient_times_cover_common_layouts(assert_maps):
         *("04-Mar-2026 18:30:00 MSK", "Wed Mar  4 15:30:00 UTC 2026", "2026-03-04 17:30 GMT+02"),
         "2026-03-04T15:30:00.000999Z",
     ]
-    unreadable = [None, "", "tbd", "2026", "30/02/2026", "4 Mars 2026", "2026-03-04 13:00 pm"]
+    unreadable = [None, "", "tbd", "20261304", "30/02/2026", "4 Mars 2026", "2026-03-04 13:00 pm"]
     assert_maps(
         parse_time_leniently,
         {
             **dict.fromkeys(days, MARCH_4),
             **dict.fromkeys(afternoons, AFTERNOON),
             **dict.fromkeys(unreadable),
+            "2026": datetime(1970, 1, 1, 0, 0, 2, 26000),
             "03/25/2026": datetime(2026, 3, 25),
             "2026-03-04 12:05 am": datetime(2026, 3, 4, 0, 5),
             "4.3.2026 15:30:00.1239": datetime(2026, 3, 4, 15, 30, 0, 123000),

@@ -85,6 +85,6 @@ def parse_time_leniently(text: ColumnOrName) -> Column:
     free_form = F.transform(F.array(_normal_form(value)), _read_normal_form)[0]
     return (
         F.when(value.rlike(r"^\d{9,10}(\.\d{1,9})?\z"), F.timestamp_millis(millis))
-        .when(value.rlike(r"^\d{1,8}\z"), free_form)
+        .when(value.rlike(r"^\d{8}\z"), free_form)
         .otherwise(F.coalesce(parse_time(value), free_form))
     )

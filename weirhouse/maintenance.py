@@ -15,7 +15,14 @@ from weirhouse.model.objects import BULK, CHAT, CRM
 from weirhouse.plans.views.catalog import ALL_TABLES
 from weirhouse.session import run_together
 from weirhouse.storage.lake import Lake
-from weirhouse.streaming import counters, crm_pages, pause_resume, timeline_feed
+from weirhouse.streaming import (
+    bounded_dedup,
+    counters,
+    crm_pages,
+    live_chat,
+    pause_resume,
+    timeline_feed,
+)
 
 _REPORT = {"table_name": "string", "rows_before": "bigint", "rows_after": "bigint"}
 
@@ -30,6 +37,7 @@ def compactable_tables(lake: Lake) -> list[Table]:
         *(live.COUNTED, live.CHANNEL_MARKS, live.DEAD_LETTERS, backlog.BACKLOG),
         *(counters.ARRIVALS, counters.VOLUME, counters.DELIVERED_MARKS),
         *(pause_resume.RECEIPTS, timeline_feed.FEED, crm_pages.COMPANY_REVENUE),
+        *(live_chat.STATES, bounded_dedup.PASSED_ON),
     )
     return [table for table in tables if lake.exists(table)]
 

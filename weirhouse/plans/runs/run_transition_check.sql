@@ -3,7 +3,7 @@ WITH entered AS (
         *,
         lag(coalesce(to_status, 'PENDING')) OVER run AS status_before,
         lag(from_status) OVER run AS from_before
-    FROM audit_entries
+    FROM all_audit_entries
     WHERE event = 'CREATED' OR to_status IS NOT NULL
     WINDOW run AS (PARTITION BY run_id ORDER BY created_at, audit_id)
 )
