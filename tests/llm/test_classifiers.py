@@ -53,7 +53,7 @@ def test_an_insult_is_caught_at_the_end_of_a_very_long_text_and_in_a_new_inflect
 
 @pytest.mark.parametrize(
     ("query", "label", "least"), [
-        (toxicity_scores, "toxic", 0.97), (quality_scores, "quality", 0.99)
+        (toxicity_scores, "toxic", 0.98), (quality_scores, "quality", 0.99)
     ]
 )
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, query, label, least):

@@ -31,7 +31,8 @@ _FILTER_BITS = 22
 _STEPS = 500
 _BATCH_ROWS = 2048
 _LEARNING_RATE = 0.2
-_DROPOUT = 0.3
+# Half of the texts are shown whole, since pairs grow faster than terms and scoring hides none.
+_DROPOUT_RATES = (0.0, 0.5)
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def fit_toxicity(
     context_terms: int = 64,
     rank: int = 4,
     weight_penalty: float = 0.1,
-    factor_penalty: float = 8.0,
+    factor_penalty: float = 16.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the ``text`` of the documents with the same ``doc_id``.
@@ -219,7 +220,7 @@ def _descend(
         rows = random.choice(len(labels), min(len(labels), _BATCH_ROWS), replace=False)
         owners = np.repeat(np.arange(len(rows)), lengths[rows])
         terms = all_terms[starts[rows][owners] + count_up(lengths[rows])]
-        shown = random.random(len(terms)) >= _DROPOUT
+        shown = random.random(len(terms)) >= random.choice(_DROPOUT_RATES, len(rows))[owners]
         owners, terms = owners[shown], terms[shown]
         logits, sums = machine.forward(owners, terms, len(rows))
         errors = (sigmoid(logits) - labels[rows]) / len(rows)
