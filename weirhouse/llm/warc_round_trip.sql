@@ -1,7 +1,7 @@
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
            min(page_id) OVER (PARTITION BY payload) AS original
-    FROM pages
+    FROM (SELECT page_id, html FROM pages)
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string(list_transform(range(32), lambda digit:
