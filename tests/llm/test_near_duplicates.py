@@ -14,6 +14,7 @@ import pytest
 from tests.compare import rows_of
 from tests.conftest import configured
 from tests.llm.corpora import ODD_TEXTS, documents, words
+from weirhouse.llm import near_duplicates
 from weirhouse.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_classes
 from weirhouse.llm.queries import near_duplicate_classes
 from weirhouse.llm.shingles import Shingles
@@ -94,6 +95,20 @@ def test_classes_equal_brute_force_however_buckets_are_split(spark, tile_load, b
         assert rows_of(classes, "doc_id", "class_id") == brute_force(texts)
 
 
+def test_a_widely_shared_passage_leaves_nothing_to_compare_in_pairs(spark, monkeypatch):
+    random, compared = Random(14), []
+    passage, remaining_tiles = words(random, 60), near_duplicates._remaining_tiles
+
+    def counting(members, *others):
+        compared.append(members.count())
+        return remaining_tiles(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", counting)
+    texts = [" ".join([*passage, *(f"w{n}x{k}" for k in range(70))]) for n in range(1000)]
+    assert duplicate_classes(documents(spark, enumerate(texts))).count() == 1000
+    assert compared == [0]
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     stored = rows_of(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text")
     classes = rows_of(near_duplicate_classes(spark, sample_dir), "doc_id", "class_id")

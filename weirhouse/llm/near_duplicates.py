@@ -5,10 +5,12 @@ signatures share a bucket. No bucket is capped and none is expanded into pairs:
 
 1. Every text is verified beside the most central text that it shares a bucket with. This settles a
    group of near copies of any size in linear work.
-2. Where a bucket still holds texts that are not known to be linked, those outside its largest group
+2. Texts with too many signature slots of their own to resemble any other leave their buckets.
+   This empties, also in linear work, the buckets that a widely shared passage fills.
+3. Where a bucket still holds texts that are not known to be linked, those outside its largest group
    meet all its members, block against block. Signatures pick the texts that are worth verifying.
 
-Both steps hand a task a *tile* of bounded size and get back a spanning forest of its links.
+The first and last step hand a task a *tile* of bounded size and get back a spanning forest of it.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from weirhouse.llm.arrays import slices
 from weirhouse.llm.shingles import Shingles
 from weirhouse.llm.tables import broadcast_if_few, id_column, whole_text
 from weirhouse.operators.graphs import connected_components
-from weirhouse.operators.joins import lookup
+from weirhouse.operators.joins import among, lookup
 from weirhouse.session import materialize
 
 # A text adds 1 to the load of its tile, and 1 more for so many bytes.
@@ -86,7 +88,8 @@ def duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()) ->
 
     members = materialize(_bucket_members(originals, likeness))
     settled = materialize(_verify(texts, _pivot_tiles(members, likeness), likeness))
-    remaining = _verify(texts, _remaining_tiles(members, settled, originals, likeness), likeness)
+    unsettled, signed = _unsettled(members, settled, originals, likeness)
+    remaining = _verify(texts, _remaining_tiles(unsettled, signed, likeness), likeness)
 
     links = copies.select("doc_id", "root").union(settled).union(remaining).toDF("node", "other")
     components = materialize(connected_components(links, []))
@@ -177,20 +180,53 @@ def _pivot_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _remaining_tiles(
-    members: DataFrame, settled: DataFrame, originals: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """Seat the texts that share a bucket, look alike and are not yet known to be linked."""
-    grouped = materialize(
-        lookup(members, settled, ["doc_id"]).withColumn("root", F.coalesce("root", "doc_id"))
-    )
-    mixed = (
-        grouped.groupBy("bucket", "root")
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several groups, each with its ``total`` load and its ``main`` group."""
+    return (
+        members.groupBy("bucket", "root")
         .agg(F.sum("load").alias("load"))
         .groupBy("bucket")
         .agg(F.max(F.struct("load", "root")).alias("main"), F.sum("load").alias("total"))
         .where("total > main.load")
     )
+
+
+def _unsettled(
+    members: DataFrame, settled: DataFrame, originals: DataFrame, likeness: Likeness
+) -> tuple[DataFrame, DataFrame]:
+    """The bucket members that may have links yet to be found, and their signatures.
+
+    A slot whose value no other text has agrees with no partner, so counting such slots rules a
+    text out exactly as comparing it with every partner would.
+    """
+    grouped = materialize(
+        lookup(members, settled, ["doc_id"]).withColumn("root", F.coalesce("root", "doc_id"))
+    )
+    in_doubt = lookup(grouped, _mixed_buckets(grouped), ["bucket"], "semi")
+    signed = materialize(among(originals.select("doc_id", "signature"), in_doubt, ["doc_id"]))
+    slot = F.col("slot")
+    value = F.xxhash64(slot, F.substring("signature", slot * _SLOT_BYTES + 1, _SLOT_BYTES))
+    loners = (
+        signed.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(likeness.slots - 1))))
+        .groupBy(value)
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own_slots"))
+    )
+    # An id with several texts is ruled out only if all of them together have too few slots left.
+    slots = F.count("*").over(Window.partitionBy("doc_id")) * likeness.slots
+    hopeful = materialize(
+        signed.join(loners, "doc_id", "left")
+        .withColumn("shared_slots", slots - F.coalesce("own_slots", F.lit(0)))
+        .where(F.col("shared_slots") >= likeness.least_agreement)
+        .select("doc_id", "signature")
+    )
+    return grouped.join(hopeful, "doc_id", "semi"), hopeful
+
+
+def _remaining_tiles(members: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
+    """Seat the texts that share a bucket, look alike and are not yet known to be linked."""
     # The blocks of outsiders are numbered first. They meet every block; the others meet only them.
     outer = _blocks(F.col("total") - F.col("main.load"), likeness)
     inner = _blocks(F.col("main.load"), likeness)
@@ -198,9 +234,9 @@ def _remaining_tiles(
     block = F.when(is_outsider, _dealt(outer)).otherwise(outer + _dealt(inner))
     partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
     tile = F.xxhash64("band", "bucket", F.least(block, "partner"), F.greatest(block, "partner"))
-    unsettled = lookup(grouped, mixed, ["bucket"], "inner")
     return (
-        lookup(unsettled, originals.select("doc_id", "signature"), ["doc_id"], "inner")
+        lookup(members, _mixed_buckets(members), ["bucket"], "inner")
+        .join(signed, "doc_id")
         .withColumn("partner", F.explode(partners))
         .select(
             tile.alias("tile"),
