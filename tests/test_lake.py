@@ -84,6 +84,17 @@ def test_tidying_keeps_few_folders_and_every_row_and_removes_only_its_own(
     assert Lake(lake.spark, lake.root).versions(TABLE).count() == 10
 
 
+def test_of_two_merges_at_once_only_one_counts(lake, things, monkeypatch):
+    monkeypatch.setattr(segments, "MERGE_FOLDERS", 2)
+    other, write = Lake(lake.spark, lake.root), lake._files.write
+    for number, writer in enumerate([lake, other]):
+        writer.append(TABLE, things(("a", number, 1)))
+    monkeypatch.setattr(lake._files, "write", lambda *file: (other.tidy(), write(*file)))
+    lake.tidy()
+    assert rows_of(lake.versions(TABLE), "id") == [(0,), (1,)]
+    assert len(lake.versions(TABLE).inputFiles()) == 1
+
+
 def test_a_stopped_compaction_changes_nothing_and_can_be_repeated(lake, things, monkeypatch):
     lake.append(TABLE, things(("a", 1, 1), ("b", 1, 2), ("a", 2, 1), ("a", 2, 1)))
     before = lake.versions(TABLE)

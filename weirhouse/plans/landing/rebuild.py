@@ -47,9 +47,9 @@ def table_files(spark: SparkSession, zone: str) -> DataFrame:
     is_object = F.col("service").isin(*OBJECTS)
     is_message = F.col("path").rlike(f"^({'|'.join(area.folder for area in _MESSAGE_AREAS)})/")
     name = F.when(is_object, F.format_string("bronze_%s_%s", "service", F.lower("dataset")))
-    return listing(scan_folder(spark, zone)).withColumn(
-        "table_name", name.when(is_message, MESSAGES.name)
-    )
+    is_there = FileSystem(spark, zone).exists(zone)
+    files = scan_folder(spark, zone) if is_there else no_rows(spark, UNREADABLE_FILES.columns)
+    return listing(files).withColumn("table_name", name.when(is_message, MESSAGES.name))
 
 
 def _area_rows(spark: SparkSession, zone: str, area: LandingArea) -> DataFrame:
@@ -168,7 +168,7 @@ def _sync_everything(lake: Lake, raw: RawLogs) -> None:
         [
             *(partial(objects.sync_pages, lake, OBJECTS[s], raw.pages(s), runs) for s in OBJECTS),
             partial(backfill.backfill, lake, raw.read(CHAT_HISTORY), runs),
-            partial(ingest_stream(Lake(lake.spark, lake.root)).run, raw),
+            partial(ingest_stream(Lake(lake.spark, lake.root), urgent=False).run, raw),
         ],
     )
 

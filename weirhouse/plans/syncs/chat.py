@@ -47,7 +47,9 @@ def chat_history_backfill(
     last fetched.
     """
     lake, raw = Lake(spark, lake_dir), RawLogs(spark, data_dir)
-    backfill(lake, only(raw.read(CHAT_HISTORY), "org_id", tenants), raw.read(SYNC_RUNS))
+    history = only(raw.read(CHAT_HISTORY), "org_id", tenants)
+    for fetched in instalments(history, "fetched_at", at_least=1):
+        backfill(lake, fetched, raw.read(SYNC_RUNS))
     return publish_latest(lake, MESSAGES)
 
 

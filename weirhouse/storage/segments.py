@@ -73,12 +73,14 @@ class Segments:
         return sorted(names.difference(replaced)), names.intersection(replaced)
 
     def _publish(self, writer: DataFrameWriter, name: str, replaces: str = "") -> None:
-        hidden = f"{self.folder}/_{uuid.uuid4().hex}"
+        attempt = f"_{uuid.uuid4().hex}"
+        hidden, target = f"{self.folder}/{attempt}", f"{self.folder}/{name}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(hidden)
         if replaces:
             self._files.write(f"{hidden}/_replaces", replaces)
-            if self._files.exists(f"{self.folder}/{name}"):
-                self._files.remove(hidden)
-                return
-        self._files.rename(hidden, f"{self.folder}/{name}")
-        self._own.add(name)
+        self._files.rename(hidden, target)
+        # A merge that came second is moved inside the first one's folder, where it stays hidden.
+        if replaces and self._files.exists(f"{target}/{attempt}"):
+            self._files.remove(f"{target}/{attempt}")
+        else:
+            self._own.add(name)

@@ -17,24 +17,28 @@ from weirhouse.storage.lake import Lake
 from weirhouse.streaming.runner import Stream
 
 
-def ingest_batch(lake: Lake, requests: DataFrame, batch_id: int) -> None:
-    """Of classified requests, quarantine the broken ones and land, load and count the messages."""
+def ingest_batch(lake: Lake, requests: DataFrame, batch_id: int, urgent: bool = True) -> None:
+    """Of classified requests, quarantine the broken ones and land, load and count the messages.
+
+    Readers wait for an ``urgent`` batch, so it is loaded before anything else and without a
+    shuffle. That suits fresh deliveries, which span few dates; a replay's span many.
+    """
     with cached(requests):
         messages = live.arriving(webhooks.only_messages(requests), live.DIRECTLY)
-        # Nothing competes with the write that readers wait for. A batch spans few dates.
-        lake.append(MESSAGES, messages, rebalance=False)
+        if urgent:
+            lake.append(MESSAGES, messages, rebalance=False)
         run_together(
             lake.spark,
             [
                 partial(live.quarantine, lake, requests),
                 partial(live.land, lake, messages, f"batch-{batch_id:09d}"),
-                partial(live.account_for, lake, messages),
+                partial(live.account_for if urgent else live.store, lake, messages),
             ],
         )
 
 
-def ingest_stream(lake: Lake) -> Stream:
-    handle = partial(ingest_batch, lake)
+def ingest_stream(lake: Lake, urgent: bool = True) -> Stream:
+    handle = partial(ingest_batch, lake, urgent=urgent)
     return Stream(lake, "realtime", [CHAT_WEBHOOKS], handle, webhooks.classified)
 
 
@@ -47,7 +51,7 @@ def chat_realtime_ingest(
     day under which it is landed.
     """
     lake = Lake(spark, lake_dir)
-    ingest_stream(lake).run(RawLogs(spark, data_dir), follow)
+    ingest_stream(lake, urgent=bool(follow)).run(RawLogs(spark, data_dir), follow)
     return lake.latest(MESSAGES).select(*MESSAGES.columns, landing_date().alias("message_date"))
 
 
