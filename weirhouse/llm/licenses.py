@@ -8,7 +8,7 @@ many notices it holds. Nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     )
 
 
-def _bind(value: Column, body) -> Column:
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once even if a lambda in the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
