@@ -17,7 +17,7 @@ from weirhouse.jobs import SUBJECTS, Job
 from weirhouse.maintenance import compact
 from weirhouse.plans.syncs.chat import resume_tenant
 from weirhouse.plans.syncs.marks import stored_marks
-from weirhouse.plans.views.catalog import publish_all
+from weirhouse.plans.views.catalog import publish_for
 from weirhouse.session import build_session
 from weirhouse.sources.raw import open_tables
 
@@ -27,7 +27,7 @@ _NEVER_OPTIONS = {"signing_key"}
 
 def sql(spark: SparkSession, data_dir: str, *, query: str) -> DataFrame:
     """Run Spark SQL over the curated views and the tables' latest views."""
-    publish_all(open_tables(spark, data_dir))
+    publish_for(open_tables(spark, data_dir), query)
     return spark.sql(query)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,10 @@ from weirhouse.sources.raw import Tables, open_tables
 ALL_TABLES = (*(obj.table for obj in (*BULK_OBJECTS, *CRM_OBJECTS)), *CHAT_TABLES)
 
 
-def publish_all(tables: Tables) -> None:
-    """Make every latest view and curated view available to ``spark.sql``."""
-    for table in ALL_TABLES:
-        publish_latest(tables, table)
-    for view in VIEWS:
-        view.publish(tables)
+def publish_for(tables: Tables, query: str) -> None:
+    """Make the views that a query names available to ``spark.sql``. Publishing can take work."""
+    for name in set(re.findall(r"\bv_\w+", query.lower())):
+        find(tables, name)
 
 
 def find(tables: Tables, name: str) -> DataFrame | None:
