@@ -15,7 +15,7 @@ from weirhouse.model import logs
 from weirhouse.model.chat import FILES, MESSAGES, REACTIONS, USERS
 from weirhouse.model.objects import CHAT
 from weirhouse.operators.sizing import ROWS_PER_INSTALMENT
-from weirhouse.plans.syncs.chat import recovery_summary
+from weirhouse.plans.syncs.chat import chat_message_merge, recovery_summary
 from weirhouse.sources.webhooks import live_deliveries
 from weirhouse.storage.lake import Lake
 
@@ -84,6 +84,13 @@ def test_a_recovery_that_dies_around_every_write_counts_every_message(spark, lak
     assert rows_of(recovery_summary(lake), "caught_up", "row_count", "mark") == [(4, 5, Decimal(5))]
 
 
+def test_merging_the_same_logs_again_stores_no_version_twice(spark, lake, make_logs):
+    raw = make_logs(chat_history=FIRST_PAGES, chat_webhooks=[delivery(1, "3.0")])
+    for _ in range(2):
+        assert chat_message_merge(spark, raw.folder, lake_dir=lake.root).count() == 2
+    assert lake.versions(MESSAGES).count() == 3
+
+
 def test_a_new_snapshot_replaces_the_landed_one_but_users_stay(spark, lake):
     def sync(*listings):
         names = ("listing_id", "org_id", "id", "name")

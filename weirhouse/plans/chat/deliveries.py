@@ -66,9 +66,8 @@ def buffered_deliveries(messages: DataFrame, states: DataFrame) -> DataFrame:
     arrivals = with_stream_status(
         materialize(messages.select(*MESSAGE_KEY, *ARRIVAL_ORDER)), states
     )
-    return with_resume_time(
-        materialize(only(arrivals, "stream_status", BUFFERING_STATUSES)), states
-    )
+    buffered = materialize(only(arrivals, "stream_status", BUFFERING_STATUSES))
+    return with_resume_time(buffered, states)
 
 
 def backlog_sizes(buffered: DataFrame, states: DataFrame) -> DataFrame:

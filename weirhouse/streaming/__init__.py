@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over the webhook log and the CRM page log.
+"""Structured Streaming jobs over the logs of webhooks, stream states and CRM pages.
 
 Every job takes ``lake_dir`` for its tables and checkpoint. By default it replays the log as it
 stands and returns the final result. With ``follow`` set to a trigger interval, such as

@@ -71,9 +71,8 @@ class Stream:
         rows = union_all(own.withColumn("_arrival", F.col(_ARRIVAL[log])) for log, own in pairs)
         if mail.exists(inbox):
             read_inbox()
-            rows = rows.select("*", identity).join(
-                mail.versions(inbox).select(identity), "_id", "anti"
-            )
+            fed = mail.versions(inbox).select(identity)
+            rows = rows.select("*", identity).join(fed, "_id", "anti")
         for part in instalments(rows, "_arrival"):
             mail.append(inbox, part, rebalance=False)
             read_inbox()
