@@ -1,7 +1,8 @@
-"""Reloading and compacting a landing zone more than once. The files are made up, some cut off."""
+"""Previewing, reloading and compacting a landing zone. The files are made up, some cut off."""
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from tests.compare import rows_of
 from weirhouse.ingest.objects import sync_pages
 from weirhouse.model import logs
 from weirhouse.model.objects import BULK, DEALS
+from weirhouse.plans.landing.browse import landed_file_preview
 from weirhouse.plans.landing.rebuild import UNREADABLE_FILES
 from weirhouse.plans.landing.rewrite import (
     compacted_zone,
@@ -26,6 +28,32 @@ def message_file(name, message_id, minute):
     return landed_file(f"{FOLDER}/{name}.parquet", parquet_bytes([row]))
 
 
+def test_a_preview_counts_and_checks_the_json_records_that_it_does_not_show(spark, make_logs):
+    records = [{"z": None, "id": {"é": [n, 1.5, "漢\n"]}, "a": "5", "n": n} for n in range(300)]
+    lines = "\r\n\n".join(json.dumps(record, ensure_ascii=False) for record in records)
+    readable = {
+        "array.json": (json.dumps(records, indent=1, ensure_ascii=False), records),
+        "lines.jsonl": (lines, records),
+        "object.json": (json.dumps(records[0], indent=1), records[:1]),
+        "bare.json": ("{}", [{}]),
+        "none.json": ("[ ]", []),
+        "blank.json": (" \n", []),
+    }
+    broken = {"cut.jsonl": lines[:-1], "mixed.json": json.dumps([*records, 7]), "not.json": b"\xff"}
+    contents = {path: content for path, (content, _) in readable.items()} | broken
+    raw = make_logs(landed_files=[landed_file(*file) for file in contents.items()])
+    previews = landed_file_preview(spark, raw.folder, limit=2).toArrow().to_pylist()
+    assert {p["path"] for p in previews if p["status"] == "unreadable"} == set(broken)
+    assert {
+        p["path"]: (p["num_rows"], p["column_names"], json.loads(p["first_rows"]))
+        for p in previews
+        if p["status"] == "ok"
+    } == {
+        path: (len(rows), list(rows[0] if rows else []), rows[:2])
+        for path, (_, rows) in readable.items()
+    }
+
+
 def test_restored_records_fill_gaps_but_never_replace_fetched_ones(spark, lake, make_logs):
     page = crm_page(1, [crm_result("1", stage="fetched")])
     sync_pages(lake, [DEALS], log_frame(spark, logs.CRM_PAGES, [page]))

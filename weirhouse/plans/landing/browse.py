@@ -32,21 +32,20 @@ def landed_file_listing(
 
 
 def previews(files: DataFrame, limit: int) -> DataFrame:
-    """One row per file. Only Parquet and JSON files within the size limit are sent to Python."""
+    """One row per file. Only Parquet and JSON files within the size limit are decoded."""
     if not 1 <= limit <= MAX_PREVIEW_ROWS:
         raise ValueError(f"a preview shows 1 to {MAX_PREVIEW_ROWS} rows, not {limit}")
     is_json = F.col("path").endswith(".json") | F.col("path").endswith(".jsonl")
     tabular = landed.is_parquet() | is_json
     fits = F.col("size_bytes") <= MAX_PREVIEW_BYTES
-    table = landed.description(F.when(tabular & fits, F.col("content")), limit)
-    status = F.when(~fits, "too_large").when(tabular & F.isnull("table"), "unreadable")
+    status = F.when(~fits, "too_large").when(tabular & F.isnull("description"), "unreadable")
     head = F.make_valid_utf8(F.substring("content", 1, TEXT_HEAD_BYTES).cast("string"))
-    return files.withColumn("table", table).select(
+    return landed.with_description(files, tabular & fits, limit).select(
         "path",
         F.when(is_json, "json").when(tabular, "parquet").otherwise("text").alias("format"),
         "size_bytes",
         status.otherwise("ok").alias("status"),
-        "table.*",
+        "description.*",
         F.when(fits & ~tabular, head).alias("text_head"),
     )
 

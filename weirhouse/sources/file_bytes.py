@@ -18,24 +18,6 @@ _BATCH_ROWS = 10_000
 _DECODE_ERRORS = (pa.ArrowException, OSError, ValueError, RecursionError, OverflowError)
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def json_records(content: bytes) -> list[dict]:
-    """The objects of a JSON array, of one JSON object, or of JSON lines."""
-    text = content.decode()
-    decode = json.JSONDecoder(parse_constant=_refuse_constant).decode
-    try:
-        whole = decode(text)
-        records = whole if isinstance(whole, list) else [whole]
-    except ValueError:
-        records = [decode(line) for line in text.split("\n") if line.strip()]
-    if not all(isinstance(record, dict) for record in records):
-        raise ValueError("not every record is a JSON object")
-    return records
-
-
 def _batches(content: bytes) -> Iterator[pa.RecordBatch]:
     file = pq.ParquetFile(pa.BufferReader(content))
     return file.iter_batches(_BATCH_ROWS, use_threads=False)
@@ -89,7 +71,7 @@ def parquet_rows(
 
 
 def describe(content: bytes, is_parquet: bool, limit: int) -> dict | None:
-    """Row count, columns and first rows of a file; None if it is not wholly readable."""
+    """Row count, columns and first rows of Parquet or a JSON array; None if not wholly readable."""
     try:
         if is_parquet:
             count, first = 0, []
@@ -98,7 +80,7 @@ def describe(content: bytes, is_parquet: bool, limit: int) -> dict | None:
             schema = pq.read_schema(pa.BufferReader(content))
             columns = [(field.name, str(field.type)) for field in schema]
         else:
-            records = json_records(content)
+            records = json.loads(content)
             count, first = len(records), records[:limit]
             members = records[0].items() if records else []
             columns = [(name, type(value).__name__) for name, value in members]

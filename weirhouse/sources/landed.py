@@ -88,42 +88,73 @@ def file_rows(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _json_rows(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """A JSON file is an array of objects, one object, or one object per non-blank line."""
+    with_own_row = F.array_prepend(F.coalesce("_records", F.array()), None)
+    error = F.when(F.col("_records").isNull(), "not JSON objects").alias("error")
+    return (
+        _with_records(files, F.col("content"), names)
+        .select(*_FILE, error, with_own_row.alias("_rows"))
+        .select(*_FILE, "error", F.posexplode("_rows").alias("position", "_record"))
+        .select(*_FILE, "error", "position", "_record.*")
+    )
+
+
+def _with_records(files: DataFrame, content: Column, names: Sequence[str]) -> DataFrame:
+    """Add the ``_text`` of JSON content and its ``_records``, which are null unless all are read.
+
+    A JSON file is an array of objects, one object, or one object per non-blank line.
+    """
     members, text = ddl(strings(*names)), F.col("_text")
     inside = trimmed(F.substring(text, 2, F.length(text) - 2))
     listed = F.when(inside == "", F.array()).otherwise(parse_json_objects(inside, members))
     single = F.array(only_object(parse_json_objects(text, members)))
-    lines = F.filter(F.split(text, "\n"), lambda line: trimmed(line) != "")
-    by_line = F.transform(lines, lambda line: only_object(parse_json_objects(line, members)))
+    by_line = F.transform(_lines(text), lambda line: only_object(parse_json_objects(line, members)))
 
     def if_all_read(records: Column) -> Column:
         return F.get(F.filter(F.array(records), lambda them: ~F.exists(them, F.isnull)), 0)
 
-    records = F.when(text.startswith("[") & text.endswith("]"), listed).otherwise(
+    records = F.when(_is_array(text), listed).otherwise(
         F.coalesce(if_all_read(single), if_all_read(by_line))
     )
-    texts = evaluate_once(
-        files, "_text", trimmed(F.try_validate_utf8(F.col("content").cast("string")))
-    )
-    with_own_row = F.array_prepend(F.coalesce("_records", F.array()), None)
-    error = F.when(F.col("_records").isNull(), "not JSON objects").alias("error")
-    return (
-        evaluate_once(texts, "_records", records)
-        .select(*_FILE, error, with_own_row.alias("_rows"))
-        .select(*_FILE, "error", F.posexplode("_rows").alias("position", "_record"))
-        .select(*_FILE, "error", "position", "_record.*")
-    )
+    texts = evaluate_once(files, "_text", trimmed(F.try_validate_utf8(content.cast("string"))))
+    return evaluate_once(texts, "_records", records)
+
+
+def _is_array(text: Column) -> Column:
+    return text.startswith("[") & text.endswith("]")
 
 
-def description(content: Column, limit: int) -> Column:
-    """Row count, columns and the first ``limit`` rows of a file; null if it is unreadable."""
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda line: trimmed(line) != "")
+
+
+def with_description(files: DataFrame, wanted: Column, limit: int) -> DataFrame:
+    """Add a ``description`` of the ``wanted`` files: row count, columns and first ``limit`` rows.
+
+    It is null for all others and for unreadable ones. Spark checks and counts the records of a
+    JSON file, as it does when loading one, so only those that are shown reach Python.
+    """
     describe, result_type = file_bytes.describe, _DESCRIPTION
 
-    def describe_batch(contents: pa.Array, formats: pa.Array) -> pa.Array:
-        described = [
+    @F.arrow_udf(_DESCRIPTION_SQL)
+    def described(contents: pa.Array, formats: pa.Array) -> pa.Array:
+        descriptions = [
             describe(one.as_py(), parquet.as_py(), limit) if one.is_valid else None
             for one, parquet in zip(contents, formats, strict=True)
         ]
-        return pa.array(described, result_type)
+        return pa.array(descriptions, result_type)
 
-    return F.arrow_udf(describe_batch, _DESCRIPTION_SQL)(content, is_parquet())
+    content, text, count = F.col("content"), F.col("_text"), F.array_size("_records")
+    as_written = (
+        F.when(_is_array(text), F.from_json(text, "array<string>"))
+        .when(count == 1, F.array(text))
+        .otherwise(_lines(text))
+    )
+    head = F.format_string("[%s]", F.array_join(F.slice(as_written, 1, limit), ",")).cast("binary")
+    shown = described(F.when(wanted & is_parquet(), content).when(count >= 0, head), is_parquet())
+    num_rows = F.coalesce(count, F.col("description.num_rows"))
+    return (
+        _with_records(files, F.when(wanted & ~is_parquet(), content), ["id"])
+        .withColumn("description", shown)
+        .withColumn("description", F.col("description").withField("num_rows", num_rows))
+        .drop("_text", "_records")
+    )
