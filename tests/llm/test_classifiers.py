@@ -51,10 +51,17 @@ def test_an_insult_is_caught_at_the_end_of_a_very_long_text_and_in_a_new_inflect
     assert accuracy(documents(spark, enumerate(fresh)), model.score(), truth) == 1
 
 
+def test_harping_on_a_word_is_told_from_mentioning_it_in_passing(spark):
+    random, texts, truth = Random(8), [], [1, 0, 0, 0] * 200
+    for length, mentions in [(60, 3), (60, 1), (60, 0), (1200, 3)] * 200:
+        texts.append(" ".join([*words(random, length), *["turnip"] * mentions]))
+    rows, labels = documents(spark, enumerate(texts)), labelled(spark, enumerate(truth[:600]))
+    assert accuracy(rows.where("doc_id >= 600"), fit_toxicity(rows, labels).score(), truth) > 0.98
+
+
 @pytest.mark.parametrize(
-    ("query", "label", "least"), [
-        (toxicity_scores, "toxic", 0.98), (quality_scores, "quality", 0.99)
-    ]
+    ("query", "label", "least"),
+    [(toxicity_scores, "toxic", 0.98), (quality_scores, "quality", 0.99)],
 )
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, query, label, least):
     folder = sample_dir.replace("sf0.01", "sf0.1")

@@ -5,7 +5,8 @@ of their vectors to its logit. The model can so learn that an insult is toxic ne
 of a group and harmless elsewhere, which no sum of weights can express.
 
 Terms are the words of the whole text and their stems, which carry over to unseen inflections. They
-count by presence, so that a long text does not dilute a short attack.
+count by presence, so that a long text does not dilute a short attack. One that a text keeps
+repeating counts as a second term too, which tells insistence from a chance mention in a long text.
 """
 
 from __future__ import annotations
@@ -19,14 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.arrays import Words, count_up, shortened, sigmoid, slices, tally
+from weirhouse.llm.arrays import Words, count_up, sigmoid, slices, tally
 from weirhouse.llm.tables import id_column, label_sample, whole_text
 from weirhouse.session import materialize, scratch_scope
 
 _STEM_BYTES = (4, 5, 6, 7)
 # A term that is independent of the label reaches this G statistic once in 10,000 cases.
 _MIN_EVIDENCE = 15.1
-_FILTER_BITS = 22
+# A term recurs in a text that repeats it at least once in so many words.
+_WORDS_PER_REPEAT = 200
+# The hash of a recurring term differs from the plain one in a bit that the sieve does not read.
+_RECURRING = np.uint64(1 << 40)
+_SIEVE_SIZE = 1 << 22
 
 _STEPS = 500
 _BATCH_ROWS = 2048
@@ -121,24 +126,24 @@ def fit_toxicity(
     return ToxicityModel(vocabulary, machine)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Owner and hash of every word and stem in a slice of texts."""
+def _terms(texts: pa.Array, sieve: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and hash of the distinct terms in a slice of texts, or of those that pass a sieve."""
     words = Words.folded(texts)
     kinds = [(words.owners, words.hashes()), *map(words.stems, _STEM_BYTES)]
     owners, hashes = map(np.concatenate, zip(*kinds, strict=True))
-    return owners, shortened(hashes)
+    passed = slice(None) if sieve is None else sieve[hashes & (_SIEVE_SIZE - 1)]
+    owners, hashes, counts = tally(owners[passed], hashes[passed])
+    recurs = (counts - 1) * _WORDS_PER_REPEAT >= words.counts[owners]
+    return np.append(owners, owners[recurs]), np.append(hashes, hashes[recurs] ^ _RECURRING)
 
 
 def _known_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text's number and the position of one of its terms, ascending."""
-    mask = np.uint64((1 << _FILTER_BITS) - 1)
-    may_be_known = np.zeros(1 << _FILTER_BITS, bool)
-    may_be_known[vocabulary & mask] = True
+    sieve = np.zeros(_SIEVE_SIZE, bool)
+    sieve[vocabulary & (_SIEVE_SIZE - 1)] = True
     found = [(np.empty(0, np.int64), np.empty(0, np.int32))]
     for part in slices(texts):
-        owners, hashes = _terms(texts[part])
-        likely = may_be_known[hashes & mask]
-        owners, hashes = owners[likely], hashes[likely]
+        owners, hashes = _terms(texts[part], sieve)
         places = vocabulary.searchsorted(hashes)
         known = vocabulary.take(places, mode="clip") == hashes
         owners, places, _ = tally(owners[known], places[known].astype(np.uint64))
@@ -152,7 +157,7 @@ def _vocabulary(
 ) -> np.ndarray:
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"], 2 << 20)):
-            owners, hashes, _ = tally(*_terms(rows["text"]))
+            owners, hashes = _terms(rows["text"])
             terms, which, texts = np.unique(hashes, return_inverse=True, return_counts=True)
             toxic_texts = np.bincount(which, rows["label"].to_numpy()[owners]).astype(np.int64)
             yield pa.record_batch(
