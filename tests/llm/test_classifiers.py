@@ -77,9 +77,8 @@ def test_held_out_labels_and_metadata_never_move_a_toxicity_score(spark, sample_
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
     stored["labels"].withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     stored["documents"].select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
-    assert rows_of(
-        toxicity_scores(spark, str(tmp_path))
-    ) == rows_of(toxicity_scores(spark, sample_dir))
+    expected = rows_of(toxicity_scores(spark, sample_dir))
+    assert rows_of(toxicity_scores(spark, str(tmp_path))) == expected
 
 
 def test_the_page_view_teaches_the_text_view_junk_that_no_label_shows(spark):
@@ -130,9 +129,8 @@ def test_empty_tables_give_no_scores(spark):
 
 def test_the_label_sample_is_bounded_and_independent_of_partitioning(spark):
     def drawn(partitions):
-        labels = spark.range(
-            5000, numPartitions=partitions
-        ).selectExpr("id AS doc_id", "1 AS toxic")
+        ids = spark.range(5000, numPartitions=partitions)
+        labels = ids.selectExpr("id AS doc_id", "1 AS toxic")
         return rows_of(label_sample(labels, "toxic", 100))
 
     assert len(drawn(1)) == 100 and drawn(1) == drawn(7)

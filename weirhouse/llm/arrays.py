@@ -14,6 +14,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # A slice has few enough texts for their number to share one 64-bit sort key with a hash.
 _OWNER_BITS = 12
 _HASH_BITS = 64 - _OWNER_BITS
+_HASH_MASK = np.uint64((1 << _HASH_BITS) - 1)
 
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -64,14 +65,9 @@ def scramble(bits: np.ndarray) -> np.ndarray:
 
 def tally(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owner, hash and count of each distinct pair in one slice, ascending. Hashes keep 52 bits."""
-    keys = (owners.astype(np.uint64) << _HASH_BITS) | shortened(hashes)
+    keys = (owners.astype(np.uint64) << _HASH_BITS) | (hashes & _HASH_MASK)
     keys, counts = np.unique(keys, return_counts=True)
-    return (keys >> _HASH_BITS).astype(np.int64), shortened(keys), counts
-
-
-def shortened(hashes: np.ndarray) -> np.ndarray:
-    """Hashes as :func:`tally` returns them."""
-    return hashes & np.uint64((1 << _HASH_BITS) - 1)
+    return (keys >> _HASH_BITS).astype(np.int64), keys & _HASH_MASK, counts
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -88,7 +88,7 @@ def fit_toxicity(
     context_terms: int = 64,
     rank: int = 4,
     weight_penalty: float = 0.1,
-    factor_penalty: float = 16.0,
+    factor_penalty: float = 1.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the ``text`` of the documents with the same ``doc_id``.
@@ -96,7 +96,8 @@ def fit_toxicity(
     The model is fitted on at most ``max_training_rows`` labelled documents, drawn by a hash of the
     id. Its vocabulary is the ``max_terms`` terms that say most about the label, and the
     ``context_terms`` commonest ones, which may matter only in pairs. ``rank`` is the length of the
-    terms' vectors; 0 gives a plain logistic regression.
+    terms' vectors; 0 gives a plain logistic regression. Against the summed loss, their penalty
+    grows with the root of the sample's size, so that a large one does not teach chance pairs.
 
     Rows without an id or a label of 0 or 1 teach nothing. Rows that share an id count once, and so
     do equal texts with equal labels. Other columns are ignored. Without labels, or with those of
@@ -122,7 +123,7 @@ def fit_toxicity(
     random = np.random.default_rng(seed)
     factors = random.normal(0, 0.05, (len(vocabulary), rank))
     machine = FactorizationMachine(prior, np.zeros(len(vocabulary)), factors)
-    _descend(machine, encoded, weight_penalty / count, factor_penalty / count, random)
+    _descend(machine, encoded, weight_penalty / count, factor_penalty / math.sqrt(count), random)
     return ToxicityModel(vocabulary, machine)
 
 
@@ -210,15 +211,14 @@ def _descend(
 ) -> None:
     """Minimize the log loss with Adam, under an L1 penalty on weights and an L2 one on factors.
 
-    A term's penalty grows with the root of its frequency, as the noise in its gradient does. Each
-    step hides some terms, so that rare insults are learned even beside common ones.
+    A weight's penalty grows with the root of its term's frequency, as the noise in its gradient
+    does. Each step hides some terms, so that rare insults are learned even beside common ones.
     """
     listed, labels = examples["terms"].combine_chunks(), examples["label"].to_numpy()
     all_terms, lengths = listed.flatten().to_numpy(), listed.value_lengths().to_numpy()
     starts = np.cumsum(lengths) - lengths
-    weight_penalty = weight_penalty * np.sqrt(
-        np.bincount(all_terms, minlength=len(machine.weights))
-    )
+    frequencies = np.bincount(all_terms, minlength=len(machine.weights))
+    weight_penalty = weight_penalty * np.sqrt(frequencies)
     parameters = machine.bias, machine.weights, machine.factors
     moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
     for step in range(1, _STEPS + 1):
