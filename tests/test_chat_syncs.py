@@ -71,9 +71,8 @@ def test_pages_that_come_late_or_tie_with_a_loaded_one_are_loaded_once(spark, la
 def test_a_refused_backfill_is_failed_until_it_is_repeated(spark, lake):
     with pytest.raises(Crash):
         backfill.backfill(RefusingLake(lake, FILES), history(spark, 1))
-    assert rows_of(
-        Ledger(lake, CHAT).runs(), "status", "error"
-    ) == [("FAILED", "Crash: slack_files")]
+    outcomes = rows_of(Ledger(lake, CHAT).runs(), "status", "error")
+    assert outcomes == [("FAILED", "Crash: slack_files")]
     backfill.backfill(lake, history(spark, 1))
     assert rows_of(Ledger(lake, CHAT).runs(), "status", "error") == [("COMPLETED", None)]
 

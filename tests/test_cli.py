@@ -28,9 +28,8 @@ def test_options_follow_the_jobs_parameters():
     chosen = options("crm_full_sync logs --objects Deals Owners --no-full-refresh")
     assert (chosen["objects"], chosen["full_refresh"]) == (["Deals", "Owners"], False)
     assert "tenants" not in chosen
-    assert options(
-        "crash_recovery_plan logs --now 2026-03-01T10:00"
-    )["now"] == datetime(2026, 3, 1, 10)
+    timed = options("crash_recovery_plan logs --now 2026-03-01T10:00")
+    assert timed["now"] == datetime(2026, 3, 1, 10)
     with pytest.raises(SystemExit):
         options("webhook_signature_check logs --signing-key made-up")
 
@@ -86,9 +85,8 @@ def test_an_extract_says_how_much_its_cap_cut_off(spark, lake_dir, awkward_dir):
     for tenant in sorted({row[0] for row in whole}):
         own = [row for row in whole if row[0] == tenant]
         expected += [(*row, position, len(own) - 2) for position, row in enumerate(own[:2], 1)]
-    assert rows_of(
-        JOBS["bulk_capped_extract"](spark, lake_dir, fields=["email"], cap=2)
-    ) == expected
+    from_lake = JOBS["bulk_capped_extract"](spark, lake_dir, fields=["email"], cap=2)
+    assert rows_of(from_lake) == expected
 
 
 def test_a_compacted_lake_still_passes_its_checks_and_loads_nothing_again(

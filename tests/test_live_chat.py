@@ -34,12 +34,8 @@ def sent(minute):
 DELIVERIES = [
     delivery(1, sent(1)), delivery(11, sent(11)), delivery(20, sent(18)), delivery(41, "x")
 ]
-CHANGES = [
-    state_change(minute, status)
-    for minute, status in {
-        0: "RUNNING", 10: "PAUSED", 20: "RUNNING", 30: "RUNNING", 40: "FAILED"
-    }.items()
-]
+STATUS_BY_MINUTE = {0: "RUNNING", 10: "PAUSED", 20: "RUNNING", 30: "RUNNING", 40: "FAILED"}
+CHANGES = [state_change(minute, status) for minute, status in STATUS_BY_MINUTE.items()]
 HISTORY = [
     *(history_row(minute, sent(minute)) for minute in (5, 12, 18, 26, 31)),
     history_row(19, sent(19), parent_ts=sent(12)),
@@ -70,9 +66,8 @@ def test_a_batch_that_dies_around_every_write_lands_and_counts_repeated_rows_onc
     run_batch(lake, DELIVERIES[:2], CHANGES[:2], 0)
     run_through_crashes(lake, lambda it: run_batch(it, DELIVERIES[2:] * 2, CHANGES[2:] * 2, 1))
     assert routes(lake) == ROUTES
-    assert rows_of(
-        stored_marks(spark, lake.root, tenant="org1")
-    ) == [("slack", "org1", "C1", at(26))]
+    own_marks = stored_marks(spark, lake.root, tenant="org1")
+    assert rows_of(own_marks) == [("slack", "org1", "C1", at(26))]
     assert rows_of(stream_backlog_size(spark, lake.root)) == [("org1", "FAILED", 1, at(41), 1)]
 
     restored = Lake(spark)

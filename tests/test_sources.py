@@ -164,9 +164,8 @@ def test_a_real_folder_can_be_listed_and_previewed(spark, tmp_path):
     assert rows_of(listed, "path", "size_bytes") == [
         (name, len(data)) for name, data in files.items()
     ]
-    assert rows_of(
-        landed_file_listing(spark, str(tmp_path), dataset="deals"), "org_id"
-    ) == [("org 1",)]
+    deal_files = landed_file_listing(spark, str(tmp_path), dataset="deals")
+    assert rows_of(deal_files, "org_id") == [("org 1",)]
     preview = landed_file_preview(spark, str(tmp_path), prefix="hubspot/", limit=1)
     assert rows_of(preview, "num_rows", "first_rows") == [(7, '[{"amount": "NaN"}]')]
     with pytest.raises(ValueError, match="1 to 50"):
@@ -175,9 +174,8 @@ def test_a_real_folder_can_be_listed_and_previewed(spark, tmp_path):
 
 def test_a_file_over_the_limit_is_not_previewed(spark, tmp_path):
     (tmp_path / "large.json").write_bytes(b" " * (25 * 1024 * 1024 + 1))
-    assert rows_of(
-        landed_file_preview(spark, str(tmp_path)), "status", "num_rows"
-    ) == [("too_large", None)]
+    preview = landed_file_preview(spark, str(tmp_path))
+    assert rows_of(preview, "status", "num_rows") == [("too_large", None)]
 
 
 def test_object_filters_reach_the_scan_and_each_page_is_parsed_once(spark, sample_dir):

@@ -34,9 +34,8 @@ BACKLOG = Table(
 def waiting(lake: Lake, near: DataFrame | None = None) -> DataFrame:
     """The entries that have not been drained; ``near`` has the only tenants that are needed."""
     stored = lake.versions(BACKLOG) if near is None else lake.versions_near(BACKLOG, near)
-    return latest(
-        stored, BACKLOG.key, BACKLOG.version
-    ).where("drained_at IS NULL").drop("drained_at")
+    entries = latest(stored, BACKLOG.key, BACKLOG.version)
+    return entries.where("drained_at IS NULL").drop("drained_at")
 
 
 def _with_waiting(lake: Lake, messages: DataFrame, tenants: DataFrame) -> DataFrame:

@@ -216,9 +216,8 @@ def episodes(
     """
     groups = OrderedGroups(rows, keys, order)
     current = F.struct(*state)
-    starts = groups.scan(
-        rows, _row=row_position(), _rows=group_size(), _before=previous(current)
-    ).where(~current.eqNullSafe(F.col("_before")))
+    scanned = groups.scan(rows, _row=row_position(), _rows=group_size(), _before=previous(current))
+    starts = scanned.where(~current.eqNullSafe(F.col("_before")))
     numbered = groups.scan(starts, episode=row_position(), _next=following(F.struct("_row", time)))
     end = F.coalesce("_next._row", F.col("_rows") + 1)
     return numbered.select(

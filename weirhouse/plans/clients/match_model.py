@@ -195,9 +195,8 @@ def scored_matches(
     met = materialize(_with_evidence(meetings, accounts, companies))
     every_pair = union_all([met, _all_other_pairs(accounts, companies, met)])
     model = fit_linkage(every_pair, _FIRST_GUESS, expected_matches=met.count() / 2)
-    scored, is_listed = met.withColumn(
-        "match_probability", model.probability()
-    ), met.size <= max_listed
+    scored = met.withColumn("match_probability", model.probability())
+    is_listed = met.size <= max_listed
 
     members = members.select(TENANT, "group_id", "company_id", "company_name")
     pairs = pair_scores(scored.where(is_listed), members).withColumn("pairs", F.lit(1))

@@ -161,9 +161,8 @@ def _loaded_keys(tables: Tables) -> DataFrame:
     if not isinstance(tables, RawLogs):
         stored = (obj.table for objects in OBJECTS.values() for obj in objects)
         return union_all(
-            tables.versions(t).select(
-                F.lit(t.name).alias("table_name"), *RECORD_KEY
-            ) for t in stored
+            tables.versions(table).select(F.lit(table.name).alias("table_name"), *RECORD_KEY)
+            for table in stored
         )
     return union_all(
         valid_records(tables.pages(service), objects, fields=[]).select(

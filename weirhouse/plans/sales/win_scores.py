@@ -70,9 +70,8 @@ def _add_category_effect(deals: DataFrame, category: Sequence[str]) -> DataFrame
             F.expr("sum(expected * (1 - expected)) AS weight"),
         )
     )
-    spread = surprises.selectExpr(
-        "greatest(sum(surplus * surplus / weight - 1) / sum(weight), 0)"
-    ).scalar()
+    beyond_chance = F.expr("greatest(sum(surplus * surplus / weight - 1) / sum(weight), 0)")
+    spread = surprises.select(beyond_chance).scalar()
     step = F.col("surplus") * spread / (F.col("weight") * spread + 1)
     effect = F.tanh(step / _MAX_EFFECT) * _MAX_EFFECT
     moved = lookup(deals, surprises.select(*category, effect.alias("effect")), category)

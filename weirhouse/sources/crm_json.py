@@ -49,9 +49,8 @@ def text_rows(
         "_page.results AS _results",
     )
     kept = described.columns[:-1]
-    return described.select(
-        *kept, F.posexplode_outer("_results").alias("_index", "_result")
-    ).selectExpr(
+    results = described.select(*kept, F.posexplode_outer("_results").alias("_index", "_result"))
+    return results.selectExpr(
         *kept,
         "_index + 1 AS position",
         "_result.id AS id",

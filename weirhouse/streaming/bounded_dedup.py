@@ -47,9 +47,8 @@ def pass_on(lake: Lake, messages: DataFrame, memory_seconds: int) -> None:
         .where(F.col("inserted_at") >= F.timestamp_micros(F.lit(since)))
         .select(F.struct(*MESSAGE_KEY).alias("message"), F.col("inserted_at").alias("passed_at"))
     )
-    is_repeat = (
-        F.struct(*MESSAGE_KEY) == F.col("message")
-    ) & F.col("passed_at").between(start, end)
+    is_same_message = F.struct(*MESSAGE_KEY) == F.col("message")
+    is_repeat = is_same_message & F.col("passed_at").between(start, end)
     lake.append(PASSED_ON, firsts.join(remembered, is_repeat, "anti"))
 
 

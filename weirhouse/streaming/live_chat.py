@@ -107,10 +107,8 @@ def first_routes(lake: Lake) -> DataFrame:
     counted = lake.versions(live.COUNTED).selectExpr(
         *MESSAGE_KEY, "arrived AS route", "ingested_at"
     )
-    waiting = backlog.waiting(lake).select(
-        *MESSAGE_KEY, F.lit("buffered").alias("route")
-    ).distinct()
-    return union_all([counted, waiting.join(counted, list(MESSAGE_KEY), "anti")])
+    waiting = backlog.waiting(lake).select(*MESSAGE_KEY, F.lit("buffered").alias("route"))
+    return union_all([counted, waiting.distinct().join(counted, list(MESSAGE_KEY), "anti")])
 
 
 def chat_stream_end_to_end(
