@@ -102,7 +102,8 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
-    items.sort(key=_awaits_a_job)
+    """A patch would also hit the jobs that run beside a test, so tests that patch follow them."""
+    items.sort(key=lambda item: ("monkeypatch" in item.fixturenames, _awaits_a_job(item)))
 
 
 def _awaits_a_job(item: pytest.Function) -> bool:
@@ -114,7 +115,7 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
     """The jobs of the selected result tests, by job and data set.
 
     A job keeps only a core or two busy on such small data, so they run side by side from the start,
-    while the other tests go on, and their own tests come last.
+    while the other tests go on, and their own tests come after those.
     """
     cases = [item.callspec.params for item in request.session.items if _awaits_a_job(item)]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=3) as pool:
