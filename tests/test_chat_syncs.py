@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import START, at, delivery, history_row, log_frame
-from tests.compare import rows_of
+from tests.compare import plan_text, rows_of
 from tests.crashes import Crash, RefusingLake, run_through_crashes
 from weirhouse.ingest import backfill, backlog, directory, live, recovery
 from weirhouse.ingest.ledger import Ledger, batch_name
@@ -43,6 +43,14 @@ def checkpoints(lake):
     return rows_of(lake.latest(backfill.CHECKPOINTS), *columns)
 
 
+def test_a_pages_distinct_messages_are_counted_with_one_shuffle(spark):
+    fetched = [history_row(n, ts) for n, ts in enumerate(["1.0", "2.0", "1.0", ""])]
+    rows = log_frame(spark, logs.CHAT_HISTORY, fetched).withColumnRenamed("page_cursor", "page_key")
+    counts = backfill._page_counts(rows)
+    assert plan_text(counts, "simple").count("Exchange") == 1
+    assert rows_of(counts, "row_count", "last_row_id") == [(2, 3)]
+
+
 def test_a_resumed_backfill_reads_only_the_unfinished_channel(spark, lake):
     backfill.backfill(lake, log_frame(spark, logs.CHAT_HISTORY, FIRST_PAGES))
     assert checkpoints(lake) == [("C1", 1, 1, "more", False), ("C2", 1, 1, None, True)]

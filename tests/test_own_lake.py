@@ -8,12 +8,12 @@ from pathlib import Path
 import pytest
 
 from tests.builders import at, bulk_page, crm_page, crm_result, log_frame, sync_run
-from tests.compare import rows_of
+from tests.compare import plan_text, rows_of
 from tests.crashes import Crash
 from weirhouse.ingest.ledger import Ledger
 from weirhouse.ingest.objects import sync_pages
 from weirhouse.model import logs
-from weirhouse.model.objects import ACCOUNTS, BULK, COMPANIES, DEALS
+from weirhouse.model.objects import ACCOUNTS, BULK, COMPANIES, CONTRACTS, DEALS
 from weirhouse.plans.landing.browse import landed_file_listing
 from weirhouse.plans.landing.rebuild import DIFFERENCES, UNREADABLE_FILES, lake_rebuild_from_landing
 from weirhouse.plans.landing.rewrite import landed_files_reload
@@ -118,6 +118,33 @@ def test_a_rebuild_reports_damaged_files_and_the_rows_that_they_cost(spark, lake
     ]
 
 
+def test_a_rebuild_checks_an_area_in_one_scan_and_matches_rows_only_of_unequal_tables(
+    spark, lake, tmp_path, monkeypatch
+):
+    exports = [bulk_page(1, "Id,Name\n1,One\n2,Two\n"), bulk_page(2, "Id\n1\n", "Contracts")]
+    sync_pages(lake, [ACCOUNTS, CONTRACTS], log_frame(spark, logs.BULK_PAGES, exports))
+    # A version that was never landed moves a value to the next column, which changes no figure.
+    moved = lake.latest(ACCOUNTS.table).where("id = '1'")
+    moved = moved.withColumns({"industry": moved["name"], "ranks_as": moved["ranks_as"] + 1})
+    lake.append(ACCOUNTS.table, moved.drop("name"))
+
+    plans, insert_new = {}, Lake.insert_new
+
+    def recording(self, table, rows):
+        plans[table] = plan_text(rows, "simple")
+        insert_new(self, table, rows)
+
+    monkeypatch.setattr(Lake, "insert_new", recording)
+    rebuilt = Lake(spark, str(tmp_path / "rebuilt"))
+    tables = [ACCOUNTS.table.name, CONTRACTS.table.name]
+    lake_rebuild_from_landing(spark, lake.root, lake_dir=rebuilt.root, tables=tables)
+    assert rows_of(rebuilt.versions(DIFFERENCES)) == [
+        (ACCOUNTS.table.name, "org1", "1", side) for side in ("first", "rebuilt")
+    ]
+    assert plans[UNREADABLE_FILES].count("FileScan json") == 1
+    assert plans[DIFFERENCES].count("FileScan parquet") == 2
+
+
 def test_a_purge_that_stops_is_finished_by_the_next_and_no_sync_revives_the_run(spark, lake):
     class Tiring(Lake):
         def rewrite(self, table, keep):

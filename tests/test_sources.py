@@ -65,6 +65,21 @@ def test_ragged_lines_stray_quotes_and_the_aliased_header(spark):
     assert rows_of(rows.where("id = '1'"), "status") == [('5" disk',)]
 
 
+def test_lines_that_only_begin_like_bare_or_wholly_quoted_ones_are_read_whole(spark):
+    names = {
+        "1,bare": "bare",
+        "1,lone\rreturn": "lone\rreturn",
+        '1,"a,\nb"': "a,\nb",
+        '"1","a,\nb"': "a,\nb",
+        '"1","a"",""b"': 'a","b',
+        '"1",bare': "bare",
+        '"1",""': None,
+    }
+    page = bulk_page(1, "\r\n".join(["Id,Name", *names]))
+    records = valid_records(log_frame(spark, logs.BULK_PAGES, [page]), [ACCOUNTS])
+    assert rows_of(records, "position", "name") == list(enumerate(names.values(), 1))
+
+
 def test_the_envelope_time_stands_in_only_for_an_empty_property(spark):
     results = [
         {"id": name, "properties": {"hs_lastmodifieddate": value}, "updatedAt": START.isoformat()}

@@ -15,6 +15,8 @@ SECONDS_PER_DAY = 86_400
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _EPOCH_MILLIS = r"^\d{1,13}\z"
 _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+# What the services nearly always write. It needs neither an offset nor cutting.
+_UTC_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{3})?(?:Z|\+0000)\z"
 # Group 1 is the wall-clock time and group 2 the offset from UTC, if there is one.
 _ISO_TIME = (
     r"^(?!0000)(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?))"
@@ -47,7 +49,12 @@ def parse_time(text: ColumnOrName) -> Column:
     clock = F.concat(F.regexp_extract(value, _ISO_TIME, 1), as_utc).try_cast("timestamp")
     written = at_offset(clock, F.regexp_extract(value, _ISO_TIME, 2))
     counted = F.timestamp_millis(value.try_cast("bigint"))
-    return F.when(value.rlike(_EPOCH_MILLIS), counted).otherwise(written)
+    in_utc = F.replace(value, F.lit("+0000"), F.lit("Z")).try_cast("timestamp")
+    return (
+        F.when(value.rlike(_UTC_TIME), in_utc)
+        .when(value.rlike(_EPOCH_MILLIS), counted)
+        .otherwise(written)
+    )
 
 
 def utc_clock(time: ColumnOrName) -> Column:
@@ -56,12 +63,12 @@ def utc_clock(time: ColumnOrName) -> Column:
 
 
 def utc_date(time: ColumnOrName) -> Column:
-    return utc_clock(time).cast("date")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
 def iso_text(time: ColumnOrName) -> Column:
     """'YYYY-MM-DDThh:mm:ss+00:00', with six digits of fraction unless it is zero."""
-    clock = F.translate(utc_clock(time).cast("string"), " ", "T")
+    clock = F.replace(utc_clock(time).cast("string"), F.lit(" "), F.lit("T"))
     padded = F.when(clock.contains("."), F.rpad(clock, 26, "0")).otherwise(clock)
     return F.concat(padded, F.lit("+00:00"))
 

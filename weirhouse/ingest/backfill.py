@@ -111,9 +111,14 @@ def _land_and_load(lake: Lake, table: Table, pending: DataFrame, load_no: int) -
 
 
 def _page_counts(rows: DataFrame) -> DataFrame:
-    """One row per fetch of a page, with its distinct messages and the cursor it ended on."""
-    return rows.groupBy(*_FETCH).agg(
-        F.count_distinct(F.when(history.is_usable(), F.col("ts"))).alias("row_count"),
+    """One row per fetch of a page, with its distinct messages and the cursor it ended on.
+
+    A fetch is one response, so its messages make a small set and only a row per fetch is shuffled.
+    """
+    messages = F.collect_set(F.when(history.is_usable(), F.col("ts")))
+    # The sort behind this grouping is fastest when its first column differs most.
+    return rows.groupBy(*reversed(_FETCH)).agg(
+        F.size(messages).cast("bigint").alias("row_count"),
         F.max("row_id").alias("last_row_id"),
         non_empty(F.max_by("next_cursor", "row_id")).alias("next_cursor"),
     )

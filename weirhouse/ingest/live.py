@@ -64,6 +64,15 @@ DEAD_LETTERS = Table(
 )
 
 
+def worth_keeping(requests: DataFrame) -> DataFrame:
+    """The classified requests to load or quarantine. Only the latter keep their ``body``."""
+    return (
+        requests.where("kind IN ('message', 'unreadable', 'incomplete')")
+        .withColumn("body", F.expr("if(kind = 'message', NULL, body)"))
+        .drop("signature", "request_timestamp")
+    )
+
+
 def quarantine(lake: Lake, requests: DataFrame) -> None:
     """Keep the genuine classified requests that cannot be ingested. Forged ones are never kept."""
     unplaced = (F.col("kind") == "incomplete") & ~all_present("channel_id", "ts")

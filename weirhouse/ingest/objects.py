@@ -130,7 +130,9 @@ def _land(lake: Lake, objects: Sequence[SourceObject], rows: DataFrame, load_no:
     service = service_of(objects)
     ledger = Ledger(lake, service)
     portable = {name: to_portable(name, kind) for name, kind in combined_fields(objects).items()}
-    with cached(rows):
+    # Every record would repeat its page's columns in the cache, so those not needed stay out.
+    with cached(rows.drop("endpoint", "page_cursor", "page_no", TENANT)) as kept:
+        rows = kept.withColumn(TENANT, F.col("org_id"))
         fetches = materialize(page_summaries(rows).withColumn("load_no", F.lit(load_no)))
         valid = rows.where(records.is_valid()).withColumns(
             {**portable, "year": F.year("run_date"), "month": F.month("run_date")}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.text import ColumnOrName, non_empty
+from weirhouse.functions.text import ColumnOrName, column
 from weirhouse.model.datasets import TENANT
 from weirhouse.model.objects import BULK, CHAT, CRM
 from weirhouse.sources import landed
@@ -18,12 +18,14 @@ from weirhouse.sources import landed
 
 def unescaped(text: ColumnOrName) -> Column:
     """The text with its %XX escapes decoded; a plus sign stands for itself."""
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    value = column(text)
+    decoded = F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.when(value.contains("%"), decoded).otherwise(value)
 
 
 def level(name: str) -> Column:
     """The value of the folder ``name=<value>`` in ``path``; null if there is none."""
-    return unescaped(non_empty(F.regexp_extract("path", f"/{name}=([^/]*)/", 1)))
+    return F.nullif(unescaped(F.regexp_extract("path", f"/{name}=([^/]*)/", 1)), F.lit(""))
 
 
 def listing(files: DataFrame) -> DataFrame:

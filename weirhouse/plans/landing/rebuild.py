@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from weirhouse.ingest import backfill, live, objects
 from weirhouse.model.chat import MESSAGES
 from weirhouse.model.datasets import TENANT, LandingArea, Table, ddl, strings
 from weirhouse.model.logs import CHAT_HISTORY, SYNC_RUNS
-from weirhouse.model.objects import DATETIME, OBJECTS, STRING, combined_fields
+from weirhouse.model.objects import DATETIME, OBJECTS, STRING, SourceObject
+from weirhouse.operators.latest import latest
 from weirhouse.operators.shape import no_rows, only, union_all
 from weirhouse.plans.landing.layout import level, listing, unescaped
 from weirhouse.session import materialize, run_together
 from weirhouse.sources.landed import scan_folder
 from weirhouse.sources.raw import RawLogs
-from weirhouse.sources.records import table_name
 from weirhouse.storage.filesystem import FileSystem
 from weirhouse.storage.lake import Lake
 from weirhouse.streaming.realtime import ingest_stream
@@ -41,6 +42,14 @@ DIFFERENCES = Table(
 _MESSAGE_AREAS = (backfill.LANDING[MESSAGES], live.LANDING)
 TABLE_NAMES = (*(obj.table.name for own in OBJECTS.values() for obj in own), MESSAGES.name)
 
+_CURRENT_ROW = {
+    **strings("table_name", TENANT, "row_key"),
+    "digest": "bigint",
+    "null_values": "int",
+    "text_length": "int",
+    "time": "timestamp",
+}
+
 
 def table_files(spark: SparkSession, zone: str) -> DataFrame:
     """The listing of a landing zone, with the ``table_name`` into which each file loads."""
@@ -80,6 +89,18 @@ def _area_rows(spark: SparkSession, zone: str, area: LandingArea) -> DataFrame:
     )
 
 
+def _of_objects(landed: DataFrame, chosen: Sequence[SourceObject]) -> DataFrame:
+    """The rows in these objects' folders. Spark repeats the test for each row, so it is plain."""
+    inside = (F.col("path").contains(f"/object_name={obj.name}/") for obj in chosen)
+    return landed.where(reduce(or_, inside))
+
+
+def _chosen_objects(tables: Sequence[str]) -> dict[str, list[SourceObject]]:
+    """By service, the objects that load into these tables."""
+    chosen = {s: [obj for obj in own if obj.table.name in tables] for s, own in OBJECTS.items()}
+    return {service: own for service, own in chosen.items() if own}
+
+
 def rebuild(
     lake: Lake,
     zone: str,
@@ -93,60 +114,105 @@ def rebuild(
     """
     if unknown := set(tables) - set(TABLE_NAMES):
         raise ValueError(f"unknown tables {sorted(unknown)}; choose from {list(TABLE_NAMES)}")
-    spark, sources = lake.spark, {}
-    for service, own in OBJECTS.items():
-        landed = _area_rows(spark, zone, objects.LANDING[service])
+    spark, chosen = lake.spark, _chosen_objects(tables)
+    areas = [objects.LANDING[service] for service in chosen]
+    if MESSAGES.name in tables:
+        areas += _MESSAGE_AREAS
+    files, *opened = run_together(
+        spark,
+        [partial(table_files, spark, zone), *(partial(_area_rows, spark, zone, a) for a in areas)],
+    )
+    listed = only(only(files, "table_name", tables), "org_id", tenants)
+    landed = {area: only(rows, TENANT, tenants) for area, rows in zip(areas, opened, strict=True)}
+
+    sources = {}
+    for service, own in chosen.items():
+        area = objects.LANDING[service]
         for obj in own:
-            sources[obj.table] = objects.as_stored(obj, only(landed, "object_name", obj.name))
-    sources[MESSAGES] = union_all(_area_rows(spark, zone, area) for area in _MESSAGE_AREAS)
-    sources = {t: only(rows, TENANT, tenants) for t, rows in sources.items() if t.name in tables}
+            sources[obj.table] = objects.as_stored(obj, _of_objects(landed[area], [obj]))
+        landed[area] = _of_objects(landed[area], own)
+    if MESSAGES.name in tables:
+        # The largest load starts first, so that the others fill the cores that it leaves idle.
+        sources = {MESSAGES: union_all(landed[area] for area in _MESSAGE_AREAS), **sources}
 
-    def report() -> DataFrame:
-        listed = only(only(table_files(spark, zone), "table_name", tables), "org_id", tenants)
-        rows = union_all(own.select("path", "damaged") for own in sources.values())
+    def report() -> None:
+        rows = union_all(own.select("path", "damaged") for own in landed.values())
         whole = rows.groupBy("path").agg(F.bool_or("damaged").alias("damaged")).where("NOT damaged")
         broken = listed.join(whole, "path", "anti")
         lake.insert_new(UNREADABLE_FILES, broken.withColumn("error", F.lit("damaged or empty")))
-        return listed
 
     loads = [
         partial(lake.insert_versions, t, rows.where("NOT damaged")) for t, rows in sources.items()
     ]
-    return run_together(spark, [report, *loads])[0]
+    run_together(spark, [report, *loads])
+    return listed
 
 
 def _current_rows(lake: Lake, tables: Sequence[str], tenants: Sequence[str] | None) -> DataFrame:
     """Per current row of the tables: its key, a digest, and what the figures need of it."""
-    parts = []
-    for service, own in OBJECTS.items():
-        if chosen := [obj for obj in own if obj.table.name in tables]:
-            kinds = combined_fields(chosen)
-            rows = lake.records(chosen).withColumn("table_name", table_name(service))
-            foreign = " ".join(f"WHEN '{o.name}' THEN {len(kinds) - len(o.fields)}" for o in chosen)
-            texts, times = ([n for n in kinds if kinds[n] is kind] for kind in (STRING, DATETIME))
-            # The fields of the other objects are always null, and do not count.
-            nulls = " + ".join(f"int({name} IS NULL)" for name in kinds)
-            nulls += f" - CASE object_name {foreign} END"
-            parts.append(_described(rows, "id", list(kinds), nulls, texts, times))
+
+    def of_object(obj: SourceObject) -> DataFrame:
+        kinds = obj.fields
+        texts, times = ([n for n in kinds if kinds[n] is kind] for kind in (STRING, DATETIME))
+        return _described(lake, obj.table, list(kinds), list(kinds), texts, times)
+
+    def current(versions: DataFrame, table: Table) -> DataFrame:
+        # Keys share long prefixes, so their hash lets the sort tell them apart far sooner.
+        hashed = versions.withColumn("_hash", F.xxhash64("table_name", *table.key))
+        rows = latest(hashed, ["table_name", *table.key, "_hash"], table.version)
+        return rows.withColumn("row_key", F.col(table.key[-1])).select(*_CURRENT_ROW)
+
+    parts = [no_rows(lake.spark, _CURRENT_ROW)]
+    for own in _chosen_objects(tables).values():
+        versions = run_together(lake.spark, [partial(of_object, obj) for obj in own])
+        parts.append(current(union_all(versions), own[0].table))
     if MESSAGES.name in tables:
-        rows = lake.latest(MESSAGES).withColumn("table_name", F.lit(MESSAGES.name))
-        nulls, fields = "int(thread_ts IS NULL)", list(MESSAGES.columns)
-        parts.append(_described(rows, "message_id", fields, nulls, ["text"], ["inserted_at"]))
+        fields = list(MESSAGES.columns)
+        versions = _described(lake, MESSAGES, fields, ["thread_ts"], ["text"], ["inserted_at"])
+        parts.append(current(versions, MESSAGES))
     return only(union_all(parts), TENANT, tenants)
 
 
 def _described(
-    rows: DataFrame, key: str, fields: list[str], nulls: str, texts: list[str], times: list[str]
+    lake: Lake,
+    table: Table,
+    fields: list[str],
+    nullable: list[str],
+    texts: list[str],
+    times: list[str],
 ) -> DataFrame:
-    return rows.select(
-        *("table_name", TENANT, F.col(key).alias("row_key")),
-        F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)).alias("digest"),
-        F.expr(nulls).alias("null_values"),
+    """A table's versions with a few numbers in place of their fields, which are never shuffled."""
+    # The hash passes over nulls, so without the flags a value could change its column unnoticed.
+    hashed = ", ".join([*table.key, *(f"`{name}` IS NULL, `{name}`" for name in fields)])
+    nulls = " + ".join(f"int(`{name}` IS NULL)" for name in nullable)
+    return lake.versions(table).select(
+        *(F.lit(table.name).alias("table_name"), *table.key, *table.version),
+        F.expr(f"xxhash64({hashed}) AS digest"),
+        F.expr(f"{nulls} AS null_values"),
         F.length(F.concat_ws("", *texts)).alias("text_length"),
         F.coalesce(*times, F.lit(None).cast("timestamp")).alias("time"),
     )
 
 
+def _figures(lake: Lake, tables: Sequence[str], tenants: Sequence[str] | None) -> DataFrame:
+    """Per table and tenant, the figures of the current rows and one ``digest`` of them all."""
+    rows = _current_rows(lake, tables, tenants)
+    figures = rows.groupBy("table_name", TENANT).agg(
+        F.count("*").alias("row_count"),
+        F.sum("null_values").alias("null_values"),
+        F.sum("text_length").alias("text_length"),
+        F.max("time").alias("newest_time"),
+        F.bit_xor("digest").alias("digest"),
+    )
+    return materialize(figures)
+
+
+def _unequal_tables(first: DataFrame, rebuilt: DataFrame) -> list[str]:
+    """The tables in which some tenant's :func:`_figures` differ between two lakes."""
+    unmatched = first.union(rebuilt).groupBy(*first.columns).count().where("count = 1")
+    return [name for (name,) in unmatched.select("table_name").distinct().collect()]
+
+
 def _report_differences(lake: Lake, first: DataFrame, rebuilt: DataFrame) -> None:
     sides = {"first": first, "rebuilt": rebuilt}
     differences = (
@@ -193,16 +259,12 @@ def lake_rebuild_from_landing(
         _sync_everything(first, RawLogs(spark, data_dir))
     files = rebuild(rebuilt, first.landing_zone, tables, tenants)
 
-    rows = materialize(_current_rows(rebuilt, tables, tenants))
-    if first.exists():
-        _report_differences(rebuilt, _current_rows(first, tables, tenants), rows)
+    lakes = [first, rebuilt] if first.exists() else [rebuilt]
+    figures = run_together(spark, [partial(_figures, lake, tables, tenants) for lake in lakes])
+    if first in lakes:
+        unequal = _unequal_tables(*figures)
+        _report_differences(rebuilt, *(_current_rows(lake, unequal, tenants) for lake in lakes))
     landed = files.groupBy("table_name", F.col("org_id").alias(TENANT)).agg(
         F.count("*").alias("landed_files"), F.sum("size_bytes").alias("landed_bytes")
     )
-    figures = rows.groupBy("table_name", TENANT).agg(
-        F.count("*").alias("row_count"),
-        F.sum("null_values").alias("null_values"),
-        F.sum("text_length").alias("text_length"),
-        F.max("time").alias("newest_time"),
-    )
-    return figures.join(landed, ["table_name", TENANT], "left")
+    return figures[-1].drop("digest").join(landed, ["table_name", TENANT], "left")

@@ -31,6 +31,8 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Starting a task for each partition folder costs more than listing that folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 _NEW_SESSION = {

@@ -24,7 +24,10 @@ _FIELD_ALIASES = {"contract_term": "contract_term_months"}
 # Groups repeat possessively, which keeps a match off the stack however long a value is.
 # A line ends with LF or CRLF.
 _CELL = r'(?:"[^"]*")*+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
-_LINE = rf"(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
+# Most lines quote no cell or every cell and escape nothing, which is far quicker to read.
+_BARE_LINE = r'[^"\r\n]++(?=\r?\n|\z)'
+_QUOTED_LINE = r'"[^"]*+"(?:,"[^"]*+")*+(?=\r?\n|\z)'
+_LINE = rf"{_BARE_LINE}|{_QUOTED_LINE}|(?!\r?\n|\z){_CELL}(?:,{_CELL})*+"
 
 
 def _renamed(name: Column, aliases: dict[str, str]) -> Column:
@@ -53,8 +56,13 @@ def cells(line: ColumnOrName) -> Column:
         unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"'), unescaped).otherwise(cell)
 
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.transform(written, unquoted)
+    text = column(line)
+    written = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    return (
+        F.when(~text.contains('"'), F.split(text, ","))
+        .when(text.rlike(rf"^{_QUOTED_LINE}\z"), F.regexp_extract_all(text, F.lit('"([^"]*+)"'), 1))
+        .otherwise(F.transform(written, unquoted))
+    )
 
 
 @reusable

@@ -23,14 +23,14 @@ def ingest_batch(lake: Lake, requests: DataFrame, batch_id: int, urgent: bool =
     Readers wait for an ``urgent`` batch, so it is loaded before anything else and without a
     shuffle. That suits fresh deliveries, which span few dates; a replay's span many.
     """
-    with cached(requests):
-        messages = live.arriving(webhooks.only_messages(requests), live.DIRECTLY)
+    with cached(live.worth_keeping(requests)) as kept:
+        messages = live.arriving(webhooks.only_messages(kept), live.DIRECTLY)
         if urgent:
             lake.append(MESSAGES, messages, rebalance=False)
         run_together(
             lake.spark,
             [
-                partial(live.quarantine, lake, requests),
+                partial(live.quarantine, lake, kept),
                 partial(live.land, lake, messages, f"batch-{batch_id:09d}"),
                 partial(live.account_for if urgent else live.store, lake, messages),
             ],
