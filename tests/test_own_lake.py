@@ -21,6 +21,7 @@ from weirhouse.plans.quality.profiles import bronze_version_counts
 from weirhouse.plans.runs.audit import run_audit_trail, run_transition_check
 from weirhouse.plans.runs.monitoring import run_list, run_statistics
 from weirhouse.plans.runs.retention import purge_runs, run_history_purge
+from weirhouse.plans.syncs.everything import verify
 from weirhouse.plans.syncs.marks import stored_marks
 from weirhouse.plans.syncs.outcomes import sync_run_outcomes
 from weirhouse.storage.lake import Lake
@@ -145,6 +146,14 @@ def test_a_rebuild_checks_an_area_in_one_scan_and_matches_rows_only_of_unequal_t
     assert plans[DIFFERENCES].count("FileScan parquet") == 2
 
 
+def test_verifying_finds_a_lost_page_and_its_result_reads_no_log_or_table_again(lake, make_logs):
+    raw = make_logs(bulk_pages=[bulk_page(n, f"Id,Name\n{n},x\n") for n in (1, 2)])
+    sync_pages(lake, [ACCOUNTS], raw.pages(BULK).where("page_id = 1"))
+    checks = verify(lake, raw)
+    assert rows_of(checks) == [("org1", "table_rows", 2, 1, False)]
+    assert not [file for file in checks.inputFiles() if raw.folder in file or lake.root in file]
+
+
 def test_a_purge_that_stops_is_finished_by_the_next_and_no_sync_revives_the_run(spark, lake):
     class Tiring(Lake):
         def rewrite(self, table, keep):

@@ -135,11 +135,11 @@ def account_for(lake: Lake, loaded: DataFrame) -> None:
 
 def load_or_divert(lake: Lake, requests: DataFrame) -> None:
     """Of classified requests, load the messages and quarantine the broken ones; count nothing."""
-    with cached(requests):
+    with cached(worth_keeping(requests)) as kept:
         run_together(
             lake.spark,
             [
-                partial(quarantine, lake, requests),
-                partial(lake.insert_versions, MESSAGES, webhooks.only_messages(requests)),
+                partial(quarantine, lake, kept),
+                partial(lake.insert_versions, MESSAGES, webhooks.only_messages(kept)),
             ],
         )

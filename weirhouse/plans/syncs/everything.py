@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,8 @@ from weirhouse.model.datasets import TENANT
 from weirhouse.model.logs import CHAT_CHANNELS, CHAT_HISTORY, CHAT_USERS
 from weirhouse.model.objects import DEALS, OBJECTS, OPPORTUNITIES
 from weirhouse.operators.shape import union_all
-from weirhouse.plans.views.curated import VIEWS
-from weirhouse.session import run_together
+from weirhouse.plans.views.curated import CLIENT_VIEW, DEAL_VIEW, TIMELINE_VIEW
+from weirhouse.session import materialize, run_together
 from weirhouse.sources.raw import RawLogs
 from weirhouse.sources.records import OBJECT_RECORD_KEY, valid_records
 from weirhouse.sources.webhooks import classified
@@ -44,52 +45,69 @@ def _tally(rows: DataFrame, side: str, **checks: Column) -> DataFrame:
     return counts.unpivot(TENANT, list(checks), "check_name", side)
 
 
-def _expected_counts(raw: RawLogs) -> list[DataFrame]:
-    """What the raw logs call for, from their distinct keys alone."""
+def _expected_records(raw: RawLogs) -> DataFrame:
+    """What the logged pages call for, from their distinct keys alone."""
     keys = union_all(
         valid_records(raw.pages(service), objects, fields=[]).select(*OBJECT_RECORD_KEY).distinct()
         for service, objects in OBJECTS.items()
     )
-    messages = raw.versions(MESSAGES).select(*MESSAGE_KEY).distinct()
-    every = F.lit(True)
     deal, opportunity = (F.col("object_name") == obj.name for obj in (DEALS, OPPORTUNITIES))
-    return [
-        _tally(
-            keys,
-            "expected",
-            table_rows=every,
-            deal_rows=deal,
-            deals_joined=deal,
-            opportunities_kept=opportunity,
-            opportunities_joined=opportunity,
-        ),
-        _tally(messages, "expected", timeline_rows=every, messages_joined=every),
-    ]
+    return _tally(
+        keys,
+        "expected",
+        table_rows=F.lit(True),
+        deal_rows=deal,
+        deals_joined=deal,
+        opportunities_kept=opportunity,
+        opportunities_joined=opportunity,
+    )
+
+
+def _expected_messages(raw: RawLogs) -> DataFrame:
+    messages, every = raw.versions(MESSAGES).select(*MESSAGE_KEY).distinct(), F.lit(True)
+    return _tally(messages, "expected", timeline_rows=every, messages_joined=every)
+
+
+def _in_tables(lake: Lake) -> DataFrame:
+    current = run_together(lake.spark, [partial(lake.records, own) for own in OBJECTS.values()])
+    records = union_all(rows.select(TENANT) for rows in current)
+    return _tally(records, "actual", table_rows=F.lit(True))
+
+
+def _in_deal_view(lake: Lake) -> DataFrame:
+    joined = F.expr("company_name IS NOT NULL AND pipeline_label IS NOT NULL")
+    return _tally(DEAL_VIEW.publish(lake), "actual", deal_rows=F.lit(True), deals_joined=joined)
 
 
-def _actual_counts(lake: Lake) -> list[DataFrame]:
-    """What the written tables and the published views hold."""
-    deals, clients, timeline = (view.publish(lake) for view in VIEWS)
+def _in_client_view(lake: Lake) -> DataFrame:
+    clients = CLIENT_VIEW.publish(lake)
     opportunities = clients.groupBy(TENANT, "salesforce_opportunity_id").agg(
         F.count("hubspot_deal_id").alias("deals")
     )
-    records = union_all(lake.records(objects).select(TENANT) for objects in OBJECTS.values())
-    every = F.lit(True)
-    deal_joined = F.expr("company_name IS NOT NULL AND pipeline_label IS NOT NULL")
-    named = all_present("channel_name", "user_name")
-    with_deal = F.col("deals") > 0
-    return [
-        _tally(records, "actual", table_rows=every),
-        _tally(deals, "actual", deal_rows=every, deals_joined=deal_joined),
-        _tally(opportunities, "actual", opportunities_kept=every, opportunities_joined=with_deal),
-        _tally(timeline, "actual", timeline_rows=every, messages_joined=named),
-    ]
+    every, with_deal = F.lit(True), F.col("deals") > 0
+    return _tally(opportunities, "actual", opportunities_kept=every, opportunities_joined=with_deal)
+
+
+def _in_timeline(lake: Lake) -> DataFrame:
+    every, named = F.lit(True), all_present("channel_name", "user_name")
+    return _tally(TIMELINE_VIEW.publish(lake), "actual", timeline_rows=every, messages_joined=named)
 
 
 def verify(lake: Lake, raw: RawLogs) -> DataFrame:
-    """Compare a lake with the logs it was loaded from, per tenant and check."""
+    """Compare a lake with the logs it was loaded from, per tenant and check.
+
+    Opening tables and publishing views leaves most cores idle, so all counts run side by side.
+    """
+
+    def taken(count: Callable[[], DataFrame]) -> DataFrame:
+        return materialize(count())
+
+    counts = [
+        *(partial(of, lake) for of in (_in_client_view, _in_timeline, _in_deal_view, _in_tables)),
+        *(partial(of, raw) for of in (_expected_records, _expected_messages)),
+    ]
     return (
-        union_all([*_expected_counts(raw), *_actual_counts(lake)])
+        union_all(run_together(lake.spark, [partial(taken, count) for count in counts]))
         .fillna(0)
         .groupBy(TENANT, "check_name")
         .agg(F.sum("expected").alias("expected"), F.sum("actual").alias("actual"))
