@@ -138,7 +138,8 @@ def rebuild(
     def report() -> None:
         rows = union_all(own.select("path", "damaged") for own in landed.values())
         whole = rows.groupBy("path").agg(F.bool_or("damaged").alias("damaged")).where("NOT damaged")
-        broken = listed.join(whole, "path", "anti")
+        # The listing is a union, and Spark would copy the scans into a join for each of its parts.
+        broken = materialize(listed).join(whole, "path", "anti")
         lake.insert_new(UNREADABLE_FILES, broken.withColumn("error", F.lit("damaged or empty")))
 
     loads = [
